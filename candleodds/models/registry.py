@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.functions.expressions import add_columns, aggregate, combine, literal, project
@@ -29,7 +28,7 @@ def restore_model(version: Mapping[str, Any]) -> Model:
     """The model that a row of the registry describes."""
     features = tuple(version["feature_names"])
     if version.get("model_path"):
-        return BoostedModel(features, PipelineModel.load(version["model_path"]))
+        return BoostedModel.load(version["model_path"], features)
     return LogisticModel(features, **version["artifact"])
 
 
@@ -55,7 +54,7 @@ class ModelRegistry:
         if isinstance(model, LogisticModel):
             return described | {"artifact": {name: getattr(model, name) for name in ("intercept", "weights", "means", "scales")}}
         model_path = f"{self.path}/trees/{model_id.rpartition('_')[2]}"
-        model.pipeline.save(model_path)
+        model.save(model_path)
         return described | {"model_path": model_path}
 
     def register(self, versions: Sequence[Mapping[str, Any]], tag: str | None = None) -> None:
