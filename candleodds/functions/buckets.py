@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from candleodds.functions.expressions import literal
+from pyspark.sql import DataFrame
+
+from candleodds.functions.expressions import add_columns, add_once, literal
 
 
 def floor_to(value: str, width: int) -> str:
@@ -30,3 +32,15 @@ def bin_index(value: str, inner_edges: Sequence[str], closed: str, first: int =
     lower = bin_index(value, inner_edges[:middle], closed, first)
     upper = bin_index(value, inner_edges[middle + 1 :], closed, first + middle + 1)
     return f"CASE WHEN {value} {below} {inner_edges[middle]} THEN {lower} ELSE {upper} END"
+
+
+def bisect(df: DataFrame, name: str, edges: int, has_passed: Callable[[str], str]) -> DataFrame:
+    """Add the number of ascending edges that each row has passed, for more edges than one formula can hold.
+
+    ``has_passed`` turns an edge's number, from 1, into a condition. Each step settles one bit of the answer.
+    """
+    searching = add_columns(df, _passed="0")
+    for bit in reversed(range(edges.bit_length())):
+        edge = f"(_passed + {2**bit})"
+        searching = add_columns(searching, _passed=f"IF({edge} <= {edges} AND {has_passed(edge)}, {edge}, _passed)")
+    return add_once(searching, name, "_passed").drop("_passed")

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-_DECIMAL_TEXT = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+from pyspark.sql import DataFrame
 
+from candleodds.functions.expressions import add_columns
 
-def parse_json(text: str) -> str:
-    """Parse ``text`` into a document for :func:`field`.
+_DECIMAL_TEXT = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def parse_json(df: DataFrame, /, **texts: str) -> DataFrame:
+    """Add each named text as a document for :func:`field`, or as null unless it is well-formed to its end.
 
     Spark's parsers stop after the first value and ignore what follows it. Parsing the text inside
     an envelope makes such trailing rubbish a syntax error or leaves the envelope's end mark unread.
     """
-    return f"""try_parse_json(concat('{{"body":', {text}, ',"whole":true}}'))"""
+    enveloped = {name: f"""try_parse_json(concat('{{"body":', {text}, ',"end":[]}}'))""" for name, text in texts.items()}
+    whole = {name: f"IF(try_variant_get({name}, '$.end', 'array<int>') IS NULL, NULL, {name})" for name in texts}
+    return add_columns(add_columns(df, **enveloped), **whole)
 
 
 def field(document: str, path: str = "", sql_type: str = "string") -> str:
-    """The value at ``path`` (such as ``.data[0].last``) of a well-formed document, else null."""
-    whole = f"try_variant_get({document}, '$.whole', 'boolean')"
-    return f"IF({whole}, try_variant_get({document}, '$.body{path}', '{sql_type}'), NULL)"
+    """The value at ``path``, such as ``.data[0].last``; null if it is absent or not of that shape."""
+    return f"try_variant_get({document}, '$.body{path}', '{sql_type}')"
 
 
 def text_field(document: str, path: str) -> str:

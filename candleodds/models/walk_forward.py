@@ -1,29 +1,38 @@
 """One logistic model per day, each fitted on all earlier days.
 
 Fitting the days one by one would read the history dozens of times per day. Here every model takes
-its Newton step from the same aggregation, so about seven passes fit them all. Only each model's
-gradient and Hessian leave the executors.
+its Newton step from the same pass over the rows, so about seven passes fit them all. Only each
+model's gradient and Hessian leave the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from candleodds.functions.expressions import add_columns, aggregate, array_of, project
 from candleodds.models.logistic import sigmoid
+from candleodds.operators.kernels import sum_log_loss_derivatives
+from candleodds.sources.scratch import is_small
 from candleodds.strategies import ModelParams
 
 # Newton's error shrinks quadratically, so after a step this short about 1e-8 remains.
 _CONVERGED_STEP = 1e-4
 
+_DAY = "unix_date(trade_date)"
+_MOMENTS = {"means": "avg", "variances": "var_pop", "lows": "min", "highs": "max"}
+
 
 @dataclass(frozen=True)
 class DailyModels:
-    """Row ``i`` of each array belongs to the model that trades on ``days[i]``, counted from the epoch."""
+    """Row ``i`` of each array belongs to the model that trades on ``days[i]``, counted from the epoch.
+
+    A row of ``coefficients`` is the intercept followed by the weights of the standardised features.
+    """
 
     features: Sequence[str]
     days: Sequence[int]
@@ -34,34 +43,22 @@ class DailyModels:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``trade_date`` has a model, with its ``predicted_prob`` and ``training_rows``."""
-        dated = add_columns(rows, _model=f"int(array_position({self._days()}, unix_date(trade_date))) - 1")
-        return project(
-            self.with_logit(dated.where("_model >= 0")),
-            *rows.columns,
-            training_rows=f"bigint({array_of(self.training_rows)}[_model])",
-            predicted_prob=sigmoid("_logit"),
-        )
-
-    def learners(self, rows: DataFrame, models: Sequence[int]) -> DataFrame:
-        """Each row once for every one of ``models`` that trains on it. The copies are never shuffled."""
-        each = rows.selectExpr("*", f"explode({array_of(models)}) AS _model")
-        return each.where(f"unix_date(trade_date) < {self._days()}[_model]")
-
-    def with_logit(self, rows: DataFrame) -> DataFrame:
-        """Add the inputs ``_x0`` (the constant), ``_x1``... and the ``_logit`` of each row's ``_model``."""
 
         def own(values: np.ndarray) -> str:
             return f"double({array_of(values.tolist())}[_model])"
 
-        inputs = {"_x0": "1D"} | {
-            f"_x{place + 1}": f"({name} - {own(self.means[:, place])}) / {own(self.scales[:, place])}"
-            for place, name in enumerate(self.features)
-        }
-        logit = " + ".join(f"{own(self.coefficients[:, place])} * {name}" for place, name in enumerate(inputs))
-        return add_columns(add_columns(rows, **inputs), _logit=logit)
-
-    def _days(self) -> str:
-        return f"CAST({array_of(self.days)} AS array<int>)"
+        intercepts, *weights = self.coefficients.T
+        terms = (
+            f"{own(weight)} * ({name} - {own(mean)}) / {own(scale)}"
+            for name, weight, mean, scale in zip(self.features, weights, self.means.T, self.scales.T)
+        )
+        dated = add_columns(rows, _model=f"int(array_position(CAST({array_of(self.days)} AS array<int>), {_DAY})) - 1")
+        return project(
+            dated.where("_model >= 0"),
+            *rows.columns,
+            training_rows=f"bigint({array_of(self.training_rows)}[_model])",
+            predicted_prob=sigmoid(" + ".join([own(intercepts), *terms])),
+        )
 
 
 def fit_daily_models(
@@ -88,7 +85,8 @@ def fit_daily_models(
                 weights -= last_step[model]
             else:
                 best_loss[model] = loss
-                last_step[model] = -np.linalg.solve(np.array(hessian) + penalty, gradient + penalty @ weights)
+                curvature = np.reshape(hessian, penalty.shape) + penalty
+                last_step[model] = -np.linalg.solve(curvature, gradient + penalty @ weights)
                 weights += last_step[model]
             if np.abs(last_step[model]).max() < _CONVERGED_STEP:
                 pending.remove(model)
@@ -97,20 +95,17 @@ def fit_daily_models(
 
 def _unfitted_models(rows: DataFrame, features: Sequence[str], min_rows: int) -> DailyModels:
     """The days that get a model and their scaling, accumulated from one row of moments per day."""
-    statistics = {"means": "avg", "variances": "var_pop", "lows": "min", "highs": "max"}
-    days = aggregate(
-        add_columns(rows, day="unix_date(trade_date)"),
-        ["day"],
-        size="count(*)",
-        positives="sum(resolved_yes)",
-        **{name: f"array({', '.join(f'double({function}({x}))' for x in features)})" for name, function in statistics.items()},
-    ).collect()
+    moments = {
+        name: f"array({', '.join(f'double({function}({feature}))' for feature in features)})"
+        for name, function in _MOMENTS.items()
+    }
+    days = aggregate(add_columns(rows, day=_DAY), ["day"], size="count(*)", positives="sum(resolved_yes)", **moments)
 
     fitted_days, sizes, means, scales = [], [], [], []
     size = positives = 0
     mean, squares = np.zeros(len(features)), np.zeros(len(features))
     low, high = np.full(len(features), np.inf), np.full(len(features), -np.inf)
-    for day in sorted(days):
+    for day in sorted(days.collect()):
         if size >= min_rows and 0 < positives < size:
             fitted_days.append(day.day)
             sizes.append(size)
@@ -120,24 +115,25 @@ def _unfitted_models(rows: DataFrame, features: Sequence[str], min_rows: int) ->
         mean, squares = mean + shift * share, squares + day.size * np.array(day.variances) + shift**2 * size * share
         low, high = np.minimum(low, day.lows), np.maximum(high, day.highs)
         size, positives = size + day.size, positives + day.positives
+    if not np.isfinite(scales).all():
+        raise ValueError("The features hold infinite values.")
 
     shape = (len(fitted_days), len(features))
     coefficients = np.zeros((len(fitted_days), len(features) + 1))
     return DailyModels(features, fitted_days, sizes, np.reshape(means, shape), np.reshape(scales, shape), coefficients)
 
 
-def _loss_derivatives(rows: DataFrame, models: DailyModels, pending: Sequence[int]) -> list[tuple]:
-    """Per pending model: the summed log loss with its gradient and Hessian at the current coefficients."""
-    scored = add_columns(models.with_logit(models.learners(rows, pending)), _p=sigmoid("_logit"))
-    places = range(len(models.features) + 1)
+def _loss_derivatives(rows: DataFrame, models: DailyModels, pending: Sequence[int]) -> list[Row]:
+    """Per pending model: the summed log loss with its gradient and flat Hessian at the current coefficients."""
+    states = {i: (models.days[i], models.means[i], models.scales[i], models.coefficients[i]) for i in pending}
+    inputs = rows.selectExpr(_DAY, "resolved_yes", *models.features)
+    partial_sums = (inputs.coalesce(1) if is_small(inputs) else inputs).mapInArrow(
+        partial(sum_log_loss_derivatives, states), "model long, loss double, gradient array<double>, hessian array<double>"
+    )
 
-    def curvatures(i: int) -> str:
-        return ", ".join(f"sum(_p * (1 - _p) * _x{min(i, j)} * _x{max(i, j)})" for j in places)
+    def summed(array: str, length: int) -> str:
+        return f"array({', '.join(f'sum({array}[{place}])' for place in range(length))})"
 
-    return aggregate(
-        scored,
-        ["_model"],
-        loss="sum(greatest(_logit, 0) - ln(greatest(_p, 1 - _p)) - resolved_yes * _logit)",
-        gradient=f"array({', '.join(f'sum((_p - resolved_yes) * _x{i})' for i in places)})",
-        hessian=f"array({', '.join(f'array({curvatures(i)})' for i in places)})",
-    ).collect()
+    size = len(models.features) + 1
+    totals = {"loss": "sum(loss)", "gradient": summed("gradient", size), "hessian": summed("hessian", size**2)}
+    return aggregate(partial_sums, ["model"], **totals).collect()

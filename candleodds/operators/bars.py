@@ -9,6 +9,7 @@ from candleodds.functions.payloads import field, finite_number, parse_json
 from candleodds.operators.ticks import with_candle
 from candleodds.settings import CANDLE_SECONDS, PRIMARY_VENUE, VENUES
 from candleodds.sources.schemas import BAR_KEY, CANDLE_KEY, OHLCV
+from candleodds.sources.scratch import spread
 
 # Per exchange: the fields of a bar by position, microseconds per unit of its time, and where the bars may lie.
 _FIELDS = {
@@ -34,7 +35,7 @@ def decode_bars(pages: DataFrame) -> DataFrame:
         return f"get(fields, {_by_venue({venue: layout.index(name) for venue, layout in _FIELDS.items()})})"
 
     page = ("series", "venue", "received_at", "seq")
-    listed = project(pages, *page, document=parse_json("payload")).selectExpr(
+    listed = parse_json(spread(pages), document="payload").selectExpr(
         *page, f"posexplode({_by_venue({venue: bars_at(paths) for venue, paths in _PATHS.items()})}) AS (place, fields)"
     )
     texts = project(listed, *page, "place", **{name: text_of(name) for name in ("time", *OHLCV)})

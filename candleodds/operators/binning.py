@@ -77,18 +77,18 @@ class EqualWidth:
         else:
             ranged = present.withColumn("_range", aggregate(present, [], **extent).scalar())
         ranged = project(ranged, *df.columns, range_lo="_range.lo", range_hi="_range.hi")
-        ranged = add_columns(ranged, _width=f"(range_hi - range_lo) / {self.count}")
-        inner = [f"range_lo + {index}D * _width" for index in range(1, self.count)]
-        index = f"IF(range_lo = range_hi, 0, {buckets.bin_index(value, inner, self.closed)})"
-        return self.with_bounds(add_columns(ranged, **{name: index}).drop("_width"), name)
+        beyond = ">" if self.closed == "right" else ">="
+        binned = buckets.bisect(
+            ranged, name, self.count - 1, lambda edge: f"range_lo < range_hi AND {value} {beyond} {self._edge(edge)}"
+        )
+        return self.with_bounds(binned, name)
 
     def with_bounds(self, df: DataFrame, name: str = "bin") -> DataFrame:
         """Add the edges of bin number ``name``."""
+        return add_columns(df, **{f"{name}_lo": self._edge(name), f"{name}_hi": self._edge(f"({name} + 1)")})
 
-        def edge(index: str) -> str:
-            return f"IF({index} = {self.count}, range_hi, range_lo + {index} * ((range_hi - range_lo) / {self.count}))"
-
-        return add_columns(df, **{f"{name}_lo": edge(name), f"{name}_hi": edge(f"({name} + 1)")})
+    def _edge(self, number: str) -> str:
+        return f"IF({number} = {self.count}, range_hi, range_lo + {number} * ((range_hi - range_lo) / {self.count}))"
 
 
 def histogram(df: DataFrame, keys: Sequence[str], value: str, bins: EqualWidth, keep_empty: bool = False) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from candleodds.functions.expressions import add_once, project
+from candleodds.functions.expressions import add_once
 from candleodds.functions.payloads import field, finite_number, parse_json
-from candleodds.sources.scratch import is_small, spread
+from candleodds.sources.scratch import spread
 
 OPERATOR_VENUE = "operator"
 ORACLE_VENUE = "oracle"
@@ -31,11 +31,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     ``price`` is null unless it is a finite number. A message without events, malformed ones included,
     leaves one row of nulls: it still shows that its series was being recorded.
     """
-    if is_small(messages):
-        messages = spread(messages, "seq")
-    documents = project(
-        messages, "seq", "series", "venue", "received_at", document=parse_json("IF(payload = 'PONG', NULL, payload)")
-    )
+    documents = parse_json(spread(messages), document="IF(payload = 'PONG', NULL, payload)")
     by_exchange = " ".join(f"WHEN '{venue}' THEN {price}" for venue, price in _EXCHANGE_PRICES.items())
     exchange_events = f"array(CAST(struct(NULL, NULL, NULL, CASE venue {by_exchange} END) AS {_EVENT}))"
     operator_events = f"coalesce({field('document', '', f'array<{_EVENT}>')}, array({field('document', '', _EVENT)}))"

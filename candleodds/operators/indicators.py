@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candleodds.functions import pricing
-from candleodds.functions.expressions import add_columns, literal, project
+from candleodds.functions.expressions import add_columns, aggregate, literal, project
 from candleodds.operators.kernels import trailing_emas
 from candleodds.operators.ordered import as_of_join, overlapping_blocks
 from candleodds.settings import EMA_HISTORY_BARS, EMA_SPANS, PRIMARY_VENUE, SMA_LENGTHS, VOLUME_BARS
 from candleodds.sources.schemas import BAR_KEY, EMA_FLAGS, EMA_VALUES, INDICATORS, PREVIOUS_BAR, ddl
-from candleodds.sources.scratch import reusable
+from candleodds.sources.scratch import is_small, reusable, stage
 
 BLOCK_BARS = 4096
 
@@ -24,6 +24,7 @@ EMA_MEMORY_BARS = 1024
 
 AVERAGES = (*(f"sma{length}" for length in SMA_LENGTHS), *(f"ema{span}" for span in EMA_SPANS))
 
+_CANDLE_START = "timestamp_seconds(candle_ts)"
 _BAR_SHAPE = {name: name.removeprefix("prev_") for name in PREVIOUS_BAR}
 
 
@@ -108,21 +109,27 @@ def candle_indicators(bars: DataFrame) -> DataFrame:
     return _bar_states(bars).selectExpr("series", "open_time", "open", *INDICATORS)
 
 
-def indicator_history(bars: DataFrame) -> DataFrame:
-    """The table that :func:`attach_indicators` looks candles up in."""
-    return _bar_states(bars).selectExpr("series", "open_time", *INDICATORS, *_BAR_SHAPE.values())
-
-
-def attach_indicators(candles: DataFrame, history: DataFrame) -> DataFrame:
+def attach_indicators(candles: DataFrame, bars: DataFrame) -> DataFrame:
     """Add the indicators to rows keyed by ``series`` and ``candle_ts``.
 
     A candle whose own bar is missing has no EMAs, but still describes the last bar before it.
     """
-    start = "timestamp_seconds(candle_ts)"
-    latest = as_of_join(candles, history, ["series"], start, "open_time")
+    if not is_small(bars):
+        candles = stage(candles)
+        bars = _bars_that_matter(bars, candles)
+    history = _bar_states(bars).selectExpr("series", "open_time", *INDICATORS, *_BAR_SHAPE.values())
+    latest = as_of_join(candles, history, ["series"], _CANDLE_START, "open_time")
     fallbacks = dict.fromkeys(EMA_FLAGS + EMA_VALUES, "NULL") | _BAR_SHAPE
     return project(
         latest,
         *candles.columns,
-        **{name: f"IF(open_time = {start}, {name}, {fallback})" for name, fallback in fallbacks.items()},
+        **{name: f"IF(open_time = {_CANDLE_START}, {name}, {fallback})" for name, fallback in fallbacks.items()},
     )
+
+
+def _bars_that_matter(bars: DataFrame, candles: DataFrame) -> DataFrame:
+    """Of a long history, only the bars from the trailing window of each series' first candle up to its last."""
+    spans = aggregate(candles, ["series"], first_start=f"min({_CANDLE_START})", last_start=f"max({_CANDLE_START})")
+    until_last = bars.join(spans, "series").where(f"venue = '{PRIMARY_VENUE}' AND open_time <= last_start")
+    age = "row_number() OVER (PARTITION BY series, greatest(open_time, first_start) ORDER BY open_time DESC)"
+    return add_columns(until_last, age=age).where(f"age <= {EMA_HISTORY_BARS + 1}").selectExpr(*bars.columns)

@@ -1,9 +1,9 @@
-"""The two array routines that SQL cannot express cheaply. Spark sorts and splits the rows they see."""
+"""The few array routines that SQL cannot express cheaply. Spark sorts and splits the rows they see."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +84,33 @@ def sweep_for_stops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         sooner_low = np.append(np.fmin.accumulate(prices[::-1])[::-1][1:], np.nan)
         reachable = ~np.isnan(prices) & ~(sooner_low <= prices)
         prices, times = prices[reachable], times[reachable]
+
+
+def sum_log_loss_derivatives(
+    models: Mapping[int, tuple[int, np.ndarray, np.ndarray, np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One partition's share of each logistic model's log loss, gradient and Hessian.
+
+    Rows are a day, a label and the features. A model is its day, means, scales and coefficients, and
+    learns from the rows of earlier days.
+    """
+    sums: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        days, labels, *features = (column.to_numpy() for column in batch.columns)
+        in_order = np.argsort(days)
+        days, labels, features = days[in_order], labels[in_order], np.array([x[in_order] for x in features], float)
+        for model, (day, means, scales, coefficients) in models.items():
+            if earlier := np.searchsorted(days, day):
+                x = np.vstack([np.ones(earlier), (features[:, :earlier] - means[:, None]) / scales[:, None]])
+                logit = coefficients @ x
+                p = (1 + np.tanh(logit / 2)) / 2
+                losses = np.maximum(logit, 0) - np.log(np.maximum(p, 1 - p)) - labels[:earlier] * logit
+                shares = (losses.sum(), x @ (p - labels[:earlier]), (x * (p * (1 - p))) @ x.T)
+                sums[model] = [total + share for total, share in zip(sums.get(model, (0, 0, 0)), shares)]
+    if sums:
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"model": model, "loss": loss, "gradient": gradient, "hessian": hessian.ravel()}
+                for model, (loss, gradient, hessian) in sums.items()
+            ]
+        )

@@ -9,6 +9,7 @@ from candleodds.functions.expressions import aggregate, first_by, project
 from candleodds.functions.payloads import field, finite_number, parse_json, text_field
 from candleodds.settings import CANDLE_SECONDS, VERDICT_WAIT_SECONDS
 from candleodds.sources.schemas import CANDLE_KEY, OPENS
+from candleodds.sources.scratch import spread
 
 # Outcome labels, in lower case, that name each side.
 YES_LABELS = ("yes", "up")
@@ -29,14 +30,13 @@ def _labelled(values: str, labels: tuple[str, ...]) -> str:
 def decode_responses(responses: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """What each response says: a ``listing`` with both tokens, and a ``verdict`` if it came in time."""
     kept = (*CANDLE_KEY, *_ARRIVAL)
-    documents = project(responses, *kept, document=parse_json("payload"))
-    nested = project(
-        documents,
+    documents = parse_json(spread(responses), document="payload")
+    lists = project(
+        parse_json(documents, **{name: text_field("document", path) for name, path in _ENCODED_LISTS.items()}),
         *kept,
         market_id=f"coalesce({field('document', '.conditionId')}, {clock.market_slug(*CANDLE_KEY)})",
-        **{name: parse_json(text_field("document", path)) for name, path in _ENCODED_LISTS.items()},
+        **{name: field(name, "", "array<string>") for name in _ENCODED_LISTS},
     )
-    lists = project(nested, *kept, "market_id", **{name: field(name, "", "array<string>") for name in _ENCODED_LISTS})
     sides = project(
         lists,
         *kept,

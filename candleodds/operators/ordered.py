@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleodds.functions.expressions import add_columns, aggregate, array_of, combine, first_by, last_by, project
+from candleodds.functions.buckets import bisect
+from candleodds.functions.expressions import add_columns, aggregate, combine, first_by, last_by, project
 from candleodds.sources.scratch import is_small, reusable
 
 SLICE = "_slice"
@@ -116,24 +117,34 @@ def slice_hot_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     max_slices = int(spark.conf.get(MAX_SLICES_SETTING, str(DEFAULT_MAX_SLICES)))
 
-    # One struct makes null keys match each other, and a table without keys a single group.
-    group = f"struct({', '.join(keys) or 0})"
-    sizes = aggregate(df, keys, _rows="count(*)").where(f"_rows > {slice_rows}")
-    hot = project(sizes.orderBy(F.desc("_rows")).limit(max_slices), "_rows", _group=group).toArrow()
-    if not hot.num_rows:
+    tagged, hot_rows = _tag_hot_groups(df, keys, slice_rows, max_slices)
+    if not hot_rows:
         return None
-    numbers = spark.createDataFrame(pa.table({"_group": hot["_group"], "_hot": range(hot.num_rows)}))
-    tagged = add_columns(df, _group=group).join(F.broadcast(numbers), "_group", "left")
     points = add_columns(tagged, _point=f"struct(_hot, {', '.join(order)})")
-
-    hot_rows = sum(hot["_rows"].to_pylist())
     slices = min(max_slices, math.ceil(hot_rows / slice_rows))
     cuts, count = _cut_points(points.where(IS_SLICED), hot_rows, slices)
+    placed = bisect(
+        points.withColumn("_cuts", cuts), "_cut", count, lambda cut: f"{IS_SLICED} AND _cuts[{cut} - 1] <= _point"
+    )
+    return project(placed, *df.columns, "_hot", **{SLICE: "_hot + _cut"})
+
 
-    # Bisection: each step settles one bit of the number of cuts at or before the row.
-    strides = array_of(2**bit for bit in range(count.bit_length(), -1, -1))
-    passed = f"aggregate({strides}, 0, (n, stride) -> IF(get(_cuts, n + stride - 1) <= _point, n + stride, n))"
-    return project(points.withColumn("_cuts", cuts), *df.columns, "_hot", **{SLICE: f"IF({IS_SLICED}, _hot + {passed}, NULL)"})
+def _tag_hot_groups(df: DataFrame, keys: Sequence[str], above: int, at_most: int) -> tuple[DataFrame, int]:
+    """Number the groups of more than ``above`` rows in column ``_hot``, and count their rows.
+
+    Only the ``at_most`` largest get a number. Any other holds too small a share of the rows to matter.
+    """
+    if not keys:
+        rows = df.count()
+        return add_columns(df, _hot="0L"), rows if rows > above else 0
+    # Joining on a struct makes null keys match each other.
+    group = f"struct({', '.join(keys)})"
+    sizes = aggregate(df, keys, _rows="count(*)").where(f"_rows > {above}")
+    hot = project(sizes.orderBy(F.desc("_rows")).limit(at_most), "_rows", _group=group).toArrow()
+    if not hot.num_rows:
+        return df, 0
+    numbers = df.sparkSession.createDataFrame(pa.table({"_group": hot["_group"], "_hot": range(hot.num_rows)}))
+    return add_columns(df, _group=group).join(F.broadcast(numbers), "_group", "left"), sum(hot["_rows"].to_pylist())
 
 
 def _cut_points(points: DataFrame, rows: int, slices: int) -> tuple[Column, int]:

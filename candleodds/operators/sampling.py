@@ -1,7 +1,7 @@
 """Aligning five price feeds on one clock: the latest price of each, per market and step.
 
 Updates are reduced to one row per step before any window sees them. However dense a market's feed
-is, its window holds no more rows than the candle has steps.
+is, its window holds at most two rows for each step of the candle.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from candleodds.operators import feeds
 from candleodds.operators.ordered import along, filled, previous
 from candleodds.settings import CANDLE_SECONDS, FIRST_QUOTE_WAIT_SECONDS, SAMPLE_STEP_SECONDS, VENUES
 from candleodds.sources.schemas import CANDLE_KEY, PRICES, SPOTS
-from candleodds.sources.scratch import reusable, stage
+from candleodds.sources.scratch import reusable, spread, stage
 
 _ARRIVAL = ("received_at", "seq", "event_index")
-_TICK_KEY = (*CANDLE_KEY, "datetime", "market_id")
 
 
 def price_updates(messages: DataFrame, catalog: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
@@ -64,24 +63,27 @@ def sample_updates(
     step = round(step_seconds * clock.MICROS)
     first, end = "unix_micros(first_tick)", f"(candle_ts + {candle_seconds}) * {clock.MICROS}"
     starts = starts.where(f"{first} < {end}")
-
-    # Carried prices enter on the first step with no arrival time, so any real update outranks them.
-    steps = starts.selectExpr("*", f"explode(sequence({first}, {end} - 1, {step})) AS micros")
-    grid = project(
-        steps,
+    grid = spread(starts).selectExpr(
         *CANDLE_KEY,
         "market_id",
-        datetime="timestamp_micros(micros)",
-        **{spot: f"IF(micros = {first}, {spot}, NULL)" for spot in SPOTS},
+        *(f"{spot} AS carried_{spot}" for spot in SPOTS),
+        f"explode(sequence({first}, {end} - 1, {step})) AS micros",
     )
 
     priced = updates.where(f"coalesce({', '.join(PRICES)}) IS NOT NULL")
-    timed = priced.join(starts.selectExpr(*CANDLE_KEY, "market_id", "first_tick"), list(CANDLE_KEY))
+    timed = priced.join(starts.selectExpr(*CANDLE_KEY, "first_tick"), list(CANDLE_KEY))
     next_step = f"greatest({first}, unix_micros(received_at) + pmod({first} - unix_micros(received_at), {step}))"
-    due = add_columns(timed.where(f"{next_step} < {end}"), datetime=f"timestamp_micros({next_step})")
+    changes = aggregate(
+        add_columns(timed, micros=next_step),
+        [*CANDLE_KEY, "micros"],
+        **{price: last_by(price, _ARRIVAL) for price in PRICES},
+    )
 
-    changes = aggregate(combine(due, grid), _TICK_KEY, **{price: last_by(price, _ARRIVAL) for price in PRICES})
-    return project(changes, *_TICK_KEY, **{price: filled(price).over(CANDLE_KEY, ["datetime"]) for price in PRICES})
+    # A step's changes have no market id, and so sort ahead of its row on the grid.
+    latest = {price: filled(price).over(CANDLE_KEY, ["micros", "market_id"]) for price in PRICES}
+    latest |= {spot: f"coalesce({latest[spot]}, carried_{spot})" for spot in SPOTS}
+    ticks = project(combine(changes, grid), *CANDLE_KEY, "timestamp_micros(micros) AS datetime", "market_id", **latest)
+    return ticks.where("market_id IS NOT NULL")
 
 
 def sample_ticks(

@@ -60,7 +60,7 @@ def resolve_markets(data: Dataset, out: Outputs) -> DataFrame:
 def export_closed_candles(data: Dataset, out: Outputs) -> DataFrame:
     """Archive the buffered ticks of resolved markets. A candle exported again replaces its earlier copy."""
     requested, bars = concurrently(data.spark, [lambda: stage(requested_markets(data)), lambda: stage(current_bars(data))])
-    resolved = stage(_described_candles(requested, bars).where(IS_RESOLVED))
+    resolved = stage(described_candles(requested, bars).where(IS_RESOLVED))
     return out.tick_archive().upsert(tick_ops.enrich(data.read("tick_buffer"), resolved), CANDLE_KEY).read()
 
 
@@ -70,7 +70,7 @@ def collect_candles(data: Dataset, out: Outputs) -> DataFrame:
     candles, sampled = concurrently(
         data.spark,
         [
-            lambda: stage(_described_candles(requested, bars)),
+            lambda: stage(described_candles(requested, bars)),
             lambda: stage(sampling.sample_ticks(data.read("feed_messages"), markets.catalog(requested))),
         ],
     )
@@ -100,10 +100,9 @@ def publish_latest_ticks(data: Dataset, out: Outputs) -> DataFrame:
     return out.latest_ticks().replace(tick_ops.newest_per_series(ticks)).read()
 
 
-def _described_candles(requested: DataFrame, bars: DataFrame) -> DataFrame:
+def described_candles(requested: DataFrame, bars: DataFrame) -> DataFrame:
     """Every listed market with its opens, verdicts and indicators."""
-    candles = markets.resolve(requested, bar_ops.candle_bars(bars))
-    return indicators.attach_indicators(candles, indicators.indicator_history(bars))
+    return indicators.attach_indicators(markets.resolve(requested, bar_ops.candle_bars(bars)), bars)
 
 
 def _announcements(candles: DataFrame, out: Outputs) -> list[Callable[[], object]]:

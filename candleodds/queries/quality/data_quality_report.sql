@@ -5,7 +5,9 @@ WITH presence AS (
         FROM ${move_availability}
     ) ON COLUMNS(* EXCLUDE (tick)) INTO NAME feature VALUE present
 ), totals AS (
-    SELECT count(DISTINCT market_id) AS markets, count(*) AS total_rows, (SELECT list(DISTINCT feature) FROM presence) AS known
+    SELECT count(DISTINCT market_id) AS markets, count(*) AS total_rows,
+        (SELECT list(column_name) FROM (DESCRIBE tick_archive))
+            || ['time_remaining', 'pct_change_binance', 'pct_change_coinbase', 'pct_change_kraken'] AS known
     FROM tick_archive
 ), coverage AS (
     SELECT *, total_rows - (SELECT count(DISTINCT tick) FROM presence WHERE NOT present AND list_contains(features, feature)) AS valid_rows

@@ -14,7 +14,7 @@ from candleodds.operators.binning import EqualWidth, histogram
 from candleodds.operators.distributions import box_statistics, describe, describe_columns
 from candleodds.settings import CANDLE_SECONDS, EMA_SPANS
 from candleodds.sources.schemas import MOVES, OPENS, QUOTES, SPOTS
-from candleodds.sources.scratch import reusable
+from candleodds.sources.scratch import reusable, stage
 
 IS_COMPLETE = all_present((*QUOTES, "pct_change_binance"))
 
@@ -125,7 +125,7 @@ def direction_by_moving_average(averages: DataFrame) -> DataFrame:
 def return_histogram_by_average(averages: DataFrame, bins: int = 59) -> DataFrame:
     """Histograms of those bars' returns, with the two sides of an average on the same bins."""
     shared = EqualWidth(bins, per=("series", "average"), closed="left")
-    return histogram(_bars_by_open_side(reusable(averages)), _SIDE_KEY, "return_pct", shared)
+    return histogram(stage(_bars_by_open_side(averages)), _SIDE_KEY, "return_pct", shared)
 
 
 def direction_by_ema_regime(averages: DataFrame) -> DataFrame:

@@ -66,18 +66,19 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether each input that ``df`` reads is known to be no more than one task's share."""
+def is_small(df: DataFrame, tasks: int = 1) -> bool:
+    """Whether each input that ``df`` reads is known to be no more than the share of that many ``tasks``."""
     if df.isStreaming:
         return False
-    limit = int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    limit = tasks * int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
     return all(int(str(inputs.apply(index).stats().sizeInBytes())) <= limit for index in range(inputs.size()))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for work on few rows that costs far more than their size tells Spark."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly per-row work, if their scan would leave most cores idle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if is_small(df, cores // 3) else df
 
 
 def reusable(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from candleodds.functions import clock
 from candleodds.functions.expressions import add_columns
 from candleodds.sources.folders import Folder
 from candleodds.sources.schemas import Schema, ddl
-from candleodds.sources.scratch import is_small, spread, stage
+from candleodds.sources.scratch import is_small, stage
 from candleodds.sources.small import local_table
 
 _FORMAT_OPTIONS = {
@@ -196,7 +196,9 @@ class Table:
             partition_by = [name]
             rows = add_columns(rows, **{name: value})
             # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
-            rows = spread(rows, name) if is_small(rows) else rows.hint("rebalance", name)
+            # Few rows it would hand to a single task, which would then create all the files one by one.
+            cores = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, name) if is_small(rows) else rows.hint("rebalance", name)
             # A partition left without rows still needs its folder, to hide the older one.
             for partition in claimed:
                 self.folder.make(f"{version}/{name}={partition}")

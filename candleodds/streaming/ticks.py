@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_columns, aggregate, all_present, combine, project
-from candleodds.operators import bars as bar_ops
-from candleodds.operators import indicators, markets, sampling
+from candleodds.operators import markets, sampling
 from candleodds.operators import ticks as tick_ops
 from candleodds.plans import collector
 from candleodds.session import concurrently
@@ -105,15 +104,12 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
     candle was exported cause it to be exported again.
     """
     bars = stage(collector.current_bars(data))
-    opens, history = concurrently(
-        data.spark, [lambda: stage(bar_ops.candle_bars(bars)), lambda: stage(indicators.indicator_history(bars))]
-    )
     journal = Journal(out, "ticks_and_responses", CANDLE_KEY)
     waiting = out.table("waiting_candles", {"series": "string", "candle_ts": "bigint"})
 
     def export(rows: DataFrame, tag: str | None, input_ended: bool) -> None:
         requested = markets.requested_markets(rows.where("kind = 'response'"))
-        candles = indicators.attach_indicators(markets.resolve(requested, opens), history).where(collector.IS_RESOLVED)
+        candles = collector.described_candles(requested, bars).where(collector.IS_RESOLVED)
         if input_ended:
             candles = add_columns(candles, now="resolved_at")
         else:

@@ -54,9 +54,9 @@ def test_an_open_level_with_every_ema_counts_as_below(spark):
     assert flags == [None] * 34 + [True]
 
 
-def test_a_candle_without_its_own_bar_keeps_only_the_previous_bars_shape(spark):
+def test_a_candle_without_its_own_bar_keeps_only_the_previous_bars_shape(spark, any_size):
     candles = table_of(spark, {"series": "string", "candle_ts": "bigint"}, *({"candle_ts": CANDLE + 300 * n} for n in (-1, 39, 45)))
-    described = indicators.attach_indicators(candles, indicators.indicator_history(_bars(spark, [101] * 39 + [95])))
+    described = indicators.attach_indicators(candles, _bars(spark, [101] * 39 + [95]))
     assert values(described, "above_ema9", "prev_body_pct", "prev_wick_ratio", "prev_rel_volume", order="candle_ts") == [
         (None, None, None, None),
         (False, 0.01, 0.2, 1),
