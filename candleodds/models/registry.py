@@ -12,15 +12,13 @@ from candleodds.models.evaluation import METRICS
 from candleodds.models.logistic import LogisticModel
 from candleodds.models.trees import BoostedModel
 from candleodds.operators.ordered import along, group_sum, running_sum
-from candleodds.sources.schemas import MODEL_VERSIONS
+from candleodds.sources.schemas import REGISTERED_VERSIONS
 from candleodds.sources.scratch import reusable
 from candleodds.sources.small import local_table
 from candleodds.sources.tables import Table
 
 Model = LogisticModel | BoostedModel
 
-REGISTERED_VERSIONS = MODEL_VERSIONS | {"model_path": "string", "config": "string"}
-
 _METRIC_FIELDS = tuple(f"metrics.{name}" for name in METRICS)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -12,122 +12,143 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleodds.functions import pricing
-from candleodds.functions.expressions import add_columns, add_once, aggregate, all_present, array_of, combine, literal, project
+from candleodds.functions.expressions import (
+    add_columns,
+    add_once,
+    aggregate,
+    all_present,
+    array_of,
+    combine,
+    literal,
+    project,
+)
 from candleodds.models.evaluation import evaluate
 from candleodds.models.logistic import sigmoid
 from candleodds.models.registry import current_versions, has_model, restore_model
 from candleodds.operators.features import neutral_value
 from candleodds.operators.ordered import as_of_join
-from candleodds.sources.schemas import FEATURES
+from candleodds.sources.schemas import ENTRY_BOUNDS, FEATURES
 from candleodds.sources.scratch import reusable
 from candleodds.sources.small import collect_settings, local_table
-from candleodds.strategies import EntryRules, StrategyConfig, entry_condition
+from candleodds.strategies import StrategyConfig, entry_condition
 
-# A registry of up to this many versions, some 40 MB, is broadcast. A larger one is sorted in with the ticks.
+# A registry of up to this many versions, some 60 MB, is broadcast. A larger one is sorted in with the ticks.
 BROADCAST_VERSIONS_SETTING = "spark.candleodds.broadcastVersions"
 DEFAULT_BROADCAST_VERSIONS = 100_000
 
 REQUIRED_REQUEST_FIELDS = ("market_id", "yes_price", "no_price", "btc_binance", "pct_change_binance", "time_remaining")
 
 _VERSIONS_PER_EPOCH = 4
-_RULE_COLUMNS = {rule.name: {"float": "double", "int": "int", "bool": "boolean"}[rule.type] for rule in fields(EntryRules)}
-_STRATEGY_COLUMNS = {"strategy_id": "string", "features": "array<string>", "layout": "int", "stop_loss_delta": "double"}
-
-
-def _layouts(strategies: Sequence[StrategyConfig]) -> list[tuple[str, ...]]:
-    """The distinct ordered feature lists."""
-    return list(dict.fromkeys(tuple(strategy.features or ()) for strategy in strategies))
-
-
-def _strategy_table(spark: SparkSession, strategies: Sequence[StrategyConfig]) -> DataFrame:
-    layouts = _layouts(strategies)
-    rows = (
-        asdict(strategy) | asdict(strategy.entry_rules) | {"layout": layouts.index(tuple(strategy.features or ()))}
-        for strategy in strategies
-    )
-    return local_table(spark, rows, _STRATEGY_COLUMNS | _RULE_COLUMNS)
-
-
-def _model_columns(versions: DataFrame) -> list[str]:
-    return [name for name in ("model_id", "feature_names", "artifact", "model_path") if name in versions.columns]
+_RULES = ENTRY_BOUNDS | {"include_min_price": "boolean", "nonzero_move": "boolean"}
+_STRATEGIES = {"strategy_id": "string", "features": "array<string>", "layout": "int", "stop_loss_delta": "double"}
 
 
 def _own_column(feature: str) -> str:
     return feature if feature in FEATURES else "NULL"
 
 
-def _predict(
-    paired: DataFrame, strategies: Sequence[StrategyConfig], value_of: Callable[[str], str] = _own_column
-) -> DataFrame:
-    """Add ``predicted_prob`` to rows that carry a version; null where the model cannot be applied."""
-    layouts = _layouts(strategies)
-    terms = []
-    for place in range(max(map(len, layouts), default=0)):
-        cases = (f"WHEN {layout} THEN {value_of(names[place])}" for layout, names in enumerate(layouts) if place < len(names))
-        weight, mean, scale = (f"get(artifact.{name}, {place})" for name in ("weights", "means", "scales"))
-        term = f"try_divide({weight} * (CASE layout {' '.join(cases)} END - {mean}), {scale})"
-        terms.append(f"IF({place} < size(feature_names), {term}, 0)")
-    probability = f"nanvl({sigmoid('artifact.intercept + (' + (' + '.join(terms) or '0') + ')')}, NULL)"
-    if "model_path" not in paired.columns:
-        return add_once(paired, "predicted_prob", probability)
-
-    # Saved trees cannot be written as a formula, so each version in use scores its own rows.
-    paired = reusable(paired)
-    saved = paired.where("model_path IS NOT NULL").selectExpr("model_path", "feature_names").distinct()
-    parts = [add_once(paired.where("model_path IS NULL"), "predicted_prob", probability)]
-    for version in collect_settings(saved, "tree models in use"):
-        own = paired.where(f"model_path = {literal(version['model_path'])}")
-        inputs = add_columns(own, **{name: value_of(name) for name in version["feature_names"]})
-        scored = restore_model(version).score(inputs.where(all_present(version["feature_names"])))
-        parts.append(scored.selectExpr(*paired.columns, "predicted_prob"))
-    return combine(*parts)
-
-
-def _pair_with_versions(features: DataFrame, strategies: Sequence[StrategyConfig], versions: DataFrame) -> DataFrame:
+class _Scorer:
+    """One formula for the logistic models of all strategies, with each version's numbers as columns.
+
+    A strategy's ``layout`` is the number of its ordered feature list, and picks each term's feature.
+    """
+
+    def __init__(self, strategies: Sequence[StrategyConfig]):
+        self.strategies = strategies
+        self.layouts = list(dict.fromkeys(tuple(strategy.features or ()) for strategy in strategies))
+        self.places = range(max(map(len, self.layouts), default=0))
+
+    def strategy_table(self, spark: SparkSession) -> DataFrame:
+        def row(strategy: StrategyConfig) -> dict:
+            layout = self.layouts.index(tuple(strategy.features or ()))
+            return asdict(strategy) | asdict(strategy.entry_rules) | {"layout": layout}
+
+        return local_table(spark, map(row, self.strategies), _STRATEGIES | _RULES)
+
+    def per_strategy(self, rows: DataFrame) -> DataFrame:
+        """Each row once per strategy."""
+        ids = array_of(strategy.strategy_id for strategy in self.strategies)
+        return rows.selectExpr("*", f"explode(CAST({ids} AS array<string>)) AS strategy_id")
+
+    def model_columns(self, versions: DataFrame) -> dict[str, str]:
+        """What scoring needs of a version. Terms beyond the end of its feature list come to 0."""
+        columns = {"model_id": "model_id", "layout": "layout", "intercept": "artifact.intercept"}
+        for place in self.places:
+            for name in ("weights", "means", "scales"):
+                padding = int(name == "scales")
+                columns[f"{name}{place}"] = f"IF({place} < size(features), get(artifact.{name}, {place}), {padding})"
+        if "model_path" in versions.columns:
+            columns |= {"model_path": "model_path", "feature_names": "feature_names"}
+        return columns
+
+    def predict(self, paired: DataFrame, value_of: Callable[[str], str] = _own_column) -> DataFrame:
+        """Add ``predicted_prob`` to rows that carry :meth:`model_columns`; null where it cannot be computed."""
+        if "model_path" not in paired.columns:
+            return add_once(paired, "predicted_prob", self._probability(value_of))
+
+        # Saved trees cannot be written as a formula, so each version in use scores its own rows.
+        paired = reusable(paired)
+        saved = paired.where("model_path IS NOT NULL").selectExpr("model_path", "feature_names").distinct()
+        parts = [add_once(paired.where("model_path IS NULL"), "predicted_prob", self._probability(value_of))]
+        for version in collect_settings(saved, "tree models in use"):
+            own = paired.where(f"model_path = {literal(version['model_path'])}")
+            inputs = add_columns(own, **{name: value_of(name) for name in version["feature_names"]})
+            scored = restore_model(version).score(inputs.where(all_present(version["feature_names"])))
+            parts.append(scored.selectExpr(*paired.columns, "predicted_prob"))
+        return combine(*parts)
+
+    def _probability(self, value_of: Callable[[str], str]) -> str:
+        def term(place: int) -> str:
+            values = (value_of(names[place]) if place < len(names) else "0" for names in self.layouts)
+            value = " ".join(f"WHEN {layout} THEN {sql}" for layout, sql in enumerate(values))
+            return f"try_divide(weights{place} * (CASE layout {value} END - means{place}), scales{place})"
+
+        terms = " + ".join(map(term, self.places)) or "0"
+        return f"nanvl({sigmoid(f'intercept + ({terms})')}, NULL)"
+
+
+def _pair_with_versions(features: DataFrame, scorer: _Scorer, versions: DataFrame) -> DataFrame:
     """Each tick once for every strategy whose version in force at that tick is usable."""
     spark = features.sparkSession
-    details = ", ".join([*_model_columns(versions), "layout", "stop_loss_delta", *_RULE_COLUMNS])
+    details = [*(f"{sql} AS {name}" for name, sql in scorer.model_columns(versions).items()), "stop_loss_delta", *_RULES]
     timeline = project(
-        versions.join(F.broadcast(_strategy_table(spark, strategies)), F.expr("config_id = strategy_id")),
+        versions.join(F.broadcast(scorer.strategy_table(spark)), F.expr("config_id = strategy_id")),
         "strategy_id",
         "trained_at",
-        "model_id",
-        model=f"IF({has_model(versions)} AND feature_names = features, struct({details}), NULL)",
+        version="model_id",
+        model=f"IF({has_model(versions)} AND feature_names = features, struct({', '.join(details)}), NULL)",
     )
     limit = int(spark.conf.get(BROADCAST_VERSIONS_SETTING, str(DEFAULT_BROADCAST_VERSIONS)))
     times = versions.selectExpr("double(unix_micros(trained_at))").limit(limit + 1).toArrow()[0].to_numpy()
     if len(times) <= limit:
-        paired = _pair_by_broadcast(features, timeline, times)
-    else:
-        ids = array_of(strategy.strategy_id for strategy in strategies)
-        asking = features.selectExpr("*", f"explode(CAST({ids} AS array<string>)) AS strategy_id")
-        in_force = aggregate(timeline, ["strategy_id", "trained_at"], model="max_by(model, model_id)")
-        paired = as_of_join(asking, in_force, ["strategy_id"], "datetime", "trained_at", "seq").where("model IS NOT NULL")
-    return paired.selectExpr(*features.columns, "strategy_id", "model.*")
+        return _pair_by_broadcast(features, timeline, times)
+    in_force = aggregate(timeline, ["strategy_id", "trained_at"], model="max_by(model, version)")
+    paired = as_of_join(scorer.per_strategy(features), in_force, ["strategy_id"], "datetime", "trained_at", "seq")
+    return paired.where("model IS NOT NULL").selectExpr(*features.columns, "strategy_id", "model.*")
 
 
 def _pair_by_broadcast(features: DataFrame, timeline: DataFrame, times: np.ndarray) -> DataFrame:
     """Cut time into epochs of a few versions each, so that a tick meets only those and is not shuffled."""
     splits = [-math.inf, *(np.unique(times)[::_VERSIONS_PER_EPOCH].tolist() or [0.0]), math.inf]
     epochs = Bucketizer(splits=splits, inputCol="_micros", outputCol="_epoch")
-    succession = "OVER (PARTITION BY strategy_id ORDER BY trained_at, model_id)"
-    reigns = project(
+    succession = "OVER (PARTITION BY strategy_id ORDER BY trained_at, version)"
+    reigns = add_columns(
         epochs.transform(add_columns(timeline, _micros="double(unix_micros(trained_at))")),
-        "strategy_id",
-        "trained_at",
-        "model",
-        replaced_at=f"lead(trained_at) {succession}",
+        _until=f"lead(trained_at) {succession}",
         _epochs=f"sequence(int(_epoch), coalesce(int(lead(_epoch) {succession}), {len(splits) - 2}))",
     )
-    by_epoch = reigns.where("model IS NOT NULL").selectExpr("*", "explode(_epochs) AS _during")
+    by_epoch = reigns.where("model IS NOT NULL AND NOT _until <=> trained_at").selectExpr(
+        "strategy_id", "model.*", "trained_at AS _since", "_until", "explode(_epochs) AS _during"
+    )
     ticks = epochs.transform(add_columns(features, _micros="double(unix_micros(datetime))"))
-    in_force = "int(_epoch) = _during AND datetime >= trained_at AND (datetime < replaced_at OR replaced_at IS NULL)"
-    return ticks.join(F.broadcast(by_epoch), F.expr(in_force))
+    in_force = F.expr("int(_epoch) = _during AND datetime >= _since AND (datetime < _until OR _until IS NULL)")
+    return ticks.join(F.broadcast(by_epoch), in_force).drop("_micros", "_epoch", "_during", "_since", "_until")
 
 
 def strategy_signals(features: DataFrame, strategies: Sequence[StrategyConfig], versions: DataFrame) -> DataFrame:
     """Score serving features for every strategy with the version then in force, and test its entry rules."""
-    scored = _predict(_pair_with_versions(features, strategies, versions), strategies).where("predicted_prob IS NOT NULL")
+    scorer = _Scorer(strategies)
+    scored = scorer.predict(_pair_with_versions(features, scorer, versions)).where("predicted_prob IS NOT NULL")
     return project(
         add_columns(scored, edge=pricing.EDGE),
         *features.columns,
@@ -136,15 +157,15 @@ def strategy_signals(features: DataFrame, strategies: Sequence[StrategyConfig],
         "stop_loss_delta",
         "predicted_prob",
         "edge",
-        tradeable=entry_condition({name: name for name in _RULE_COLUMNS}),
+        tradeable=entry_condition({name: name for name in _RULES}),
     )
 
 
-def _current_models(strategies: Sequence[StrategyConfig], versions: DataFrame) -> DataFrame:
+def _current_models(scorer: _Scorer, versions: DataFrame) -> DataFrame:
     """One row per strategy, whose model columns are null unless its latest version is usable."""
-    current = current_versions(_strategy_table(versions.sparkSession, strategies), versions)
-    usable = {name: f"IF(status = 'usable', {name}, NULL)" for name in _model_columns(versions)}
-    return project(current, "strategy_id", "layout", **usable)
+    current = current_versions(scorer.strategy_table(versions.sparkSession), versions)
+    usable = {name: f"IF(status = 'usable', {sql}, NULL)" for name, sql in scorer.model_columns(versions).items()}
+    return project(current, "strategy_id", **usable)
 
 
 def score_requests(
@@ -158,14 +179,17 @@ def score_requests(
         given = feature in FEATURES and feature in requests.columns
         return f"coalesce({feature}, {neutral_value(feature)})" if given else neutral_value(feature)
 
+    scorer = _Scorer(strategies)
     asked = add_columns(
-        requests, config_id=f"coalesce(config_id, {literal(default_strategy)})", valid=all_present(REQUIRED_REQUEST_FIELDS)
+        requests,
+        config_id=f"coalesce(config_id, {literal(default_strategy)})",
+        valid=all_present(REQUIRED_REQUEST_FIELDS),
     )
-    paired = asked.join(F.broadcast(_current_models(strategies, versions)), F.expr("config_id = strategy_id"), "left")
+    paired = asked.join(F.broadcast(_current_models(scorer, versions)), F.expr("config_id = strategy_id"), "left")
     if "model_path" in paired.columns:
         paired = add_columns(paired, model_path="IF(valid, model_path, NULL)")
     answered = add_columns(
-        _predict(paired, strategies, value_of),
+        scorer.predict(paired, value_of),
         status="CASE WHEN NOT valid THEN 'invalid' WHEN strategy_id IS NULL THEN 'unknown_config' "
         "WHEN predicted_prob IS NULL THEN 'no_model' ELSE 'ok' END",
     )
@@ -182,9 +206,9 @@ def score_requests(
 
 def evaluate_current(features: DataFrame, strategies: Sequence[StrategyConfig], versions: DataFrame) -> DataFrame:
     """Measure every usable current model on labelled features, all in one pass over them."""
-    models = _current_models(strategies, versions).where("model_id IS NOT NULL")
-    ids = array_of(strategy.strategy_id for strategy in strategies)
-    asking = features.selectExpr("*", f"explode(CAST({ids} AS array<string>)) AS strategy_id")
-    scored = _predict(asking.join(F.broadcast(models), "strategy_id"), strategies).where("predicted_prob IS NOT NULL")
-    measured = models.selectExpr("strategy_id", "model_id").join(evaluate(scored, ["strategy_id"]), "strategy_id", "left")
-    return measured.fillna(0, ["scored_rows", "positives"])
+    scorer = _Scorer(strategies)
+    models = _current_models(scorer, versions).where("model_id IS NOT NULL")
+    scored = scorer.predict(scorer.per_strategy(features).join(F.broadcast(models), "strategy_id"))
+    measured = evaluate(scored.where("predicted_prob IS NOT NULL"), ["strategy_id"])
+    listed = models.selectExpr("strategy_id", "model_id").join(measured, "strategy_id", "left")
+    return listed.fillna(0, ["scored_rows", "positives"])

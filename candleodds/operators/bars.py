@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_columns, add_once, aggregate, all_present, project
 from candleodds.functions.payloads import field, finite_number, parse_json
+from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import with_candle
 from candleodds.settings import CANDLE_SECONDS, PRIMARY_VENUE, VENUES
 from candleodds.sources.schemas import BAR_KEY, CANDLE_KEY, OHLCV
-from candleodds.sources.scratch import spread
+from candleodds.sources.scratch import reusable, spread
 
 # Per exchange: the fields of a bar by position, microseconds per unit of its time, and where the bars may lie.
 _FIELDS = {
@@ -35,7 +36,7 @@ def decode_bars(pages: DataFrame) -> DataFrame:
         return f"get(fields, {_by_venue({venue: layout.index(name) for venue, layout in _FIELDS.items()})})"
 
     page = ("series", "venue", "received_at", "seq")
-    listed = parse_json(spread(pages), document="payload").selectExpr(
+    listed = parse_json(spread(pages, "seq"), document="payload").selectExpr(
         *page, f"posexplode({_by_venue({venue: bars_at(paths) for venue, paths in _PATHS.items()})}) AS (place, fields)"
     )
     texts = project(listed, *page, "place", **{name: text_of(name) for name in ("time", *OHLCV)})
@@ -79,4 +80,4 @@ def candle_bars(bars: DataFrame) -> DataFrame:
 
 def attach_opens(ticks: DataFrame, opens: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Give each tick its ``candle_ts`` and that candle's row of :func:`candle_bars`, or nulls."""
-    return with_candle(ticks, candle_seconds).join(opens, list(CANDLE_KEY), "left")
+    return join_by_key(with_candle(ticks, candle_seconds), reusable(opens), CANDLE_KEY, "seq", "left")

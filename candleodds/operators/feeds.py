@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_once
 from candleodds.functions.payloads import field, finite_number, parse_json
-from candleodds.sources.scratch import spread
+from candleodds.operators.skew import join_by_key
+from candleodds.sources.scratch import is_small, reusable, spread
 
 OPERATOR_VENUE = "operator"
 ORACLE_VENUE = "oracle"
@@ -31,7 +32,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     ``price`` is null unless it is a finite number. A message without events, malformed ones included,
     leaves one row of nulls: it still shows that its series was being recorded.
     """
-    documents = parse_json(spread(messages), document="IF(payload = 'PONG', NULL, payload)")
+    documents = parse_json(spread(messages, "seq"), document="IF(payload = 'PONG', NULL, payload)")
     by_exchange = " ".join(f"WHEN '{venue}' THEN {price}" for venue, price in _EXCHANGE_PRICES.items())
     exchange_events = f"array(CAST(struct(NULL, NULL, NULL, CASE venue {by_exchange} END) AS {_EVENT}))"
     operator_events = f"coalesce({field('document', '', f'array<{_EVENT}>')}, array({field('document', '', _EVENT)}))"
@@ -40,21 +41,21 @@ def decode_events(messages: DataFrame) -> DataFrame:
         f"posexplode_outer(IF(venue = '{OPERATOR_VENUE}', {operator_events}, {exchange_events})) AS (event_index, event)",
     )
     priced = add_once(events, "price", finite_number("IF(event.event_type = 'best_bid_ask', event.best_ask, event.price)"))
-    return priced.selectExpr(
-        "seq", "event_index", "series", "venue", "received_at", "event.event_type", "event.asset_id", "price"
-    )
+    return priced.selectExpr(*messages.columns, "event_index", "event.event_type", "event.asset_id", "price")
 
 
 def decode_quotes(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """The operator's quotes, each tied to the market and side that own its token."""
-    events = decode_events(messages.where(f"venue = '{OPERATOR_VENUE}'"))
+    events = decode_events(messages.where(f"venue = '{OPERATOR_VENUE}'")).where(f"{IS_QUOTE} AND price IS NOT NULL")
+    quotes = events.selectExpr("seq", "event_index", "series", "asset_id", "received_at", "event_type", "price")
     tokens = catalog.selectExpr(
         "series", "candle_ts", "market_id", "stack(2, 'YES', yes_token_id, 'NO', no_token_id) AS (side, asset_id)"
     )
-    quotes = events.where(f"{IS_QUOTE} AND price IS NOT NULL").join(tokens, ["series", "asset_id"])
-    return quotes.selectExpr(
+    # Looking for hot tokens reads the quotes a second time, which must not mean parsing them again.
+    distinct = quotes.distinct() if is_small(tokens) else reusable(quotes.distinct())
+    return join_by_key(distinct, tokens, ["series", "asset_id"], "seq").selectExpr(
         "seq", "event_index", "candle_ts", "side", "series", "market_id", "received_at", "event_type", "price"
-    ).distinct()
+    )
 
 
 def decode_spot_prices(messages: DataFrame, coin: str = "BTC") -> DataFrame:

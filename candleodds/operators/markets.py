@@ -30,7 +30,7 @@ def _labelled(values: str, labels: tuple[str, ...]) -> str:
 def decode_responses(responses: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """What each response says: a ``listing`` with both tokens, and a ``verdict`` if it came in time."""
     kept = (*CANDLE_KEY, *_ARRIVAL)
-    documents = parse_json(spread(responses), document="payload")
+    documents = parse_json(spread(responses, *CANDLE_KEY), document="payload")
     lists = project(
         parse_json(documents, **{name: text_field("document", path) for name, path in _ENCODED_LISTS.items()}),
         *kept,

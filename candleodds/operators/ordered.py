@@ -1,38 +1,20 @@
 """Order-dependent work on groups of any size: running sums, forward fills and as-of joins.
 
-A plain window sorts each group in one task, which fails when one market, series or strategy holds a
-large share of the rows. Here the groups are counted first. Those too large for a task are cut into
-consecutive slices at sampled positions, the window runs per slice, and a summary of one row per
-slice carries what each needs from the others. Other groups take the plain window and nothing more.
+A plain window sorts each group in one task. Here a hot group is cut into consecutive slices, the window
+runs per slice, and a summary of one row per slice carries what each needs from the others.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleodds.functions.buckets import bisect
 from candleodds.functions.expressions import add_columns, aggregate, combine, first_by, last_by, project
-from candleodds.sources.scratch import is_small, reusable
-
-SLICE = "_slice"
-IS_SLICED = "_hot IS NOT NULL"
-
-# Groups with more rows than this are cut into slices of about this many.
-SLICE_ROWS_SETTING = "spark.candleodds.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
-# Slices grow rather than exceed about this number, which bounds everything collected or broadcast.
-MAX_SLICES_SETTING = "spark.candleodds.maxSlices"
-DEFAULT_MAX_SLICES = 32_768
-
-_SAMPLES_PER_SLICE = 16
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+from candleodds.operators.skew import IS_HOT, SLICE, slice_hot_groups
+from candleodds.sources.scratch import reusable
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -106,59 +88,6 @@ def group_last(value: str) -> Scan:
     return Scan("last", value, _WHOLE)
 
 
-def slice_hot_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Number the slices of oversized groups in column ``SLICE``; return None if there is no such group.
-
-    Numbers rise with ``order`` and no two groups share one. ``IS_SLICED`` holds for the rows that have one.
-    """
-    if is_small(df):
-        return None
-    spark = df.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    max_slices = int(spark.conf.get(MAX_SLICES_SETTING, str(DEFAULT_MAX_SLICES)))
-
-    tagged, hot_rows = _tag_hot_groups(df, keys, slice_rows, max_slices)
-    if not hot_rows:
-        return None
-    points = add_columns(tagged, _point=f"struct(_hot, {', '.join(order)})")
-    slices = min(max_slices, math.ceil(hot_rows / slice_rows))
-    cuts, count = _cut_points(points.where(IS_SLICED), hot_rows, slices)
-    placed = bisect(
-        points.withColumn("_cuts", cuts), "_cut", count, lambda cut: f"{IS_SLICED} AND _cuts[{cut} - 1] <= _point"
-    )
-    return project(placed, *df.columns, "_hot", **{SLICE: "_hot + _cut"})
-
-
-def _tag_hot_groups(df: DataFrame, keys: Sequence[str], above: int, at_most: int) -> tuple[DataFrame, int]:
-    """Number the groups of more than ``above`` rows in column ``_hot``, and count their rows.
-
-    Only the ``at_most`` largest get a number. Any other holds too small a share of the rows to matter.
-    """
-    if not keys:
-        rows = df.count()
-        return add_columns(df, _hot="0L"), rows if rows > above else 0
-    # Joining on a struct makes null keys match each other.
-    group = f"struct({', '.join(keys)})"
-    sizes = aggregate(df, keys, _rows="count(*)").where(f"_rows > {above}")
-    hot = project(sizes.orderBy(F.desc("_rows")).limit(at_most), "_rows", _group=group).toArrow()
-    if not hot.num_rows:
-        return df, 0
-    numbers = df.sparkSession.createDataFrame(pa.table({"_group": hot["_group"], "_hot": range(hot.num_rows)}))
-    return add_columns(df, _group=group).join(F.broadcast(numbers), "_group", "left"), sum(hot["_rows"].to_pylist())
-
-
-def _cut_points(points: DataFrame, rows: int, slices: int) -> tuple[Column, int]:
-    """About ``slices`` evenly spaced values of ``_point``, as a constant array, and their number.
-
-    Being part of the plan, the cuts are the same for a task that is retried.
-    """
-    stride = min(_SAMPLES_PER_SLICE, rows // slices)
-    sample = points.sample(stride * slices / rows, seed=0)
-    cuts = aggregate(sample, [], cuts=f"filter(sort_array(collect_list(_point)), (point, i) -> (i + 1) % {stride} = 0)")
-    text, count = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_JSON), count
-
-
 def along(df: DataFrame, keys: Sequence[str], order: Sequence[str], /, **scans: Scan) -> DataFrame:
     """Add the named ``scans``, each taken within the groups of ``keys`` in ascending ``order``.
 
@@ -171,7 +100,7 @@ def along(df: DataFrame, keys: Sequence[str], order: Sequence[str], /, **scans:
 
     carried = {f"_carried_{name}": scan for name, scan in scans.items()}
     summaries = aggregate(
-        sliced.where(IS_SLICED),
+        sliced.where(IS_HOT),
         [*keys, SLICE],
         **{name: scan.summary(order) for name, scan in carried.items()},
     )

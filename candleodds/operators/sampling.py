@@ -12,6 +12,7 @@ from candleodds.functions import clock
 from candleodds.functions.expressions import add_columns, aggregate, combine, last_by, project
 from candleodds.operators import feeds
 from candleodds.operators.ordered import along, filled, previous
+from candleodds.operators.skew import join_by_key
 from candleodds.settings import CANDLE_SECONDS, FIRST_QUOTE_WAIT_SECONDS, SAMPLE_STEP_SECONDS, VENUES
 from candleodds.sources.schemas import CANDLE_KEY, PRICES, SPOTS
 from candleodds.sources.scratch import reusable, spread, stage
@@ -21,10 +22,10 @@ _ARRIVAL = ("received_at", "seq", "event_index")
 
 def price_updates(messages: DataFrame, catalog: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Each event with its price in the column of its feed. A quote counts only inside its market's candle."""
-    events = add_columns(feeds.decode_events(messages), candle_ts=clock.period_start("received_at", candle_seconds))
+    placed = add_columns(messages, candle_ts=clock.period_start("received_at", candle_seconds))
     tokens = catalog.selectExpr(*CANDLE_KEY, "yes_token_id", "no_token_id")
     return project(
-        events.join(tokens, list(CANDLE_KEY), "left"),
+        feeds.decode_events(join_by_key(placed, tokens, CANDLE_KEY, "seq", "left")),
         *CANDLE_KEY,
         *_ARRIVAL,
         **{f"{side}_price": f"IF({feeds.IS_QUOTE} AND asset_id = {side}_token_id, price, NULL)" for side in ("yes", "no")},
@@ -63,7 +64,7 @@ def sample_updates(
     step = round(step_seconds * clock.MICROS)
     first, end = "unix_micros(first_tick)", f"(candle_ts + {candle_seconds}) * {clock.MICROS}"
     starts = starts.where(f"{first} < {end}")
-    grid = spread(starts).selectExpr(
+    grid = spread(starts, *CANDLE_KEY).selectExpr(
         *CANDLE_KEY,
         "market_id",
         *(f"{spot} AS carried_{spot}" for spot in SPOTS),
@@ -71,7 +72,7 @@ def sample_updates(
     )
 
     priced = updates.where(f"coalesce({', '.join(PRICES)}) IS NOT NULL")
-    timed = priced.join(starts.selectExpr(*CANDLE_KEY, "first_tick"), list(CANDLE_KEY))
+    timed = join_by_key(priced, starts.selectExpr(*CANDLE_KEY, "first_tick"), CANDLE_KEY, "seq")
     next_step = f"greatest({first}, unix_micros(received_at) + pmod({first} - unix_micros(received_at), {step}))"
     changes = aggregate(
         add_columns(timed, micros=next_step),

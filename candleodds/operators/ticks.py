@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from candleodds.functions import clock
 from candleodds.functions.expressions import add_columns, aggregate, project
 from candleodds.operators.ordered import Scan, along, filled, group_first, group_last, running_count
+from candleodds.operators.skew import join_by_key
 from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.schemas import CANDLE_CONSTANTS, CANDLE_KEY, OPENS, PRICES, TICK_ORDER
 from candleodds.sources.scratch import is_small, reusable, stage
@@ -82,7 +83,7 @@ def distinct_candles(ticks: DataFrame, candle_seconds: int = CANDLE_SECONDS) ->
 def conform_archive(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Archived ticks in the current layout, flagging the markets that came from old files."""
     legacy = project(archive.where("btc_usd IS NOT NULL"), "market_id", is_legacy="true").distinct()
-    return with_current_spot(archive).join(reusable(legacy), "market_id", "left").selectExpr(
+    return join_by_key(with_current_spot(archive), reusable(legacy), ["market_id"], "seq", "left").selectExpr(
         "seq",
         "series",
         "market_id",
@@ -98,7 +99,7 @@ def conform_archive(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS) ->
 def enrich(ticks: DataFrame, candles: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """The ticks that lie inside one of ``candles``, each with its opens, verdicts and indicators."""
     keys = [*CANDLE_KEY, "market_id"]
-    return with_candle(ticks, candle_seconds).join(candles.selectExpr(*keys, *CANDLE_CONSTANTS), keys)
+    return join_by_key(with_candle(ticks, candle_seconds), candles.selectExpr(*keys, *CANDLE_CONSTANTS), keys, "seq")
 
 
 def newest_per_series(ticks: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from candleodds.operators import lookup, trading
 from candleodds.operators.features import serving_features, training_features
 from candleodds.operators.ordered import along, group_sum, running_count
 from candleodds.operators.signals import market_outcomes
+from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import label_markets
 from candleodds.reports import trades as trade_reports
 from candleodds.session import concurrently
@@ -29,8 +30,9 @@ def backtest_configured(data: Dataset, out: Outputs) -> DataFrame:
     archive = data.read("tick_archive")
     strategies = load_strategies(data.read("strategy_configs"))
     signals = strategy_signals(serving_features(archive, ["btc_binance"]), strategies, data.read("model_versions"))
-    trades = trading.apply_stops(stage(trading.open_trades(signals.where("tradeable"), ["stop_loss_delta"])), archive)
-    ledger = stage(trading.settle(trading.with_outcomes(trades, market_outcomes(data.read("resolution_files")))))
+    entries = stage(trading.open_trades(signals.where("tradeable"), ["stop_loss_delta"]))
+    trades = trading.with_outcomes(entries, market_outcomes(data.read("resolution_files")))
+    ledger = stage(trading.settle(trading.apply_stops(trades, archive)))
     results = trade_reports.overall_summary(ledger.where("pnl IS NOT NULL"))
     concurrently(data.spark, [lambda: out.book_trades(ledger), lambda: out.report("summary").replace(results)])
     return ledger
@@ -47,7 +49,8 @@ def backtest_lookup_holdout(
     archive = data.read("tick_archive")
     ranked = along(_labelled_markets(archive), [], ["first_tick", "market_id"], place=running_count(), markets=group_sum("1"))
     markets = stage(add_columns(ranked, learned=f"place <= floor({literal(share)} * markets)"))
-    table = lookup.build_table(lookup.observations(archive).join(markets.where("learned"), "market_id", "left_semi"), grid)
+    earlier = join_by_key(archive, markets.where("learned"), ["market_id"], "seq", "left_semi")
+    table = lookup.build_table(lookup.observations(earlier), grid)
     later = _candidates(archive, markets.where("NOT learned"), rules)
     ledger = stage(trading.settle(_lookup_trades(lookup.look_up(later, table, grid), rules)))
     results = trade_reports.summary(ledger)
@@ -103,7 +106,8 @@ def _labelled_markets(archive: DataFrame) -> DataFrame:
 
 def _candidates(archive: DataFrame, markets: DataFrame, rules: EntryRules) -> DataFrame:
     """The ticks of ``markets`` that would be traded given the right edge."""
-    return serving_features(archive, ["btc_binance"]).where(rules.condition(scored=False)).join(markets, "market_id")
+    allowed = serving_features(archive, ["btc_binance"]).where(rules.condition(scored=False))
+    return join_by_key(allowed, markets, ["market_id"], "seq")
 
 
 def _lookup_trades(answered: DataFrame, rules: EntryRules) -> DataFrame:

@@ -14,7 +14,7 @@ from candleodds.session import concurrently
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import BAR_KEY, CANDLE_KEY, TICK_SNAPSHOT
-from candleodds.sources.scratch import reusable, stage
+from candleodds.sources.scratch import reusable, scratch_scope, stage
 
 IS_RESOLVED = "resolved_yes IS NOT NULL"
 
@@ -36,6 +36,7 @@ def build_catalog(data: Dataset, out: Outputs) -> DataFrame:
     return markets.catalog(requested)
 
 
+@scratch_scope()
 def update_bar_history(data: Dataset, out: Outputs) -> DataFrame:
     """Merge the landed pages into the published history, which the first run seeds from ``bar_history``.
 
@@ -50,6 +51,7 @@ def update_bar_history(data: Dataset, out: Outputs) -> DataFrame:
     return history.upsert(merged.where("merge_action != 'unchanged'"), BAR_KEY).read()
 
 
+@scratch_scope()
 def resolve_markets(data: Dataset, out: Outputs) -> DataFrame:
     """Publish a signal for each market with a verdict, and report the markets without one."""
     candles = stage(markets.resolve(requested_markets(data), bar_ops.candle_bars(current_bars(data))))
@@ -57,6 +59,7 @@ def resolve_markets(data: Dataset, out: Outputs) -> DataFrame:
     return out.signals().read()
 
 
+@scratch_scope()
 def export_closed_candles(data: Dataset, out: Outputs) -> DataFrame:
     """Archive the buffered ticks of resolved markets. A candle exported again replaces its earlier copy."""
     requested, bars = concurrently(data.spark, [lambda: stage(requested_markets(data)), lambda: stage(current_bars(data))])
@@ -64,6 +67,7 @@ def export_closed_candles(data: Dataset, out: Outputs) -> DataFrame:
     return out.tick_archive().upsert(tick_ops.enrich(data.read("tick_buffer"), resolved), CANDLE_KEY).read()
 
 
+@scratch_scope()
 def collect_candles(data: Dataset, out: Outputs) -> DataFrame:
     """Run the whole collector: sample, resolve, enrich and archive, then publish signals and the snapshot."""
     requested, bars = concurrently(data.spark, [lambda: stage(requested_markets(data)), lambda: stage(current_bars(data))])
@@ -94,6 +98,7 @@ def collect_candles(data: Dataset, out: Outputs) -> DataFrame:
     return out.tick_archive().read()
 
 
+@scratch_scope()
 def publish_latest_ticks(data: Dataset, out: Outputs) -> DataFrame:
     """Replace the JSON snapshot with each series' newest archived tick, leaving out the verdicts."""
     ticks = tick_ops.with_current_spot(data.read("tick_archive")).selectExpr(*TICK_SNAPSHOT)

@@ -12,9 +12,11 @@ from candleodds.sources.ledgers import read_ledger
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import TICK_ORDER
+from candleodds.sources.scratch import scratch_scope
 from candleodds.sources.tables import by_date
 
 
+@scratch_scope()
 def conform_tick_archive(data: Dataset, out: Outputs) -> DataFrame:
     """Publish all readable tick files as one table, ``ticks``, partitioned by UTC date."""
     conformed = conform_archive(data.read("tick_archive", skip_unreadable=True))

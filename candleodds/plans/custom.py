@@ -12,6 +12,7 @@ from candleodds.functions import clock, pricing
 from candleodds.functions.expressions import add_columns, aggregate, combine, literal
 from candleodds.operators import lookup, trading
 from candleodds.operators.features import serving_features
+from candleodds.operators.skew import join_by_key
 from candleodds.reports.trades import RESULT_COUNTS
 from candleodds.sources.scratch import stage
 from candleodds.sources.small import collect_settings
@@ -101,11 +102,11 @@ def backtest(
         for start in sorted(period["start"] for period in collect_settings(periods, "refit periods")):
             begins, ends = f"timestamp_seconds({start})", f"timestamp_seconds({start + refit_seconds})"
             closed = last_ticks.where(f"last_tick < {begins}")
-            history = archive.where(f"datetime < {begins}").join(closed, "market_id", "left_semi")
+            history = join_by_key(archive.where(f"datetime < {begins}"), closed, ["market_id"], "seq", "left_semi")
             strategies = [strategy.refit(history) for strategy in strategies]
             parts.append(stage(_entries(features.where(f"datetime >= {begins} AND datetime < {ends}"), strategies)))
         entries = combine(*parts) if parts else _entries(features, strategies)
-    return trading.settle(trading.with_outcomes(trading.apply_stops(entries, archive), outcomes))
+    return trading.settle(trading.apply_stops(trading.with_outcomes(entries, outcomes), archive))
 
 
 def results_by_market(ledger: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candleodds.operators import signals, trading
+from candleodds.operators.skew import join_by_key
 from candleodds.reports.trades import settlement_summary
 from candleodds.session import concurrently
 from candleodds.sources.ledgers import conform_trades, current_layout
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
+from candleodds.sources.schemas import QUOTES, TICK_ORDER
 from candleodds.sources.scratch import reusable, stage
 
 
@@ -38,15 +40,17 @@ def settle_ledger(data: Dataset, out: Outputs, outcomes: DataFrame | None = None
 
 def with_stop_loss(trades: DataFrame, configs: DataFrame) -> DataFrame:
     """Add the ``stop_loss_delta`` of each trade's strategy, or null."""
-    return trades.join(configs.selectExpr("strategy_id", "stop_loss_delta"), "strategy_id", "left")
+    deltas = configs.selectExpr("strategy_id", "stop_loss_delta")
+    return join_by_key(trades, deltas, ["strategy_id"], "trade_id", "left")
 
 
 def stop_losses(data: Dataset, out: Outputs) -> DataFrame:
     """Stop out open trades and merge the result into the published ledger. Returns the trades examined."""
     trades = with_stop_loss(current_layout(data.read("trade_ledger")), data.read("strategy_configs"))
     is_watched = f"({trading.IS_OPEN} AND stop_loss_delta IS NOT NULL)"
-    watched = reusable(trades.where(is_watched))
-    ticks = data.read("tick_archive").join(reusable(watched.select("market_id").distinct()), "market_id", "left_semi")
-    examined = stage(trading.apply_stops(watched, ticks))
+    watched = reusable(trading.without_stray_exits(trades.where(is_watched)))
+    quotes = data.read("tick_archive").selectExpr("market_id", *TICK_ORDER, *QUOTES)
+    relevant = join_by_key(quotes, reusable(watched.select("market_id").distinct()), ["market_id"], "seq", "left_semi")
+    examined = stage(trading.apply_stops(watched, reusable(relevant)))
     out.ledger().upsert(trades.where(f"NOT {is_watched}").unionByName(examined), ["trade_id"], scope=trades)
     return examined

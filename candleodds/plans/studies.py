@@ -20,7 +20,7 @@ from candleodds.sources.ledgers import UNKNOWN_STRATEGY, read_ledger
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import MOVES, TICK_ORDER
-from candleodds.sources.scratch import stage
+from candleodds.sources.scratch import scratch_scope, stage
 from candleodds.strategies import STANDARD_RULES, EntryRules, load_strategies
 
 Sections = Mapping[str, Callable[[], DataFrame]]
@@ -42,6 +42,7 @@ def _breakdowns(trades: DataFrame, by: tuple[str, ...], win: str, **bins: Bins)
     }
 
 
+@scratch_scope()
 def data_quality_study(data: Dataset, out: Outputs) -> DataFrame:
     """How much of the archive each strategy can train on, and where the gaps are."""
     archive = data.read("tick_archive", skip_unreadable=True)
@@ -62,6 +63,7 @@ def data_quality_study(data: Dataset, out: Outputs) -> DataFrame:
     )
 
 
+@scratch_scope()
 def market_study(data: Dataset, out: Outputs) -> DataFrame:
     """How raw ticks and exchange bars behave: attrition, prices by time left, closes and trends."""
     ticks, bars = data.read("tick_buffer"), data.read("bar_history")
@@ -90,6 +92,7 @@ def market_study(data: Dataset, out: Outputs) -> DataFrame:
     )
 
 
+@scratch_scope()
 def model_comparison_study(data: Dataset, out: Outputs, baseline: str = BASELINE_STRATEGY) -> DataFrame:
     """All strategies over the same period, which starts with the ``baseline`` strategy's first closed trade."""
     trades = stage(trade_reports.since_first_trade(read_ledger(data.spark, data.path("trade_ledger"), "pnl"), baseline))
@@ -112,6 +115,7 @@ def model_comparison_study(data: Dataset, out: Outputs, baseline: str = BASELINE
     )
 
 
+@scratch_scope()
 def edge_study(data: Dataset, out: Outputs) -> DataFrame:
     """Whether YES and NO trades differ, and where a predicted edge pays."""
     trades = read_ledger(data.spark, data.path("trade_ledger"), "outcome")
@@ -132,6 +136,7 @@ def edge_study(data: Dataset, out: Outputs) -> DataFrame:
     )
 
 
+@scratch_scope()
 def filtered_trades_study(data: Dataset, out: Outputs, rules: EntryRules = STANDARD_RULES) -> DataFrame:
     """Returns and fees, per trade and per candle, of the YES trades that ``rules`` would have let through."""
     trades = stage(read_ledger(data.spark, data.path("trade_ledger"), "pnl").where(f"side = 'YES' AND {rules.condition()}"))
@@ -156,6 +161,7 @@ def filtered_trades_study(data: Dataset, out: Outputs, rules: EntryRules = STAND
     )
 
 
+@scratch_scope()
 def entry_gate_study(data: Dataset, out: Outputs) -> DataFrame:
     """What the edge and probability gates are worth, and what they miss."""
     trades = read_ledger(data.spark, data.path("trade_ledger"), "outcome")

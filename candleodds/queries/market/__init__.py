@@ -21,7 +21,7 @@ def _primary_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _complete_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    opens = reusable(bars.candle_bars(data.read("bar_history")))
+    opens = bars.candle_bars(data.read("bar_history"))
     return market.with_moves(data.read("tick_buffer"), opens).where(market.IS_COMPLETE)
 
 

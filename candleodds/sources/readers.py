@@ -77,7 +77,10 @@ class Dataset:
         return self.locations.get(table, f"{self.root}/{table}.parquet")
 
     def read(self, table: str, *, skip_unreadable: bool = False) -> DataFrame:
-        return read_parquet(self.spark, self.path(table), schemas.INPUT_TABLES[table], skip_unreadable=skip_unreadable)
+        path, schema = self.path(table), schemas.INPUT_TABLES[table]
+        if table == "model_versions" and Table(self.spark, path).exists():
+            schema = schemas.REGISTERED_VERSIONS
+        return read_parquet(self.spark, path, schema, skip_unreadable=skip_unreadable)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_parquet(self.spark, self.path(table), schemas.INPUT_TABLES[table], files_per_batch)

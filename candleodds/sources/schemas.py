@@ -103,6 +103,9 @@ MODEL_VERSIONS = {
     "artifact": "struct<intercept: double, weights: array<double>, means: array<double>, scales: array<double>>",
 }
 
+# The registry that training jobs publish also says where trees are saved and what settings they had.
+REGISTERED_VERSIONS = MODEL_VERSIONS | {"model_path": "string", "config": "string"}
+
 PREDICT_REQUESTS = {
     "request_id": "bigint",
     "requested_at": "timestamp",
@@ -114,7 +117,7 @@ PREDICT_REQUESTS = {
     "time_remaining": "int",
 } | _typed("double", MOVES)
 
-_BOUNDS = {
+ENTRY_BOUNDS = {
     "min_edge": "double",
     "max_edge": "double",
     "min_time": "int",
@@ -134,10 +137,10 @@ STRATEGY_CONFIGS = {
     "retrain_every_n_candles": "int",
     "params": "struct<c: double, max_iter: int, n_estimators: int, learning_rate: double, "
     "max_depth: int, num_leaves: int, random_state: int>",
-    "entry_rules": f"struct<{ddl(_BOUNDS)}>",
+    "entry_rules": f"struct<{ddl(ENTRY_BOUNDS)}>",
 }
 
-FILTER_SCENARIOS = {"scenario_id": "bigint", "side": "string"} | _BOUNDS
+FILTER_SCENARIOS = {"scenario_id": "bigint", "side": "string"} | ENTRY_BOUNDS
 FILTER_SCENARIOS |= {"min_move": "double", "max_move": "double", "nonzero_move": "boolean"}
 
 INPUT_TABLES = {

@@ -48,7 +48,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders made inside the block, so that a long-lived job does not pile them up."""
+    """Discard the scratch folders made inside a block or decorated function, so that they do not pile up."""
     folders: list[TemporaryFolder] = []
     token = _scope.set(folders)
     try:
@@ -75,10 +75,10 @@ def is_small(df: DataFrame, tasks: int = 1) -> bool:
     return all(int(str(inputs.apply(index).stats().sizeInBytes())) <= limit for index in range(inputs.size()))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if their scan would leave most cores idle."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` ahead of costly per-row work, if their scan would leave most cores idle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if is_small(df, cores // 3) else df
+    return df.repartition(cores, *keys) if is_small(df, cores // 3) else df
 
 
 def reusable(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from candleodds.functions import clock
 from candleodds.functions.expressions import add_columns
 from candleodds.sources.folders import Folder
 from candleodds.sources.schemas import Schema, ddl
-from candleodds.sources.scratch import is_small, stage
+from candleodds.sources.scratch import is_small, reusable, stage
 from candleodds.sources.small import local_table
 
 _FORMAT_OPTIONS = {
@@ -146,7 +146,7 @@ class Table:
             rows = scope = stage(rows)
         touched = self.partitions_of(scope)
         stored = self.read(touched.__contains__)
-        replaced = scope.select(*keys)
+        replaced = reusable(scope.select(*keys).distinct())
         if stored.join(replaced, list(keys), "left_semi").isEmpty():
             return self.append(rows, tag)
         merged = stored.join(replaced, list(keys), "left_anti").unionByName(rows.select(*stored.columns))

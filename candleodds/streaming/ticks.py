@@ -33,6 +33,7 @@ _WINDOW_MERGES = {
 _STAMPED = {"first_spot": "btc_binance", "last_spot": "btc_binance", "last_yes_price": "yes_price"}
 
 
+@scratch_scope()
 def sample_ticks(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
     """Keep ``sampled_ticks`` current as socket messages land.
 
@@ -97,6 +98,7 @@ def close_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), candle_secon
     return project(candles.read(), *_WINDOW_KEY, **values)
 
 
+@scratch_scope()
 def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
     """Hold ticks until their market has an official verdict or that is overdue, then archive and announce it.
 
@@ -138,8 +140,7 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
     )
     run(streams, handle, out, pace)
     if pace.every is None and waiting.exists() and not waiting.read().isEmpty():
-        with scratch_scope():
-            export(journal.lookup(waiting.read()), None, input_ended=True)
+        export(journal.lookup(waiting.read()), None, input_ended=True)
     return out.tick_archive().read()
 
 

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.models.scoring import BROADCAST_VERSIONS_SETTING
-from candleodds.operators.ordered import SLICE_ROWS_SETTING
+from candleodds.operators.skew import SLICE_ROWS_SETTING
 from candleodds.sources import schemas
 from candleodds.sources.scratch import SMALL_INPUT_SETTING
 from candleodds.sources.small import local_table

@@ -7,10 +7,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from candleodds.operators import ordered
+from candleodds.operators import ordered, skew
 from candleodds.operators.binning import Edges, EqualWidth, Multiples, histogram, steps
 from candleodds.operators.distributions import box_statistics, describe
 from tests.building import AS_IF_HUGE, settings, values
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,23 +59,34 @@ def test_scans_equal_a_sequential_pass(spark, skewed, any_size):
 
 def test_hot_groups_are_cut_evenly_even_within_one_instant(spark, skewed):
     with settings(spark, AS_IF_HUGE):
-        sliced = ordered.slice_hot_groups(_frame(spark, skewed), ["key"], ["at", "id"]).toPandas()
-    assert sliced.groupby(ordered.SLICE).size().max() <= 60
-    assert sliced[sliced.key.isin(["a", "b", "c"])][ordered.SLICE].isna().all()
-    assert sliced[sliced.key == "hot"].sort_values(["at", "id"])[ordered.SLICE].is_monotonic_increasing
+        sliced = skew.slice_hot_groups(_frame(spark, skewed), ["key"], ["at", "id"]).toPandas()
+    assert sliced.groupby(skew.SLICE).size().max() <= 60
+    assert sliced[sliced.key.isin(["a", "b", "c"])][skew.SLICE].isna().all()
+    assert sliced[sliced.key == "hot"].sort_values(["at", "id"])[skew.SLICE].is_monotonic_increasing
 
 
 def test_slices_grow_rather_than_multiply_without_bound(spark, skewed):
-    with settings(spark, AS_IF_HUGE | {ordered.MAX_SLICES_SETTING: "2"}):
+    with settings(spark, AS_IF_HUGE | {skew.MAX_SLICES_SETTING: "2"}):
         frame = _frame(spark, skewed)
-        assert ordered.slice_hot_groups(frame, ["key"], ["at", "id"]).select(ordered.SLICE).distinct().count() <= 7
+        assert skew.slice_hot_groups(frame, ["key"], ["at", "id"]).select(skew.SLICE).distinct().count() <= 7
         numbered = ordered.along(frame, ["key"], ["at", "id"], position=ordered.running_count()).toPandas()
     assert not numbered.duplicated(["key", "position"]).any()
 
 
 def test_nothing_is_sliced_without_a_hot_group(spark, skewed):
     with settings(spark, AS_IF_HUGE):
-        assert ordered.slice_hot_groups(_frame(spark, skewed), ["id"], ["at"]) is None
+        assert skew.slice_hot_groups(_frame(spark, skewed), ["id"], ["at"]) is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed, how):
+    rows, table = _frame(spark, skewed), _frame(spark, pd.DataFrame({"key": ["hot", "a", "a", None], "rate": range(4)}))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, AS_IF_HUGE | shuffled):
+        joined = skew.join_by_key(rows, table, ["key"], "id", how)
+        assert_same_rows(joined, rows.join(table, "key", how))
+        tasks = values(joined.selectExpr("key", "spark_partition_id() AS task"), "key", "task")
+    assert len({task for key, task in tasks if key == "hot"}) > 4
 
 
 def test_as_of_join_equals_pandas(spark, skewed, any_size):
