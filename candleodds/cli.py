@@ -56,7 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--data", required=True, help="folder that holds <table>.parquet for each input table")
     writing = argparse.ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("--out", required=True, help="folder for the job's tables; use the same one on every run")
-    writing.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="read one table from elsewhere")
+    writing.add_argument(
+        "--table", action="append", default=[], metavar="NAME=PATH", help="read one table from elsewhere"
+    )
 
     parser = argparse.ArgumentParser(prog="candleodds", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

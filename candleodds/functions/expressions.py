@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def array_of(values: Iterable[str | bool | int | float | None]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def struct_of(**fields: str) -> str:
+    """A struct of named expressions."""
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of ``conditions``; true when there are none."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
@@ -50,6 +55,11 @@ def project(df: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
     return df.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in computed.items()))
 
 
+def keep_columns(df: DataFrame, names: Container[str]) -> DataFrame:
+    """Select those columns that are among ``names``."""
+    return df.selectExpr(*(column for column in df.columns if column in names))
+
+
 def add_columns(df: DataFrame, /, **computed: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
     columns = {name: f"`{name}`" for name in df.columns} | computed
@@ -66,6 +76,12 @@ def aggregate(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFra
     return df.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
+def aggregate_rows(df: DataFrame, keys: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Give each group the same fixed list of ``rows`` of aggregate expressions, in one pass."""
+    listed = ", ".join(struct_of(**row) for row in rows)
+    return aggregate(df, keys, _rows=f"array({listed})").selectExpr(*keys, "inline(_rows)")
+
+
 def combine(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Stack tables by column name. Absent columns become null and repeated rows stay."""
     for other in others:

@@ -15,7 +15,9 @@ def parse_json(df: DataFrame, /, **texts: str) -> DataFrame:
     Spark's parsers stop after the first value and ignore what follows it. Parsing the text inside
     an envelope makes such trailing rubbish a syntax error or leaves the envelope's end mark unread.
     """
-    enveloped = {name: f"""try_parse_json(concat('{{"body":', {text}, ',"end":[]}}'))""" for name, text in texts.items()}
+    enveloped = {
+        name: f"""try_parse_json(concat('{{"body":', {text}, ',"end":[]}}'))""" for name, text in texts.items()
+    }
     whole = {name: f"IF(try_variant_get({name}, '$.end', 'array<int>') IS NULL, NULL, {name})" for name in texts}
     return add_columns(add_columns(df, **enveloped), **whole)
 

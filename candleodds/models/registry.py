@@ -50,7 +50,8 @@ class ModelRegistry:
         importance = [{"feature": name, "importance": value} for name, value in zip(model.features, model.importance)]
         described = {"model_id": model_id, "feature_names": model.features, "feature_importance": importance}
         if isinstance(model, LogisticModel):
-            return described | {"artifact": {name: getattr(model, name) for name in ("intercept", "weights", "means", "scales")}}
+            artifact = {name: getattr(model, name) for name in ("intercept", "weights", "means", "scales")}
+            return described | {"artifact": artifact}
         model_path = f"{self.path}/trees/{model_id.rpartition('_')[2]}"
         model.save(model_path)
         return described | {"model_path": model_path}
@@ -69,7 +70,8 @@ class ModelRegistry:
 
 def has_model(versions: DataFrame) -> str:
     """The condition under which a row of ``versions`` holds or points to a model."""
-    return "(artifact IS NOT NULL OR model_path IS NOT NULL)" if "model_path" in versions.columns else "(artifact IS NOT NULL)"
+    saved = " OR model_path IS NOT NULL" if "model_path" in versions.columns else ""
+    return f"(artifact IS NOT NULL{saved})"
 
 
 def current_versions(configs: DataFrame, versions: DataFrame) -> DataFrame:
@@ -90,7 +92,11 @@ def model_status(configs: DataFrame, versions: DataFrame, archive: DataFrame) ->
     last_ticks = aggregate(archive, ["market_id"], at="max(datetime)")
     timeline = combine(project(current, "*", markets="0"), project(last_ticks, "*", markets="1"))
     counted = along(
-        reusable(timeline), [], ["at", "strategy_id", "market_id"], ended=running_sum("markets"), markets=group_sum("markets")
+        reusable(timeline),
+        [],
+        ["at", "strategy_id", "market_id"],
+        ended=running_sum("markets"),
+        markets=group_sum("markets"),
     )
     return project(
         counted.where("strategy_id IS NOT NULL"),

@@ -21,6 +21,7 @@ from candleodds.functions.expressions import (
     combine,
     literal,
     project,
+    struct_of,
 )
 from candleodds.models.evaluation import evaluate
 from candleodds.models.logistic import sigmoid
@@ -110,13 +111,13 @@ class _Scorer:
 def _pair_with_versions(features: DataFrame, scorer: _Scorer, versions: DataFrame) -> DataFrame:
     """Each tick once for every strategy whose version in force at that tick is usable."""
     spark = features.sparkSession
-    details = [*(f"{sql} AS {name}" for name, sql in scorer.model_columns(versions).items()), "stop_loss_delta", *_RULES]
+    details = struct_of(**scorer.model_columns(versions), **{name: name for name in ("stop_loss_delta", *_RULES)})
     timeline = project(
         versions.join(F.broadcast(scorer.strategy_table(spark)), F.expr("config_id = strategy_id")),
         "strategy_id",
         "trained_at",
         version="model_id",
-        model=f"IF({has_model(versions)} AND feature_names = features, struct({', '.join(details)}), NULL)",
+        model=f"IF({has_model(versions)} AND feature_names = features, {details}, NULL)",
     )
     limit = int(spark.conf.get(BROADCAST_VERSIONS_SETTING, str(DEFAULT_BROADCAST_VERSIONS)))
     times = versions.selectExpr("double(unix_micros(trained_at))").limit(limit + 1).toArrow()[0].to_numpy()

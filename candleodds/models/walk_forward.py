@@ -128,7 +128,8 @@ def _loss_derivatives(rows: DataFrame, models: DailyModels, pending: Sequence[in
     states = {i: (models.days[i], models.means[i], models.scales[i], models.coefficients[i]) for i in pending}
     inputs = rows.selectExpr(_DAY, "resolved_yes", *models.features)
     partial_sums = (inputs.coalesce(1) if is_small(inputs) else inputs).mapInArrow(
-        partial(sum_log_loss_derivatives, states), "model long, loss double, gradient array<double>, hessian array<double>"
+        partial(sum_log_loss_derivatives, states),
+        "model long, loss double, gradient array<double>, hessian array<double>",
     )
 
     def summed(array: str, length: int) -> str:

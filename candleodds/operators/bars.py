@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from candleodds.functions.expressions import add_columns, add_once, aggregate, all_present, project
+from candleodds.functions.expressions import add_columns, add_once, aggregate, all_present, project, struct_of
 from candleodds.functions.payloads import field, finite_number, parse_json
 from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import with_candle
@@ -41,8 +41,8 @@ def decode_bars(pages: DataFrame) -> DataFrame:
     )
     texts = project(listed, *page, "place", **{name: text_of(name) for name in ("time", *OHLCV)})
     open_time = f"timestamp_micros(try_cast(rint({finite_number('time')} * {_by_venue(_TIME_UNITS)}) AS bigint))"
-    values = ", ".join(f"{finite_number(name)} AS {name}" for name in OHLCV)
-    typed = add_once(texts, "bar", f"struct({open_time} AS open_time, {values})").selectExpr(*page, "place", "bar.*")
+    bar = struct_of(open_time=open_time, **{name: finite_number(name) for name in OHLCV})
+    typed = add_once(texts, "bar", bar).selectExpr(*page, "place", "bar.*")
     whole = typed.where(all_present(("open_time", *OHLCV)))
     latest = aggregate(whole, BAR_KEY, bar=f"max(struct(received_at, seq, place, {', '.join(OHLCV)}))")
     return latest.selectExpr(*BAR_KEY, *(f"bar.{name}" for name in (*OHLCV, "received_at")))

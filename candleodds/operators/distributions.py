@@ -77,9 +77,7 @@ def describe(
     return aggregate(_ranked_values(df, keys, value, sums), keys, **_statistics(quantiles, sums))
 
 
-def describe_columns(
-    df: DataFrame, columns: Mapping[str, str], label: str, keys: Sequence[str] = ()
-) -> DataFrame:
+def describe_columns(df: DataFrame, columns: Mapping[str, str], label: str, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`describe` for several named expressions at once, one row for each under column ``label``."""
     pairs = ", ".join(f"{literal(name)}, double({sql})" for name, sql in columns.items())
     stacked = df.selectExpr(*keys, f"stack({len(columns)}, {pairs}) AS ({label}, measured)")

@@ -36,11 +36,10 @@ def decode_events(messages: DataFrame) -> DataFrame:
     by_exchange = " ".join(f"WHEN '{venue}' THEN {price}" for venue, price in _EXCHANGE_PRICES.items())
     exchange_events = f"array(CAST(struct(NULL, NULL, NULL, CASE venue {by_exchange} END) AS {_EVENT}))"
     operator_events = f"coalesce({field('document', '', f'array<{_EVENT}>')}, array({field('document', '', _EVENT)}))"
-    events = documents.selectExpr(
-        "*",
-        f"posexplode_outer(IF(venue = '{OPERATOR_VENUE}', {operator_events}, {exchange_events})) AS (event_index, event)",
-    )
-    priced = add_once(events, "price", finite_number("IF(event.event_type = 'best_bid_ask', event.best_ask, event.price)"))
+    all_events = f"IF(venue = '{OPERATOR_VENUE}', {operator_events}, {exchange_events})"
+    events = documents.selectExpr("*", f"posexplode_outer({all_events}) AS (event_index, event)")
+    price_text = "IF(event.event_type = 'best_bid_ask', event.best_ask, event.price)"
+    priced = add_once(events, "price", finite_number(price_text))
     return priced.selectExpr(*messages.columns, "event_index", "event.event_type", "event.asset_id", "price")
 
 

@@ -33,9 +33,8 @@ def moving_averages(bars: DataFrame) -> DataFrame:
 
     Every average also comes as ``previous_<name>``, its value on the bar before.
     """
-    blocks = overlapping_blocks(
-        reusable(bars.selectExpr(*BAR_KEY, "open", "close")), ["series", "venue"], ["open_time"], BLOCK_BARS, EMA_MEMORY_BARS
-    )
+    history = reusable(bars.selectExpr(*BAR_KEY, "open", "close"))
+    blocks = overlapping_blocks(history, ["series", "venue"], ["open_time"], BLOCK_BARS, EMA_MEMORY_BARS)
     in_block = "PARTITION BY series, venue, block ORDER BY position"
     averages = {
         f"sma{length}": f"IF(position >= {length}, avg(close) OVER ({in_block} ROWS {length - 1} PRECEDING), NULL)"
@@ -52,7 +51,7 @@ def moving_averages(bars: DataFrame) -> DataFrame:
         terms = f"sum(IF({is_seed}, 1, {literal(alpha)}) * close / {decay}) OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
         averages[f"ema{span}"] = f"IF({is_seed}, close, {decay} * {terms})"
 
-    return project(
+    averaged = project(
         add_columns(blocks, **averages),
         *BAR_KEY,
         "open",
@@ -62,7 +61,8 @@ def moving_averages(bars: DataFrame) -> DataFrame:
         return_pct=f"{pricing.move('close', 'open')} * 100",
         direction=pricing.direction("close - open"),
         **{f"previous_{name}": f"lag({name}) OVER ({in_block})" for name in averages},
-    ).where("NOT borrowed").drop("borrowed")
+    )
+    return averaged.where("NOT borrowed").drop("borrowed")
 
 
 def _bar_states(bars: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from candleodds.functions import buckets, clock, pricing
 from candleodds.functions.expressions import add_columns, aggregate, combine, project
 from candleodds.operators.ordered import along, filled, group_first, group_last, running_sum
-from candleodds.operators.ticks import SPOT
+from candleodds.operators.ticks import SPOT, along_markets
 from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.schemas import TICK_ORDER
 from candleodds.sources.scratch import reusable
@@ -43,15 +43,13 @@ class Grid:
 DEFAULT_GRID = Grid()
 
 
-def observations(archive: DataFrame, keys: Sequence[str] = ("market_id",), candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+def observations(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Every tick's time left, move and market outcome, judged from the ticks alone.
 
     A market rose if its last spot beats its first or, without any spot, if its last quote favours YES.
     """
-    in_market = along(
-        project(archive, *keys, *TICK_ORDER, "yes_price", spot=SPOT),
-        keys,
-        TICK_ORDER,
+    in_market = along_markets(
+        project(archive, "market_id", *TICK_ORDER, "yes_price", spot=SPOT),
         spot=filled("spot"),
         first_tick=group_first("datetime"),
         first_spot=group_first("spot"),
@@ -60,7 +58,7 @@ def observations(archive: DataFrame, keys: Sequence[str] = ("market_id",), candl
     )
     return project(
         in_market,
-        *keys,
+        "market_id",
         "first_tick",
         time_remaining=clock.time_left_since("datetime", "first_tick", candle_seconds),
         pct_change_binance=f"coalesce({pricing.move('spot', 'first_spot')}, 0)",

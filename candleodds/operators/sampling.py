@@ -28,7 +28,10 @@ def price_updates(messages: DataFrame, catalog: DataFrame, candle_seconds: int =
         feeds.decode_events(join_by_key(placed, tokens, CANDLE_KEY, "seq", "left")),
         *CANDLE_KEY,
         *_ARRIVAL,
-        **{f"{side}_price": f"IF({feeds.IS_QUOTE} AND asset_id = {side}_token_id, price, NULL)" for side in ("yes", "no")},
+        **{
+            f"{side}_price": f"IF({feeds.IS_QUOTE} AND asset_id = {side}_token_id, price, NULL)"
+            for side in ("yes", "no")
+        },
         **{f"btc_{venue}": f"IF(venue = '{venue}', price, NULL)" for venue in VENUES},
     )
 
@@ -42,12 +45,16 @@ def candle_activity(updates: DataFrame) -> DataFrame:
 
 def merge_activity(parts: DataFrame) -> DataFrame:
     """Combine :func:`candle_activity` rows that describe the same candles."""
-    return aggregate(parts, CANDLE_KEY, first_quote_at="min(first_quote_at)", **{spot: f"max({spot})" for spot in SPOTS})
+    return aggregate(
+        parts, CANDLE_KEY, first_quote_at="min(first_quote_at)", **{spot: f"max({spot})" for spot in SPOTS}
+    )
 
 
 def market_starts(activity: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per market to sample: its ``first_tick`` and the spot prices carried over from earlier candles."""
-    carried = along(reusable(activity), ["series"], ["candle_ts"], **{spot: previous(f"{spot}.price") for spot in SPOTS})
+    carried = along(
+        reusable(activity), ["series"], ["candle_ts"], **{spot: previous(f"{spot}.price") for spot in SPOTS}
+    )
     return project(
         carried.join(catalog, list(CANDLE_KEY)),
         *CANDLE_KEY,
@@ -58,7 +65,10 @@ def market_starts(activity: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def sample_updates(
-    updates: DataFrame, starts: DataFrame, step_seconds: float = SAMPLE_STEP_SECONDS, candle_seconds: int = CANDLE_SECONDS
+    updates: DataFrame,
+    starts: DataFrame,
+    step_seconds: float = SAMPLE_STEP_SECONDS,
+    candle_seconds: int = CANDLE_SECONDS,
 ) -> DataFrame:
     """The ticks of the markets in ``starts``, from their first tick until their candle ends."""
     step = round(step_seconds * clock.MICROS)
@@ -88,7 +98,10 @@ def sample_updates(
 
 
 def sample_ticks(
-    messages: DataFrame, catalog: DataFrame, step_seconds: float = SAMPLE_STEP_SECONDS, candle_seconds: int = CANDLE_SECONDS
+    messages: DataFrame,
+    catalog: DataFrame,
+    step_seconds: float = SAMPLE_STEP_SECONDS,
+    candle_seconds: int = CANDLE_SECONDS,
 ) -> DataFrame:
     """Turn socket messages into ticks. Quotes reset with each market; spot prices carry over in a series."""
     updates = stage(price_updates(messages, catalog, candle_seconds))

@@ -54,7 +54,8 @@ def along_markets(ticks: DataFrame, /, **scans: Scan) -> DataFrame:
 
 def per_market(ticks: DataFrame, scans: dict[str, Scan], /, **measures: str) -> DataFrame:
     """One row per market with whole-group ``scans`` and other ``measures``, aggregated before any shuffle."""
-    return aggregate(ticks, ["market_id"], **{name: scan.summary(TICK_ORDER) for name, scan in scans.items()}, **measures)
+    summaries = {name: scan.summary(TICK_ORDER) for name, scan in scans.items()}
+    return aggregate(ticks, ["market_id"], **summaries, **measures)
 
 
 def forward_fill(ticks: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -115,10 +116,8 @@ def newest_per_series(ticks: DataFrame) -> DataFrame:
 
 def label_markets(archive: DataFrame) -> DataFrame:
     """Each market's outcome label, the rule that gave it, its opening prices and its first tick's time."""
-    opens = {name: group_first(name) for name in OPENS}
-    facts = per_market(
-        archive, LABEL_EVIDENCE | opens | {"first_spot": group_first(SPOT)}, ticks="count(*)", first_tick="min(datetime)"
-    )
+    opens = {name: group_first(name) for name in OPENS} | {"first_spot": group_first(SPOT)}
+    facts = per_market(archive, LABEL_EVIDENCE | opens, ticks="count(*)", first_tick="min(datetime)")
     sources = " ".join(f"WHEN {rule} IS NOT NULL THEN '{source}'" for source, rule in _LABEL_RULES.items())
     return project(
         facts,

@@ -47,7 +47,9 @@ def backtest_lookup_holdout(
 ) -> DataFrame:
     """Learn the empirical table on the earlier ``share`` of the markets and trade the later ones with it."""
     archive = data.read("tick_archive")
-    ranked = along(_labelled_markets(archive), [], ["first_tick", "market_id"], place=running_count(), markets=group_sum("1"))
+    ranked = along(
+        _labelled_markets(archive), [], ["first_tick", "market_id"], place=running_count(), markets=group_sum("1")
+    )
     markets = stage(add_columns(ranked, learned=f"place <= floor({literal(share)} * markets)"))
     earlier = join_by_key(archive, markets.where("learned"), ["market_id"], "seq", "left_semi")
     table = lookup.build_table(lookup.observations(earlier), grid)
@@ -75,16 +77,23 @@ def backtest_lookup_walk_forward(
     guarded = stage(trading.apply_stops(add_columns(entries, stop_loss_delta=literal(stop_loss_delta)), archive))
     with_stop = trading.settle(guarded)
     held = trading.settle(add_columns(with_stop, stop_price="exit_price", pnl_with_stop="pnl", **trading.NO_EXIT))
-    concurrently(data.spark, [lambda: out.ledger().replace(held), lambda: out.ledger("ledger_with_stop").replace(with_stop)])
+    concurrently(
+        data.spark, [lambda: out.ledger().replace(held), lambda: out.ledger("ledger_with_stop").replace(with_stop)]
+    )
     return held
 
 
 def backtest_logistic_walk_forward(
-    archive: DataFrame, features: Sequence[str] = BASELINE_FEATURES, rules: EntryRules = STANDARD_RULES, min_rows: int = 1_500
+    archive: DataFrame,
+    features: Sequence[str] = BASELINE_FEATURES,
+    rules: EntryRules = STANDARD_RULES,
+    min_rows: int = 1_500,
 ) -> DataFrame:
     """Per day: how a logistic model fitted on all earlier days scored and traded it."""
     dated = add_columns(training_features(archive, ["first_tick"]), trade_date=clock.utc_date("first_tick"))
-    needed = dict.fromkeys(("trade_date", "resolved_yes", "yes_price", "time_remaining", "pct_change_binance", *features))
+    needed = dict.fromkeys(
+        ("trade_date", "resolved_yes", "yes_price", "time_remaining", "pct_change_binance", *features)
+    )
     rows = stage(dated.where(all_present(features)).selectExpr(*needed))
     scored = add_once(fit_daily_models(rows, features, min_rows).score(rows), "edge", pricing.EDGE)
     return aggregate(
@@ -101,7 +110,8 @@ def backtest_logistic_walk_forward(
 def _labelled_markets(archive: DataFrame) -> DataFrame:
     """Each market's first tick, and its label as an outcome that is known when its candle ends."""
     candle_end = f"timestamp_seconds(unix_seconds(first_tick) + {clock.time_left_on_clock('first_tick')})"
-    return reusable(project(label_markets(archive), "market_id", "first_tick", outcome="resolved_yes <=> 1", outcome_at=candle_end))
+    outcomes = {"outcome": "resolved_yes <=> 1", "outcome_at": candle_end}
+    return reusable(project(label_markets(archive), "market_id", "first_tick", **outcomes))
 
 
 def _candidates(archive: DataFrame, markets: DataFrame, rules: EntryRules) -> DataFrame:

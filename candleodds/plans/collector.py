@@ -62,7 +62,7 @@ def resolve_markets(data: Dataset, out: Outputs) -> DataFrame:
 @scratch_scope()
 def export_closed_candles(data: Dataset, out: Outputs) -> DataFrame:
     """Archive the buffered ticks of resolved markets. A candle exported again replaces its earlier copy."""
-    requested, bars = concurrently(data.spark, [lambda: stage(requested_markets(data)), lambda: stage(current_bars(data))])
+    requested, bars = _decoded_responses(data)
     resolved = stage(described_candles(requested, bars).where(IS_RESOLVED))
     return out.tick_archive().upsert(tick_ops.enrich(data.read("tick_buffer"), resolved), CANDLE_KEY).read()
 
@@ -70,7 +70,7 @@ def export_closed_candles(data: Dataset, out: Outputs) -> DataFrame:
 @scratch_scope()
 def collect_candles(data: Dataset, out: Outputs) -> DataFrame:
     """Run the whole collector: sample, resolve, enrich and archive, then publish signals and the snapshot."""
-    requested, bars = concurrently(data.spark, [lambda: stage(requested_markets(data)), lambda: stage(current_bars(data))])
+    requested, bars = _decoded_responses(data)
     candles, sampled = concurrently(
         data.spark,
         [
@@ -84,7 +84,9 @@ def collect_candles(data: Dataset, out: Outputs) -> DataFrame:
     def refresh_snapshot() -> None:
         snapshot = out.latest_ticks()
         newest = tick_ops.enrich(tick_ops.newest_per_series(ticks), candles).selectExpr(*TICK_SNAPSHOT)
-        snapshot.replace(tick_ops.newest_per_series(snapshot.read().unionByName(newest)) if snapshot.exists() else newest)
+        if snapshot.exists():
+            newest = tick_ops.newest_per_series(snapshot.read().unionByName(newest))
+        snapshot.replace(newest)
 
     concurrently(
         data.spark,
@@ -110,7 +112,13 @@ def described_candles(requested: DataFrame, bars: DataFrame) -> DataFrame:
     return indicators.attach_indicators(markets.resolve(requested, bar_ops.candle_bars(bars)), bars)
 
 
+def _decoded_responses(data: Dataset) -> list[DataFrame]:
+    """The markets and the bars, each decoded once for the several steps that read them."""
+    return concurrently(data.spark, [lambda: stage(requested_markets(data)), lambda: stage(current_bars(data))])
+
+
 def _announcements(candles: DataFrame, out: Outputs) -> list[Callable[[], object]]:
+    """The writes that publish the resolved markets' signals and report the others."""
     resolved = candles.where(IS_RESOLVED)
     unresolved = candles.where(f"NOT {IS_RESOLVED}").selectExpr(*CANDLE_KEY, "market_id")
     return [

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from candleodds.functions import clock, pricing
-from candleodds.functions.expressions import add_columns, aggregate, combine, literal
+from candleodds.functions.expressions import add_columns, aggregate, combine, literal, struct_of
 from candleodds.operators import lookup, trading
 from candleodds.operators.features import serving_features
 from candleodds.operators.skew import join_by_key
@@ -68,7 +68,9 @@ class EmpiricalStrategy:
         return replace(self, table=stage(lookup.build_table(lookup.observations(history), self.grid)))
 
 
-def momentum(strategy_id: str, base: float, slope: float, venue: str, stop_loss_delta: float | None = None) -> FormulaStrategy:
+def momentum(
+    strategy_id: str, base: float, slope: float, venue: str, stop_loss_delta: float | None = None
+) -> FormulaStrategy:
     """A rule of thumb: the chance of YES rises in a straight line with one venue's move."""
     probability = f"least(0.99D, greatest(0.01D, {literal(base)} + {literal(slope)} * pct_change_{venue}))"
     return FormulaStrategy(strategy_id, probability, EntryRules(0.01, 0.20, 15, 285, 0.04, 0.97), stop_loss_delta)
@@ -127,9 +129,12 @@ def _entries(features: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
     scored, offers = features, []
     for place, strategy in enumerate(strategies):
         offers.append(f"_offer{place}")
-        offer = (
-            f"struct({literal(strategy.strategy_id)} AS strategy_id, double(predicted_prob) AS predicted_prob, edge, "
-            f"double({literal(strategy.stop_loss_delta)}) AS stop_loss_delta, {strategy.entry_rules.condition()} AS tradeable)"
+        offer = struct_of(
+            strategy_id=literal(strategy.strategy_id),
+            stop_loss_delta=f"double({literal(strategy.stop_loss_delta)})",
+            predicted_prob="double(predicted_prob)",
+            edge="edge",
+            tradeable=strategy.entry_rules.condition(),
         )
         with_edge = add_columns(strategy.score(scored), edge=pricing.EDGE)
         scored = with_edge.selectExpr(*scored.columns, f"{offer} AS {offers[-1]}")

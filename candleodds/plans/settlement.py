@@ -33,7 +33,10 @@ def settle_ledger(data: Dataset, out: Outputs, outcomes: DataFrame | None = None
     results = settlement_summary(conform_trades(settled.where("archived AND pnl IS NOT NULL")))
     concurrently(
         data.spark,
-        [lambda: out.book_trades(current_layout(settled, "archived")), lambda: out.report("settlements").replace(results)],
+        [
+            lambda: out.book_trades(current_layout(settled, "archived")),
+            lambda: out.report("settlements").replace(results),
+        ],
     )
     return settled
 

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from candleodds.functions.expressions import keep_columns
 from candleodds.operators import bars as bar_ops
 from candleodds.operators.binning import Bins, Edges, EqualWidth, Multiples, steps
 from candleodds.operators.indicators import moving_averages
@@ -21,7 +22,7 @@ from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import MOVES, TICK_ORDER
 from candleodds.sources.scratch import scratch_scope, stage
-from candleodds.strategies import STANDARD_RULES, EntryRules, load_strategies
+from candleodds.strategies import STANDARD_RULES, EntryRules, features_used, load_strategies
 
 Sections = Mapping[str, Callable[[], DataFrame]]
 
@@ -48,9 +49,8 @@ def data_quality_study(data: Dataset, out: Outputs) -> DataFrame:
     archive = data.read("tick_archive", skip_unreadable=True)
     strategies = load_strategies(data.read("strategy_configs"))
     feature_sets = {strategy.strategy_id: strategy.features for strategy in strategies if strategy.features is not None}
-    wanted = {"market_id", *TICK_ORDER, *MOVES}.union(*feature_sets.values())
-    recorded = quality.with_recorded_moves(archive)
-    recorded = stage(recorded.selectExpr(*(column for column in recorded.columns if column in wanted)))
+    wanted = {"market_id", *TICK_ORDER, *MOVES, *features_used(strategies)}
+    recorded = stage(keep_columns(quality.with_recorded_moves(archive), wanted))
     return _publish(
         out,
         {
@@ -127,7 +127,9 @@ def edge_study(data: Dataset, out: Outputs) -> DataFrame:
             "candle_pnl": lambda: candle_reports.candle_curve(candle_reports.candle_results(priced)),
             "pnl_by_edge": lambda: trade_reports.pnl_by_edge(trades),
             "pnl_by_move": lambda: trade_reports.pnl_by_move(trades),
-            "calibration": lambda: trade_reports.calibration(sided, EqualWidth(12, STRATEGY_AND_SIDE), STRATEGY_AND_SIDE, "side"),
+            "calibration": lambda: trade_reports.calibration(
+                sided, EqualWidth(12, STRATEGY_AND_SIDE), STRATEGY_AND_SIDE, "side"
+            ),
             "cumulative_pnl": lambda: trade_reports.cumulative_pnl(priced),
             "win_rate_grid": lambda: trade_reports.win_rate_grid(trades),
             "edge_realisation": lambda: trade_reports.edge_realisation(trades),
@@ -139,7 +141,8 @@ def edge_study(data: Dataset, out: Outputs) -> DataFrame:
 @scratch_scope()
 def filtered_trades_study(data: Dataset, out: Outputs, rules: EntryRules = STANDARD_RULES) -> DataFrame:
     """Returns and fees, per trade and per candle, of the YES trades that ``rules`` would have let through."""
-    trades = stage(read_ledger(data.spark, data.path("trade_ledger"), "pnl").where(f"side = 'YES' AND {rules.condition()}"))
+    closed = read_ledger(data.spark, data.path("trade_ledger"), "pnl")
+    trades = stage(closed.where(f"side = 'YES' AND {rules.condition()}"))
     candles = stage(candle_reports.candle_results(trades))
     prices = Edges(steps(0.40, 0.95, 0.05))
     bins = {

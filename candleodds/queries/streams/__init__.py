@@ -33,13 +33,17 @@ def stream_trade_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the configured strategies open on a stream of ticks."""
     entries = trades.enter_trades(Dataset(spark, data_dir), Outputs.temporary(spark))
     tick = ("market_id", "opened_at", "yes_price", "no_price", "spread", "pct_change_binance", "time_remaining")
-    return entries.selectExpr("strategy_id", "seq", "trade_id", *tick, "side", "model_id", "predicted_prob", "edge", "stake")
+    return entries.selectExpr(
+        "strategy_id", "seq", "trade_id", *tick, "side", "model_id", "predicted_prob", "edge", "stake"
+    )
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each open trade ends, given streams of trades, ticks and signals."""
     positions = trades.track_positions(Dataset(spark, data_dir), Outputs.temporary(spark))
-    return positions.selectExpr("trade_id", "market_id", "resolved_yes", "resolved_at", "pnl", "exit_reason", "exit_price")
+    return positions.selectExpr(
+        "trade_id", "market_id", "resolved_yes", "resolved_at", "pnl", "exit_reason", "exit_price"
+    )
 
 
 def stream_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:

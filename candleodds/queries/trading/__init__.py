@@ -17,7 +17,9 @@ from candleodds.strategies import load_strategies
 DEFAULT_STRATEGY = "logit"
 
 _SCORE = ("yes_price", "time_remaining", "predicted_prob", "edge")
-_LOOKUP_TRADE = ("seq", "market_id", "opened_at", "yes_price", "cell_n", "predicted_prob", "edge", "resolved_yes", "pnl")
+_LOOKUP_TRADE = (
+    "seq", "market_id", "opened_at", "yes_price", "cell_n", "predicted_prob", "edge", "resolved_yes", "pnl"
+)
 
 
 def strategy_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +37,17 @@ def score_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability and edge for each prediction request, or the reason why there is none."""
     data = Dataset(spark, data_dir)
     strategies = load_strategies(data.read("strategy_configs"))
-    return scoring.score_requests(data.read("predict_requests"), strategies, data.read("model_versions"), DEFAULT_STRATEGY)
+    return scoring.score_requests(
+        data.read("predict_requests"), strategies, data.read("model_versions"), DEFAULT_STRATEGY
+    )
 
 
 def backtest_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the configured strategies would have made over the archive, with their exits."""
     ledger = backtests.backtest_configured(Dataset(spark, data_dir), Outputs.temporary(spark))
-    return ledger.selectExpr("strategy_id", "seq", "trade_id", "market_id", "model_id", "opened_at", *_SCORE, *TRADE_EXIT)
+    return ledger.selectExpr(
+        "strategy_id", "seq", "trade_id", "market_id", "model_id", "opened_at", *_SCORE, *TRADE_EXIT
+    )
 
 
 def backtest_custom_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,8 @@ def backtest_custom_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_lookup_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades on the last fifth of the markets of an empirical table learned from the rest."""
-    return backtests.backtest_lookup_holdout(Dataset(spark, data_dir), Outputs.temporary(spark)).selectExpr(*_LOOKUP_TRADE)
+    ledger = backtests.backtest_lookup_holdout(Dataset(spark, data_dir), Outputs.temporary(spark))
+    return ledger.selectExpr(*_LOOKUP_TRADE)
 
 
 def backtest_lookup_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:

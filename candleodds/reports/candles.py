@@ -42,9 +42,8 @@ def candle_results(closed: DataFrame, by: Sequence[str] = STRATEGY, fee: float =
 
 def candle_curve(candles: DataFrame, by: Sequence[str] = STRATEGY) -> DataFrame:
     """Candle results in the order of their first trades, with the running P&L."""
-    ordered = along(
-        reusable(candles), by, ["first_opened_at", "market_id"], candle_index=running_count(), running_pnl=running_sum("pnl")
-    )
+    order = ("first_opened_at", "market_id")
+    ordered = along(reusable(candles), by, order, candle_index=running_count(), running_pnl=running_sum("pnl"))
     curve = add_columns(ordered, candle_index="candle_index - 1", running_pnl=pricing.denoised("running_pnl"))
     return curve.drop("pnl", "wins", "fees", "outcomes", "yes_outcomes")
 

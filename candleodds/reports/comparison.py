@@ -113,7 +113,8 @@ def ensemble_votes(candles: DataFrame) -> DataFrame:
         ["market_id"],
         pnl="sum(total_pnl)",
         votes="string(count_if(total_pnl > 0))",
-        outcome="CASE WHEN min(total_pnl) > 0 THEN 'all_profit' WHEN max(total_pnl) < 0 THEN 'all_lose' ELSE 'mixed' END",
+        outcome="CASE WHEN min(total_pnl) > 0 THEN 'all_profit' "
+        "WHEN max(total_pnl) < 0 THEN 'all_lose' ELSE 'mixed' END",
     )
     counted = markets.selectExpr("pnl", "stack(2, 'votes', votes, 'outcome', outcome) AS (breakdown, bucket)")
     every_bucket = (

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from candleodds.functions import buckets, clock, pricing
-from candleodds.functions.expressions import add_columns, aggregate, all_present, literal, project
+from candleodds.functions.expressions import add_columns, aggregate, aggregate_rows, all_present, literal, project
 from candleodds.operators import ticks as tick_ops
 from candleodds.operators.bars import attach_opens
 from candleodds.operators.binning import EqualWidth, histogram
@@ -80,12 +80,16 @@ def closing_moves(complete: DataFrame) -> DataFrame:
 def closing_direction(closing: DataFrame) -> DataFrame:
     """How many markets closed green, red or flat, and by how much on average."""
     groups = {"green": "move > 0", "red": "move < 0", "doji": "move = 0", "all": "true"}
-    rows = ", ".join(
-        f"struct('{name}' AS direction, count_if({belongs}) AS markets, "
-        f"try_divide(100 * count_if({belongs}), count(*)) AS pct_markets, avg(IF({belongs}, move, NULL)) AS mean_move)"
+    rows = (
+        {
+            "direction": literal(name),
+            "markets": f"count_if({belongs})",
+            "pct_markets": f"try_divide(100 * count_if({belongs}), count(*))",
+            "mean_move": f"avg(IF({belongs}, move, NULL))",
+        }
         for name, belongs in groups.items()
     )
-    return aggregate(closing, [], directions=f"array({rows})").selectExpr("inline(directions)")
+    return aggregate_rows(closing, [], rows)
 
 
 def closing_move_histogram(closing: DataFrame, bins: int = 40) -> DataFrame:
@@ -105,11 +109,9 @@ def _bars_by_open_side(averages: DataFrame) -> DataFrame:
 
 def direction_by_moving_average(averages: DataFrame) -> DataFrame:
     """How bars close after opening above or below the previous bar's moving averages."""
-    described = describe(
-        _bars_by_open_side(averages), _SIDE_KEY, "return_pct", green="int(direction = 'green')", red="int(direction = 'red')"
-    )
+    colours = {colour: f"int(direction = '{colour}')" for colour in ("green", "red")}
     return project(
-        described,
+        describe(_bars_by_open_side(averages), _SIDE_KEY, "return_pct", **colours),
         *_SIDE_KEY,
         "n",
         "green",
@@ -130,7 +132,9 @@ def return_histogram_by_average(averages: DataFrame, bins: int = 59) -> DataFram
 
 def direction_by_ema_regime(averages: DataFrame) -> DataFrame:
     """How bars close in each combination of opening above the three EMAs, empty combinations included."""
-    flags = {f"above_ema{span}": f"IF(open != 0, open - previous_ema{span} > {_LEVEL} * open, NULL)" for span in EMA_SPANS}
+    flags = {
+        f"above_ema{span}": f"IF(open != 0, open - previous_ema{span} > {_LEVEL} * open, NULL)" for span in EMA_SPANS
+    }
     seen = aggregate(
         add_columns(averages, **{f"_{name}": sql for name, sql in flags.items()}),
         ["series", *(f"_{name}" for name in flags)],

@@ -3,14 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from candleodds.functions import clock, pricing
-from candleodds.functions.expressions import add_columns, aggregate, all_present, array_of, literal, project
+from candleodds.functions.expressions import (
+    add_columns,
+    aggregate,
+    aggregate_rows,
+    all_present,
+    array_of,
+    literal,
+    project,
+)
 from candleodds.operators import ticks as tick_ops
 from candleodds.operators.distributions import QUARTILES, describe_columns
-from candleodds.operators.ordered import along, filled, group_first, group_last, group_sum, previous, running_count, running_sum
+from candleodds.operators.ordered import (
+    along,
+    filled,
+    group_first,
+    group_last,
+    group_sum,
+    previous,
+    running_count,
+    running_sum,
+)
 from candleodds.settings import VENUES
 from candleodds.sources.schemas import CANDLE_KEY, MOVES, PRICES, SPOTS, TICK_ORDER
 from candleodds.sources.scratch import reusable
@@ -47,33 +65,28 @@ def describe_prices(ticks: DataFrame, columns: Sequence[str] = PRICES) -> DataFr
 
 def approximate_profile(ticks: DataFrame, columns: Sequence[str] = PRICES) -> DataFrame:
     """Per day and column, from fixed-size sketches: markets (within about 1%) and quartiles (0.1% in rank)."""
-    sketches = (
-        f"struct('{name}' AS column_name, count({name}) AS n, "
-        f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NOT NULL, market_hash, NULL), 14)) AS approx_markets, "
-        f"approx_percentile({name}, {array_of(QUARTILES.values())}, 1000) AS quartiles)"
-        for name in columns
-    )
+
+    def profile(name: str) -> dict[str, str]:
+        quartiles = f"approx_percentile({name}, {array_of(QUARTILES.values())}, 1000)"
+        return {
+            "column_name": literal(name),
+            "n": f"count({name})",
+            "approx_markets": f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NOT NULL, market_hash, NULL), 14))",
+        } | {quartile: f"{quartiles}[{place}]" for place, quartile in enumerate(QUARTILES)}
+
     dated = add_columns(ticks, tick_date=clock.utc_date("datetime"), market_hash="xxhash64(market_id)")
-    profiles = aggregate(dated, ["tick_date"], profiles=f"array({', '.join(sketches)})")
-    return project(
-        profiles.selectExpr("tick_date", "inline(profiles)").where("n > 0"),
-        "tick_date",
-        "column_name",
-        "n",
-        "approx_markets",
-        **{name: f"quartiles[{place}]" for place, name in enumerate(QUARTILES)},
-    )
+    return aggregate_rows(dated, ["tick_date"], map(profile, columns)).where("n > 0")
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Missing values per column. ``gap_rank`` orders the columns that have any, worst first."""
-    counts = ", ".join(f"struct({literal(name)} AS column_name, count({name}) AS valid_rows)" for name in rows.columns)
-    per_column = aggregate(rows, [], total_rows="count(*)", counts=f"array({counts})").selectExpr("total_rows", "inline(counts)")
+    counts = (
+        {"column_name": literal(name), "total_rows": "count(*)", "valid_rows": f"count({name})"}
+        for name in rows.columns
+    )
     return project(
-        per_column,
-        "column_name",
-        "total_rows",
-        "valid_rows",
+        aggregate_rows(rows, [], counts),
+        "*",
         null_rows="total_rows - valid_rows",
         pct_valid="bround(try_divide(100 * valid_rows, total_rows), 1)",
         pct_missing="bround(try_divide(100 * (total_rows - valid_rows), total_rows), 2)",
@@ -118,28 +131,26 @@ def market_ranking(ticks: DataFrame, column: str = "yes_price", places: int = 10
 
 def with_recorded_moves(archive: DataFrame) -> DataFrame:
     """Add time left and each venue's move as the ticks alone give them, from the market's first price."""
-    scans = {f"_latest_{spot}": filled(spot) for spot in SPOTS} | {f"_first_{spot}": group_first(spot) for spot in SPOTS}
+    latest = {f"_latest_{spot}": filled(spot) for spot in SPOTS}
+    first = {f"_first_{name}": group_first(name) for name in (*SPOTS, "datetime")}
     return project(
-        tick_ops.along_markets(tick_ops.with_current_spot(archive), _first_tick=group_first("datetime"), **scans),
+        tick_ops.along_markets(tick_ops.with_current_spot(archive), **latest, **first),
         *archive.columns,
-        time_remaining=clock.time_left_since("datetime", "_first_tick"),
+        time_remaining=clock.time_left_since("datetime", "_first_datetime"),
         **{move: pricing.move(f"_latest_{spot}", f"_first_{spot}") for move, spot in zip(MOVES, SPOTS)},
     )
 
 
 def feature_coverage(recorded: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per strategy, the ticks that have all its features. Features that are no column are listed, not tested."""
-    valid = {
-        f"valid{place}": f"count_if({all_present(name for name in names if name in recorded.columns)})"
-        for place, names in enumerate(feature_sets.values())
-    }
-    per_market = aggregate(recorded, ["market_id"], total_rows="count(*)", **valid)
-    totals = aggregate(per_market, [], markets="count(*)", **{name: f"coalesce(sum({name}), 0)" for name in ("total_rows", *valid)})
-    rows = ", ".join(
-        f"CAST(struct({literal(strategy)}, {count}, {array_of(name for name in names if name not in recorded.columns)}) AS {_COVERAGE})"
-        for (strategy, names), count in zip(feature_sets.items(), valid)
-    )
-    return totals.selectExpr("*", f"inline(CAST(array({rows}) AS array<{_COVERAGE}>))").selectExpr(
+    counts, coverages = {"total_rows": "count(*)"}, []
+    for place, (strategy_id, names) in enumerate(feature_sets.items()):
+        missing = [name for name in names if name not in recorded.columns]
+        counts[f"valid{place}"] = f"count_if({all_present(name for name in names if name not in missing)})"
+        coverages.append(f"CAST(struct({literal(strategy_id)}, valid{place}, {array_of(missing)}) AS {_COVERAGE})")
+    sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
+    totals = aggregate(aggregate(recorded, ["market_id"], **counts), [], markets="count(*)", **sums)
+    return totals.selectExpr("*", f"inline(CAST(array({', '.join(coverages)}) AS array<{_COVERAGE}>))").selectExpr(
         "strategy_id",
         "markets",
         "total_rows",
@@ -157,7 +168,9 @@ def availability_timeline(recorded: DataFrame) -> DataFrame:
         ticks="count(*)",
         **{f"share_{venue}": f"count({move}) / count(*)" for venue, move in zip(VENUES, MOVES)},
     )
-    firsts = {f"first_{venue}": group_first(f"IF(share_{venue} > 0, timestamp_seconds(minute), NULL)") for venue in VENUES}
+    firsts = {
+        f"first_{venue}": group_first(f"IF(share_{venue} > 0, timestamp_seconds(minute), NULL)") for venue in VENUES
+    }
     linked = along(reusable(minutes), [], ["minute"], last_seen=previous("minute"), **firsts)
     return project(
         linked.selectExpr("*", "explode(sequence(coalesce(last_seen + 60, minute), minute, 60)) AS shown"),
@@ -170,25 +183,30 @@ def availability_timeline(recorded: DataFrame) -> DataFrame:
 
 def market_completeness(recorded: DataFrame) -> DataFrame:
     """Per market and venue: the ticks that have the venue's move, as a count and a percentage."""
-    counts = ", ".join(f"struct('{venue}' AS venue, count({move}) AS valid_ticks)" for venue, move in zip(VENUES, MOVES))
-    per_market = aggregate(recorded, ["market_id"], ticks="count(*)", counts=f"array({counts})")
-    per_venue = per_market.selectExpr("market_id", "ticks", "inline(counts)")
-    return project(per_venue, "market_id", "venue", "ticks", "valid_ticks", pct_valid="bround(100 * valid_ticks / ticks, 1)")
+    venues = (
+        {"venue": literal(venue), "ticks": "count(*)", "valid_ticks": f"count({move})"}
+        for venue, move in zip(VENUES, MOVES)
+    )
+    counted = aggregate_rows(recorded, ["market_id"], venues)
+    return add_columns(counted, pct_valid="bround(100 * valid_ticks / ticks, 1)")
 
 
 def candle_completeness(recorded: DataFrame, edges: Sequence[int] = COMPLETENESS_BANDS) -> DataFrame:
     """How many markets fall in each band of :func:`market_completeness`, empty bands included."""
 
-    def band(venue: str, low: int, high: int) -> str:
+    def band(venue: str, low: int, high: int) -> dict[str, str]:
         inside = f"venue = '{venue}' AND pct_valid >= {low} AND pct_valid < {high}"
-        sums = ", ".join(f"coalesce(sum(IF({inside}, {name}, 0)), 0) AS {name}" for name in ("ticks", "valid_ticks"))
-        return f"struct('{venue}' AS venue, {low} AS band_lo, {high} AS band_hi, count_if({inside}) AS candles, {sums})"
+        labels = {"venue": literal(venue), "band_lo": literal(low), "band_hi": literal(high)}
+        sums = {name: f"coalesce(sum(IF({inside}, {name}, 0)), 0)" for name in ("ticks", "valid_ticks")}
+        return labels | {"candles": f"count_if({inside})"} | sums
 
-    bands = ", ".join(band(venue, low, high) for venue in VENUES for low, high in zip(edges, edges[1:]))
-    return aggregate(market_completeness(recorded), [], bands=f"array({bands})").selectExpr("inline(bands)")
+    bands = (band(venue, low, high) for venue in VENUES for low, high in pairwise(edges))
+    return aggregate_rows(market_completeness(recorded), [], bands)
 
 
-def cumulative_valid_rows(recorded: DataFrame, feature_sets: Mapping[str, Sequence[str]] = VENUE_FEATURE_SETS) -> DataFrame:
+def cumulative_valid_rows(
+    recorded: DataFrame, feature_sets: Mapping[str, Sequence[str]] = VENUE_FEATURE_SETS
+) -> DataFrame:
     """Tick by tick across the whole archive: rows so far, and how many have each set of features."""
     flags = project(recorded, "seq", "datetime", **{name: all_present(names) for name, names in feature_sets.items()})
     counts = {"rows_so_far": running_count()} | {name: running_count(name) for name in feature_sets}

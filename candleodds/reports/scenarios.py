@@ -53,7 +53,14 @@ def scenario_report(closed: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
     candles = combine(candle_results(passing, SCENARIO_AND_STRATEGY), nothing_passes)
     return candle_summary(candles, SCENARIO_AND_STRATEGY).selectExpr(
-        *SCENARIO_AND_STRATEGY, "trades", "candles", "win_rate", "total_pnl", "roi", "mean_candle_pnl", "median_candle_pnl"
+        *SCENARIO_AND_STRATEGY,
+        "trades",
+        "candles",
+        "win_rate",
+        "total_pnl",
+        "roi",
+        "mean_candle_pnl",
+        "median_candle_pnl",
     )
 
 

@@ -126,7 +126,9 @@ def breakdown(trades: DataFrame, value: str, bins: Bins, by: Sequence[str] = STR
     return aggregate(bins.assign(trades, value), [*by, "bin", "bin_lo", "bin_hi"], **_measures(win))
 
 
-def calibration(trades: DataFrame, bins: Bins = PRICE_BINS, by: Sequence[str] = STRATEGY, win: str = "yes") -> DataFrame:
+def calibration(
+    trades: DataFrame, bins: Bins = PRICE_BINS, by: Sequence[str] = STRATEGY, win: str = "yes"
+) -> DataFrame:
     """Predicted probability against what happened. Trades without an outcome never count as losses."""
     return breakdown(trades.where("resolved_yes IS NOT NULL"), "predicted_prob", bins, by, win)
 
@@ -138,7 +140,8 @@ def pnl_by_edge(trades: DataFrame, bins: int = 15) -> DataFrame:
 
 def pnl_by_move(trades: DataFrame, bins: int = 20) -> DataFrame:
     """Results per side over equal-width bins of the move at entry, which a strategy's sides share."""
-    return breakdown(trades, "pct_change_binance", EqualWidth(bins, STRATEGY), STRATEGY_AND_SIDE, "side").where(HAS_SIDE)
+    shared = EqualWidth(bins, STRATEGY)
+    return breakdown(trades, "pct_change_binance", shared, STRATEGY_AND_SIDE, "side").where(HAS_SIDE)
 
 
 def edge_realisation(trades: DataFrame, bins: int = 12) -> DataFrame:
@@ -150,7 +153,9 @@ def edge_realisation(trades: DataFrame, bins: int = 12) -> DataFrame:
     )
 
 
-def win_rate_grid(trades: DataFrame, time_bins: Bins = Multiples(30), edge_bins: Bins = EqualWidth(8, STRATEGY)) -> DataFrame:
+def win_rate_grid(
+    trades: DataFrame, time_bins: Bins = Multiples(30), edge_bins: Bins = EqualWidth(8, STRATEGY)
+) -> DataFrame:
     """How often the side bought won, per non-empty cell of time left and edge."""
     binned = time_bins.assign(edge_bins.assign(trades, "edge", "edge_bin"), "time_remaining", "time")
     cell = (*STRATEGY, "time_lo", "edge_bin", "edge_bin_lo", "edge_bin_hi")
@@ -186,7 +191,14 @@ def threshold_sweep(trades: DataFrame, value: str, thresholds: Sequence[float],
         **{name: f"sum(IF(cleared > step, {name}, 0))" for name in ("trades", "yes", "total_pnl")},
     )
     return project(
-        swept, *STRATEGY, "step", "threshold", "trades", yes_rate="try_divide(yes, trades)", total_pnl="total_pnl", roi=pricing.roi()
+        swept,
+        *STRATEGY,
+        "step",
+        "threshold",
+        "trades",
+        yes_rate="try_divide(yes, trades)",
+        total_pnl="total_pnl",
+        roi=pricing.roi(),
     )
 
 
@@ -249,12 +261,13 @@ def no_side_opportunities(
 ) -> DataFrame:
     """What buying NO would have earned where it passed both gates. Takes trades or scored ticks with outcomes."""
     favoured = f"1 - predicted_prob - no_price >= {literal(min_edge)} AND 1 - predicted_prob >= {literal(floor)}"
+    pnl = pricing.settled_pnl("NOT resolved_yes", "no_price", fee=fee)
     return aggregate(
         scored,
         STRATEGY,
         candidates=f"count_if({favoured})",
         win_rate=f"avg(int(NOT resolved_yes)) FILTER (WHERE {favoured})",
-        total_pnl=f"coalesce(sum({pricing.settled_pnl('NOT resolved_yes', 'no_price', fee=fee)}) FILTER (WHERE {favoured}), 0)",
+        total_pnl=f"coalesce(sum({pnl}) FILTER (WHERE {favoured}), 0)",
     )
 
 

@@ -53,7 +53,9 @@ class Outputs:
         return self.table("latest_ticks", schema, file_format="json")
 
     def bar_history(self) -> Table:
-        return self.table("bar_history", schemas.BARS | {"merge_action": "string"}, by_month("open_time"), schemas.BAR_KEY)
+        return self.table(
+            "bar_history", schemas.BARS | {"merge_action": "string"}, by_month("open_time"), schemas.BAR_KEY
+        )
 
     def bars_between(self, start: datetime, end: datetime) -> DataFrame:
         """The bars that open in ``[start, end)``. Only the months in that range are listed."""

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.functions.expressions import all_of, literal
 from candleodds.settings import CANDLE_SECONDS
-from candleodds.sources.schemas import MOVES
-from candleodds.sources.small import collect_settings
+from candleodds.sources.schemas import MOVES, STRATEGY_CONFIGS
+from candleodds.sources.small import collect_settings, local_table
 
 LOGISTIC_REGRESSION = "logistic_regression"
 BOOSTED_TREES = "boosted_trees"
@@ -119,14 +120,24 @@ def load_strategies(configs: DataFrame) -> list[StrategyConfig]:
     return sorted(strategies, key=lambda strategy: strategy.strategy_id)
 
 
-def _starter(strategy_id: str, algorithm: str, features: Sequence[str], params: ModelParams, *bounds: float):
-    return StrategyConfig(strategy_id, "ml", algorithm, features, None, 1_500, 100_000, 1, params, EntryRules(*bounds))
+def strategy_configs(spark: SparkSession, strategies: Sequence[StrategyConfig]) -> DataFrame:
+    """The ``strategy_configs`` table of ``strategies``, to be written where the jobs read it."""
+    return local_table(spark, map(asdict, strategies), STRATEGY_CONFIGS)
 
 
-# A set to start from. The numbers bound the edge, the seconds left and the YES price of an entry.
+def features_used(strategies: Sequence[StrategyConfig]) -> set[str]:
+    """The features that any of ``strategies`` lists."""
+    return {name for strategy in strategies for name in strategy.features or ()}
+
+
+_starter = partial(StrategyConfig, min_training_rows=1_500, max_training_rows=100_000)
+_logistic = partial(_starter, algorithm=LOGISTIC_REGRESSION)
+_trees = partial(_starter, algorithm=BOOSTED_TREES, features=THREE_VENUE_FEATURES)
+
+# A set to start from: one model for favourites, one for long shots and two for even odds.
 STARTER_STRATEGIES = (
-    _starter("logistic_baseline", LOGISTIC_REGRESSION, BASELINE_FEATURES, ModelParams(), 0.05, 0.12, 100, 240, 0.75, 0.97),
-    _starter("logistic", LOGISTIC_REGRESSION, THREE_VENUE_FEATURES, ModelParams(), 0.05, 0.20, 60, 120, 0.04, 0.19),
-    _starter("small_trees", BOOSTED_TREES, THREE_VENUE_FEATURES, SMALL_TREES, 0.05, 0.20, 135, 285, 0.44, 0.50),
-    _starter("deep_trees", BOOSTED_TREES, THREE_VENUE_FEATURES, DEEP_TREES, 0.05, 0.20, 135, 285, 0.44, 0.50),
+    _logistic("baseline", features=BASELINE_FEATURES, entry_rules=EntryRules(0.05, 0.12, 100, 240, 0.75, 0.97)),
+    _logistic("logistic", features=THREE_VENUE_FEATURES, entry_rules=EntryRules(0.05, 0.20, 60, 120, 0.04, 0.19)),
+    _trees("small_trees", params=SMALL_TREES, entry_rules=EntryRules(0.05, 0.20, 135, 285, 0.44, 0.50)),
+    _trees("deep_trees", params=DEEP_TREES, entry_rules=EntryRules(0.05, 0.20, 135, 285, 0.44, 0.50)),
 )

@@ -67,8 +67,9 @@ def close_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), candle_secon
 
     The table is the state: each batch is summarised alone and merged into the rows that it touches.
     """
+    ticks = data.stream("tick_buffer", pace.files_per_batch)
     single_ticks = project(
-        add_columns(data.stream("tick_buffer", pace.files_per_batch), candle=f"window(datetime, '{candle_seconds} seconds')"),
+        add_columns(ticks, candle=f"window(datetime, '{candle_seconds} seconds')"),
         "series",
         "market_id",
         candle_start="candle.start",
@@ -115,7 +116,8 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
         if input_ended:
             candles = add_columns(candles, now="resolved_at")
         else:
-            candles = candles.withColumn("now", aggregate(rows, [], now="max(coalesce(datetime, received_at))").scalar())
+            event_time = aggregate(rows, [], now="max(coalesce(datetime, received_at))")
+            candles = candles.withColumn("now", event_time.scalar())
         candles = stage(candles)
         due = candles.where("resolved_at <= now")
         ticks = tick_ops.enrich(rows.where("kind = 'tick'").selectExpr(*TICK_BUFFER), due)

@@ -89,5 +89,7 @@ def roughen(source: Path, target: Path) -> Path:
             blank = random.random(len(places)) < (0 if column in always_filled else 0.04)
             columns[column] = table[column].take(pa.array(picks, mask=blank))
         repeats = random.choice(places, len(places) // 10 if name in _MAY_REPEAT_ROWS else 0)
-        pq.write_table(pa.table(columns).take(random.permutation(np.append(places, repeats))), target / f"{name}.parquet")
+        pq.write_table(
+            pa.table(columns).take(random.permutation(np.append(places, repeats))), target / f"{name}.parquet"
+        )
     return target

@@ -40,7 +40,9 @@ def _sorted(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by what the order of addition explains."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    columns, expected_columns = ([(field.name, _kind(field.type)) for field in side.schema] for side in (actual, expected))
+    columns, expected_columns = (
+        [(field.name, _kind(field.type)) for field in side.schema] for side in (actual, expected)
+    )
     assert columns == expected_columns, f"{columns} != {expected_columns}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)

@@ -26,12 +26,23 @@ def _requested(spark, *responses):
 
 @pytest.fixture
 def catalog(spark):
-    return markets.catalog(_requested(spark, *({"payload": _response(), "candle_ts": CANDLE + s} for s in (0, 300, 900))))
+    return markets.catalog(
+        _requested(spark, *({"payload": _response(), "candle_ts": CANDLE + s} for s in (0, 300, 900)))
+    )
 
 
 def test_bad_events_are_dropped_alone_and_the_rest_keep_their_place(spark, catalog):
-    mixed = [_quote("x"), 3, _quote(0.39, "n", "price_change"), _quote("0.5", "y", "book"), _quote("0.5", "other"), _quote("7")]
-    payloads = ["PONG", "{bad", None, "", json.dumps(_quote("0.62")) + "]", json.dumps(_quote("0.62")), json.dumps(mixed)]
+    mixed = [
+        _quote("x"),
+        3,
+        _quote(0.39, "n", "price_change"),
+        _quote("0.5", "y", "book"),
+        _quote("0.5", "other"),
+        _quote("7"),
+    ]
+    payloads = [
+        "PONG", "{bad", None, "", json.dumps(_quote("0.62")) + "]", json.dumps(_quote("0.62")), json.dumps(mixed)
+    ]
     messages = table_of(spark, schemas.FEED_MESSAGES, *({"payload": text} for text in payloads), venue="operator")
     quotes = feeds.decode_quotes(messages.union(messages), catalog.where(f"candle_ts = {CANDLE}"))
     assert values(quotes, "seq", "event_index", "side", "price", order="seq event_index") == [
@@ -80,7 +91,9 @@ def test_a_listing_needs_a_token_for_each_side(spark):
 
 
 def test_a_verdict_must_be_decisive_and_in_time(spark):
-    cases = [("0.99", 300, True), ("0.01", 590, False), ("0.98", 400, None), ("1", 299.999999, None), ("1", 590.000001, None)]
+    cases = [
+        ("0.99", 300, True), ("0.01", 590, False), ("0.98", 400, None), ("1", 299.999999, None), ("1", 590.000001, None)
+    ]
     responses = ({"payload": _response(prices=(price, "0")), "received_at": at(second)} for price, second, _ in cases)
     decoded = markets.decode_responses(table_of(spark, schemas.MARKET_RESPONSES, *responses))
     assert values(decoded, "verdict", order="seq") == [verdict for *_, verdict in cases]
@@ -88,11 +101,15 @@ def test_a_verdict_must_be_decisive_and_in_time(spark):
 
 def test_three_bar_layouts_decode_to_the_same_bar(spark):
     pages = {
-        "binance": [[CANDLE * 1000, "1", "1", "1", "1", "1"], [CANDLE * 1000, "100", "103", "99", "102", "5"], [0, "1"]],
+        "binance": [
+            [CANDLE * 1000, "1", "1", "1", "1", "1"], [CANDLE * 1000, "100", "103", "99", "102", "5"], [0, "1"]
+        ],
         "coinbase": [[CANDLE, 99, 103, 100, 102, 5], [CANDLE, 1, 1, 1, None, 1], "junk"],
         "kraken": {"result": {"XBTZUSD": [[CANDLE, "100", "103", "99", "102", "n/a", "5", 7]]}},
     }
-    table = table_of(spark, schemas.BAR_PAGES, *({"venue": venue, "payload": json.dumps(page)} for venue, page in pages.items()))
+    table = table_of(
+        spark, schemas.BAR_PAGES, *({"venue": venue, "payload": json.dumps(page)} for venue, page in pages.items())
+    )
     assert values(bars.decode_bars(table), "open_time", *schemas.OHLCV) == [(at(0), 100, 103, 99, 102, 5)] * 3
 
 
@@ -106,7 +123,9 @@ def test_quotes_reset_with_each_market_while_spot_prices_carry_over(spark, catal
         (299.9, "binance", {"p": "52"}),
         (905, "kraken", {"channel": "heartbeat"}),
     ]
-    rows = ({"received_at": at(second), "venue": venue, "payload": json.dumps(body)} for second, venue, body in arrivals)
+    rows = (
+        {"received_at": at(second), "venue": venue, "payload": json.dumps(body)} for second, venue, body in arrivals
+    )
     sampled = sampling.sample_ticks(table_of(spark, schemas.FEED_MESSAGES, *rows), catalog)
     assert values(sampled, "datetime", "yes_price", "btc_binance", order="datetime") == [
         (at(2.5), 0.3, 50),

@@ -36,7 +36,9 @@ def test_trailing_emas_equal_the_scalar_recurrence_exactly(closes, history):
 
 
 def test_averages_are_seamless_across_blocks(spark):
-    closes = pd.Series(77_000 * np.exp(np.cumsum(np.random.default_rng(5).normal(0, 0.01, 2 * indicators.BLOCK_BARS + 300))))
+    closes = pd.Series(
+        77_000 * np.exp(np.cumsum(np.random.default_rng(5).normal(0, 0.01, 2 * indicators.BLOCK_BARS + 300)))
+    )
     history = _bars(spark, closes)
     averages = indicators.moving_averages(history).orderBy("open_time").toArrow()
     for span in (9, 34):
@@ -50,14 +52,19 @@ def test_averages_are_seamless_across_blocks(spark):
 
 
 def test_an_open_level_with_every_ema_counts_as_below(spark):
-    flags = values(indicators.candle_indicators(_bars(spark, [64] * 35, open=64.0)), "below_all_emas", order="open_time")
+    flags = values(
+        indicators.candle_indicators(_bars(spark, [64] * 35, open=64.0)), "below_all_emas", order="open_time"
+    )
     assert flags == [None] * 34 + [True]
 
 
 def test_a_candle_without_its_own_bar_keeps_only_the_previous_bars_shape(spark, any_size):
-    candles = table_of(spark, {"series": "string", "candle_ts": "bigint"}, *({"candle_ts": CANDLE + 300 * n} for n in (-1, 39, 45)))
+    candles = table_of(
+        spark, {"series": "string", "candle_ts": "bigint"}, *({"candle_ts": CANDLE + 300 * n} for n in (-1, 39, 45))
+    )
     described = indicators.attach_indicators(candles, _bars(spark, [101] * 39 + [95]))
-    assert values(described, "above_ema9", "prev_body_pct", "prev_wick_ratio", "prev_rel_volume", order="candle_ts") == [
+    columns = ("above_ema9", "prev_body_pct", "prev_wick_ratio", "prev_rel_volume")
+    assert values(described, *columns, order="candle_ts") == [
         (None, None, None, None),
         (False, 0.01, 0.2, 1),
         (None, -0.05, 0.2, 1),
@@ -73,7 +80,9 @@ def test_labels_fall_back_rule_by_rule(spark):
         "none": [{"btc_binance": 100.0}, {"btc_binance": 101.0}],
     }
     rows = (tick | {"market_id": name} for name, market in markets.items() for tick in market)
-    labels = values(ticks.label_markets(table_of(spark, schemas.TICK_ARCHIVE, *rows)), "market_id", "label_source", "resolved_yes")
+    labels = values(
+        ticks.label_markets(table_of(spark, schemas.TICK_ARCHIVE, *rows)), "market_id", "label_source", "resolved_yes"
+    )
     assert set(labels) == {(name, name, label) for name, label in zip(markets, (0, 1, 0, 1, None))}
 
 
@@ -89,13 +98,19 @@ def test_the_empirical_table_ignores_verdicts_and_trusts_cells_of_ten(spark):
     prices = ({"btc_binance": price} for price in (100.0, 101.0, 100.0))
     archive = table_of(spark, schemas.TICK_ARCHIVE, *prices, resolved_yes_gamma=True)
     assert values(lookup.observations(archive), "resolved_yes") == [0, 0, 0]
-    table = table_of(spark, lookup.TABLE_SCHEMA, {"time_bucket": 0, "n": 9}, {"time_bucket": 30, "n": 10}, pct_index=0, sum_yes=9)
-    asked = table_of(spark, schemas.PREDICT_REQUESTS, *({"time_remaining": left} for left in (29, 30, 60)), pct_change_binance=0.0)
+    table = table_of(
+        spark, lookup.TABLE_SCHEMA, {"time_bucket": 0, "n": 9}, {"time_bucket": 30, "n": 10}, pct_index=0, sum_yes=9
+    )
+    asked = table_of(
+        spark, schemas.PREDICT_REQUESTS, *({"time_remaining": left} for left in (29, 30, 60)), pct_change_binance=0.0
+    )
     answers = values(lookup.look_up(asked, table), "raw_prob", "predicted_prob", order="time_remaining")
     assert answers == [(1, None), (0.9, 0.9), (None, None)]
 
 
-@pytest.mark.parametrize(("rows", "sizes"), [(9, {"both": 9}), (10, {"train": 8, "test": 2}), (144_894, {"train": 115_915, "test": 28_979})])
+@pytest.mark.parametrize(
+    ("rows", "sizes"), [(9, {"both": 9}), (10, {"train": 8, "test": 2}), (144_894, {"train": 115_915, "test": 28_979})]
+)
 def test_split_sizes(spark, rows, sizes):
     split = features.ordered_split(spark.range(rows), ["id"])
     assert dict(values(split.groupBy("split").count(), "split", "count")) == sizes
@@ -103,7 +118,8 @@ def test_split_sizes(spark, rows, sizes):
 
 def test_null_runs_end_at_a_value(spark):
     archive = table_of(spark, schemas.TICK_ARCHIVE, {}, {}, {"yes_price": 0.5}, {})
-    assert values(quality.null_runs(archive), "run_length", "runs", "median_length", order="run_length") == [(1, 1, 1.5), (2, 1, 1.5)]
+    runs = values(quality.null_runs(archive), "run_length", "runs", "median_length", order="run_length")
+    assert runs == [(1, 1, 1.5), (2, 1, 1.5)]
 
 
 def test_the_approximate_profile_is_close_to_the_exact_one(spark, tables):

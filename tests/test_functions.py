@@ -21,7 +21,9 @@ def evaluate(spark):
     return value_of
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\b", "${spark.app.name}", "ü\n", 0.1 + 0.2, -math.inf, 1e-300, True, 2**40])
+@pytest.mark.parametrize(
+    "value", ["it's", "a\\b", "${spark.app.name}", "ü\n", 0.1 + 0.2, -math.inf, 1e-300, True, 2**40]
+)
 def test_literals_round_trip(evaluate, value):
     assert evaluate(literal(value)) == value
 

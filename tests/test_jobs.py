@@ -99,7 +99,18 @@ def test_the_command_line_lists_queries_and_runs_jobs(data, out, capsys):
     assert "query pnl_by_time: " in capsys.readouterr().out
     cli.main(["query", "breakeven_audit", "--data", data.root])
     assert "fail_breakeven" in capsys.readouterr().out
-    cli.main(["run", "conform-ledger", "--data", "nowhere", "--table", f"trade_ledger={data.path('trade_ledger')}", "--out", out.root])
+    cli.main(
+        [
+            "run",
+            "conform-ledger",
+            "--data",
+            "nowhere",
+            "--table",
+            f"trade_ledger={data.path('trade_ledger')}",
+            "--out",
+            out.root,
+        ]
+    )
     assert_same_rows(out.ledger().read(), stated_result("conform_ledger", data.root))
 
 
@@ -113,7 +124,7 @@ def test_the_command_line_lists_queries_and_runs_jobs(data, out, capsys):
         ("pnl_by_time", 1, 3),
     ],
 )
-def test_queries_scan_once_read_only_what_they_need_and_shuffle_no_more_than_they_must(data, name, shuffles, columns, capsys):
+def test_plans_scan_once_prune_columns_and_shuffle_little(data, name, shuffles, columns, capsys):
     queries.available()[name](data.spark, data.root).explain("formatted")
     plan = capsys.readouterr().out
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles

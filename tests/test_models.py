@@ -33,7 +33,10 @@ from tests.comparing import assert_same_rows, stated_result
 
 LOGISTIC = StrategyConfig("logistic", "ml", LOGISTIC_REGRESSION, BASELINE_FEATURES, min_training_rows=1)
 FEW_TREES = replace(
-    LOGISTIC, strategy_id="trees", algorithm=BOOSTED_TREES, params=ModelParams(n_estimators=6, learning_rate=0.3, max_depth=3)
+    LOGISTIC,
+    strategy_id="trees",
+    algorithm=BOOSTED_TREES,
+    params=ModelParams(n_estimators=6, learning_rate=0.3, max_depth=3),
 )
 
 
@@ -59,7 +62,10 @@ def _auc(scores, labels) -> float:
 
 
 def _labelled(spark, labels):
-    rows = ({"resolved_yes": label, "pct_change_binance": (place % 7 - 2 * label) / 1e3} for place, label in enumerate(labels))
+    rows = (
+        {"resolved_yes": label, "pct_change_binance": (place % 7 - 2 * label) / 1e3}
+        for place, label in enumerate(labels)
+    )
     schema = schemas.TICK_BUFFER | dict.fromkeys(BASELINE_FEATURES, "double") | {"resolved_yes": "int"}
     return table_of(spark, schema, *rows, time_remaining=100.0, spread=0.1)
 
@@ -77,7 +83,8 @@ def test_metrics_give_half_credit_for_ties(spark):
 
 
 def test_the_logistic_fit_reaches_the_optimum(spark, tables, feature_rows):
-    scored = fit_logistic(spark, str(tables / "sf0.01")).toPandas().merge(feature_rows.drop(columns="resolved_yes"), on="seq")
+    scored = fit_logistic(spark, str(tables / "sf0.01")).toPandas()
+    scored = scored.merge(feature_rows.drop(columns="resolved_yes"), on="seq")
     assert len(scored) == stated_result("training_split", tables / "sf0.01").num_rows
     expected = _solved(scored[scored.split == "train"], scored, THREE_VENUE_FEATURES)
     np.testing.assert_allclose(scored.predicted_prob, expected, atol=1e-5)
@@ -96,7 +103,8 @@ def test_each_day_is_traded_by_the_optimum_of_the_days_before(spark, tables, fea
             pnl = (trades.resolved_yes / trades.yes_price * 0.98 - 1).sum()
             result = (len(earlier), len(day), p.mean(), ((p - day.resolved_yes) ** 2).mean(), len(trades), pnl)
             expected[date] = pytest.approx(result, abs=1e-6)
-    assert {row[0]: tuple(row[1:]) for row in backtest_logistic_walk_forward(spark, str(tables / "sf0.01")).collect()} == expected
+    days = backtest_logistic_walk_forward(spark, str(tables / "sf0.01")).collect()
+    assert {day[0]: tuple(day[1:]) for day in days} == expected
 
 
 def test_boosted_trees_hold_up_on_later_rows_and_survive_a_reload(spark, tables, out):
@@ -115,7 +123,9 @@ def test_boosted_trees_hold_up_on_later_rows_and_survive_a_reload(spark, tables,
 
 
 def test_a_leaf_limit_becomes_a_depth():
-    assert (tree_depth(DEEP_TREES), tree_depth(SMALL_TREES), tree_depth(ModelParams(max_depth=-1, num_leaves=8))) == (6, 5, 3)
+    assert (
+        tree_depth(DEEP_TREES), tree_depth(SMALL_TREES), tree_depth(ModelParams(max_depth=-1, num_leaves=8))
+    ) == (6, 5, 3)
 
 
 def test_each_strategy_succeeds_or_fails_on_its_own(spark, out, any_size):

@@ -91,7 +91,9 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed,
 
 def test_as_of_join_equals_pandas(spark, skewed, any_size):
     left = skewed.dropna(subset="key")[["key", "at", "id"]]
-    right = pd.DataFrame({"key": ["hot", "a", "hot", "hot"], "since": [10, 20, 50, 51], "rate": [1.0, 2.0, 3.0, np.nan]})
+    right = pd.DataFrame(
+        {"key": ["hot", "a", "hot", "hot"], "since": [10, 20, 50, 51], "rate": [1.0, 2.0, 3.0, np.nan]}
+    )
     expected = pd.merge_asof(left.sort_values("at"), right, left_on="at", right_on="since", by="key").sort_values("id")
     actual = ordered.as_of_join(_frame(spark, left), _frame(spark, right), ["key"], "at", "since", "id").orderBy("id")
     pd.testing.assert_frame_equal(actual.toPandas(), expected.reset_index(drop=True), check_dtype=False)

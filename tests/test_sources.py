@@ -76,7 +76,9 @@ def test_a_published_table_can_be_the_next_jobs_input(spark, notes):
 def test_the_json_snapshot_keeps_microseconds_and_nulls_and_survives_damage(spark, out):
     snapshot = out.latest_ticks()
     assert snapshot.read().count() == 0
-    snapshot.replace(table_of(spark, schemas.TICK_SNAPSHOT, {"datetime": at(1.000001), "yes_price": 0.1 + 0.2}).coalesce(1))
+    snapshot.replace(
+        table_of(spark, schemas.TICK_SNAPSHOT, {"datetime": at(1.000001), "yes_price": 0.1 + 0.2}).coalesce(1)
+    )
     assert values(snapshot.read(), "datetime", "yes_price") == [(at(1.000001), 0.1 + 0.2)]
     record = json.loads(next(Path(snapshot.folder.path).rglob("part-*.json")).read_text())
     assert (record["datetime"], record["no_price"]) == ("2025-03-01T00:00:01.000001Z", None)
@@ -107,8 +109,21 @@ def test_tick_files_of_every_generation_read_as_one_table(spark, tmp_path):
 
 def test_old_ledgers_get_their_folders_strategy_and_can_be_filtered(spark, tmp_path):
     times = [at(0), at(10), at(20)]
-    _write(tmp_path / "old" / "a.parquet", trade_id=["old"], opened_at=times[:1], pct_change_open=[0.5], pnl=[1.0], resolved_yes=[True])
-    _write(tmp_path / "new" / "b.parquet", trade_id=["stopped", "open"], opened_at=times[1:], strategy_id=["own", ""], pnl=[-0.2, None])
+    _write(
+        tmp_path / "old" / "a.parquet",
+        trade_id=["old"],
+        opened_at=times[:1],
+        pct_change_open=[0.5],
+        pnl=[1.0],
+        resolved_yes=[True],
+    )
+    _write(
+        tmp_path / "new" / "b.parquet",
+        trade_id=["stopped", "open"],
+        opened_at=times[1:],
+        strategy_id=["own", ""],
+        pnl=[-0.2, None],
+    )
     paths = {str(tmp_path / "old"): "empirical", str(tmp_path / "new"): "fallback"}
     assert values(read_ledger(spark, paths), "strategy_id", "pct_change_binance", order="opened_at") == [
         ("empirical", 0.5),

@@ -153,7 +153,12 @@ def test_the_empirical_strategy_trades_once_it_has_learned(spark):
 
 def test_a_filter_fails_null_values_but_lets_a_null_move_pass_as_nonzero(spark):
     ledger = table_of(
-        spark, schemas.LEDGER, {"edge": 0.05}, {"edge": None}, {"edge": 0.05, "pct_change_binance": 0.0}, {"edge": 0.049}
+        spark,
+        schemas.LEDGER,
+        {"edge": 0.05},
+        {"edge": None},
+        {"edge": 0.05, "pct_change_binance": 0.0},
+        {"edge": 0.049},
     )
     assert values(scenarios.filter_trades(ledger, min_edge=0.05, nonzero_move=True), "trade_id") == ["t0"]
     with pytest.raises(TypeError):
@@ -162,6 +167,8 @@ def test_a_filter_fails_null_values_but_lets_a_null_move_pass_as_nonzero(spark):
 
 def test_the_pnl_matrix_keeps_markets_that_all_named_strategies_traded(spark):
     trades = [("a", "m1", 1.0), ("a", "m1", 0.5), ("b", "m1", -1.0), ("a", "m2", 2.0), ("c", "m3", 1.0)]
-    ledger = table_of(spark, schemas.LEDGER, *(dict(zip(("strategy_id", "market_id", "pnl"), trade)) for trade in trades))
+    ledger = table_of(
+        spark, schemas.LEDGER, *(dict(zip(("strategy_id", "market_id", "pnl"), trade)) for trade in trades)
+    )
     matrix = comparison.pnl_matrix(candles.candle_results(ledger), ["a", "b"])
     assert values(matrix, "market_id", "a", "b") == [("m1", 1.5, -1.0)]
