@@ -13,50 +13,66 @@ from candleodds.functions.expressions import add_columns, aggregate, combine, la
 from candleodds.operators import feeds
 from candleodds.operators.ordered import along, filled, previous
 from candleodds.operators.skew import join_by_key
+from candleodds.operators.ticks import with_overlapped_slots, with_slot
 from candleodds.settings import CANDLE_SECONDS, FIRST_QUOTE_WAIT_SECONDS, SAMPLE_STEP_SECONDS, VENUES
-from candleodds.sources.schemas import CANDLE_KEY, PRICES, SPOTS
+from candleodds.sources.schemas import CANDLE_KEY, PRICES, SLOT_KEY, SPOTS
 from candleodds.sources.scratch import reusable, spread, stage
 
 _ARRIVAL = ("received_at", "seq", "event_index")
 
 
 def price_updates(messages: DataFrame, catalog: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
-    """Each event with its price in the column of its feed. A quote counts only inside its market's candle."""
-    placed = add_columns(messages, candle_ts=clock.period_start("received_at", candle_seconds))
-    tokens = catalog.selectExpr(*CANDLE_KEY, "yes_token_id", "no_token_id")
+    """Each event with its price in the column of its feed. A quote counts only inside its market's candle.
+
+    An event is filed under its aligned candle, listed or not. A market listed off the grid gets its own
+    copy of the events from the boundary before it until its end.
+    """
+    slots = with_overlapped_slots(catalog, candle_seconds)
+    candles = combine(slots, project(slots, *SLOT_KEY, candle_ts="slot"))
+    tokens = aggregate(candles, [*SLOT_KEY, "candle_ts"], yes_token="max(yes_token_id)", no_token="max(no_token_id)")
+    placed = with_slot(messages, "received_at", candle_seconds)
+    events = join_by_key(feeds.decode_events(placed), reusable(tokens), SLOT_KEY, "seq", "left", counted_as=placed)
+    elapsed = "unix_seconds(received_at) - candle_ts"
+    is_live_quote = f"{feeds.IS_QUOTE} AND {elapsed} >= 0"
     return project(
-        feeds.decode_events(join_by_key(placed, tokens, CANDLE_KEY, "seq", "left")),
+        add_columns(events, candle_ts="coalesce(candle_ts, slot)").where(f"{elapsed} < {candle_seconds}"),
         *CANDLE_KEY,
         *_ARRIVAL,
-        **{
-            f"{side}_price": f"IF({feeds.IS_QUOTE} AND asset_id = {side}_token_id, price, NULL)"
-            for side in ("yes", "no")
-        },
+        yes_price=f"IF({is_live_quote} AND asset_id = yes_token, price, NULL)",
+        no_price=f"IF({is_live_quote} AND asset_id = no_token, price, NULL)",
         **{f"btc_{venue}": f"IF(venue = '{venue}', price, NULL)" for venue in VENUES},
     )
 
 
 def candle_activity(updates: DataFrame) -> DataFrame:
-    """Per candle with any message: when its first quote came, and each venue's last update."""
-    stamped = {spot: f"IF({spot} IS NOT NULL, struct({', '.join(_ARRIVAL)}, {spot} AS price), NULL)" for spot in SPOTS}
-    first_quote_at = "IF(coalesce(yes_price, no_price) IS NOT NULL, received_at, NULL)"
-    return merge_activity(project(updates, *CANDLE_KEY, first_quote_at=first_quote_at, **stamped))
+    """Per candle with any message: when its first quote and last message came, and each venue's last update."""
+    single_updates = project(
+        updates,
+        *CANDLE_KEY,
+        first_quote_at="IF(coalesce(yes_price, no_price) IS NOT NULL, received_at, NULL)",
+        last_message_at="received_at",
+        **{spot: f"IF({spot} IS NOT NULL, struct({', '.join(_ARRIVAL)}, {spot} AS price), NULL)" for spot in SPOTS},
+    )
+    return merge_activity(single_updates)
 
 
 def merge_activity(parts: DataFrame) -> DataFrame:
     """Combine :func:`candle_activity` rows that describe the same candles."""
-    return aggregate(
-        parts, CANDLE_KEY, first_quote_at="min(first_quote_at)", **{spot: f"max({spot})" for spot in SPOTS}
-    )
+    latest = {name: f"max({name})" for name in ("last_message_at", *SPOTS)}
+    return aggregate(parts, CANDLE_KEY, first_quote_at="min(first_quote_at)", **latest)
 
 
-def market_starts(activity: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per market to sample: its ``first_tick`` and the spot prices carried over from earlier candles."""
+def market_starts(activity: DataFrame, catalog: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+    """Per market to sample: its ``first_tick`` and the spot prices carried over from earlier aligned candles."""
+    slotted = with_slot(reusable(activity), "timestamp_seconds(candle_ts)", candle_seconds)
     carried = along(
-        reusable(activity), ["series"], ["candle_ts"], **{spot: previous(f"{spot}.price") for spot in SPOTS}
+        add_columns(slotted, aligned="candle_ts = slot"),
+        ["series"],
+        ["slot", "aligned", "candle_ts"],
+        **{spot: previous(f"IF(aligned, {spot}.price, NULL)") for spot in SPOTS},
     )
     return project(
-        carried.join(catalog, list(CANDLE_KEY)),
+        carried.where("unix_seconds(last_message_at) >= candle_ts").join(catalog, list(CANDLE_KEY)),
         *CANDLE_KEY,
         "market_id",
         *SPOTS,
@@ -105,5 +121,5 @@ def sample_ticks(
 ) -> DataFrame:
     """Turn socket messages into ticks. Quotes reset with each market; spot prices carry over in a series."""
     updates = stage(price_updates(messages, catalog, candle_seconds))
-    starts = stage(market_starts(candle_activity(updates), catalog))
+    starts = stage(market_starts(candle_activity(updates), catalog, candle_seconds))
     return sample_updates(updates, starts, step_seconds, candle_seconds)

@@ -90,16 +90,24 @@ def _cut_points(points: DataFrame, hot: HotGroups) -> tuple[Column, int]:
     return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_JSON), count
 
 
-def join_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+def join_by_key(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    counted_as: DataFrame | None = None,
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key, as an inner or any kind of left join.
 
-    A table that is known to be small is broadcast. Otherwise both sides are shuffled, with the rows of
-    hot keys salted by their ``row_id``. Pass a ``table`` that is ``reusable``, so that its size is known.
+    A table that is known to be small is broadcast, so pass one that is ``reusable``. Otherwise both
+    sides are shuffled, with the rows of hot keys salted by their ``row_id``. If ``rows`` are costly to
+    compute, ``counted_as`` may give cheaper rows with about the same keys to find the hot ones in.
     """
     keys = list(keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = HotGroups(rows, keys)
+    hot = HotGroups(rows if counted_as is None else counted_as, keys)
     if not hot.rows:
         return rows.join(table, keys, how)
     salts = f"coalesce(ceil(_rows / {hot.rows} * {hot.slices}), 1)"

@@ -11,7 +11,7 @@ from candleodds.functions.expressions import add_columns, aggregate, project
 from candleodds.operators.ordered import Scan, along, filled, group_first, group_last, running_count
 from candleodds.operators.skew import join_by_key
 from candleodds.settings import CANDLE_SECONDS
-from candleodds.sources.schemas import CANDLE_CONSTANTS, CANDLE_KEY, OPENS, PRICES, TICK_ORDER
+from candleodds.sources.schemas import CANDLE_CONSTANTS, CANDLE_KEY, OPENS, PRICES, SLOT_KEY, TICK_ORDER
 from candleodds.sources.scratch import is_small, reusable, stage
 
 # Old files call the primary venue's price btc_usd.
@@ -47,6 +47,20 @@ def with_candle(ticks: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataF
     return add_columns(ticks, candle_ts=clock.period_start("datetime", candle_seconds))
 
 
+def with_slot(rows: DataFrame, timestamp: str, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+    """Add ``slot``, the aligned interval of each row, to join it to :func:`with_overlapped_slots`."""
+    return add_columns(rows, slot=clock.period_start(timestamp, candle_seconds))
+
+
+def with_overlapped_slots(markets: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+    """Each market once per ``slot`` that its candle overlaps: one, or two if it was listed off the grid.
+
+    This turns a join on a time range into a join on equal keys.
+    """
+    first = f"candle_ts - pmod(candle_ts, {candle_seconds})"
+    return add_columns(markets, slot=f"explode(sequence({first}, candle_ts + {candle_seconds - 1}, {candle_seconds}))")
+
+
 def along_markets(ticks: DataFrame, /, **scans: Scan) -> DataFrame:
     """Add ``scans`` taken over each market's ticks in time order."""
     return along(ticks, ["market_id"], TICK_ORDER, **scans)
@@ -98,9 +112,16 @@ def conform_archive(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS) ->
 
 
 def enrich(ticks: DataFrame, candles: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
-    """The ticks that lie inside one of ``candles``, each with its opens, verdicts and indicators."""
-    keys = [*CANDLE_KEY, "market_id"]
-    return join_by_key(with_candle(ticks, candle_seconds), candles.selectExpr(*keys, *CANDLE_CONSTANTS), keys, "seq")
+    """The ticks that lie inside one of ``candles``, each with its opens, verdicts and indicators.
+
+    Ticks that already name their ``candle_ts`` are matched to that candle alone.
+    """
+    described = candles.selectExpr(*CANDLE_KEY, "market_id", *CANDLE_CONSTANTS)
+    if "candle_ts" in ticks.columns:
+        return join_by_key(ticks, described, [*CANDLE_KEY, "market_id"], "seq")
+    slots = with_overlapped_slots(described, candle_seconds)
+    near = join_by_key(with_slot(ticks, "datetime", candle_seconds), slots, [*SLOT_KEY, "market_id"], "seq")
+    return near.where(f"unix_seconds(datetime) - candle_ts BETWEEN 0 AND {candle_seconds - 1}").drop("slot")
 
 
 def newest_per_series(ticks: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def collect_candles(data: Dataset, out: Outputs) -> DataFrame:
         ],
     )
     # Archived ticks need a tie-breaker. A hash of the tick's own key comes out the same on every run.
-    ticks = add_columns(sampled, seq="xxhash64(series, datetime)")
+    ticks = add_columns(sampled, seq="xxhash64(series, candle_ts, datetime)")
 
     def refresh_snapshot() -> None:
         snapshot = out.latest_ticks()

@@ -3,7 +3,8 @@ WITH messages AS (
     SELECT DISTINCT seq, series, venue, received_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS body
     FROM feed_messages
 ), listed AS (
-    SELECT *, CASE WHEN venue = 'operator' AND json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') ELSE [body] END AS events
+    SELECT *, CASE WHEN venue = 'operator' AND json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
+        ELSE [body] END AS events
     FROM messages
 ), events AS (
     SELECT seq, series, venue, received_at, unnest(events) AS event, unnest(range(len(events)))::INT AS event_index

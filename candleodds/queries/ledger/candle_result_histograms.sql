@@ -10,5 +10,6 @@ WITH points AS (
     FROM (SELECT *, unnest(range(30)) AS bin FROM extents)
 )
 SELECT b.*, count(x) AS candles
-FROM bins b LEFT JOIN points p ON p.strategy_id = b.strategy_id AND p.metric = b.metric AND x >= bin_lo AND (x < bin_hi OR bin = 29)
+FROM bins b LEFT JOIN points p ON p.strategy_id = b.strategy_id AND p.metric = b.metric AND x >= bin_lo
+    AND (x < bin_hi OR bin = 29)
 GROUP BY ALL

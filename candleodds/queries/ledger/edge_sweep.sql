@@ -6,4 +6,5 @@ WITH resolved AS ${resolved_trades}, sweep AS (
     GROUP BY s.strategy_id, step
 )
 SELECT * EXCLUDE (place), CASE WHEN place <= 5 THEN place::INT END AS best_rank
-FROM (SELECT *, row_number() OVER (PARTITION BY strategy_id ORDER BY round(total_pnl, 6) DESC, step) AS place FROM sweep)
+FROM (SELECT *, row_number() OVER (PARTITION BY strategy_id ORDER BY round(total_pnl, 6) DESC, step) AS place
+    FROM sweep)

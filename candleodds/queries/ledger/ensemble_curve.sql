@@ -1,5 +1,6 @@
 WITH candles AS (SELECT * FROM ${named_candles} WHERE is_shared), markets AS (
-    SELECT market_id, row_number() OVER in_time - 1 AS candle_index, sum(pnl) AS together, sum(sum(pnl)) OVER in_time AS so_far
+    SELECT market_id, row_number() OVER in_time - 1 AS candle_index, sum(pnl) AS together,
+        sum(sum(pnl)) OVER in_time AS so_far
     FROM candles
     GROUP BY market_id
     WINDOW in_time AS (ORDER BY min(first_opened_at), market_id)

@@ -3,7 +3,8 @@ WITH ranged AS (
     FROM ${resolved_trades}
     WINDOW own AS (PARTITION BY strategy_id)
 )
-SELECT strategy_id, side, bin, bin_lo, bin_hi, count(*) AS trades, avg(won::INT) AS win_rate, coalesce(sum(pnl), 0) AS total_pnl
+SELECT strategy_id, side, bin, bin_lo, bin_hi, count(*) AS trades, avg(won::INT) AS win_rate,
+    coalesce(sum(pnl), 0) AS total_pnl
 FROM ${equal_width_bins}
 WHERE side IN ('YES', 'NO')
 GROUP BY ALL

@@ -1,2 +1,3 @@
 -- The trades with an outcome, and whether the side bought came true.
-SELECT *, side IS NOT DISTINCT FROM if(resolved_yes, 'YES', 'NO') AS won FROM ${conform_ledger} WHERE resolved_yes IS NOT NULL
+SELECT *, side IS NOT DISTINCT FROM if(resolved_yes, 'YES', 'NO') AS won FROM ${conform_ledger}
+    WHERE resolved_yes IS NOT NULL

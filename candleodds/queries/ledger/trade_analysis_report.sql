@@ -1,7 +1,8 @@
 WITH resolved AS ${resolved_trades}, segments AS (
     SELECT DISTINCT strategy_id, unnest(['all', 'any_prob', 'low_prob', 'high_prob']) AS segment FROM resolved
 )
-SELECT s.strategy_id, segment, count(trade_id) AS trades, avg(resolved_yes::INT) AS yes_rate, coalesce(sum(pnl), 0) AS total_pnl,
+SELECT s.strategy_id, segment, count(trade_id) AS trades, avg(resolved_yes::INT) AS yes_rate,
+    coalesce(sum(pnl), 0) AS total_pnl,
     100 * total_pnl / nullif(trades, 0) AS roi, avg(edge) AS avg_edge, avg(predicted_prob) AS avg_predicted_prob
 FROM segments s LEFT JOIN resolved r ON r.strategy_id = s.strategy_id AND CASE segment
     WHEN 'all' THEN true

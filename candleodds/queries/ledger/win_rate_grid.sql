@@ -3,7 +3,8 @@ WITH ranged AS (
     FROM ${resolved_trades}
     WINDOW own AS (PARTITION BY strategy_id)
 )
-SELECT strategy_id, (floor(time_remaining / 30) * 30)::INT AS time_lo, bin AS edge_bin, bin_lo AS edge_bin_lo, bin_hi AS edge_bin_hi,
+SELECT strategy_id, (floor(time_remaining / 30) * 30)::INT AS time_lo, bin AS edge_bin, bin_lo AS edge_bin_lo,
+    bin_hi AS edge_bin_hi,
     count(*) AS trades, avg(won::INT) AS win_rate
 FROM ${equal_width_bins}
 WHERE time_remaining IS NOT NULL

@@ -8,6 +8,7 @@ WITH bars AS (
 )
 SELECT series, above_ema9, above_ema20, above_ema34, count(direction) AS n,
     count(*) FILTER (direction = 'green') AS green, count(*) FILTER (direction = 'red') AS red,
-    if(n = 0, 0, 100 * green / n) AS green_pct, if(n = 0, 0, 100 * red / n) AS red_pct, coalesce(avg(return_pct), 0) AS mean_return
+    if(n = 0, 0, 100 * green / n) AS green_pct, if(n = 0, 0, 100 * red / n) AS red_pct,
+    coalesce(avg(return_pct), 0) AS mean_return
 FROM regimes LEFT JOIN (FROM bars WHERE open <> 0) USING (series, above_ema9, above_ema20, above_ema34)
 GROUP BY series, above_ema9, above_ema20, above_ema34

@@ -1,5 +1,6 @@
 WITH ticks AS (
-    SELECT market_id, yes_price, floor((btc_binance - open_btc_binance) / nullif(open_btc_binance, 0) / 1e-3)::BIGINT AS bucket
+    SELECT market_id, yes_price,
+        floor((btc_binance - open_btc_binance) / nullif(open_btc_binance, 0) / 1e-3)::BIGINT AS bucket
     FROM ${archived_ticks}
     WHERE yes_price + no_price + bucket IS NOT NULL
 )

@@ -1,5 +1,6 @@
 WITH bars AS (
-    SELECT *, list(close) OVER (PARTITION BY series, venue ORDER BY open_time) AS closes FROM (SELECT DISTINCT * FROM bar_history)
+    SELECT *, list(close) OVER (PARTITION BY series, venue ORDER BY open_time) AS closes
+        FROM (SELECT DISTINCT * FROM bar_history)
 )
 SELECT series, venue, open_time, close,
     CASE WHEN len(closes) >= 9 THEN list_avg(closes[-9:]) END AS sma9,

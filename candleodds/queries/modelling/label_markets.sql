@@ -4,7 +4,8 @@ WITH ticks AS (
     SELECT market_id, count(*) AS ticks,
         arg_min(resolved_yes_gamma, place) AS official,
         arg_min(resolved_yes_binance, place) AS bar,
-        CASE WHEN min(place) FILTER (btc_usd IS NOT NULL) < count(*) THEN arg_max(btc_usd, place) > arg_min(btc_usd, place) END AS spot,
+        CASE WHEN min(place) FILTER (btc_usd IS NOT NULL) < count(*)
+            THEN arg_max(btc_usd, place) > arg_min(btc_usd, place) END AS spot,
         arg_max(yes_price, place) >= 0.5 AS quoted,
         coalesce(arg_min(open_btc_binance, place), arg_min(btc_binance, place)) AS open_btc_binance,
         arg_min(open_btc_coinbase, place) AS open_btc_coinbase,

@@ -6,7 +6,8 @@ WITH ticks AS (
         last_value(btc_binance IGNORE NULLS) OVER whole AS last_spot,
         last_value(yes_price IGNORE NULLS) OVER whole AS last_quote
     FROM ${archived_ticks}
-    WINDOW whole AS (PARTITION BY market_id ORDER BY datetime, seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+    WINDOW whole AS (PARTITION BY market_id ORDER BY datetime,
+        seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 )
 SELECT market_id, first_tick,
     greatest(0, floor(300 - (epoch_us(datetime) - epoch_us(first_tick)) / 1e6))::INT // 30 * 30 AS time_bucket,

@@ -1,5 +1,6 @@
 WITH requests AS (
-    SELECT request_id, if(isnan(yes_price), NULL, yes_price) AS yes_price, (floor(time_remaining / 30) * 30)::INT AS time_bucket,
+    SELECT request_id, if(isnan(yes_price), NULL, yes_price) AS yes_price,
+        (floor(time_remaining / 30) * 30)::INT AS time_bucket,
         round_even(if(isnan(pct_change_binance), NULL, pct_change_binance) / 1e-3, 0)::BIGINT AS pct_index
     FROM predict_requests
 )

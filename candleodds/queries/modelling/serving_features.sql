@@ -9,7 +9,8 @@ SELECT seq, market_id, datetime,
     (above_ema34 IS TRUE)::DOUBLE AS above_ema34,
     (above_all_emas IS TRUE)::DOUBLE AS above_all_emas,
     (below_all_emas IS TRUE)::DOUBLE AS below_all_emas,
-    coalesce(ema9_value, 0) AS ema9_value, coalesce(ema20_value, 0) AS ema20_value, coalesce(ema34_value, 0) AS ema34_value,
+    coalesce(ema9_value, 0) AS ema9_value, coalesce(ema20_value, 0) AS ema20_value,
+    coalesce(ema34_value, 0) AS ema34_value,
     coalesce((open_btc_binance - t.ema9_value) / nullif(open_btc_binance, 0), 0) AS ema9_dist,
     coalesce((open_btc_binance - t.ema20_value) / nullif(open_btc_binance, 0), 0) AS ema20_dist,
     coalesce((open_btc_binance - t.ema34_value) / nullif(open_btc_binance, 0), 0) AS ema34_dist,

@@ -1,8 +1,10 @@
 WITH names AS (
     SELECT unnest([
-        'pct_change_binance', 'pct_change_coinbase', 'pct_change_kraken', 'time_remaining', 'yes_price', 'no_price', 'spread',
+        'pct_change_binance', 'pct_change_coinbase', 'pct_change_kraken', 'time_remaining', 'yes_price', 'no_price',
+        'spread',
         'above_ema9', 'above_ema20', 'above_ema34', 'above_all_emas', 'below_all_emas', 'ema9_value', 'ema20_value',
-        'ema34_value', 'ema9_dist', 'ema20_dist', 'ema34_dist', 'prev_body_pct', 'prev_wick_ratio', 'prev_rel_volume', 'prev_green'
+        'ema34_value', 'ema9_dist', 'ema20_dist', 'ema34_dist', 'prev_body_pct', 'prev_wick_ratio', 'prev_rel_volume',
+        'prev_green'
     ]) AS feature
 ), gaps AS (
     SELECT seq, feature, if(abs(t.value - s.value) <= 1e-12, 0, abs(t.value - s.value)) AS gap

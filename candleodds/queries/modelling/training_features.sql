@@ -6,7 +6,8 @@ WITH ticks AS (
         first_value(COLUMNS('^(btc|open|above|below|ema|prev).*') IGNORE NULLS) OVER whole AS "\0"
     FROM ${archived_ticks}
     WINDOW so_far AS (PARTITION BY market_id ORDER BY datetime, seq),
-        whole AS (PARTITION BY market_id ORDER BY datetime, seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+        whole AS (PARTITION BY market_id ORDER BY datetime,
+            seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ), opened AS (
     SELECT *, nullif(coalesce(open_btc_binance, btc_binance), 0) AS binance_open,
         nullif(coalesce(open_btc_coinbase, btc_coinbase), 0) AS coinbase_open,

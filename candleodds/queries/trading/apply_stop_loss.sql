@@ -4,7 +4,8 @@ WITH watched AS (
 ), stops AS (
     SELECT trade_id, min(t.datetime) AS stopped_at, arg_min(t.yes_price, (t.datetime, t.seq)) AS price
     FROM watched w JOIN ${archived_ticks} t USING (market_id)
-    WHERE t.datetime > w.opened_at AND t.no_price IS NOT NULL AND w.yes_price > 0 AND t.yes_price <= w.yes_price - stop_loss_delta
+    WHERE t.datetime > w.opened_at AND t.no_price IS NOT NULL AND w.yes_price > 0
+        AND t.yes_price <= w.yes_price - stop_loss_delta
     GROUP BY ALL
 )
 SELECT trade_id, strategy_id, market_id, yes_price, if(price IS NULL, NULL, 'stop_loss') AS exit_reason,

@@ -5,7 +5,8 @@ WITH candles AS (
     FROM ${lookup_observations} JOIN candles USING (market_id)
     GROUP BY ALL
 ), entries AS (
-    SELECT seq, market_id, datetime AS opened_at, yes_price, sum(n)::BIGINT AS cell_n, sum(sum_yes) / sum(n) AS predicted_prob,
+    SELECT seq, market_id, datetime AS opened_at, yes_price, sum(n)::BIGINT AS cell_n,
+        sum(sum_yes) / sum(n) AS predicted_prob,
         predicted_prob - yes_price AS edge, resolved_yes, pnl
     FROM ${lookup_candidates} JOIN candles USING (market_id) JOIN counts USING (time_bucket, pct_index)
     WHERE counts.candle < candles.candle

@@ -1,5 +1,6 @@
 WITH ticks AS ${serving_features}, versions AS (
-    SELECT * FROM model_versions QUALIFY row_number() OVER (PARTITION BY config_id, trained_at ORDER BY model_id DESC) = 1
+    SELECT * FROM model_versions QUALIFY row_number()
+        OVER (PARTITION BY config_id, trained_at ORDER BY model_id DESC) = 1
 ), in_force AS MATERIALIZED (
     SELECT t.*, v.model_id, v.artifact IS NOT NULL AND v.feature_names = t.features AS usable
     FROM (

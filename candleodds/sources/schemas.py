@@ -32,6 +32,7 @@ OHLCV = ("open", "high", "low", "close", "volume")
 FEATURES = (*MOVES, "time_remaining", *QUOTES, "spread", *EMA_FLAGS, *EMA_VALUES, *EMA_DISTANCES, *PREVIOUS_BAR)
 
 CANDLE_KEY = ("series", "candle_ts")
+SLOT_KEY = ("series", "slot")
 BAR_KEY = ("series", "venue", "open_time")
 TICK_ORDER = ("datetime", "seq")
 TRADE_ORDER = ("opened_at", "trade_id")

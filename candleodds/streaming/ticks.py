@@ -12,7 +12,7 @@ from candleodds.session import concurrently
 from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.sources.schemas import CANDLE_KEY, LATEST_TICK, TICK_BUFFER
+from candleodds.sources.schemas import CANDLE_KEY, LATEST_TICK, SLOT_KEY, TICK_BUFFER
 from candleodds.sources.scratch import scratch_scope, stage
 from candleodds.sources.tables import by_hour
 from candleodds.streaming.journal import Journal
@@ -107,8 +107,8 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
     candle was exported cause it to be exported again.
     """
     bars = stage(collector.current_bars(data))
-    journal = Journal(out, "ticks_and_responses", CANDLE_KEY)
-    waiting = out.table("waiting_candles", {"series": "string", "candle_ts": "bigint"})
+    journal = Journal(out, "ticks_and_responses", SLOT_KEY)
+    waiting = out.table("waiting_candles", {"series": "string", "candle_ts": "bigint", "slot": "bigint"})
 
     def export(rows: DataFrame, tag: str | None, input_ended: bool) -> None:
         requested = markets.requested_markets(rows.where("kind = 'response'"))
@@ -120,7 +120,8 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
             candles = candles.withColumn("now", event_time.scalar())
         candles = stage(candles)
         due = candles.where("resolved_at <= now")
-        ticks = tick_ops.enrich(rows.where("kind = 'tick'").selectExpr(*TICK_BUFFER), due)
+        held = journal.lookup(tick_ops.with_overlapped_slots(due)).where("kind = 'tick'")
+        ticks = tick_ops.enrich(held.selectExpr(*TICK_BUFFER), due)
         concurrently(
             data.spark,
             [
@@ -129,16 +130,17 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
             ],
         )
         if waiting.exists() or not input_ended:
-            waiting.replace(candles.where("resolved_at > now"), tag)
+            waiting.replace(tick_ops.with_overlapped_slots(candles.where("resolved_at > now")), tag)
 
     def handle(batch: DataFrame, tag: str) -> None:
         fresh = journal.record(batch, tag)
         rows = journal.lookup(combine(fresh, waiting.read())) if waiting.exists() else journal.related(tag)
         export(rows, tag, pace.all_at_once)
 
+    responses = markets.decode_responses(data.stream("market_responses", pace.files_per_batch))
     streams = merged(
-        tick=tick_ops.with_candle(data.stream("tick_buffer", pace.files_per_batch)),
-        response=markets.decode_responses(data.stream("market_responses", pace.files_per_batch)),
+        tick=tick_ops.with_slot(data.stream("tick_buffer", pace.files_per_batch), "datetime"),
+        response=tick_ops.with_overlapped_slots(responses),
     )
     run(streams, handle, out, pace)
     if pace.every is None and waiting.exists() and not waiting.read().isEmpty():

@@ -77,11 +77,21 @@ def values(df: DataFrame, *columns: str, order: str | None = None) -> list:
     return lists[0] if len(columns) == 1 else list(zip(*lists))
 
 
+def _also_off_the_grid(responses: pa.Table) -> pa.Table:
+    """List every market a second time, 77 seconds later."""
+    moved = responses.to_pandas()
+    moved[["seq", "candle_ts"]] += [len(moved) + moved.seq.max(), 77]
+    moved["received_at"] += timedelta(seconds=77)
+    return pa.concat_tables([responses, pa.Table.from_pandas(moved, responses.schema)])
+
+
 def roughen(source: Path, target: Path) -> Path:
     """Copy the tables shuffled, with scattered nulls, repeated rows and keys that hold a third of the rows."""
     random = np.random.default_rng(7)
     for name, always_filled in _ALWAYS_FILLED.items():
         table = pq.read_table(source / f"{name}.parquet")
+        if name == "market_responses":
+            table = _also_off_the_grid(table)
         places = np.arange(table.num_rows)
         columns = {}
         for column in table.column_names:

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from candleodds import queries
 from candleodds.sources.schemas import INPUT_TABLES
 
 
+def run_selected(request: pytest.FixtureRequest, check: Callable[..., None]) -> dict[tuple, Future]:
+    """Run ``check`` for the parameters of each selected test that uses the calling fixture.
+
+    Checks run a few at a time, as each keeps only part of the machine busy. Their outcomes are keyed
+    by the parameter values, in the alphabetical order of the parameters' names.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {tuple(case[name] for name in sorted(case)): pool.submit(check, **case) for case in cases}
+
+
 def stated_result(name: str, data_dir: str | Path) -> pa.Table:
     """What the statement called ``name`` gives on the tables in ``data_dir``."""
     with duckdb.connect() as connection:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from candleodds import queries
 from tests.building import AS_IF_HUGE, settings
-from tests.comparing import assert_same_rows, stated_result
+from tests.comparing import assert_same_rows, run_selected, stated_result
 
 STATED = [name for name in queries.available() if queries.statement(name)]
 
@@ -22,29 +22,22 @@ def _check(spark, name, folder):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-def _check_selected(request, spark, folder):
-    """Run the checks that this session asks for a few at a time, as each keeps only part of the machine busy."""
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(_check, spark, name, folder) for name in names}
-
-
 @pytest.fixture(scope="module")
 def on_usual_tables(request, spark, tables):
-    return _check_selected(request, spark, tables / "sf0.01")
+    return run_selected(request, partial(_check, spark, folder=tables / "sf0.01"))
 
 
 @pytest.fixture(scope="module")
 def on_rough_tables(request, spark, rough_tables):
     with settings(spark, AS_IF_HUGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        return _check_selected(request, spark, rough_tables)
+        return run_selected(request, partial(_check, spark, folder=rough_tables))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(name, on_usual_tables):
-    on_usual_tables[name].result()
+    on_usual_tables[(name,)].result()
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_large_scale_plan_matches_on_rough_tables_in_another_time_zone(name, on_rough_tables):
-    on_rough_tables[name].result()
+    on_rough_tables[(name,)].result()
