@@ -1,5 +1,5 @@
 -- One row per event with a finite price in a well-formed socket message.
-WITH messages AS (
+WITH messages AS MATERIALIZED (
     SELECT DISTINCT seq, series, venue, received_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS body
     FROM feed_messages
 ), listed AS (
@@ -9,7 +9,7 @@ WITH messages AS (
 ), events AS (
     SELECT seq, series, venue, received_at, unnest(events) AS event, unnest(range(len(events)))::INT AS event_index
     FROM listed
-), priced AS (
+), priced AS MATERIALIZED (
     SELECT *, event ->> 'event_type' AS event_type, event ->> 'asset_id' AS asset_id,
         TRY_CAST(CASE
             WHEN venue = 'operator' AND (event ->> 'event_type') = 'best_bid_ask' THEN event ->> 'best_ask'

@@ -1,13 +1,14 @@
 -- The indicators for each row of "opens" (series, open_time, open), from the earlier rows of "primary_bars".
-WITH earlier AS (
-    SELECT o.series, o.open_time, o.open,
-        list_reverse(list(b ORDER BY b.open_time DESC)[1:200]) AS bars, count(b.close) AS known
-    FROM opens o LEFT JOIN primary_bars b ON b.series = o.series AND b.open_time < o.open_time
-    GROUP BY ALL
+WITH histories AS (
+    SELECT series, open_time, b AS prev,
+        list(close) OVER (in_time ROWS 199 PRECEDING) AS recent_closes,
+        avg(volume) OVER (in_time ROWS 19 PRECEDING) AS usual_volume
+    FROM primary_bars b
+    WINDOW in_time AS (PARTITION BY series ORDER BY open_time)
 ), closes AS (
-    SELECT *, bars[-1] AS prev, list_avg([bar.volume FOR bar IN list_reverse(bars)[1:20]]) AS usual_volume,
-        CASE WHEN known >= 34 AND open IS NOT NULL THEN [bar.close FOR bar IN bars] END AS closes
-    FROM earlier
+    SELECT o.*, prev, usual_volume,
+        CASE WHEN len(recent_closes) >= 34 AND open IS NOT NULL THEN recent_closes END AS closes
+    FROM opens o ASOF LEFT JOIN histories h ON h.series = o.series AND h.open_time < o.open_time
 ), emas AS (
     SELECT *,
         list_reduce(closes, lambda e, x: 2 / 10 * x + (1 - 2 / 10) * e) AS ema9_value,

@@ -7,10 +7,11 @@ WITH ticks AS ${serving_features}, versions AS (
         SELECT seq, market_id, datetime, yes_price, time_remaining, strategy_id, features, entry_rules AS rules
         FROM ticks, strategy_configs
     ) t ASOF JOIN versions v ON v.config_id = t.strategy_id AND v.trained_at <= t.datetime
-), scored AS (
+), applied AS MATERIALIZED (
+    SELECT strategy_id, seq, t.* FROM in_force JOIN ${model_terms} t USING (model_id) WHERE usable
+), feature_values AS MATERIALIZED ${serving_feature_values}, scored AS (
     SELECT strategy_id, seq, 1 / (1 + exp(-(intercept + sum(weight * (value - mean) / scale)))) AS predicted_prob
-    FROM in_force JOIN ${model_terms} USING (model_id) JOIN ${serving_feature_values} USING (seq, feature)
-    WHERE usable
+    FROM applied JOIN feature_values USING (seq, feature)
     GROUP BY strategy_id, seq, intercept, terms
     HAVING count(weight * (value - mean) / scale) = terms AND NOT isnan(predicted_prob)
 )
