@@ -44,7 +44,7 @@ DEFAULT_GRID = Grid()
 
 
 def observations(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
-    """Every tick's time left, move and market outcome, judged from the ticks alone.
+    """Every tick's time left, move and market outcome, taken from the ticks alone.
 
     A market rose if its last spot beats its first or, without any spot, if its last quote favours YES.
     """

@@ -73,7 +73,8 @@ def slice_hot_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return None
     points = add_columns(hot.tag(df), _point=f"struct(_hot, {', '.join(order)})")
     cuts, count = _cut_points(points.where(IS_HOT), hot)
-    points = points.withColumn("_cuts", cuts)
+    # Cast once to the cuts' own, nullable type, or Spark would do so for every comparison.
+    points = points.withColumns({"_cuts": cuts, "_point": F.col("_point").cast(dict(points.dtypes)["_point"])})
     placed = bisect(points, "_cut", count, lambda cut: f"{IS_HOT} AND _cuts[{cut} - 1] <= _point")
     return project(placed, *df.columns, "_hot", **{SLICE: "_hot + _cut"})
 

@@ -11,7 +11,7 @@ from candleodds.functions.expressions import add_columns, aggregate, project
 from candleodds.operators.ordered import Scan, along, filled, group_first, group_last, running_count
 from candleodds.operators.skew import join_by_key
 from candleodds.settings import CANDLE_SECONDS
-from candleodds.sources.schemas import CANDLE_CONSTANTS, CANDLE_KEY, OPENS, PRICES, SLOT_KEY, TICK_ORDER
+from candleodds.sources.schemas import CANDLE_CONSTANTS, CANDLE_KEY, OPENS, PRICES, QUOTES, SLOT_KEY, TICK_ORDER
 from candleodds.sources.scratch import is_small, reusable, stage
 
 # Old files call the primary venue's price btc_usd.
@@ -42,6 +42,11 @@ def with_current_spot(archive: DataFrame) -> DataFrame:
     return add_columns(archive, btc_binance=SPOT)
 
 
+def with_rounded_quotes(ticks: DataFrame, places: int) -> DataFrame:
+    """Undo the widening of 32-bit quotes, after which a stored 0.19 would pass a test for less than 0.19."""
+    return add_columns(ticks, **{quote: f"round({quote}, {places})" for quote in QUOTES})
+
+
 def with_candle(ticks: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Add ``candle_ts``, the start of the candle in which each tick falls."""
     return add_columns(ticks, candle_ts=clock.period_start("datetime", candle_seconds))

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from candleodds.operators.ticks import conform_archive
+from candleodds.operators.ticks import conform_archive, with_rounded_quotes
 from candleodds.sources.ledgers import read_ledger
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
@@ -17,9 +17,13 @@ from candleodds.sources.tables import by_date
 
 
 @scratch_scope()
-def conform_tick_archive(data: Dataset, out: Outputs) -> DataFrame:
-    """Publish all readable tick files as one table, ``ticks``, partitioned by UTC date."""
-    conformed = conform_archive(data.read("tick_archive", skip_unreadable=True))
+def conform_tick_archive(data: Dataset, out: Outputs, quote_places: int | None = None) -> DataFrame:
+    """Publish all readable tick files as one table, ``ticks``, partitioned by UTC date.
+
+    Give ``quote_places`` to restore the decimal quotes of files that stored them in 32 bits.
+    """
+    archive = data.read("tick_archive", skip_unreadable=True)
+    conformed = conform_archive(archive if quote_places is None else with_rounded_quotes(archive, quote_places))
     return out.table("ticks", None, by_date("datetime"), ("market_id", *TICK_ORDER)).replace(conformed).read()
 
 

@@ -46,7 +46,9 @@ class Outputs:
 
     def signals(self) -> Table:
         """One JSON line per resolved market."""
-        return self.table("signals", schemas.RESOLVED_MARKETS, by_date(_CANDLE_START), file_format="json")
+        return self.table(
+            "signals", schemas.RESOLVED_MARKETS, by_date(_CANDLE_START), schemas.CANDLE_KEY, file_format="json"
+        )
 
     def latest_ticks(self, schema: Schema = schemas.TICK_SNAPSHOT) -> Table:
         """One JSON line per series. It reads as empty when absent, and malformed lines are skipped."""

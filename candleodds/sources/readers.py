@@ -42,6 +42,8 @@ def read_parquet(
 
 def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder in which Parquet files land, or replay a single file."""
+    if Table(spark, path).exists():
+        raise ValueError(f"{path} is a published table. Following it would deliver rewritten rows a second time.")
     reader = spark.readStream.schema(ddl(schema)).options(**_FINISHED_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -70,9 +70,9 @@ class _Version(NamedTuple):
 class Table:
     """A Parquet or JSON table at ``path``.
 
-    Without a ``schema`` the table takes the columns that it is given. Rows are sorted by ``sort_by``
-    within each file. A write may carry a ``tag``, such as a micro-batch id; writing the same tag
-    again does nothing, which makes a replayed batch harmless.
+    Without a ``schema`` the table takes the columns that it is given. A partition's rows are sorted by
+    ``sort_by``. A write may carry a ``tag``, such as a micro-batch id; writing the same tag again does
+    nothing, which makes a replayed batch harmless.
     """
 
     def __init__(
@@ -189,22 +189,22 @@ class Table:
         self.schema = self.schema or dict(rows.dtypes)
         number = 1 + max((_Version.parse(path).number for path in self.folder.glob("version=*")), default=0)
         version = f"version={number:06d}-{kind}" + (f"-{tag}" if tag is not None else "")
-        rows = rows.selectExpr(*self.schema)
-        partition_by = []
+        # A partition left without rows still needs its folder, to hide the older one.
+        for partition in claimed:
+            self.folder.make(f"{version}/{self.partitioning.name}={partition}")
+        writer = self._arranged(rows.selectExpr(*self.schema)).write.format(self.file_format)
         if self.partitioning:
-            name, value = self.partitioning
-            partition_by = [name]
-            rows = add_columns(rows, **{name: value})
-            # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
-            # Few rows it would hand to a single task, which would then create all the files one by one.
-            cores = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(cores, name) if is_small(rows) else rows.hint("rebalance", name)
-            # A partition left without rows still needs its folder, to hide the older one.
-            for partition in claimed:
-                self.folder.make(f"{version}/{name}={partition}")
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
-        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer = writer.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).mode("append")
-        writer.save(f"{self.folder.path}/{version}")
+            writer = writer.partitionBy(self.partitioning.name)
+        writer = writer.options(**_FORMAT_OPTIONS[self.file_format]).option(_MARK_SUCCESS, "true")
+        writer.mode("append").save(f"{self.folder.path}/{version}")
         return self
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into few sorted files. Ranges split a partition that holds many of the rows."""
+        if not self.partitioning:
+            return rows
+        name, value = self.partitioning
+        rows, order = add_columns(rows, **{name: value}), (name, *self.sort_by)
+        if is_small(rows):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, name).sortWithinPartitions(*order)
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)

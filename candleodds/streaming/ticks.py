@@ -80,7 +80,7 @@ def close_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), candle_secon
         last_tick="datetime",
         **{name: f"IF({x} IS NOT NULL, struct(datetime, seq, {x} AS price), NULL)" for name, x in _STAMPED.items()},
     )
-    candles = out.table("candles", dict(single_ticks.dtypes), by_hour("candle_start"))
+    candles = out.table("candles", dict(single_ticks.dtypes), by_hour("candle_start"), _WINDOW_KEY)
 
     def summarise(parts: DataFrame) -> DataFrame:
         return aggregate(parts, _WINDOW_KEY, **{name: f"{merge}({name})" for name, merge in _WINDOW_MERGES.items()})

@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from candleodds.plans.conforming import conform_tick_archive
 from candleodds.sources import schemas
 from candleodds.sources.ledgers import read_ledger
-from candleodds.sources.readers import Dataset, read_parquet, read_signal_folder
+from candleodds.sources.readers import Dataset, read_parquet, read_signal_folder, stream_parquet
 from candleodds.sources.scratch import checkpoint_root, scratch_scope, stage
 from candleodds.sources.small import MAX_SETTINGS_ROWS, collect_settings
 from candleodds.sources.tables import by_date
@@ -68,9 +69,11 @@ def test_a_write_that_fails_halfway_stays_invisible(spark, notes):
     assert unfinished.exists()
 
 
-def test_a_published_table_can_be_the_next_jobs_input(spark, notes):
+def test_a_published_table_can_be_a_batch_input_but_not_a_stream(spark, notes):
     notes.replace(_notes(spark, ("a", 0, "old"))).replace(_notes(spark, ("b", 0, "new")))
     assert values(read_parquet(spark, notes.folder.path, NOTES), "key") == ["b"]
+    with pytest.raises(ValueError, match="published table"):
+        stream_parquet(spark, notes.folder.path, NOTES)
 
 
 def test_the_json_snapshot_keeps_microseconds_and_nulls_and_survives_damage(spark, out):
@@ -107,6 +110,12 @@ def test_tick_files_of_every_generation_read_as_one_table(spark, tmp_path):
     ]
 
 
+def test_quotes_stored_in_32_bits_can_be_restored(spark, tmp_path, out):
+    _write(tmp_path / "tick_archive.parquet", datetime=[at(0)], yes_price=pa.array([0.19], pa.float32()))
+    assert values(conform_tick_archive(Dataset(spark, tmp_path), out), "yes_price")[0] < 0.19
+    assert values(conform_tick_archive(Dataset(spark, tmp_path), out, quote_places=4), "yes_price") == [0.19]
+
+
 def test_old_ledgers_get_their_folders_strategy_and_can_be_filtered(spark, tmp_path):
     times = [at(0), at(10), at(20)]
     _write(
