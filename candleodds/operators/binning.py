@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from candleodds.functions import buckets
 from candleodds.functions.expressions import add_columns, aggregate, array_of, literal, project
+from candleodds.operators.skew import join_by_key
 from candleodds.sources.scratch import reusable
 
 
@@ -73,7 +74,7 @@ class EqualWidth:
         widen = f"IF(min({value}) = max({value}), {literal(self.pad)}, 0)"
         extent = {"_range": f"struct(min({value}) - {widen} AS lo, max({value}) + {widen} AS hi)"}
         if self.per:
-            ranged = present.join(reusable(aggregate(present, ["_scale"], **extent)), "_scale")
+            ranged = join_by_key(present, reusable(aggregate(present, ["_scale"], **extent)), ["_scale"], value)
         else:
             ranged = present.withColumn("_range", aggregate(present, [], **extent).scalar())
         ranged = project(ranged, *df.columns, range_lo="_range.lo", range_hi="_range.hi")

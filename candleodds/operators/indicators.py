@@ -13,6 +13,7 @@ from candleodds.functions import pricing
 from candleodds.functions.expressions import add_columns, aggregate, literal, project
 from candleodds.operators.kernels import trailing_emas
 from candleodds.operators.ordered import as_of_join, overlapping_blocks
+from candleodds.operators.skew import join_by_key
 from candleodds.settings import EMA_HISTORY_BARS, EMA_SPANS, PRIMARY_VENUE, SMA_LENGTHS, VOLUME_BARS
 from candleodds.sources.schemas import BAR_KEY, EMA_FLAGS, EMA_VALUES, INDICATORS, PREVIOUS_BAR, ddl
 from candleodds.sources.scratch import is_small, reusable, stage
@@ -130,6 +131,8 @@ def attach_indicators(candles: DataFrame, bars: DataFrame) -> DataFrame:
 def _bars_that_matter(bars: DataFrame, candles: DataFrame) -> DataFrame:
     """Of a long history, only the bars from the trailing window of each series' first candle up to its last."""
     spans = aggregate(candles, ["series"], first_start=f"min({_CANDLE_START})", last_start=f"max({_CANDLE_START})")
-    until_last = bars.join(spans, "series").where(f"venue = '{PRIMARY_VENUE}' AND open_time <= last_start")
+    primary = bars.where(f"venue = '{PRIMARY_VENUE}'")
+    until_last = join_by_key(primary, stage(spans), ["series"], "open_time").where("open_time <= last_start")
+    # All bars up to the first candle share one group, which each task cuts short before the shuffle.
     age = "row_number() OVER (PARTITION BY series, greatest(open_time, first_start) ORDER BY open_time DESC)"
     return add_columns(until_last, age=age).where(f"age <= {EMA_HISTORY_BARS + 1}").selectExpr(*bars.columns)

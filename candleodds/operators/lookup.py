@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from candleodds.functions import buckets, clock, pricing
 from candleodds.functions.expressions import add_columns, aggregate, combine, project
 from candleodds.operators.ordered import along, filled, group_first, group_last, running_sum
+from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import SPOT, along_markets
 from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.schemas import TICK_ORDER
@@ -77,9 +78,9 @@ def merge_tables(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return add_columns(totals.where("n > 0"), prob_yes="sum_yes / n")
 
 
-def look_up(rows: DataFrame, table: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, grid: Grid = DEFAULT_GRID, row_id: str = "seq") -> DataFrame:
     """Give each row its cell's ``n`` and ``raw_prob``, and a ``predicted_prob`` if the cell is trusted."""
-    return grid.predict(grid.locate(rows).join(reusable(table.drop("prob_yes")), list(CELL), "left"))
+    return grid.predict(join_by_key(grid.locate(rows), reusable(table.drop("prob_yes")), CELL, row_id, "left"))
 
 
 def look_up_as_of(

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from candleodds.functions import clock, pricing
-from candleodds.functions.expressions import add_columns, add_once, aggregate, all_present, literal, project
+from candleodds.functions.expressions import (
+    add_columns,
+    add_once,
+    aggregate,
+    all_present,
+    keep_columns,
+    literal,
+    project,
+)
 from candleodds.models.scoring import strategy_signals
 from candleodds.models.walk_forward import fit_daily_models
 from candleodds.operators import lookup, trading
@@ -76,6 +84,7 @@ def backtest_lookup_walk_forward(
     entries = stage(_lookup_trades(lookup.look_up_as_of(candidates, lookup.observations(archive), grid), rules))
     guarded = stage(trading.apply_stops(add_columns(entries, stop_loss_delta=literal(stop_loss_delta)), archive))
     with_stop = trading.settle(guarded)
+    # The same trades, reopened, give the ledger without a stop.
     held = trading.settle(add_columns(with_stop, stop_price="exit_price", pnl_with_stop="pnl", **trading.NO_EXIT))
     concurrently(
         data.spark, [lambda: out.ledger().replace(held), lambda: out.ledger("ledger_with_stop").replace(with_stop)]
@@ -91,10 +100,8 @@ def backtest_logistic_walk_forward(
 ) -> DataFrame:
     """Per day: how a logistic model fitted on all earlier days scored and traded it."""
     dated = add_columns(training_features(archive, ["first_tick"]), trade_date=clock.utc_date("first_tick"))
-    needed = dict.fromkeys(
-        ("trade_date", "resolved_yes", "yes_price", "time_remaining", "pct_change_binance", *features)
-    )
-    rows = stage(dated.where(all_present(features)).selectExpr(*needed))
+    needed = {"trade_date", "resolved_yes", "yes_price", "time_remaining", "pct_change_binance", *features}
+    rows = stage(keep_columns(dated.where(all_present(features)), needed))
     scored = add_once(fit_daily_models(rows, features, min_rows).score(rows), "edge", pricing.EDGE)
     return aggregate(
         scored,

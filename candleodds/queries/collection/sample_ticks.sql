@@ -1,8 +1,9 @@
 WITH quotes AS (
     SELECT * FROM ${decode_quotes}
     WHERE received_at >= to_timestamp(candle_ts)
-    QUALIFY row_number() OVER (PARTITION BY series, candle_ts, side, received_at ORDER BY seq DESC,
-        event_index DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY series, candle_ts, side, received_at ORDER BY seq DESC, event_index DESC
+    ) = 1
 ), spots AS (
     SELECT * FROM ${decode_spot_prices}
     QUALIFY row_number() OVER (PARTITION BY series, venue, received_at ORDER BY seq DESC) = 1
@@ -15,8 +16,8 @@ WITH quotes AS (
             AND f.received_at < m.candle_end
     )
 ), grid AS (
-    SELECT series, candle_ts, unnest(range(first_tick, candle_end, INTERVAL 1 SECOND)) AS datetime,
-        market_id FROM markets
+    SELECT series, candle_ts, unnest(range(first_tick, candle_end, INTERVAL 1 SECOND)) AS datetime, market_id
+    FROM markets
 )
 SELECT g.*, y.price AS yes_price, n.price AS no_price, b.price AS btc_binance, c.price AS btc_coinbase,
     k.price AS btc_kraken

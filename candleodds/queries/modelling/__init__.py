@@ -109,5 +109,6 @@ def build_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction request answered from the empirical table."""
-    answered = lookup.look_up(Dataset(spark, data_dir).read("predict_requests"), build_lookup_table(spark, data_dir))
+    requests = Dataset(spark, data_dir).read("predict_requests")
+    answered = lookup.look_up(requests, build_lookup_table(spark, data_dir), row_id="request_id")
     return project(answered, "request_id", *lookup.CELL, "n", "raw_prob", "predicted_prob", edge=pricing.EDGE)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,7 +13,7 @@ from candleodds.session import concurrently
 from candleodds.sources import schemas
 from candleodds.sources.schemas import Schema
 from candleodds.sources.scratch import scratch_path
-from candleodds.sources.tables import Table, by_date, by_hour, by_month
+from candleodds.sources.tables import Partitioning, Table, by_date, by_hour, by_month
 
 _CANDLE_START = "timestamp_seconds(candle_ts)"
 
@@ -33,14 +33,24 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: Schema | None = None, *layout, **options) -> Table:
-        return Table(self.spark, self.path(name), schema, *layout, **options)
+    def table(
+        self,
+        name: str,
+        schema: Schema | None = None,
+        partitioning: Partitioning | None = None,
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ) -> Table:
+        """The table in the folder ``name``."""
+        return Table(self.spark, self.path(name), schema, partitioning, sort_by, file_format)
 
     def tick_archive(self) -> Table:
+        """Enriched ticks by UTC date, candle after candle and each in time order."""
         order = (*schemas.CANDLE_KEY, *schemas.TICK_ORDER)
         return self.table("tick_archive", schemas.EXPORTED_TICKS, by_date(_CANDLE_START), order)
 
     def sampled_ticks(self) -> Table:
+        """Ticks by the hour, since a stream rewrites the newest partition with every batch."""
         order = (*schemas.CANDLE_KEY, "datetime")
         return self.table("sampled_ticks", schemas.SAMPLED_TICKS, by_hour(_CANDLE_START), order)
 
@@ -55,6 +65,7 @@ class Outputs:
         return self.table("latest_ticks", schema, file_format="json")
 
     def bar_history(self) -> Table:
+        """Bars by UTC month."""
         return self.table(
             "bar_history", schemas.BARS | {"merge_action": "string"}, by_month("open_time"), schemas.BAR_KEY
         )
@@ -66,6 +77,7 @@ class Outputs:
         return months.where((F.col("open_time") >= start) & (F.col("open_time") < end))
 
     def ledger(self, name: str = "ledger", schema: Schema = schemas.LEDGER) -> Table:
+        """Trades by the UTC date on which they were opened."""
         return self.table(name, schema, by_date("opened_at"), schemas.TRADE_ORDER)
 
     def book_trades(self, trades: DataFrame, tag: str | None = None) -> None:
@@ -81,6 +93,7 @@ class Outputs:
         return self.ledger("archived_trades").read().unionByName(self.ledger("live_trades").read())
 
     def report(self, name: str) -> Table:
+        """One section of a job's report."""
         return self.table(f"reports/{name}")
 
     def publish(self, sections: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Table]:

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from candleodds.functions.expressions import add_columns, aggregate, all_present, combine, project
 from candleodds.operators import markets, sampling
 from candleodds.operators import ticks as tick_ops
+from candleodds.operators.skew import join_by_key
 from candleodds.plans import collector
 from candleodds.session import concurrently
 from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import CANDLE_KEY, LATEST_TICK, SLOT_KEY, TICK_BUFFER
-from candleodds.sources.scratch import scratch_scope, stage
+from candleodds.sources.scratch import reusable, scratch_scope, stage
 from candleodds.sources.tables import by_hour
 from candleodds.streaming.journal import Journal
 from candleodds.streaming.runner import Pace, merged, run
@@ -51,7 +52,8 @@ def sample_ticks(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
             starts = stage(sampling.market_starts(touched, catalog))
             relevant = fresh
         else:
-            known = activity.read().join(touched.select("series").distinct(), "series", "left_semi")
+            series = reusable(touched.select("series").distinct())
+            known = join_by_key(activity.read(), series, ["series"], "candle_ts", "left_semi")
             now = sampling.market_starts(sampling.merge_activity(known), catalog)
             before = sampling.market_starts(sampling.merge_activity(known.where(f"batch != '{tag}'")), catalog)
             starts = stage(now.subtract(before.join(touched, list(CANDLE_KEY), "left_anti")))
