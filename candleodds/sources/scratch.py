@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,8 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_SETTING = "spark.candleodds.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+_staged: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,32 +40,62 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, f"{checkpoint_root(spark).rstrip('/')}/candleodds-{uuid.uuid4().hex}")
+    if scope := _scope.get():
+        scope.folders.append(folder)
+    return folder
+
+
 def scratch_path(spark: SparkSession) -> str:
     """Make a new folder that lasts as long as the enclosing :func:`scratch_scope` or the application."""
-    folder = TemporaryFolder(spark, f"{checkpoint_root(spark).rstrip('/')}/candleodds-{uuid.uuid4().hex}")
-    if (folders := _scope.get()) is not None:
-        folders.append(folder)
-    return folder.path
+    return _scratch_folder(spark).path
+
+
+class Scope:
+    """The scratch folders of one :func:`scratch_scope`."""
+
+    def __init__(self, outer: Scope | None):
+        self.folders: list[TemporaryFolder] = []
+        self._outer = outer
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Let the folders that ``result`` reads outlast this scope, and return it."""
+        read = {part for file in result.inputFiles() for part in file.split("/")[:-1]}
+        kept = [folder for folder in self.folders if folder.path.rpartition("/")[2] in read]
+        self.folders = [folder for folder in self.folders if folder not in kept]
+        if self._outer:
+            self._outer.folders += kept
+        return result
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Discard the scratch folders made inside a block or decorated function, so that they do not pile up."""
-    folders: list[TemporaryFolder] = []
-    token = _scope.set(folders)
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
-        for folder in folders:
+        for folder in scope.folders:
             folder.discard()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and return a scan of the written result."""
-    path = scratch_path(df.sparkSession)
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stage(df: DataFrame, **options: str) -> DataFrame:
+    """Compute ``df`` now and return a scan of the result, written with the given Parquet ``options``."""
+    folder = _scratch_folder(df.sparkSession)
+    df.write.mode("append").options(**options).parquet(folder.path)
+    scan = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    _staged[scan] = folder
+    return scan
+
+
+def release(*tables: DataFrame) -> None:
+    """Discard the files of tables that :func:`stage` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _staged.pop(table, None):
+            folder.discard()
 
 
 def is_small(df: DataFrame, tasks: int = 1) -> bool:
