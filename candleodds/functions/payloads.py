@@ -8,23 +8,29 @@ from candleodds.functions.expressions import add_columns
 
 _DECIMAL_TEXT = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def parse_json(df: DataFrame, /, **texts: str) -> DataFrame:
     """Add each named text as a document for :func:`field`, or as null unless it is well-formed to its end.
 
-    Spark's parsers stop after the first value and ignore what follows it. Parsing the text inside
-    an envelope makes such trailing rubbish a syntax error or leaves the envelope's end mark unread.
+    Spark's parsers stop after the first value and ignore what follows it. So the text is parsed as the
+    first element of an array, whose second must turn out to be the text's own digest. A text cannot
+    contain that, and so cannot fake its end.
+
+    A repeated key is well-formed, and its last value counts. Spark offers that only as a session
+    setting, which is therefore switched on here.
     """
-    enveloped = {
-        name: f"""try_parse_json(concat('{{"body":', {text}, ',"end":[]}}'))""" for name, text in texts.items()
-    }
-    whole = {name: f"IF(try_variant_get({name}, '$.end', 'array<int>') IS NULL, NULL, {name})" for name in texts}
-    return add_columns(add_columns(df, **enveloped), **whole)
+    df.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    marked = add_columns(df, **{f"_{name}_end": f"md5({text})" for name, text in texts.items()})
+    parsed = {name: f"""try_parse_json(concat('[', {text}, ',"', _{name}_end, '"]'))""" for name, text in texts.items()}
+    whole = {name: f"IF(try_variant_get({name}, '$[1]', 'string') = _{name}_end, {name}, NULL)" for name in texts}
+    return add_columns(add_columns(marked, **parsed), **whole).drop(*(f"_{name}_end" for name in texts))
 
 
 def field(document: str, path: str = "", sql_type: str = "string") -> str:
     """The value at ``path``, such as ``.data[0].last``; null if it is absent or not of that shape."""
-    return f"try_variant_get({document}, '$.body{path}', '{sql_type}')"
+    return f"try_variant_get({document}, '$[0]{path}', '{sql_type}')"
 
 
 def text_field(document: str, path: str) -> str:

@@ -149,3 +149,40 @@ def test_the_first_valid_signal_stands_and_the_rest_are_explained(spark):
     assert values(signals.market_outcomes(files), "market_id", "resolved_yes") == [("m", False)]
     rejected = signals.rejected_signals(signals.decode_signal_files(files))
     assert values(rejected, "problem", order="seq") == ["temporary", "malformed", "no_market", "undecided"]
+
+
+def _variants(payload):
+    """A payload with tails that read as further members or elements, and at last as it is."""
+    return [{"payload": payload + tail} for tail in (',"x":1', ',"end":[]} junk', ',"x"', "] junk", "")]
+
+
+def _twice(payload):
+    """The same object with a repeated key, which is well-formed."""
+    return '{"extra":1,"extra":2,' + payload[1:]
+
+
+def test_no_decoder_accepts_a_tail_and_all_accept_a_repeated_key(spark):
+    spark = spark.newSession()
+    listings = _variants(_twice(_response(prices=("1", "0"), conditionId="m")))
+    listings = [listing | {"series": f"s{place}"} for place, listing in enumerate(listings)]
+    responses = table_of(spark, schemas.INPUT_TABLES["market_responses"], *listings, received_at=at(301))
+    requested = markets.requested_markets(markets.decode_responses(responses))
+    catalog = markets.catalog(requested)
+    assert values(catalog, "series") == ["s4"]
+
+    pages = table_of(spark, schemas.INPUT_TABLES["bar_pages"], *_variants("[[300000,1,2,1,2,5]]"), venue="binance")
+    assert bars.decode_bars(pages.where("seq < 4")).isEmpty()
+    decoded = bars.decode_bars(pages)
+    assert values(decoded, "close") == [2.0]
+    resolved = markets.resolve(requested, bars.candle_bars(decoded))
+    assert values(resolved.where("resolved_yes"), "series") == ["s4"]
+
+    messages = schemas.INPUT_TABLES["feed_messages"]
+    spots = table_of(spark, messages, *_variants(_twice('{"p":"4"}')), venue="binance")
+    assert values(feeds.decode_spot_prices(spots), "seq") == [4]
+    quotes = table_of(spark, messages, *_variants(_twice(json.dumps(_quote("0.5")))), venue="operator", series="s4")
+    assert values(feeds.decode_quotes(quotes, catalog), "seq") == [4]
+
+    bodies = ({"body": row["payload"]} for row in _variants(_twice('{"market_id":"m","resolved_yes_gamma":true}')))
+    files = table_of(spark, schemas.RESOLUTION_FILES, *bodies, file_name="m.json", resolved_at=at(0))
+    assert values(signals.decode_signal_files(files), "problem", order="seq") == ["malformed"] * 4 + [None]

@@ -74,7 +74,13 @@ def test_decimal_text_is_read(evaluate, text, number):
 
 
 # Deliberately corrupted JSON, made up for the test.
-@pytest.mark.parametrize("text", ['{"p":1', '{"p":1} x', '{"p":1}}', '{"p":1}{"p":2}', "{'p':1}", '{"p":1,"q":NaN}'])
+@pytest.mark.parametrize(
+    "text",
+    [
+        *('{"p":1', '{"p":1} x', '{"p":1}}', '{"p":1}{"p":2}', "{'p':1}", '{"p":1,"q":NaN}'),
+        *('{"p":2},"x":1', '{"p":3},"end":[]} junk', '{"p":4},"x"', '{"p":5}] junk', '{"p":6},"x"]'),
+    ],
+)
 def test_json_must_be_well_formed_to_its_end(spark, text):
     documents = payloads.parse_json(spark.range(1), bad=literal(text), good=literal(' {"p":1} '))
     assert tuple(documents.selectExpr(payloads.field("bad", ".p"), payloads.field("good", ".p")).first()) == (None, "1")
