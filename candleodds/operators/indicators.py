@@ -20,11 +20,9 @@ from candleodds.sources.scratch import is_small, reusable, stage
 
 BLOCK_BARS = 4096
 
-# After this many bars, all older ones weigh under 1e-26 in the slowest EMA: far below a double's precision.
-EMA_MEMORY_BARS = 1024
-
 AVERAGES = (*(f"sma{length}" for length in SMA_LENGTHS), *(f"ema{span}" for span in EMA_SPANS))
 
+_PLACE_IN_BLOCK = f"(position - block * {BLOCK_BARS})"
 _CANDLE_START = "timestamp_seconds(candle_ts)"
 _BAR_SHAPE = {name: name.removeprefix("prev_") for name in PREVIOUS_BAR}
 
@@ -35,8 +33,9 @@ def moving_averages(bars: DataFrame) -> DataFrame:
     Every average also comes as ``previous_<name>``, its value on the bar before.
     """
     history = reusable(bars.selectExpr(*BAR_KEY, "open", "close"))
-    blocks = overlapping_blocks(history, ["series", "venue"], ["open_time"], BLOCK_BARS, EMA_MEMORY_BARS)
-    in_block = "PARTITION BY series, venue, block ORDER BY position"
+    blocks = overlapping_blocks(history, ["series", "venue"], ["open_time"], BLOCK_BARS, max(SMA_LENGTHS))
+    blocks = reusable(add_columns(blocks, _block="struct(series, venue, block)"))
+    in_block = "PARTITION BY _block ORDER BY position"
     averages = {
         f"sma{length}": f"IF(position >= {length}, avg(close) OVER ({in_block} ROWS {length - 1} PRECEDING), NULL)"
         for length in SMA_LENGTHS
@@ -44,16 +43,13 @@ def moving_averages(bars: DataFrame) -> DataFrame:
 
     # Dividing each term by its decay turns the EMA recurrence into a running sum. Counting the decay
     # from the middle of the block keeps it within the range of a double.
-    is_seed = f"position = greatest(1, block * {BLOCK_BARS} + 1 - {EMA_MEMORY_BARS})"
-    from_middle = f"position - block * {BLOCK_BARS} - {(BLOCK_BARS - EMA_MEMORY_BARS) // 2}"
     for span in EMA_SPANS:
-        alpha = 2 / (span + 1)
-        decay = f"pow({literal(1 - alpha)}, {from_middle})"
-        terms = f"sum(IF({is_seed}, 1, {literal(alpha)}) * close / {decay}) OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
-        averages[f"ema{span}"] = f"IF({is_seed}, close, {decay} * {terms})"
+        decay = _decay(span, f"{_PLACE_IN_BLOCK} - {BLOCK_BARS // 2}")
+        own = f"{decay} * sum({_ema_term(span)} / {decay}) OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
+        averages[f"ema{span}"] = f"IF(position = 1, close, {own} + seed{span} * {_decay(span, _PLACE_IN_BLOCK)})"
 
     averaged = project(
-        add_columns(blocks, **averages),
+        add_columns(blocks.join(_ema_seeds(blocks), "_block"), **averages),
         *BAR_KEY,
         "open",
         "close",
@@ -66,6 +62,34 @@ def moving_averages(bars: DataFrame) -> DataFrame:
     return averaged.where("NOT borrowed").drop("borrowed")
 
 
+def _decay(span: int, bars: str | int) -> str:
+    """What is left of a value's weight in an EMA after so many ``bars``."""
+    return f"pow({literal(1 - 2 / (span + 1))}, {bars})"
+
+
+def _ema_term(span: int) -> str:
+    """What a bar adds to an EMA in its own block. The first bar of all is the EMA's seed."""
+    return f"CASE WHEN borrowed THEN 0 WHEN position = 1 THEN close ELSE {literal(2 / (span + 1))} * close END"
+
+
+def _ema_seeds(blocks: DataFrame) -> DataFrame:
+    """The EMAs over the whole history before each block.
+
+    A block turns an EMA ``e`` into ``decay * e + gain``, so it is enough to fold one row per block.
+    """
+    to_end = f"{BLOCK_BARS} - {_PLACE_IN_BLOCK}"
+    gains = {f"gain{span}": f"sum({_ema_term(span)} * {_decay(span, to_end)})" for span in EMA_SPANS}
+    earlier = "PARTITION BY _block.series, _block.venue ORDER BY _block.block"
+    earlier = f"OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    def folded(span: int) -> str:
+        step = f"(ema, gain) -> ema * {_decay(span, BLOCK_BARS)} + gain"
+        return f"aggregate(collect_list(gain{span}) {earlier}, 0D, {step})"
+
+    seeds = {f"seed{span}": folded(span) for span in EMA_SPANS}
+    return project(aggregate(blocks, ["_block"], **gains), "_block", **seeds)
+
+
 def _bar_states(bars: DataFrame) -> DataFrame:
     """Per bar of the primary venue: the indicators at its open, and its own shape once closed."""
     primary = reusable(bars.where(f"venue = '{PRIMARY_VENUE}'"))

@@ -135,3 +135,10 @@ def test_the_approximate_profile_is_close_to_the_exact_one(spark, tables):
         for share, estimate in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
             assert (group.value < estimate).sum() <= (share + 0.002) * row.n + 1
             assert (group.value <= estimate).sum() >= (share - 0.002) * row.n - 1
+
+
+def test_an_ema_forgets_nothing_across_blocks(spark):
+    closes = pd.Series(100.0, range(2 * indicators.BLOCK_BARS + 10))
+    closes[3_070], closes[4_090] = 1e35, 1e100
+    averages = indicators.moving_averages(_bars(spark, closes)).orderBy("open_time").toArrow()
+    np.testing.assert_allclose(averages["ema34"], closes.ewm(span=34, adjust=False).mean(), rtol=1e-11)
