@@ -105,9 +105,21 @@ def join_by_key(
     sides are shuffled, with the rows of hot keys salted by their ``row_id``. If ``rows`` are costly to
     compute, ``counted_as`` may give cheaper rows with about the same keys to find the hot ones in.
     """
-    keys = list(keys)
     if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, row_id, how, counted_as)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    counted_as: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`join_by_key` for a table that is, or may be, too large to broadcast."""
+    keys = list(keys)
     hot = HotGroups(rows if counted_as is None else counted_as, keys)
     if not hot.rows:
         return rows.join(table, keys, how)

@@ -21,6 +21,11 @@ def _closed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ledger(spark, Dataset(spark, data_dir).path("trade_ledger"), "pnl")
 
 
+def _scenarios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The closed trades and the what-if filters."""
+    return _closed(spark, data_dir), Dataset(spark, data_dir).read("filter_scenarios")
+
+
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades held until their market's outcome was known."""
     return read_ledger(spark, Dataset(spark, data_dir).path("trade_ledger"), "outcome")
@@ -151,7 +156,26 @@ def concentration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each strategy would have made under each what-if filter."""
-    return scenarios.scenario_report(_closed(spark, data_dir), Dataset(spark, data_dir).read("filter_scenarios"))
+    return scenarios.scenario_report(*_scenarios(spark, data_dir))
+
+
+def scenario_candle_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strategy's running P&L, candle by candle, under each what-if filter."""
+    curves = scenarios.scenario_curves(*_scenarios(spark, data_dir))
+    candle = ("market_id", "candle_index", "trades", "total_pnl", "running_pnl")
+    return curves.selectExpr(*scenarios.SCENARIO_AND_STRATEGY, *candle)
+
+
+def scenario_pnl_by_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results by the edge at entry, in bins of one cent, under each what-if filter."""
+    binned = scenarios.scenario_breakdown(*_scenarios(spark, data_dir), "edge", trades.EDGE_BINS)
+    return binned.selectExpr(*scenarios.SCENARIO_AND_STRATEGY, *_BIN, *_RESULT)
+
+
+def scenario_pnl_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results by the YES price at entry under each what-if filter."""
+    binned = scenarios.scenario_breakdown(*_scenarios(spark, data_dir), "yes_price", trades.PRICE_BINS)
+    return binned.selectExpr(*scenarios.SCENARIO_AND_STRATEGY, *_BIN, *_RESULT)
 
 
 def robust_move_range(spark: SparkSession, data_dir: str) -> DataFrame:

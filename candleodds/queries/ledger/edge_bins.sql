@@ -1,0 +1,2 @@
+-- Bins of one cent, from 0 to 0.15.
+SELECT i::INT AS bin, i / 100 AS bin_lo, (i + 1) / 100 AS bin_hi FROM range(15) bins(i)

@@ -1,18 +1,12 @@
-WITH closed AS ${closed_trades}, passing AS (
+WITH passing AS (
     SELECT scenario_id, strategy_id, market_id, count(*) AS n, count(*) FILTER (pnl > 0) AS wins, sum(pnl) AS pnl
-    FROM filter_scenarios s JOIN closed t ON (s.side IS NULL OR t.side = s.side)
-        AND (min_edge IS NULL OR edge >= min_edge) AND (max_edge IS NULL OR edge <= max_edge)
-        AND (min_time IS NULL OR time_remaining >= min_time) AND (max_time IS NULL OR time_remaining <= max_time)
-        AND (min_price IS NULL OR yes_price >= min_price) AND (max_price IS NULL OR yes_price <= max_price)
-        AND (min_move IS NULL OR pct_change_binance >= min_move)
-            AND (max_move IS NULL OR pct_change_binance <= max_move)
-        AND (nonzero_move IS NOT TRUE OR pct_change_binance IS DISTINCT FROM 0)
+    FROM ${scenario_trades}
     GROUP BY ALL
 )
 SELECT scenario_id, strategy_id, coalesce(sum(n), 0)::BIGINT AS trades, count(market_id) AS candles,
     sum(wins) / sum(n) AS win_rate,
     coalesce(sum(pnl), 0) AS total_pnl, 100 * sum(pnl) / sum(n) AS roi, avg(pnl) AS mean_candle_pnl,
     median(pnl) AS median_candle_pnl
-FROM (SELECT DISTINCT scenario_id, strategy_id FROM filter_scenarios, closed)
+FROM (SELECT DISTINCT scenario_id, strategy_id FROM filter_scenarios, ${closed_trades})
     LEFT JOIN passing USING (scenario_id, strategy_id)
 GROUP BY ALL

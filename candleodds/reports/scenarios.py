@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleodds.functions.expressions import all_of, combine, literal, project
+from candleodds.functions.expressions import add_columns, aggregate, all_of, combine, literal, project
+from candleodds.operators.binning import Bins
 from candleodds.operators.distributions import describe
-from candleodds.reports.candles import candle_results, candle_summary
-from candleodds.sources.schemas import FILTER_SCENARIOS, ddl
-from candleodds.sources.small import collect_settings
+from candleodds.operators.skew import salted_join
+from candleodds.reports.candles import candle_curve, candle_results, candle_summary
+from candleodds.reports.trades import breakdown
+from candleodds.sources.schemas import FILTER_SCENARIOS
 
 SCENARIO_AND_STRATEGY = ("scenario_id", "strategy_id")
 
 _BOUNDED = {"edge": "edge", "time": "time_remaining", "price": "yes_price", "move": "pct_change_binance"}
 
+# The width of the cells that trades and scenarios are joined on. Each axis has ten, the outer ones unbounded.
+_CELL_WIDTHS = {"edge": 0.02, "price": 0.1}
+
+# Up to this many scenarios, with at most a hundred cells each, are broadcast.
+BROADCAST_SCENARIOS = 1_000
+
 
 def _passes(settings: Mapping[str, str]) -> str:
     """A null setting tests nothing, and a null value fails any test but the one for a move of 0."""
@@ -35,23 +42,48 @@ def filter_trades(trades: DataFrame, **settings: str | float | bool) -> DataFram
     return trades.where(_passes(typed))
 
 
-def scenario_report(closed: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Results per scenario and strategy, in one pass over the trades.
+def _cell(name: str, value: str) -> str:
+    """The cell of a value along one axis. Null falls in the first."""
+    return f"int(least(greatest({value} / {literal(_CELL_WIDTHS[name])}, 0), 9))"
 
-    The scenarios travel with the plan as a constant. Each task tests its trades against them and adds
-    up per market what passes, so only those sums are shuffled.
+
+def passing_trades(trades: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each trade once per scenario that it passes, with that ``scenario_id``.
+
+    A scenario is listed under the cells of edge and price that its bounds touch, so a trade is tested
+    only against the scenarios of its own cell.
     """
-    settings = json.dumps(collect_settings(scenarios, "scenarios"))
-    each_scenario = F.explode(F.from_json(F.lit(settings), f"array<struct<{ddl(FILTER_SCENARIOS)}>>"))
+    cells = project(scenarios, _scenario="struct(*)")
+    for name in _CELL_WIDTHS:
+        first, last = _cell(name, f"_scenario.min_{name}"), _cell(name, f"nvl(_scenario.max_{name}, double('inf'))")
+        cells = add_columns(cells, **{f"_{name}": f"explode(sequence({first}, greatest({first}, {last})))"})
+    keys = {f"_{name}": _cell(name, _BOUNDED[name]) for name in _CELL_WIDTHS}
+    located = add_columns(trades, **keys)
+    if scenarios.count() <= BROADCAST_SCENARIOS:
+        paired = located.join(F.broadcast(cells), list(keys))
+    else:
+        paired = salted_join(located, cells.hint("merge"), list(keys), "trade_id")
+    passing = paired.where(_passes({name: f"_scenario.{name}" for name in FILTER_SCENARIOS}))
+    return passing.select(*trades.columns, "_scenario.scenario_id")
 
-    def per_scenario(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("scenario", each_scenario).selectExpr("*", "scenario.scenario_id")
 
-    passing = per_scenario(closed).where(_passes({name: f"scenario.{name}" for name in FILTER_SCENARIOS}))
-    nothing_passes = project(
-        per_scenario(closed.select("strategy_id").distinct()), *SCENARIO_AND_STRATEGY, trades="0L", wins="0L", pnl="0D"
-    )
-    candles = combine(candle_results(passing, SCENARIO_AND_STRATEGY), nothing_passes)
+def scenario_curves(closed: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Per scenario and strategy: the result of each candle and the running P&L."""
+    candles = candle_results(passing_trades(closed, scenarios), SCENARIO_AND_STRATEGY)
+    return candle_curve(candles, SCENARIO_AND_STRATEGY)
+
+
+def scenario_breakdown(closed: DataFrame, scenarios: DataFrame, value: str, bins: Bins) -> DataFrame:
+    """Per scenario and strategy: the results in each non-empty bin of ``value``."""
+    return breakdown(passing_trades(closed, scenarios), value, bins, SCENARIO_AND_STRATEGY)
+
+
+def scenario_report(closed: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Results for every scenario and strategy, also where no trade passes."""
+    strategies = aggregate(closed, [], strategies="collect_set(struct(strategy_id))").scalar()
+    every_pair = scenarios.select("scenario_id", strategies.alias("strategies")).selectExpr("*", "inline(strategies)")
+    nothing_passes = project(every_pair, *SCENARIO_AND_STRATEGY, trades="0L", wins="0L", pnl="0D")
+    candles = combine(candle_results(passing_trades(closed, scenarios), SCENARIO_AND_STRATEGY), nothing_passes)
     return candle_summary(candles, SCENARIO_AND_STRATEGY).selectExpr(
         *SCENARIO_AND_STRATEGY,
         "trades",

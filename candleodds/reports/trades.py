@@ -30,6 +30,7 @@ MIN_PROBABILITY = 0.7
 EDGE_THRESHOLDS = steps(0.0, 0.29, 0.01)
 PROBABILITY_THRESHOLDS = steps(0.0, 0.90, 0.05)
 PRICE_BINS = Edges(steps(0.04, 0.99, 0.05))
+EDGE_BINS = Edges(steps(0.0, 0.15, 0.01))
 TIME_BINS = Edges(steps(15, 285, 15))
 GRID_TIME_BINS = Edges(steps(100, 280, 30))
 GRID_EDGE_BINS = Edges(steps(0.01, 0.15, 0.02))
