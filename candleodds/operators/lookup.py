@@ -44,13 +44,13 @@ class Grid:
 DEFAULT_GRID = Grid()
 
 
-def observations(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+def observations(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS, keep: Sequence[str] = ()) -> DataFrame:
     """Every tick's time left, move and market outcome, taken from the ticks alone.
 
     A market rose if its last spot beats its first or, without any spot, if its last quote favours YES.
     """
     in_market = along_markets(
-        project(archive, "market_id", *TICK_ORDER, "yes_price", spot=SPOT),
+        project(archive, "market_id", *TICK_ORDER, "yes_price", *keep, spot=SPOT),
         spot=filled("spot"),
         first_tick=group_first("datetime"),
         first_spot=group_first("spot"),
@@ -61,6 +61,7 @@ def observations(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> Da
         in_market,
         "market_id",
         "first_tick",
+        *keep,
         time_remaining=clock.time_left_since("datetime", "first_tick", candle_seconds),
         pct_change_binance=f"coalesce({pricing.move('spot', 'first_spot')}, 0)",
         resolved_yes="int(coalesce(last_spot > first_spot, last_yes_price >= 0.5))",
@@ -84,16 +85,21 @@ def look_up(rows: DataFrame, table: DataFrame, grid: Grid = DEFAULT_GRID, row_id
 
 
 def look_up_as_of(
-    rows: DataFrame, observed: DataFrame, grid: Grid = DEFAULT_GRID, candle_seconds: int = CANDLE_SECONDS
+    rows: DataFrame,
+    observed: DataFrame,
+    grid: Grid = DEFAULT_GRID,
+    period_seconds: int = CANDLE_SECONDS,
+    asked_at: str = "first_tick",
+    known_at: str = "first_tick",
 ) -> DataFrame:
-    """:func:`look_up` in the table as it stood before each row's market began (its ``first_tick``).
+    """:func:`look_up` in the table of the observations ``known_at`` an earlier period than a row is ``asked_at``.
 
-    No table is ever rebuilt. Each cell's counts are summed along the candles, with the asking rows
-    placed just ahead of their own candle's counts.
+    No table is ever rebuilt. Each cell's counts are summed along the periods, with the asking rows
+    placed just ahead of their own period's counts.
     """
-    candle = clock.period_start("first_tick", candle_seconds)
-    counts = build_table(add_columns(observed, _candle=candle), grid, ["_candle"]).drop("prob_yes")
-    asking = add_columns(grid.locate(rows), _candle=candle, _counts="false")
+    dated = add_columns(observed, _candle=clock.period_start(known_at, period_seconds))
+    counts = build_table(dated, grid, ["_candle"]).drop("prob_yes")
+    asking = add_columns(grid.locate(rows), _candle=clock.period_start(asked_at, period_seconds), _counts="false")
     timeline = reusable(combine(asking, add_columns(counts, _counts="true")))
     summed = along(timeline, CELL, ["_candle", "_counts", "seq"], n=running_sum("n"), sum_yes=running_sum("sum_yes"))
     return grid.predict(summed.where("NOT _counts").drop("_candle", "_counts"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame
 
@@ -14,8 +14,8 @@ from candleodds.operators import lookup, trading
 from candleodds.operators.features import serving_features
 from candleodds.operators.skew import join_by_key
 from candleodds.reports.trades import RESULT_COUNTS
-from candleodds.sources.scratch import stage
-from candleodds.sources.small import collect_settings
+from candleodds.settings import CANDLE_SECONDS
+from candleodds.sources.scratch import scratch_path, scratch_scope, stage
 from candleodds.strategies import STANDARD_RULES, STANDARD_STOP_LOSS, EntryRules
 
 
@@ -33,6 +33,22 @@ class Strategy(Protocol):
         """Return the strategy as it stands after learning from the archived ticks of closed markets."""
 
 
+@runtime_checkable
+class Incremental(Protocol):
+    """A strategy that can add to what it knows, so that a backtest reads each market once, not once a period."""
+
+    def update(self, newly_closed: DataFrame) -> Strategy:
+        """Like ``refit``, given only the ticks of the markets that have closed since the last call."""
+
+
+@runtime_checkable
+class Cumulative(Protocol):
+    """A strategy that can score all periods in one pass, so that a backtest needs no loop over them."""
+
+    def score_as_of(self, features: DataFrame, history: DataFrame, period_seconds: int) -> DataFrame:
+        """Like ``score``, each tick knowing just the markets whose ``last_tick`` lies in an earlier period."""
+
+
 @dataclass(frozen=True)
 class FormulaStrategy:
     """A probability given as a SQL expression over the serving features. It learns nothing."""
@@ -48,6 +64,9 @@ class FormulaStrategy:
     def refit(self, history: DataFrame) -> FormulaStrategy:
         return self
 
+    def score_as_of(self, features: DataFrame, history: DataFrame, period_seconds: int) -> DataFrame:
+        return self.score(features)
+
 
 @dataclass(frozen=True)
 class EmpiricalStrategy:
@@ -58,6 +77,7 @@ class EmpiricalStrategy:
     stop_loss_delta: float | None = None
     grid: lookup.Grid = lookup.DEFAULT_GRID
     table: DataFrame | None = None
+    candle_seconds: int = CANDLE_SECONDS
 
     def score(self, features: DataFrame) -> DataFrame:
         if self.table is None:
@@ -65,7 +85,16 @@ class EmpiricalStrategy:
         return lookup.look_up(features, self.table, self.grid).selectExpr(*features.columns, "predicted_prob")
 
     def refit(self, history: DataFrame) -> EmpiricalStrategy:
-        return replace(self, table=stage(lookup.build_table(lookup.observations(history), self.grid)))
+        return replace(self, table=None).update(history)
+
+    def update(self, newly_closed: DataFrame) -> EmpiricalStrategy:
+        cells = lookup.build_table(lookup.observations(newly_closed, self.candle_seconds), self.grid)
+        return replace(self, table=stage(cells if self.table is None else lookup.merge_tables(self.table.union(cells))))
+
+    def score_as_of(self, features: DataFrame, history: DataFrame, period_seconds: int) -> DataFrame:
+        observed = lookup.observations(history, self.candle_seconds, keep=["last_tick"])
+        answered = lookup.look_up_as_of(features, observed, self.grid, period_seconds, "datetime", "last_tick")
+        return answered.selectExpr(*features.columns, "predicted_prob")
 
 
 def momentum(
@@ -85,32 +114,63 @@ MOMENTUM_STRATEGIES = (
 
 
 def backtest(
-    archive: DataFrame, outcomes: DataFrame, strategies: Sequence[Strategy], refit_seconds: int | None = None
+    archive: DataFrame,
+    outcomes: DataFrame,
+    strategies: Sequence[Strategy],
+    refit_seconds: int | None = None,
+    candle_seconds: int = CANDLE_SECONDS,
 ) -> DataFrame:
     """The ledger of ``strategies`` over the archive.
 
-    With ``refit_seconds``, time is cut into aligned periods of that length. Before each, every strategy
-    is refitted on the markets whose last tick lies before it.
+    With ``refit_seconds``, time is cut into aligned periods of that length. In each, a strategy knows
+    the markets whose last tick lies before it. That takes one pass for all :class:`Cumulative`
+    strategies, and a step per period for the others.
     """
     if not strategies or len({strategy.strategy_id for strategy in strategies}) < len(strategies):
         raise ValueError("Give at least one strategy, and each its own id.")
-    features = serving_features(archive, ["btc_binance"])
+    features = serving_features(archive, ["btc_binance"], candle_seconds)
     if refit_seconds is None:
         entries = _entries(features, strategies)
     else:
         last_ticks = stage(aggregate(archive, ["market_id"], last_tick="max(datetime)"))
-        periods = archive.selectExpr(f"{clock.period_start('datetime', refit_seconds)} AS start").distinct()
-        parts = []
-        for start in sorted(period["start"] for period in collect_settings(periods, "refit periods")):
-            begins, ends = f"timestamp_seconds({start})", f"timestamp_seconds({start + refit_seconds})"
-            closed = last_ticks.where(f"last_tick < {begins}")
-            history = join_by_key(archive.where(f"datetime < {begins}"), closed, ["market_id"], "seq", "left_semi")
-            strategies = [strategy.refit(history) for strategy in strategies]
-            parts.append(stage(_entries(features.where(f"datetime >= {begins} AND datetime < {ends}"), strategies)))
-        entries = combine(*parts) if parts else _entries(features, strategies)
+        history = join_by_key(archive, last_ticks, ["market_id"], "seq")
+        at_once = [strategy for strategy in strategies if isinstance(strategy, Cumulative)]
+        stepwise = [strategy for strategy in strategies if not isinstance(strategy, Cumulative)]
+        parts = [_entries_step_by_step(features, history, stepwise, refit_seconds)] if stepwise else []
+        if at_once:
+            parts.append(_entries(features, at_once, lambda one, rows: one.score_as_of(rows, history, refit_seconds)))
+        entries = combine(*parts)
     return trading.settle(trading.apply_stops(trading.with_outcomes(entries, outcomes), archive))
 
 
+def _entries_step_by_step(
+    features: DataFrame, history: DataFrame, strategies: Sequence[Strategy], period_seconds: int
+) -> DataFrame:
+    """Learn and trade period by period, adding the entries to one table.
+
+    Both inputs are first stored in order of their period, so that a step reads only its own stretch.
+    """
+    spark = features.sparkSession
+    path, schema = scratch_path(spark), _entries(features, [FormulaStrategy("", "0D")]).schema
+
+    def by_period(rows: DataFrame, timestamp: str) -> DataFrame:
+        return stage(add_columns(rows, _period=clock.period_start(timestamp, period_seconds)).orderBy("_period"))
+
+    with scratch_scope():
+        ticks, markets = by_period(features, "datetime"), by_period(history, "last_tick").drop("last_tick")
+        is_new = "true"
+        for (start,) in ticks.select("_period").distinct().orderBy("_period").toLocalIterator():
+            closed = markets.where(f"_period < {start}")
+            fresh, closed = closed.where(is_new).drop("_period"), closed.drop("_period")
+            strategies = [
+                strategy.update(fresh) if isinstance(strategy, Incremental) else strategy.refit(closed)
+                for strategy in strategies
+            ]
+            _entries(ticks.where(f"_period = {start}").drop("_period"), strategies).write.mode("append").parquet(path)
+            is_new = f"_period >= {start}"
+    return spark.read.schema(schema).parquet(path)
+
+
 def results_by_market(ledger: DataFrame) -> DataFrame:
     """Per strategy and market: trades, stops, trades still open, wins and the P&L of the closed trades."""
     return aggregate(
@@ -124,7 +184,11 @@ def results_by_market(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _entries(features: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
+def _entries(
+    features: DataFrame,
+    strategies: Sequence[Strategy],
+    score: Callable[[Strategy, DataFrame], DataFrame] = lambda strategy, rows: strategy.score(rows),
+) -> DataFrame:
     """Score all strategies in one pass over the ticks, and open a trade wherever one's rules hold."""
     scored, offers = features, []
     for place, strategy in enumerate(strategies):
@@ -136,7 +200,7 @@ def _entries(features: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
             edge="edge",
             tradeable=strategy.entry_rules.condition(),
         )
-        with_edge = add_columns(strategy.score(scored), edge=pricing.EDGE)
+        with_edge = add_columns(score(strategy, scored), edge=pricing.EDGE)
         scored = with_edge.selectExpr(*scored.columns, f"{offer} AS {offers[-1]}")
     offered = scored.selectExpr(*features.columns, f"inline(array({', '.join(offers)}))", "'custom' AS model_id")
     return trading.open_trades(offered.where("tradeable"), ["stop_loss_delta"])

@@ -132,11 +132,19 @@ class CountingStrategy:
         return replace(self, seen=history.count())
 
 
-def test_a_refit_sees_only_markets_that_closed_before_its_period(spark):
+class IncrementalCounter(CountingStrategy):
+    """The same, but told only what is new."""
+
+    def update(self, newly_closed):
+        return replace(self, seen=self.seen + newly_closed.count())
+
+
+@pytest.mark.parametrize("strategy", [CountingStrategy(), IncrementalCounter()], ids=["refit", "update"])
+def test_a_refit_sees_only_markets_that_closed_before_its_period(spark, strategy):
     times = [("first", 10), ("first", 20), ("straddling", 290), ("straddling", 310), ("last", 610)]
     ticks = ({"market_id": market, "datetime": at(second)} for market, second in times)
     archive = table_of(spark, schemas.TICK_ARCHIVE, *ticks, yes_price=0.4, no_price=0.6)
-    ledger = custom.backtest(archive, _outcome(spark), [CountingStrategy()], refit_seconds=300)
+    ledger = custom.backtest(archive, _outcome(spark), [strategy], refit_seconds=300)
     assert values(ledger, "predicted_prob", order="opened_at") == pytest.approx([0.5, 0.5, 0.5, 0.7, 0.9])
 
 
@@ -172,3 +180,10 @@ def test_the_pnl_matrix_keeps_markets_that_all_named_strategies_traded(spark):
     )
     matrix = comparison.pnl_matrix(candles.candle_results(ledger), ["a", "b"])
     assert values(matrix, "market_id", "a", "b") == [("m1", 1.5, -1.0)]
+
+
+def test_eleven_thousand_refits_need_no_loop(spark):
+    ticks = ({"market_id": f"m{candle}", "datetime": at(300 * candle)} for candle in range(11_000))
+    archive = table_of(spark, schemas.TICK_ARCHIVE, *ticks, yes_price=0.9, no_price=0.1)
+    strategy = custom.EmpiricalStrategy(entry_rules=EntryRules())
+    assert custom.backtest(archive, _outcome(spark), [strategy], refit_seconds=300).count() == 11_000 - 10
