@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_columns, aggregate, combine, literal, project
 from candleodds.models.evaluation import METRICS
 from candleodds.models.logistic import LogisticModel
 from candleodds.models.trees import BoostedModel
 from candleodds.operators.ordered import along, group_sum, running_sum
+from candleodds.sources.outputs import Outputs
 from candleodds.sources.schemas import REGISTERED_VERSIONS
 from candleodds.sources.scratch import reusable
 from candleodds.sources.small import local_table
-from candleodds.sources.tables import Table
 
 Model = LogisticModel | BoostedModel
 
@@ -31,16 +31,16 @@ def restore_model(version: Mapping[str, Any]) -> Model:
 
 
 class ModelRegistry:
-    """An append-only table of versions under ``path``; a strategy's newest row is its current model.
+    """An append-only table of versions in the folder ``name``; a strategy's newest row is its current model.
 
-    A logistic model lives in its row. Trees are saved beside the table before their row is added, so
-    the registry never points at an unfinished version.
+    A logistic model lives in its row. So do the nodes of boosted trees, which are also saved beside
+    the table in MLlib's format before their row is added.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.table = Table(spark, f"{path}/versions", REGISTERED_VERSIONS)
+    def __init__(self, out: Outputs, name: str = "models"):
+        self.spark = out.spark
+        self.path = out.path(name)
+        self.table = out.table(f"{name}/versions", REGISTERED_VERSIONS)
 
     def versions(self) -> DataFrame:
         return self.table.read()
@@ -54,7 +54,7 @@ class ModelRegistry:
             return described | {"artifact": artifact}
         model_path = f"{self.path}/trees/{model_id.rpartition('_')[2]}"
         model.save(model_path)
-        return described | {"model_path": model_path}
+        return described | {"model_path": model_path, "forest": model.forest(self.spark, model_path)}
 
     def register(self, versions: Sequence[Mapping[str, Any]], tag: str | None = None) -> None:
         """Publish saved versions, all at once."""

@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,28 +17,33 @@ from candleodds.functions.expressions import (
     aggregate,
     all_present,
     array_of,
-    combine,
     literal,
     project,
     struct_of,
 )
 from candleodds.models.evaluation import evaluate
 from candleodds.models.logistic import sigmoid
-from candleodds.models.registry import current_versions, has_model, restore_model
+from candleodds.models.registry import current_versions, has_model
 from candleodds.operators.features import neutral_value
-from candleodds.operators.ordered import as_of_join
-from candleodds.sources.schemas import ENTRY_BOUNDS, FEATURES
-from candleodds.sources.scratch import reusable
-from candleodds.sources.small import collect_settings, local_table
+from candleodds.operators.kernels import score_with_forest
+from candleodds.operators.skew import salted_join
+from candleodds.sources.schemas import ENTRY_BOUNDS, FEATURES, ddl
+from candleodds.sources.scratch import stage
+from candleodds.sources.small import local_table
 from candleodds.strategies import StrategyConfig, entry_condition
 
-# A registry of up to this many versions, some 60 MB, is broadcast. A larger one is sorted in with the ticks.
+# Up to this many rows of versions by epoch, of some 600 bytes each, are broadcast. More are shuffled.
 BROADCAST_VERSIONS_SETTING = "spark.candleodds.broadcastVersions"
 DEFAULT_BROADCAST_VERSIONS = 100_000
 
 REQUIRED_REQUEST_FIELDS = ("market_id", "yes_price", "no_price", "btc_binance", "pct_change_binance", "time_remaining")
 
-_VERSIONS_PER_EPOCH = 4
+# Epochs get longer rather than exceed about this number, which bounds the list of their starts.
+_MAX_EPOCHS = 100_000
+
+# A task scores about this many rows at a time with one version's trees.
+_ROWS_PER_FOREST = 20_000
+
 _RULES = ENTRY_BOUNDS | {"include_min_price": "boolean", "nonzero_move": "boolean"}
 _STRATEGIES = {"strategy_id": "string", "features": "array<string>", "layout": "int", "stop_loss_delta": "double"}
 
@@ -54,8 +58,8 @@ class _Scorer:
     A strategy's ``layout`` is the number of its ordered feature list, and picks each term's feature.
     """
 
-    def __init__(self, strategies: Sequence[StrategyConfig]):
-        self.strategies = strategies
+    def __init__(self, strategies: Sequence[StrategyConfig], versions: DataFrame):
+        self.strategies, self.versions = strategies, versions
         self.layouts = list(dict.fromkeys(tuple(strategy.features or ()) for strategy in strategies))
         self.places = range(max(map(len, self.layouts), default=0))
 
@@ -66,11 +70,6 @@ class _Scorer:
 
         return local_table(spark, map(row, self.strategies), _STRATEGIES | _RULES)
 
-    def per_strategy(self, rows: DataFrame) -> DataFrame:
-        """Each row once per strategy."""
-        ids = array_of(strategy.strategy_id for strategy in self.strategies)
-        return rows.selectExpr("*", f"explode(CAST({ids} AS array<string>)) AS strategy_id")
-
     def model_columns(self, versions: DataFrame) -> dict[str, str]:
         """What scoring needs of a version. Terms beyond the end of its feature list come to 0."""
         columns = {"model_id": "model_id", "layout": "layout", "intercept": "artifact.intercept"}
@@ -79,24 +78,29 @@ class _Scorer:
                 padding = int(name == "scales")
                 columns[f"{name}{place}"] = f"IF({place} < size(features), get(artifact.{name}, {place}), {padding})"
         if "model_path" in versions.columns:
-            columns |= {"model_path": "model_path", "feature_names": "feature_names"}
+            columns |= {"has_trees": "model_path IS NOT NULL"}
         return columns
 
     def predict(self, paired: DataFrame, value_of: Callable[[str], str] = _own_column) -> DataFrame:
         """Add ``predicted_prob`` to rows that carry :meth:`model_columns`; null where it cannot be computed."""
-        if "model_path" not in paired.columns:
+        if "has_trees" not in paired.columns:
             return add_once(paired, "predicted_prob", self._probability(value_of))
-
-        # Saved trees cannot be written as a formula, so each version in use scores its own rows.
-        paired = reusable(paired)
-        saved = paired.where("model_path IS NOT NULL").selectExpr("model_path", "feature_names").distinct()
-        parts = [add_once(paired.where("model_path IS NULL"), "predicted_prob", self._probability(value_of))]
-        for version in collect_settings(saved, "tree models in use"):
-            own = paired.where(f"model_path = {literal(version['model_path'])}")
-            inputs = add_columns(own, **{name: value_of(name) for name in version["feature_names"]})
-            scored = restore_model(version).score(inputs.where(all_present(version["feature_names"])))
-            parts.append(scored.selectExpr(*paired.columns, "predicted_prob"))
-        return combine(*parts)
+        paired = stage(paired)
+        by_formula = add_once(paired.where("has_trees IS NOT TRUE"), "predicted_prob", self._probability(value_of))
+        return by_formula.unionByName(self._predict_by_trees(paired.where("has_trees"), value_of))
+
+    def _predict_by_trees(self, paired: DataFrame, value_of: Callable[[str], str]) -> DataFrame:
+        """Group each version's complete rows, a bounded number at a time, with its forest. One pass serves all."""
+        inputs = (f"array({', '.join(f'double({value_of(name)})' for name in names)})" for names in self.layouts)
+        inputs = " ".join(f"WHEN {layout} THEN {sql}" for layout, sql in enumerate([*inputs, "array(0D)"]))
+        rows = add_columns(paired, _inputs=f"CASE layout {inputs} END").where("forall(_inputs, x -> x IS NOT NULL)")
+        in_use = stage(aggregate(rows, ["model_id"], _turns=f"ceil(count(*) / {_ROWS_PER_FOREST})"))
+        rows = add_columns(rows.join(in_use, "model_id"), _turn=f"pmod(xxhash64({', '.join(paired.columns)}), _turns)")
+        forests = self.versions.where("forest IS NOT NULL").join(in_use, "model_id")
+        forests = project(forests, "forest", _version="model_id", _turn="explode(sequence(0, _turns - 1))")
+        grouped = rows.groupBy("model_id", "_turn").cogroup(forests.groupBy("_version", "_turn"))
+        schema = ddl(dict(rows.drop("_inputs").dtypes) | {"predicted_prob": "double"})
+        return grouped.applyInArrow(score_with_forest, schema).select(*paired.columns, "predicted_prob")
 
     def _probability(self, value_of: Callable[[str], str]) -> str:
         def term(place: int) -> str:
@@ -108,48 +112,55 @@ class _Scorer:
         return f"nanvl({sigmoid(f'intercept + ({terms})')}, NULL)"
 
 
-def _pair_with_versions(features: DataFrame, scorer: _Scorer, versions: DataFrame) -> DataFrame:
-    """Each tick once for every strategy whose version in force at that tick is usable."""
-    spark = features.sparkSession
-    details = struct_of(**scorer.model_columns(versions), **{name: name for name in ("stop_loss_delta", *_RULES)})
+def _reigns(features: DataFrame, scorer: _Scorer) -> DataFrame:
+    """The usable versions that are in force during any of the ticks' time, ``_since`` and ``_until`` when."""
+    versions = scorer.versions
     timeline = project(
-        versions.join(F.broadcast(scorer.strategy_table(spark)), F.expr("config_id = strategy_id")),
+        versions.join(F.broadcast(scorer.strategy_table(features.sparkSession)), F.expr("config_id = strategy_id")),
         "strategy_id",
-        "trained_at",
-        version="model_id",
-        model=f"IF({has_model(versions)} AND feature_names = features, {details}, NULL)",
-    )
-    limit = int(spark.conf.get(BROADCAST_VERSIONS_SETTING, str(DEFAULT_BROADCAST_VERSIONS)))
-    times = versions.selectExpr("double(unix_micros(trained_at))").limit(limit + 1).toArrow()[0].to_numpy()
-    if len(times) <= limit:
-        return _pair_by_broadcast(features, timeline, times)
-    in_force = aggregate(timeline, ["strategy_id", "trained_at"], model="max_by(model, version)")
-    paired = as_of_join(scorer.per_strategy(features), in_force, ["strategy_id"], "datetime", "trained_at", "seq")
-    return paired.where("model IS NOT NULL").selectExpr(*features.columns, "strategy_id", "model.*")
-
-
-def _pair_by_broadcast(features: DataFrame, timeline: DataFrame, times: np.ndarray) -> DataFrame:
-    """Cut time into epochs of a few versions each, so that a tick meets only those and is not shuffled."""
-    splits = [-math.inf, *(np.unique(times)[::_VERSIONS_PER_EPOCH].tolist() or [0.0]), math.inf]
-    epochs = Bucketizer(splits=splits, inputCol="_micros", outputCol="_epoch")
-    succession = "OVER (PARTITION BY strategy_id ORDER BY trained_at, version)"
-    reigns = add_columns(
-        epochs.transform(add_columns(timeline, _micros="double(unix_micros(trained_at))")),
-        _until=f"lead(trained_at) {succession}",
-        _epochs=f"sequence(int(_epoch), coalesce(int(lead(_epoch) {succession}), {len(splits) - 2}))",
-    )
-    by_epoch = reigns.where("model IS NOT NULL AND NOT _until <=> trained_at").selectExpr(
-        "strategy_id", "model.*", "trained_at AS _since", "_until", "explode(_epochs) AS _during"
+        "stop_loss_delta",
+        *_RULES,
+        **scorer.model_columns(versions),
+        _usable=f"{has_model(versions)} AND feature_names = features",
+        _since="unix_micros(trained_at)",
+        _until="lead(unix_micros(trained_at)) OVER (PARTITION BY strategy_id ORDER BY trained_at, model_id)",
     )
-    ticks = epochs.transform(add_columns(features, _micros="double(unix_micros(datetime))"))
-    in_force = F.expr("int(_epoch) = _during AND datetime >= _since AND (datetime < _until OR _until IS NULL)")
-    return ticks.join(F.broadcast(by_epoch), in_force).drop("_micros", "_epoch", "_during", "_since", "_until")
+    first, last = map(literal, features.selectExpr("unix_micros(min(datetime))", "unix_micros(max(datetime))").first())
+    return timeline.where(f"_usable AND _since <= {last} AND coalesce(_until > greatest(_since, {first}), true)")
+
+
+def _pair_with_versions(features: DataFrame, scorer: _Scorer) -> DataFrame:
+    """Each tick once for every strategy whose version in force at that tick is usable.
+
+    Time is cut into epochs in which about as many reigns begin as there are strategies, and each reign
+    is listed under its epochs. That about doubles the versions, and a tick meets about two a strategy.
+    """
+    reigns, strategies = _reigns(features, scorer), max(len(scorer.strategies), 1)
+    stride = max(strategies, math.ceil(scorer.versions.count() / _MAX_EPOCHS))
+    starts_epoch = f"pmod(xxhash64(model_id), {stride}) = 0"
+    count, starts = reigns.selectExpr("count(*)", f"collect_set(IF({starts_epoch}, double(_since), NULL))").first()
+    splits = [-math.inf, *sorted(starts or [0.0]), math.inf]
+
+    def with_epoch(rows: DataFrame, name: str, micros: str) -> DataFrame:
+        epochs = Bucketizer(splits=splits, inputCol="_micros", outputCol=name)
+        return add_columns(epochs.transform(add_columns(rows, _micros=f"double({micros})")), **{name: f"int({name})"})
+
+    spanning = with_epoch(with_epoch(reigns, "_first", "_since"), "_last", "coalesce(_until, double('inf'))")
+    by_epoch = project(spanning, *reigns.columns, _epoch="explode(sequence(_first, _last))")
+    ticks = with_epoch(features, "_epoch", "unix_micros(datetime)")
+    limit = int(features.sparkSession.conf.get(BROADCAST_VERSIONS_SETTING, str(DEFAULT_BROADCAST_VERSIONS)))
+    # A strategy's reigns do not overlap, so each start of an epoch adds at most one row for it.
+    if count + strategies * (len(splits) - 2) <= limit:
+        paired = ticks.join(F.broadcast(by_epoch), "_epoch")
+    else:
+        paired = salted_join(ticks, by_epoch.hint("merge"), ["_epoch"], "seq")
+    return paired.where("unix_micros(datetime) >= _since AND coalesce(unix_micros(datetime) < _until, true)")
 
 
 def strategy_signals(features: DataFrame, strategies: Sequence[StrategyConfig], versions: DataFrame) -> DataFrame:
     """Score serving features for every strategy with the version then in force, and test its entry rules."""
-    scorer = _Scorer(strategies)
-    scored = scorer.predict(_pair_with_versions(features, scorer, versions)).where("predicted_prob IS NOT NULL")
+    scorer = _Scorer(strategies, versions)
+    scored = scorer.predict(_pair_with_versions(features, scorer)).where("predicted_prob IS NOT NULL")
     return project(
         add_columns(scored, edge=pricing.EDGE),
         *features.columns,
@@ -180,15 +191,15 @@ def score_requests(
         given = feature in FEATURES and feature in requests.columns
         return f"coalesce({feature}, {neutral_value(feature)})" if given else neutral_value(feature)
 
-    scorer = _Scorer(strategies)
+    scorer = _Scorer(strategies, versions)
     asked = add_columns(
         requests,
         config_id=f"coalesce(config_id, {literal(default_strategy)})",
         valid=all_present(REQUIRED_REQUEST_FIELDS),
     )
     paired = asked.join(F.broadcast(_current_models(scorer, versions)), F.expr("config_id = strategy_id"), "left")
-    if "model_path" in paired.columns:
-        paired = add_columns(paired, model_path="IF(valid, model_path, NULL)")
+    if "has_trees" in paired.columns:
+        paired = add_columns(paired, has_trees="has_trees AND valid")
     answered = add_columns(
         scorer.predict(paired, value_of),
         status="CASE WHEN NOT valid THEN 'invalid' WHEN strategy_id IS NULL THEN 'unknown_config' "
@@ -207,9 +218,11 @@ def score_requests(
 
 def evaluate_current(features: DataFrame, strategies: Sequence[StrategyConfig], versions: DataFrame) -> DataFrame:
     """Measure every usable current model on labelled features, all in one pass over them."""
-    scorer = _Scorer(strategies)
+    scorer = _Scorer(strategies, versions)
     models = _current_models(scorer, versions).where("model_id IS NOT NULL")
-    scored = scorer.predict(scorer.per_strategy(features).join(F.broadcast(models), "strategy_id"))
+    usable = array_of(model.strategy_id for model in models.select("strategy_id").collect())
+    per_model = add_columns(features, strategy_id=f"explode(CAST({usable} AS array<string>))")
+    scored = scorer.predict(per_model.join(F.broadcast(models), "strategy_id"))
     measured = evaluate(scored.where("predicted_prob IS NOT NULL"), ["strategy_id"])
     listed = models.selectExpr("strategy_id", "model_id").join(measured, "strategy_id", "left")
     return listed.fillna(0, ["scored_rows", "positives"])

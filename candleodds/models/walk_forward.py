@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Row
 from candleodds.functions.expressions import add_columns, aggregate, array_of, project
 from candleodds.models.logistic import sigmoid
 from candleodds.operators.kernels import sum_log_loss_derivatives
-from candleodds.sources.scratch import is_small
 from candleodds.strategies import ModelParams
 
 # Newton's error shrinks quadratically, so after a step this short about 1e-8 remains.
@@ -127,7 +126,7 @@ def _loss_derivatives(rows: DataFrame, models: DailyModels, pending: Sequence[in
     """Per pending model: the summed log loss with its gradient and flat Hessian at the current coefficients."""
     states = {i: (models.days[i], models.means[i], models.scales[i], models.coefficients[i]) for i in pending}
     inputs = rows.selectExpr(_DAY, "resolved_yes", *models.features)
-    partial_sums = (inputs.coalesce(1) if is_small(inputs) else inputs).mapInArrow(
+    partial_sums = inputs.mapInArrow(
         partial(sum_log_loss_derivatives, states),
         "model long, loss double, gradient array<double>, hessian array<double>",
     )

@@ -13,6 +13,31 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A node of a boosted tree. A row goes left if its feature is below the threshold. A leaf is its own child.
+TREE_NODE = np.dtype(
+    [("is_root", "?"), ("feature", "<i2"), ("threshold", "<f8"), ("left", "<i4"), ("right", "<i4"), ("logit", "<f8")]
+)
+
+
+def forest_probabilities(forest: bytes, features: np.ndarray) -> np.ndarray:
+    """The probability that a packed array of ``TREE_NODE`` gives each row of ``features``."""
+    nodes = np.frombuffer(forest, TREE_NODE)
+    is_root, feature, threshold, left, right, logit = (np.ascontiguousarray(nodes[name]) for name in TREE_NODE.names)
+    rows, logits = np.arange(len(features)), np.zeros(len(features))
+    for root in np.flatnonzero(is_root):
+        at = np.full(len(features), root)
+        while (left[at] != at).any():
+            at = np.where(features[rows, feature[at]] < threshold[at], left[at], right[at])
+        logits += logit[at]
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def score_with_forest(rows: pa.Table, version: pa.Table) -> pa.Table:
+    """Put ``predicted_prob`` in the place of the ``_inputs`` of rows that one version's ``forest`` scores."""
+    inputs = pc.list_flatten(rows["_inputs"]).to_numpy().reshape(rows.num_rows, -1)
+    probabilities = forest_probabilities(version["forest"][0].as_py(), inputs)
+    return rows.drop_columns("_inputs").append_column("predicted_prob", pa.array(probabilities))
+
 
 def trailing_emas(closes: np.ndarray, spans: Sequence[int], history: int) -> np.ndarray:
     """Per span and bar, the EMA of up to ``history`` earlier closes, seeded with the oldest of them.

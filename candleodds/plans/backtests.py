@@ -26,18 +26,20 @@ from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import label_markets
 from candleodds.reports import trades as trade_reports
 from candleodds.session import concurrently
-from candleodds.settings import TRAIN_SHARE
+from candleodds.settings import CANDLE_SECONDS, TRAIN_SHARE
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.sources.scratch import reusable, stage
+from candleodds.sources.scratch import keeping_result, reusable, stage
 from candleodds.strategies import BASELINE_FEATURES, STANDARD_RULES, STANDARD_STOP_LOSS, EntryRules, load_strategies
 
 
+@keeping_result
 def backtest_configured(data: Dataset, out: Outputs) -> DataFrame:
     """Trade every configured strategy with its versions as they came into force, then stop and settle."""
     archive = data.read("tick_archive")
-    strategies = load_strategies(data.read("strategy_configs"))
-    signals = strategy_signals(serving_features(archive, ["btc_binance"]), strategies, data.read("model_versions"))
+    strategies = load_strategies(data.read("strategy_configs"), data.candle_seconds)
+    features = serving_features(archive, ["btc_binance"], data.candle_seconds)
+    signals = strategy_signals(features, strategies, data.read("model_versions"))
     entries = stage(trading.open_trades(signals.where("tradeable"), ["stop_loss_delta"]))
     trades = trading.with_outcomes(entries, market_outcomes(data.read("resolution_files")))
     ledger = stage(trading.settle(trading.apply_stops(trades, archive)))
@@ -46,6 +48,7 @@ def backtest_configured(data: Dataset, out: Outputs) -> DataFrame:
     return ledger
 
 
+@keeping_result
 def backtest_lookup_holdout(
     data: Dataset,
     out: Outputs,
@@ -56,18 +59,19 @@ def backtest_lookup_holdout(
     """Learn the empirical table on the earlier ``share`` of the markets and trade the later ones with it."""
     archive = data.read("tick_archive")
     ranked = along(
-        _labelled_markets(archive), [], ["first_tick", "market_id"], place=running_count(), markets=group_sum("1")
+        _labelled_markets(data), [], ["first_tick", "market_id"], place=running_count(), markets=group_sum("1")
     )
     markets = stage(add_columns(ranked, learned=f"place <= floor({literal(share)} * markets)"))
     earlier = join_by_key(archive, markets.where("learned"), ["market_id"], "seq", "left_semi")
-    table = lookup.build_table(lookup.observations(earlier), grid)
-    later = _candidates(archive, markets.where("NOT learned"), rules)
+    table = lookup.build_table(lookup.observations(earlier, data.candle_seconds), grid)
+    later = _candidates(data, markets.where("NOT learned"), rules)
     ledger = stage(trading.settle(_lookup_trades(lookup.look_up(later, table, grid), rules)))
     results = trade_reports.summary(ledger)
     concurrently(data.spark, [lambda: out.ledger().replace(ledger), lambda: out.report("summary").replace(results)])
     return ledger
 
 
+@keeping_result
 def backtest_lookup_walk_forward(
     data: Dataset,
     out: Outputs,
@@ -80,8 +84,9 @@ def backtest_lookup_walk_forward(
     Both ledgers are published. The result is the first, plus ``stop_price`` and ``pnl_with_stop``.
     """
     archive = data.read("tick_archive")
-    candidates = _candidates(archive, _labelled_markets(archive), rules)
-    entries = stage(_lookup_trades(lookup.look_up_as_of(candidates, lookup.observations(archive), grid), rules))
+    candidates = _candidates(data, _labelled_markets(data), rules)
+    observed = lookup.observations(archive, data.candle_seconds)
+    entries = stage(_lookup_trades(lookup.look_up_as_of(candidates, observed, grid, data.candle_seconds), rules))
     guarded = stage(trading.apply_stops(add_columns(entries, stop_loss_delta=literal(stop_loss_delta)), archive))
     with_stop = trading.settle(guarded)
     # The same trades, reopened, give the ledger without a stop.
@@ -92,14 +97,17 @@ def backtest_lookup_walk_forward(
     return held
 
 
+@keeping_result
 def backtest_logistic_walk_forward(
     archive: DataFrame,
     features: Sequence[str] = BASELINE_FEATURES,
     rules: EntryRules = STANDARD_RULES,
     min_rows: int = 1_500,
+    candle_seconds: int = CANDLE_SECONDS,
 ) -> DataFrame:
     """Per day: how a logistic model fitted on all earlier days scored and traded it."""
-    dated = add_columns(training_features(archive, ["first_tick"]), trade_date=clock.utc_date("first_tick"))
+    labelled = training_features(archive, ["first_tick"], candle_seconds)
+    dated = add_columns(labelled, trade_date=clock.utc_date("first_tick"))
     needed = {"trade_date", "resolved_yes", "yes_price", "time_remaining", "pct_change_binance", *features}
     rows = stage(keep_columns(dated.where(all_present(features)), needed))
     scored = add_once(fit_daily_models(rows, features, min_rows).score(rows), "edge", pricing.EDGE)
@@ -114,17 +122,18 @@ def backtest_logistic_walk_forward(
     )
 
 
-def _labelled_markets(archive: DataFrame) -> DataFrame:
+def _labelled_markets(data: Dataset) -> DataFrame:
     """Each market's first tick, and its label as an outcome that is known when its candle ends."""
-    candle_end = f"timestamp_seconds(unix_seconds(first_tick) + {clock.time_left_on_clock('first_tick')})"
+    time_left = clock.time_left_on_clock("first_tick", data.candle_seconds)
+    candle_end = f"timestamp_seconds(unix_seconds(first_tick) + {time_left})"
     outcomes = {"outcome": "resolved_yes <=> 1", "outcome_at": candle_end}
-    return reusable(project(label_markets(archive), "market_id", "first_tick", **outcomes))
+    return reusable(project(label_markets(data.read("tick_archive")), "market_id", "first_tick", **outcomes))
 
 
-def _candidates(archive: DataFrame, markets: DataFrame, rules: EntryRules) -> DataFrame:
+def _candidates(data: Dataset, markets: DataFrame, rules: EntryRules) -> DataFrame:
     """The ticks of ``markets`` that would be traded given the right edge."""
-    allowed = serving_features(archive, ["btc_binance"]).where(rules.condition(scored=False))
-    return join_by_key(allowed, markets, ["market_id"], "seq")
+    features = serving_features(data.read("tick_archive"), ["btc_binance"], data.candle_seconds)
+    return join_by_key(features.where(rules.condition(scored=False)), markets, ["market_id"], "seq")
 
 
 def _lookup_trades(answered: DataFrame, rules: EntryRules) -> DataFrame:

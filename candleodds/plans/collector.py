@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from candleodds.functions.expressions import add_columns
+from candleodds.functions.expressions import add_columns, project
 from candleodds.operators import bars as bar_ops
 from candleodds.operators import indicators, markets, sampling
 from candleodds.operators import ticks as tick_ops
 from candleodds.session import concurrently
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.sources.schemas import BAR_KEY, CANDLE_KEY, TICK_SNAPSHOT
+from candleodds.sources.schemas import BAR_KEY, CANDLE_KEY, TICK_SNAPSHOT, VERDICTS
 from candleodds.sources.scratch import reusable, scratch_scope, stage
 
 IS_RESOLVED = "resolved_yes IS NOT NULL"
@@ -21,7 +21,7 @@ IS_RESOLVED = "resolved_yes IS NOT NULL"
 
 def requested_markets(data: Dataset) -> DataFrame:
     """Every market asked for, with what the operator's responses say about it."""
-    return markets.requested_markets(markets.decode_responses(data.read("market_responses")))
+    return markets.requested_markets(markets.decode_responses(data.read("market_responses"), data.candle_seconds))
 
 
 def current_bars(data: Dataset) -> DataFrame:
@@ -33,7 +33,7 @@ def build_catalog(data: Dataset, out: Outputs) -> DataFrame:
     """List the markets with their tokens, and report those that no response described properly."""
     requested = reusable(requested_markets(data))
     out.report("unlisted_markets").replace(markets.unlisted(requested))
-    return markets.catalog(requested)
+    return markets.catalog(requested, data.candle_seconds)
 
 
 @scratch_scope()
@@ -54,7 +54,8 @@ def update_bar_history(data: Dataset, out: Outputs) -> DataFrame:
 @scratch_scope()
 def resolve_markets(data: Dataset, out: Outputs) -> DataFrame:
     """Publish a signal for each market with a verdict, and report the markets without one."""
-    candles = stage(markets.resolve(requested_markets(data), bar_ops.candle_bars(current_bars(data))))
+    bars = bar_ops.candle_bars(current_bars(data))
+    candles = stage(markets.resolve(requested_markets(data), bars, data.candle_seconds))
     concurrently(data.spark, _announcements(candles, out))
     return out.signals().read()
 
@@ -63,27 +64,34 @@ def resolve_markets(data: Dataset, out: Outputs) -> DataFrame:
 def export_closed_candles(data: Dataset, out: Outputs) -> DataFrame:
     """Archive the buffered ticks of resolved markets. A candle exported again replaces its earlier copy."""
     requested, bars = _decoded_responses(data)
-    resolved = stage(described_candles(requested, bars).where(IS_RESOLVED))
-    return out.tick_archive().upsert(tick_ops.enrich(data.read("tick_buffer"), resolved), CANDLE_KEY).read()
+    resolved = stage(described_candles(requested, bars, data.candle_seconds).where(IS_RESOLVED))
+    closed = tick_ops.enrich(data.read("tick_buffer"), resolved, data.candle_seconds)
+    return out.tick_archive().upsert(closed, CANDLE_KEY).read()
 
 
 @scratch_scope()
-def collect_candles(data: Dataset, out: Outputs) -> DataFrame:
-    """Run the whole collector: sample, resolve, enrich and archive, then publish signals and the snapshot."""
+def collect_candles(data: Dataset, out: Outputs, feed: bool = False) -> DataFrame:
+    """Run the whole collector: sample, resolve, enrich and archive, then publish signals and the snapshot.
+
+    With ``feed``, what is new is also added to the feed (see :func:`extend_feed`).
+    """
     requested, bars = _decoded_responses(data)
+    seconds = data.candle_seconds
+    messages, catalog = data.read("feed_messages"), markets.catalog(requested, seconds)
     candles, sampled = concurrently(
         data.spark,
         [
-            lambda: stage(described_candles(requested, bars)),
-            lambda: stage(sampling.sample_ticks(data.read("feed_messages"), markets.catalog(requested))),
+            lambda: stage(described_candles(requested, bars, data.candle_seconds)),
+            lambda: stage(sampling.sample_ticks(messages, catalog, candle_seconds=seconds)),
         ],
     )
     # Archived ticks need a tie-breaker. A hash of the tick's own key comes out the same on every run.
     ticks = add_columns(sampled, seq="xxhash64(series, candle_ts, datetime)")
+    closed = tick_ops.enrich(ticks, candles.where(IS_RESOLVED), seconds)
 
     def refresh_snapshot() -> None:
         snapshot = out.latest_ticks()
-        newest = tick_ops.enrich(tick_ops.newest_per_series(ticks), candles).selectExpr(*TICK_SNAPSHOT)
+        newest = tick_ops.enrich(tick_ops.newest_per_series(ticks), candles, seconds).selectExpr(*TICK_SNAPSHOT)
         if snapshot.exists():
             newest = tick_ops.newest_per_series(snapshot.read().unionByName(newest))
         snapshot.replace(newest)
@@ -91,15 +99,39 @@ def collect_candles(data: Dataset, out: Outputs) -> DataFrame:
     concurrently(
         data.spark,
         [
-            lambda: out.tick_archive().upsert(tick_ops.enrich(ticks, candles.where(IS_RESOLVED)), CANDLE_KEY),
+            lambda: out.tick_archive().upsert(closed, CANDLE_KEY),
             lambda: out.report("unlisted_markets").replace(markets.unlisted(requested)),
             refresh_snapshot,
             *_announcements(candles, out),
         ],
     )
+    if feed:
+        extend_feed(out, closed, candles.where(IS_RESOLVED))
     return out.tick_archive().read()
 
 
+def extend_feed(out: Outputs, ticks: DataFrame, candles: DataFrame) -> None:
+    """Append the ticks and signals of resolved ``candles`` that the feed does not have yet.
+
+    The archive replaces a candle that is exported again, so a stream cannot follow it. The feed holds
+    each tick once, as it was first exported, and a signal again only if it has changed.
+    """
+    signals = project(
+        add_columns(candles, body=f"to_json(struct(market_id, candle_ts, {', '.join(VERDICTS)}))"),
+        "candle_ts",
+        "resolved_at",
+        "body",
+        seq="xxhash64(body, resolved_at)",
+        file_name="concat(market_id, '.json')",
+    )
+    for name, rows, key in (
+        ("tick_archive", add_columns(ticks, btc_usd="double(NULL)"), ["market_id", "datetime", "seq"]),
+        ("resolution_files", signals, ["seq"]),
+    ):
+        feed = out.feed(name)
+        feed.append(stage(rows.join(feed.read(feed.partitions_of(candles).__contains__), key, "left_anti")))
+
+
 @scratch_scope()
 def publish_latest_ticks(data: Dataset, out: Outputs) -> DataFrame:
     """Replace the JSON snapshot with each series' newest archived tick, leaving out the verdicts."""
@@ -107,9 +139,9 @@ def publish_latest_ticks(data: Dataset, out: Outputs) -> DataFrame:
     return out.latest_ticks().replace(tick_ops.newest_per_series(ticks)).read()
 
 
-def described_candles(requested: DataFrame, bars: DataFrame) -> DataFrame:
+def described_candles(requested: DataFrame, bars: DataFrame, candle_seconds: int) -> DataFrame:
     """Every listed market with its opens, verdicts and indicators."""
-    return indicators.attach_indicators(markets.resolve(requested, bar_ops.candle_bars(bars)), bars)
+    return indicators.attach_indicators(markets.resolve(requested, bar_ops.candle_bars(bars), candle_seconds), bars)
 
 
 def _decoded_responses(data: Dataset) -> list[DataFrame]:

@@ -22,8 +22,10 @@ def conform_tick_archive(data: Dataset, out: Outputs, quote_places: int | None =
 
     Give ``quote_places`` to restore the decimal quotes of files that stored them in 32 bits.
     """
-    archive = data.read("tick_archive", skip_unreadable=True)
-    conformed = conform_archive(archive if quote_places is None else with_rounded_quotes(archive, quote_places))
+    archive = data.read("tick_archive")
+    restored = archive if quote_places is None else with_rounded_quotes(archive, quote_places)
+    conformed = conform_archive(restored, data.candle_seconds)
+    out.report("skipped_files").replace(data.skipped_files("tick_archive"))
     return out.table("ticks", None, by_date("datetime"), ("market_id", *TICK_ORDER)).replace(conformed).read()
 
 

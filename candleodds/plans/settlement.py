@@ -12,7 +12,7 @@ from candleodds.sources.ledgers import conform_trades, current_layout
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import QUOTES, TICK_ORDER
-from candleodds.sources.scratch import reusable, stage
+from candleodds.sources.scratch import keeping_result, reusable, stage
 
 
 def read_signals(data: Dataset, out: Outputs) -> DataFrame:
@@ -22,6 +22,7 @@ def read_signals(data: Dataset, out: Outputs) -> DataFrame:
     return signals.earliest_signals(signals.valid_signals(files))
 
 
+@keeping_result
 def settle_ledger(data: Dataset, out: Outputs, outcomes: DataFrame | None = None) -> DataFrame:
     """Settle open trades, archive all trades of resolved markets and keep the rest in the live ledger.
 
@@ -47,6 +48,7 @@ def with_stop_loss(trades: DataFrame, configs: DataFrame) -> DataFrame:
     return join_by_key(trades, deltas, ["strategy_id"], "trade_id", "left")
 
 
+@keeping_result
 def stop_losses(data: Dataset, out: Outputs) -> DataFrame:
     """Stop out open trades and merge the result into the published ledger. Returns the trades examined."""
     trades = with_stop_loss(current_layout(data.read("trade_ledger")), data.read("strategy_configs"))

@@ -46,7 +46,7 @@ def _breakdowns(trades: DataFrame, by: tuple[str, ...], win: str, **bins: Bins)
 @scratch_scope()
 def data_quality_study(data: Dataset, out: Outputs) -> DataFrame:
     """How much of the archive each strategy can train on, and where the gaps are."""
-    archive = data.read("tick_archive", skip_unreadable=True)
+    archive = data.read("tick_archive")
     strategies = load_strategies(data.read("strategy_configs"))
     feature_sets = {strategy.strategy_id: strategy.features for strategy in strategies if strategy.features is not None}
     wanted = {"market_id", *TICK_ORDER, *MOVES, *features_used(strategies)}
@@ -56,6 +56,7 @@ def data_quality_study(data: Dataset, out: Outputs) -> DataFrame:
         {
             "cumulative_valid_rows": lambda: quality.cumulative_valid_rows(recorded),
             "summary": lambda: quality.feature_coverage(recorded, feature_sets),
+            "skipped_files": lambda: data.skipped_files("tick_archive"),
             "null_profile": lambda: quality.null_profile(archive),
             "availability_timeline": lambda: quality.availability_timeline(recorded),
             "candle_completeness": lambda: quality.candle_completeness(recorded),

@@ -25,7 +25,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, markets and time span of the archive, per series."""
+    """Files, rows, markets and time span of the archive, per series."""
     return quality.overview(_archive(spark, data_dir), "datetime", ["series"])
 
 

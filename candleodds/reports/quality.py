@@ -42,10 +42,11 @@ _COVERAGE = "struct<strategy_id: string, valid_rows: bigint, missing_columns: ar
 
 
 def overview(rows: DataFrame, timestamp: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rows, markets and time span of a tick table or a ledger."""
+    """Files, rows, markets and time span of a tick table or a ledger as it is read."""
     return aggregate(
-        rows,
+        add_columns(rows, _file="nullif(input_file_name(), '')"),
         by,
+        files="count(DISTINCT _file)",
         total_rows="count(*)",
         markets="count(DISTINCT market_id)",
         first_at=f"min({timestamp})",

@@ -24,12 +24,19 @@ class Outputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._listings: dict[str, list] | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Outputs:
         """A new folder in the shared scratch space, for a run whose tables need not outlive the application."""
         return cls(spark, scratch_path(spark))
 
+    def as_only_writer(self) -> Outputs:
+        """The same folder for one run of a job that writes often, which lists each of its tables just once."""
+        exclusive = Outputs(self.spark, self.root)
+        exclusive._listings = {}
+        return exclusive
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -40,9 +47,11 @@ class Outputs:
         partitioning: Partitioning | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        skip_malformed: bool = False,
     ) -> Table:
         """The table in the folder ``name``."""
-        return Table(self.spark, self.path(name), schema, partitioning, sort_by, file_format)
+        layout = (schema, partitioning, sort_by, file_format)
+        return Table(self.spark, self.path(name), *layout, skip_malformed, self._listings)
 
     def tick_archive(self) -> Table:
         """Enriched ticks by UTC date, candle after candle and each in time order."""
@@ -60,9 +69,14 @@ class Outputs:
             "signals", schemas.RESOLVED_MARKETS, by_date(_CANDLE_START), schemas.CANDLE_KEY, file_format="json"
         )
 
+    def feed(self, name: str) -> Table:
+        """An append-only input table for other jobs. The folder ``feed`` is laid out as a ``Dataset``."""
+        schema = schemas.INPUT_TABLES[name] | {"candle_ts": "bigint"}
+        return self.table(f"feed/{name}.parquet", schema, by_hour(_CANDLE_START), ("candle_ts", "seq"))
+
     def latest_ticks(self, schema: Schema = schemas.TICK_SNAPSHOT) -> Table:
         """One JSON line per series. It reads as empty when absent, and malformed lines are skipped."""
-        return self.table("latest_ticks", schema, file_format="json")
+        return self.table("latest_ticks", schema, file_format="json", skip_malformed=True)
 
     def bar_history(self) -> Table:
         """Bars by UTC month."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.functions.expressions import project
+from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources import schemas
 from candleodds.sources.folders import Folder, escape_glob
 from candleodds.sources.schemas import Schema, ddl
@@ -40,11 +41,14 @@ def read_parquet(
     return _nan_to_null(stored.where(where) if where else stored, schema)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder in which Parquet files land, or replay a single file."""
-    if Table(spark, path).exists():
+def stream_parquet(
+    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None, skip_unreadable: bool = False
+) -> DataFrame:
+    """Follow a folder in which Parquet files land, or a collector's feed, or replay a single file."""
+    table = Table(spark, path)
+    if table.exists() and not (path.split("/")[-2:-1] == ["feed"] and table.is_append_only()):
         raise ValueError(f"{path} is a published table. Following it would deliver rewritten rows a second time.")
-    reader = spark.readStream.schema(ddl(schema)).options(**_FINISHED_FILES)
+    reader = spark.readStream.schema(ddl(schema)).options(**_FINISHED_FILES, ignoreCorruptFiles=skip_unreadable)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():
@@ -55,34 +59,60 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_bat
 
 
 def read_signal_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Present a folder with one JSON document per file as the ``resolution_files`` table."""
+    """Present JSON signals as the ``resolution_files`` table, damaged ones included.
+
+    ``path`` is the ``signals`` table that the collector publishes, with one signal per line, or a
+    folder with one per file. A signal dates from its own ``resolved_at``, or else from its file.
+    """
+    if published := Table(spark, path).paths():
+        documents = spark.read.text(published)
+    else:
+        documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    stated_time = "try_cast(get_json_object(value, '$.resolved_at') AS timestamp)"
     return project(
-        spark.read.text(path, wholetext=True, recursiveFileLookup=True),
-        seq="xxhash64(_metadata.file_path)",
+        documents,
+        seq="xxhash64(_metadata.file_path, value)",
         file_name="_metadata.file_name",
-        resolved_at="_metadata.file_modification_time",
+        resolved_at=f"coalesce({stated_time}, _metadata.file_modification_time)",
         body="value",
     )
 
 
 class Dataset:
-    """Where a job's inputs lie: ``<root>/<table>.parquet``, unless ``locations`` names another path."""
+    """Where a job's inputs lie: ``<root>/<table>.parquet``, unless ``locations`` names another path.
+
+    ``candle_seconds`` is the length of the markets that they record. ``resolution_files`` may also be
+    JSON, as :func:`read_signal_folder` takes it. Unreadable files of the ``tick_archive`` are skipped.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, **locations: str):
+    def __init__(self, spark: SparkSession, root: str, candle_seconds: int = CANDLE_SECONDS, **locations: str):
         if unknown := locations.keys() - schemas.INPUT_TABLES.keys():
             raise ValueError(f"Unknown input tables: {sorted(unknown)}")
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.candle_seconds = candle_seconds
         self.locations = locations
 
     def path(self, table: str) -> str:
         return self.locations.get(table, f"{self.root}/{table}.parquet")
 
-    def read(self, table: str, *, skip_unreadable: bool = False) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         path, schema = self.path(table), schemas.INPUT_TABLES[table]
         if table == "model_versions" and Table(self.spark, path).exists():
             schema = schemas.REGISTERED_VERSIONS
-        return read_parquet(self.spark, path, schema, skip_unreadable=skip_unreadable)
+        if table == "resolution_files" and any(map(Folder(self.spark, path).glob, ("*.json", "version=*/*/*.json"))):
+            return read_signal_folder(self.spark, path)
+        return read_parquet(self.spark, path, schema, skip_unreadable=table == "tick_archive")
+
+    def skipped_files(self, table: str) -> DataFrame:
+        """The landed Parquet files of which no row can be read, with their ``size_bytes``."""
+        path = self.path(table)
+        if Table(self.spark, path).exists() or not Folder(self.spark, path).exists():
+            return local_table(self.spark, [], {"file_path": "string", "size_bytes": "bigint"})
+        landed = self.spark.read.format("binaryFile").options(**_FINISHED_FILES).load(path)
+        readable = project(self.read(table), file_path="_metadata.file_path").distinct()
+        return project(landed, file_path="_metadata.file_path", size_bytes="length").join(readable, "file_path", "anti")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        return stream_parquet(self.spark, self.path(table), schemas.INPUT_TABLES[table], files_per_batch)
+        schema = schemas.INPUT_TABLES[table]
+        return stream_parquet(self.spark, self.path(table), schema, files_per_batch, table == "tick_archive")

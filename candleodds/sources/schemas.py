@@ -105,7 +105,7 @@ MODEL_VERSIONS = {
 }
 
 # The registry that training jobs publish also says where trees are saved and what settings they had.
-REGISTERED_VERSIONS = MODEL_VERSIONS | {"model_path": "string", "config": "string"}
+REGISTERED_VERSIONS = MODEL_VERSIONS | {"model_path": "string", "forest": "binary", "config": "string"}
 
 PREDICT_REQUESTS = {
     "request_id": "bigint",

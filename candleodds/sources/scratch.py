@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,17 @@ def scratch_scope() -> Iterator[Scope]:
             folder.discard()
 
 
+def keeping_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a :func:`scratch_scope` that only the folders read by its result outlast."""
+
+    @wraps(job)
+    def scoped(*arguments: object, **keywords: object) -> DataFrame:
+        with scratch_scope() as scope:
+            return scope.keep(job(*arguments, **keywords))
+
+    return scoped
+
+
 def stage(df: DataFrame, **options: str) -> DataFrame:
     """Compute ``df`` now and return a scan of the result, written with the given Parquet ``options``."""
     folder = _scratch_folder(df.sparkSession)

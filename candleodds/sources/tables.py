@@ -27,7 +27,7 @@ _FORMAT_OPTIONS = {
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
         "ignoreNullFields": "false",
-        "mode": "DROPMALFORMED",
+        "mode": "FAILFAST",
     },
 }
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -55,8 +55,8 @@ def by_hour(timestamp: str) -> Partitioning:
 class _Version(NamedTuple):
     """A version replaces the table (``full``), the partitions that it holds (``merge``) or nothing (``append``)."""
 
-    folder: str
     number: int
+    folder: str
     kind: str
     tag: str | None
 
@@ -64,7 +64,7 @@ class _Version(NamedTuple):
     def parse(cls, path: str) -> _Version:
         folder = path.split("/")[0]
         number, kind, *tag = folder.removeprefix("version=").split("-", 2)
-        return cls(folder, int(number), kind, tag[0] if tag else None)
+        return cls(int(number), folder, kind, tag[0] if tag else None)
 
 
 class Table:
@@ -72,7 +72,11 @@ class Table:
 
     Without a ``schema`` the table takes the columns that it is given. A partition's rows are sorted by
     ``sort_by``. A write may carry a ``tag``, such as a micro-batch id; writing the same tag again does
-    nothing, which makes a replayed batch harmless.
+    nothing, which makes a replayed batch harmless. A damaged JSON line fails the read, unless the table
+    is told to ``skip_malformed`` ones.
+
+    A job that is the only writer may give a dictionary in which ``listings`` of the folders are kept,
+    so that they are made once and not for every read and write.
     """
 
     def __init__(
@@ -83,6 +87,8 @@ class Table:
         partitioning: Partitioning | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        skip_malformed: bool = False,
+        listings: dict[str, list] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -90,6 +96,8 @@ class Table:
         self.partitioning = partitioning
         self.sort_by = sort_by
         self.file_format = file_format
+        self._options = _FORMAT_OPTIONS[file_format] | ({"mode": "DROPMALFORMED"} if skip_malformed else {})
+        self._listings = listings
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -99,22 +107,30 @@ class Table:
         """Whether the write with this tag has completed."""
         return tag is not None and tag in self.tags()
 
-    def tags(self) -> set[str]:
-        """The tags of all completed writes."""
-        return {version.tag for version in self._versions() if version.tag is not None}
+    def tags(self) -> list[str]:
+        """The tags of all completed writes, oldest first."""
+        return [version.tag for version in self._versions() if version.tag is not None]
 
-    def read(self, partitions: Callable[[str], bool] | None = None, tags: Collection[str] | None = None) -> DataFrame:
-        """The current rows, optionally only from some partitions (by value, as text) or tagged writes."""
-        paths = [
+    def is_append_only(self) -> bool:
+        """Whether no write so far has replaced rows."""
+        return all(version.kind == "append" for version in self._versions())
+
+    def paths(self, partitions: Callable[[str], bool] | None = None, tags: Collection[str] | None = None) -> list[str]:
+        """The folders that :meth:`read` reads."""
+        return [
             path
             for path, partition, current in self._parts(tags)
-            if current and (partitions is None or partition is None or partitions(partition))
+            if current and (partitions is None or not self.partitioning or partition and partitions(partition))
         ]
+
+    def read(self, partitions: Callable[[str], bool] | None = None, tags: Collection[str] | None = None) -> DataFrame:
+        """The current rows, optionally only from some partitions (by value, as text) or tagged writes."""
+        paths = self.paths(partitions, tags)
         if not paths:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been published at {self.folder.path}.")
             return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
+        reader = self.spark.read.format(self.file_format).options(**self._options)
         return (reader.schema(ddl(self.schema)) if self.schema else reader).load(paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -160,10 +176,16 @@ class Table:
         """Folders whose rows have all been replaced. They can be expired once no reader is using them."""
         return [path for path, _, current in self._parts(history=True) if not current]
 
+    def _listed(self, pattern: str, parse: Callable[[str], object] = str) -> list:
+        """What matches ``pattern``. With ``listings`` it is looked up once, and writes keep it current."""
+        listings = {} if self._listings is None else self._listings
+        if (key := f"{self.folder.path}/{pattern}") not in listings:
+            listings[key] = sorted(map(parse, self.folder.glob(pattern)))
+        return listings[key]
+
     def _versions(self) -> list[_Version]:
-        """Completed versions, newest first."""
-        versions = map(_Version.parse, self.folder.glob("version=*/_SUCCESS"))
-        return sorted(versions, key=lambda version: version.number, reverse=True)
+        """Completed versions, oldest first."""
+        return self._listed("version=*/_SUCCESS", _Version.parse)
 
     def _parts(
         self, tags: Collection[str] | None = None, history: bool = False
@@ -171,12 +193,12 @@ class Table:
         """Each data folder, its partition value and whether its rows are current."""
         rewritten: set[str | None] = set()
         outdated = False
-        for version in self._versions():
+        for version in reversed(self._versions()):
             if outdated and not history:
                 return
             if tags is not None and version.tag not in tags:
                 continue
-            folders = {path: path.rpartition("=")[2] for path in self.folder.glob(f"{version.folder}/*=*")}
+            folders = {path: path.rpartition("=")[2] for path in self._listed(f"{version.folder}/*=*")}
             for path, partition in (folders or {version.folder: None}).items():
                 yield f"{self.folder.path}/{path}", partition, not outdated and partition not in rewritten
             if version.kind == "merge":
@@ -187,16 +209,20 @@ class Table:
         if self.has(tag):
             return self
         self.schema = self.schema or dict(rows.dtypes)
-        number = 1 + max((_Version.parse(path).number for path in self.folder.glob("version=*")), default=0)
+        begun = self._listed("version=*", _Version.parse)
+        completed = [] if self._listings is None else self._versions()
+        number = begun[-1].number + 1 if begun else 1
         version = f"version={number:06d}-{kind}" + (f"-{tag}" if tag is not None else "")
+        begun.append(_Version.parse(version))
         # A partition left without rows still needs its folder, to hide the older one.
         for partition in claimed:
             self.folder.make(f"{version}/{self.partitioning.name}={partition}")
         writer = self._arranged(rows.selectExpr(*self.schema)).write.format(self.file_format)
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.name)
-        writer = writer.options(**_FORMAT_OPTIONS[self.file_format]).option(_MARK_SUCCESS, "true")
+        writer = writer.options(**self._options).option(_MARK_SUCCESS, "true")
         writer.mode("append").save(f"{self.folder.path}/{version}")
+        completed.append(_Version.parse(version))
         return self
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

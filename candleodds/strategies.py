@@ -78,6 +78,7 @@ class ModelParams:
     max_depth: int = 6
     num_leaves: int | None = None
     random_state: int = 42
+    feature_bins: int = 32
 
 
 DEEP_TREES = ModelParams(n_estimators=200, learning_rate=0.05, max_depth=6)
@@ -114,9 +115,14 @@ class StrategyConfig:
         return self.strategy_type == "ml" and bool(self.features)
 
 
-def load_strategies(configs: DataFrame) -> list[StrategyConfig]:
-    """The strategies of a ``strategy_configs`` table, ordered by id."""
-    strategies = map(StrategyConfig.from_record, collect_settings(configs, "strategies"))
+def load_strategies(configs: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> list[StrategyConfig]:
+    """The strategies of a ``strategy_configs`` table, ordered by id. An unset ``max_time`` is the whole candle."""
+    strategies = []
+    for record in collect_settings(configs, "strategies"):
+        rules = record["entry_rules"] or {}
+        if rules.get("max_time") is None:
+            record["entry_rules"] = rules | {"max_time": candle_seconds}
+        strategies.append(StrategyConfig.from_record(record))
     return sorted(strategies, key=lambda strategy: strategy.strategy_id)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -12,11 +13,14 @@ import pytest
 
 from candleodds import cli, queries
 from candleodds.operators.features import training_features
-from candleodds.plans import backtests, collector, settlement, studies
+from candleodds.operators.signals import market_outcomes
+from candleodds.plans import backtests, collector, settlement, studies, training
 from candleodds.sources import schemas
+from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from tests.building import values
-from tests.comparing import assert_same_rows, stated_result
+from candleodds.sources.scratch import scratch_scope
+from tests.building import at, table_of, values
+from tests.comparing import assert_same_rows, run_selected, stated_result
 
 
 def _with_table(data, tmp_path, name, table):
@@ -135,3 +139,89 @@ def test_ledger_filters_reach_the_scan(data, capsys):
     queries.available()["pnl_by_time"](data.spark, data.root).explain("formatted")
     (pushed,) = re.findall(r"PushedFilters: (.*)", capsys.readouterr().out)
     assert "IsNotNull(pnl)" in pushed and "GreaterThan(time_remaining,15)" in pushed
+
+
+BREAKDOWNS = "pnl_by_edge pnl_by_time pnl_by_price"
+
+# Per study: the sections that equal the statement of the same name, and its others.
+SECTIONS = {
+    "market_study": (
+        "stats_by_time_bucket direction_by_moving_average direction_by_ema_regime missing_opens closing_direction",
+        "complete_ticks closing_move_histogram",
+    ),
+    "model_comparison_study": (
+        "",
+        f"{BREAKDOWNS} strategy_correlation ensemble_curve ensemble_votes candle_pnl candle_summary cumulative_pnl "
+        "calibration",
+    ),
+    "edge_study": ("win_rate_grid edge_realisation", f"{BREAKDOWNS} pnl_by_move candle_pnl calibration cumulative_pnl"),
+    "filtered_trades_study": ("", f"{BREAKDOWNS} pnl_by_move head_to_head candle_pnl calibration edge_time_grid"),
+    "entry_gate_study": (
+        "edge_sweep probability_sweep breakeven_audit no_side_opportunities",
+        "calibration pnl_by_time pnl_by_move",
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def published_studies(request, spark, tables, tmp_path_factory):
+    def check(name):
+        data, out = Dataset(spark, tables / "sf0.01"), Outputs(spark, root / name)
+        getattr(studies, name)(data, out)
+        stated, others = (names.split() for names in SECTIONS[name])
+        assert {folder.name for folder in (root / name / "reports").iterdir()} == {"summary", *stated, *others}
+        for section in stated:
+            assert_same_rows(out.report(section).read(), stated_result(section, data.root))
+        assert all(pq.read_table(out.report(section).paths()[0]).num_rows for section in others)
+
+    root = tmp_path_factory.mktemp("studies")
+    return run_selected(request, check)
+
+
+@pytest.mark.parametrize("name", SECTIONS)
+def test_the_other_studies_publish_all_their_sections(name, published_studies):
+    published_studies[name,].result()
+
+
+def test_published_signals_read_back_as_outcomes(data, out):
+    written = collector.resolve_markets(data, out)
+    files = Dataset(data.spark, data.root, resolution_files=out.path("signals")).read("resolution_files")
+    assert_same_rows(market_outcomes(files), written.select(*schemas.SIGNALS))
+
+
+def test_a_corrupt_tick_file_is_skipped_and_reported(data, out, tmp_path):
+    folder = tmp_path / "tick_archive.parquet"
+    folder.mkdir()
+    ticks = pq.read_table(data.path("tick_archive"))
+    for half in (0, 1):
+        pq.write_table(ticks.take(list(range(half, ticks.num_rows, 2))), folder / f"{half}.parquet")
+    # Not Parquet at all: a corrupt file made up for the test.
+    (folder / "corrupt.parquet").write_text("rubbish")
+    shutil.copy(data.path("strategy_configs"), tmp_path)
+
+    available = queries.available()
+    for name in ("training_features", "build_lookup_table"):
+        assert_same_rows(available[name](data.spark, str(tmp_path)), stated_result(name, data.root))
+    overview = available["archive_overview"](data.spark, str(tmp_path))
+    assert_same_rows(overview.drop("files"), stated_result("series_spans", data.root))
+    assert set(values(overview, "files")) == {2}
+    assert values(training.train_configured(Dataset(data.spark, tmp_path), out, "logit_stop"), "status") == ["trained"]
+    assert [Path(path).name for path in values(out.report("skipped_files").read(), "file_path")] == ["corrupt.parquet"]
+
+
+def test_a_backtest_follows_the_candle_length_and_keeps_only_the_scratch_that_it_returns(spark, out, tmp_path):
+    artifact = {"intercept": 1.0, "weights": [0.0], "means": [0.0], "scales": [1.0]}
+    inputs = {
+        "tick_archive": [{"datetime": at(second), "yes_price": 0.5, "no_price": 0.5} for second in (10, 610, 900)],
+        "strategy_configs": [{"strategy_id": "s", "strategy_type": "ml", "features": ["spread"]}],
+        "model_versions": [
+            {"model_id": "v", "config_id": "s", "trained_at": at(0), "feature_names": ["spread"], "artifact": artifact}
+        ],
+        "resolution_files": [],
+    }
+    for name, rows in inputs.items():
+        pq.write_table(table_of(spark, schemas.INPUT_TABLES[name], *rows).toArrow(), tmp_path / f"{name}.parquet")
+    with scratch_scope() as scope:
+        ledger = backtests.backtest_configured(Dataset(spark, tmp_path, candle_seconds=900), out)
+        assert values(ledger, "time_remaining", order="opened_at") == [890, 290, 900]
+        assert len(scope.folders) == 1

@@ -7,15 +7,18 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from candleodds.models import scoring
 from candleodds.models.evaluation import evaluate
 from candleodds.models.training import train_strategies
 from candleodds.models.trees import tree_depth
 from candleodds.operators.features import serving_features, training_features
+from candleodds.operators.kernels import TREE_NODE, forest_probabilities
 from candleodds.plans.training import fit_and_score, registry_of, train_configured
-from candleodds.queries.modelling import fit_logistic
+from candleodds.queries.modelling import fit_boosted_trees, fit_logistic
 from candleodds.queries.trading import backtest_logistic_walk_forward
+from candleodds.session import concurrently
 from candleodds.sources import schemas
 from candleodds.sources.readers import Dataset
 from candleodds.strategies import (
@@ -120,6 +123,28 @@ def test_boosted_trees_hold_up_on_later_rows_and_survive_a_reload(spark, tables,
     assert version.metrics.auc_roc == round(_auc(test.predicted_prob, test.resolved_yes), 4)
     assert sum(item.importance for item in version.feature_importance) == pytest.approx(1)
     assert_same_rows(registry_of(out).load(version.model_id).score(scored.drop("predicted_prob")), scored)
+    from_nodes = forest_probabilities(bytes(version.forest), rows[list(strategy.features)].to_numpy(float))
+    np.testing.assert_allclose(from_nodes, rows.predicted_prob, rtol=1e-12)
+
+
+def _assert_useful(rows):
+    training, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert rows.predicted_prob.between(0, 1).all()
+    assert ((training.predicted_prob - training.resolved_yes) ** 2).mean() < training.resolved_yes.var(ddof=0)
+    assert test.market_id.nunique() >= 100
+    assert _auc(test.predicted_prob, test.resolved_yes) > _auc(test.pct_change_binance, test.resolved_yes) - 0.05
+
+
+def test_both_full_sized_tree_presets_hold_up_on_a_hundred_later_markets(spark, tables, out):
+    data = Dataset(spark, tables / "sf0.1")
+    small = replace(FEW_TREES, features=THREE_VENUE_FEATURES, params=SMALL_TREES)
+    fits = [lambda: fit_boosted_trees(spark, data.root), lambda: fit_and_score(data, out, small)]
+    deep, leaf_limited = (scored.toArrow().to_pandas() for scored in concurrently(spark, fits))
+    _assert_useful(leaf_limited)
+    _assert_useful(deep.merge(leaf_limited[["seq", "pct_change_binance"]], on="seq"))
+    nodes = np.frombuffer(registry_of(out).versions().first().forest, TREE_NODE)
+    leaves = np.bincount(np.cumsum(nodes["is_root"]), nodes["left"] == nodes["right"])[1:]
+    assert len(leaves) == 200 and leaves.max() <= 32
 
 
 def test_a_leaf_limit_becomes_a_depth():
@@ -202,3 +227,42 @@ def test_an_unusable_version_silences_a_strategy_until_the_next_good_one(spark,
     ticks = serving_features(table_of(spark, schemas.TICK_ARCHIVE, *[{}] * 8, yes_price=0.4, no_price=0.6))
     signals = scoring.strategy_signals(ticks, [StrategyConfig("it's", features=("spread",))], versions)
     assert values(signals, "seq", "model_id", order="seq") == [(1, "v2"), (2, "v2"), (6, "v3"), (7, "v3")]
+
+
+def _quoted_ticks(spark, seconds):
+    ticks = ({"datetime": at(second)} for second in seconds)
+    return serving_features(table_of(spark, schemas.TICK_ARCHIVE, *ticks, yes_price=0.5, no_price=0.5))
+
+
+def test_many_strategies_and_versions_are_broadcast_within_the_bound(spark, monkeypatch):
+    strategies = [replace(LOGISTIC, strategy_id=f"s{number}") for number in range(200)]
+    artifact = {"intercept": 0.0, "weights": [0.0] * 3, "means": [0.0] * 3, "scales": [1.0] * 3}
+    rows = ({"model_id": str(n), "config_id": f"s{n % 200}", "trained_at": at(n)} for n in range(20_000))
+    versions = table_of(spark, schemas.MODEL_VERSIONS, *rows, feature_names=LOGISTIC.features, artifact=artifact)
+    broadcast, hint = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: broadcast.append(table) or hint(table))
+
+    scored = scoring.strategy_signals(_quoted_ticks(spark, [-1, 0, 9_999, 30_000]), strategies, versions)
+    expected = [0, *range(9_800, 10_000), *range(19_800, 20_000)]
+    assert sorted(map(int, values(scored, "model_id"))) == expected
+    assert 20_000 <= broadcast[-1].count() < 50_000
+
+
+def test_fifty_tree_versions_score_in_one_pass(spark):
+    def stump(number):
+        nodes = [(True, 0, 0.0, 1, 2, 0), (False, 0, 0, 1, 1, -9), (False, 0, 0, 2, 2, number / 10)]
+        return {"model_id": str(number), "trained_at": at(number), "forest": np.array(nodes, TREE_NODE).tobytes()}
+
+    described = {"config_id": LOGISTIC.strategy_id, "feature_names": LOGISTIC.features, "model_path": "unread"}
+    versions = table_of(spark, schemas.REGISTERED_VERSIONS, *map(stump, range(50)), **described)
+    scored = scoring.strategy_signals(_quoted_ticks(spark, range(50)), [LOGISTIC], versions)
+    assert scored._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 5
+    assert values(scored, "predicted_prob", order="datetime") == pytest.approx(1 / (1 + np.exp(-np.arange(50) / 10)))
+
+
+def test_capped_strategies_get_their_latest_rows_from_the_latest_hours(spark, out):
+    rows = _labelled(spark, [1] * 30 + [0, 1] * 15)
+    hourly = rows.withColumn("datetime", F.expr("timestamp_seconds(seq * 500)"))
+    strategies = [replace(LOGISTIC, strategy_id=str(cap), max_training_rows=cap) for cap in (11, 20)]
+    records = [attempt.record() for attempt in train_strategies(hourly, strategies, registry_of(out), at(0))]
+    assert [(record["training_rows"], record["test_rows"]) for record in records] == [(8, 3), (16, 4)]

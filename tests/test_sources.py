@@ -97,17 +97,19 @@ def test_the_json_snapshot_keeps_microseconds_and_nulls_and_survives_damage(spar
 def test_tick_files_of_every_generation_read_as_one_table(spark, tmp_path):
     folder = tmp_path / "tick_archive.parquet"
     data = Dataset(spark, tmp_path)
-    assert data.read("tick_archive", skip_unreadable=True).count() == 0
+    assert data.read("tick_archive").count() == 0
     _write(folder / "old.parquet", market_id=["old"], btc_usd=pa.array([1.5], pa.float32()), yes_price=[float("nan")])
     _write(folder / "2025" / "new.parquet", market_id=["new"], btc_binance=[2.5], yes_price=[0.5])
     _write(folder / "unfinished.parquet.tmp", market_id=["unfinished"])
     # Not Parquet at all: a corrupt file made up for the test.
     (folder / "corrupt.parquet").write_text("rubbish")
-    ticks = data.read("tick_archive", skip_unreadable=True)
+    ticks = data.read("tick_archive")
     assert values(ticks, "market_id", "btc_usd", "btc_binance", "yes_price", order="market_id") == [
         ("new", None, 2.5, 0.5),
         ("old", 1.5, None, None),
     ]
+    ((path, size),) = values(data.skipped_files("tick_archive"), "file_path", "size_bytes")
+    assert (path.rpartition("/")[2], size) == ("corrupt.parquet", 7)
 
 
 def test_quotes_stored_in_32_bits_can_be_restored(spark, tmp_path, out):
