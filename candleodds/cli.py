@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from candleodds import queries
 from candleodds.plans import backtests, collector, conforming, settlement, studies, training
 from candleodds.session import build_session
+from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.streaming import engine, learning, ticks, trades
@@ -59,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument(
         "--table", action="append", default=[], metavar="NAME=PATH", help="read one table from elsewhere"
     )
+    writing.add_argument("--candle-seconds", type=int, default=CANDLE_SECONDS, help="the length of a market")
+    writing.add_argument("--feed", action="store_const", const=True, help="collect, stream export: extend OUT/feed")
 
     parser = argparse.ArgumentParser(prog="candleodds", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -71,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMING_JOBS)
     stream.add_argument("--every", help='keep running at this interval, such as "30 seconds"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--period-seconds", type=int, help="retrain, engine: how often to look for models that are due")
     return parser
 
 
@@ -80,7 +84,8 @@ def _describe(command: str, functions: Mapping[str, Callable]) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         _describe("query", queries.available())
         _describe("run", BATCH_JOBS)
@@ -90,8 +95,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "query":
         queries.available()[args.name](spark, args.data).show(args.rows, truncate=False)
         return
-    data = Dataset(spark, args.data, **dict(location.split("=", 1) for location in args.table))
-    if args.command == "run":
-        BATCH_JOBS[args.name](data, Outputs(spark, args.out))
-    else:
-        STREAMING_JOBS[args.name](data, Outputs(spark, args.out), Pace(args.files_per_batch, args.every))
+    job = (BATCH_JOBS if args.command == "run" else STREAMING_JOBS)[args.name]
+    options = {name: value for name in ("feed", "period_seconds") if (value := getattr(args, name, None)) is not None}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
+    if args.command == "stream":
+        options["pace"] = Pace(args.files_per_batch, args.every)
+    data = Dataset(spark, args.data, args.candle_seconds, **dict(location.split("=", 1) for location in args.table))
+    job(data, Outputs(spark, args.out), **options)

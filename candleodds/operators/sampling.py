@@ -20,6 +20,8 @@ from candleodds.sources.scratch import reusable, spread, stage
 
 _ARRIVAL = ("received_at", "seq", "event_index")
 
+CARRIED = {spot: f"carried_{spot}" for spot in SPOTS}
+
 
 def price_updates(messages: DataFrame, catalog: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Each event with its price in the column of its feed. A quote counts only inside its market's candle.
@@ -62,20 +64,25 @@ def merge_activity(parts: DataFrame) -> DataFrame:
     return aggregate(parts, CANDLE_KEY, first_quote_at="min(first_quote_at)", **latest)
 
 
-def market_starts(activity: DataFrame, catalog: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
-    """Per market to sample: its ``first_tick`` and the spot prices carried over from earlier aligned candles."""
+def carry_spots(activity: DataFrame, candle_seconds: int = CANDLE_SECONDS, *before: DataFrame) -> DataFrame:
+    """Add each candle's ``slot`` and the ``CARRIED`` spot prices, the latest of earlier aligned candles.
+
+    ``before`` may give, per series, the prices that are carried into its first candle here.
+    """
     slotted = with_slot(reusable(activity), "timestamp_seconds(candle_ts)", candle_seconds)
-    carried = along(
-        add_columns(slotted, aligned="candle_ts = slot"),
-        ["series"],
-        ["slot", "aligned", "candle_ts"],
-        **{spot: previous(f"IF(aligned, {spot}.price, NULL)") for spot in SPOTS},
-    )
+    own = {carried: f"IF(candle_ts = slot, {spot}.price, NULL)" for spot, carried in CARRIED.items()}
+    rows = combine(add_columns(slotted, aligned="candle_ts = slot", **own), *before)
+    carried = along(rows, ["series"], ["slot", "aligned", "candle_ts"], **{name: previous(name) for name in own})
+    return carried.where("slot IS NOT NULL").drop("aligned")
+
+
+def market_starts(carried: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per market to sample: its ``first_tick`` and the spot prices that :func:`carry_spots` found for it."""
     return project(
         carried.where("unix_seconds(last_message_at) >= candle_ts").join(catalog, list(CANDLE_KEY)),
         *CANDLE_KEY,
         "market_id",
-        *SPOTS,
+        *CARRIED.values(),
         first_tick=f"least(first_quote_at, timestamp_seconds(candle_ts + {FIRST_QUOTE_WAIT_SECONDS}))",
     )
 
@@ -93,7 +100,7 @@ def sample_updates(
     grid = spread(starts, *CANDLE_KEY).selectExpr(
         *CANDLE_KEY,
         "market_id",
-        *(f"{spot} AS carried_{spot}" for spot in SPOTS),
+        *CARRIED.values(),
         f"explode(sequence({first}, {end} - 1, {step})) AS micros",
     )
 
@@ -121,5 +128,5 @@ def sample_ticks(
 ) -> DataFrame:
     """Turn socket messages into ticks. Quotes reset with each market; spot prices carry over in a series."""
     updates = stage(price_updates(messages, catalog, candle_seconds))
-    starts = stage(market_starts(candle_activity(updates), catalog, candle_seconds))
+    starts = stage(market_starts(carry_spots(candle_activity(updates), candle_seconds), catalog))
     return sample_updates(updates, starts, step_seconds, candle_seconds)

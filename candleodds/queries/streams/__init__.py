@@ -56,6 +56,13 @@ def stream_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.track_totals(Dataset(spark, data_dir), Outputs.temporary(spark))
 
 
+def stream_market_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strategy's result per market, kept current while a stream stops out and settles open trades."""
+    out = Outputs.temporary(spark)
+    trades.track_positions(Dataset(spark, data_dir), out)
+    return trades.market_summaries(out).read()
+
+
 def stream_retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly training attempts made over a stream of archived ticks."""
     attempts = learning.retrain_models(Dataset(spark, data_dir), Outputs.temporary(spark))
@@ -65,4 +72,4 @@ def stream_retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the live engine, which retrains weekly while it trades."""
-    return engine.trade_live(Dataset(spark, data_dir), Outputs.temporary(spark))
+    return engine.trade_live(Dataset(spark, data_dir), Outputs.temporary(spark), period_seconds=learning.WEEK_SECONDS)

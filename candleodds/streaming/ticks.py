@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_columns, aggregate, all_present, combine, project
@@ -10,11 +12,11 @@ from candleodds.operators import ticks as tick_ops
 from candleodds.operators.skew import join_by_key
 from candleodds.plans import collector
 from candleodds.session import concurrently
-from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.sources.schemas import CANDLE_KEY, LATEST_TICK, SLOT_KEY, TICK_BUFFER
+from candleodds.sources.schemas import CANDLE_KEY, LATEST_TICK, SLOT_KEY, SPOTS, TICK_BUFFER
 from candleodds.sources.scratch import reusable, scratch_scope, stage
+from candleodds.sources.small import local_table
 from candleodds.sources.tables import by_hour
 from candleodds.streaming.journal import Journal
 from candleodds.streaming.runner import Pace, merged, run
@@ -39,39 +41,52 @@ def sample_ticks(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
     """Keep ``sampled_ticks`` current as socket messages land.
 
     A market is sampled again when its candle gets new messages, or when a late price in an earlier
-    candle changes what it carries over.
+    candle changes what it carries over. Only the hours from a batch's earliest message on are reworked.
     """
-    catalog = stage(markets.catalog(collector.requested_markets(data)))
+    out, seconds = out.as_only_writer(), data.candle_seconds
+    catalog = stage(markets.catalog(collector.requested_markets(data), seconds))
     updates = Journal(out, "price_updates", CANDLE_KEY)
-    activity, ticks = out.table("journal/candle_activity"), out.sampled_ticks()
-
-    def handle(messages: DataFrame, tag: str) -> None:
-        fresh = updates.record(sampling.price_updates(messages, catalog), tag)
-        touched = activity.append(add_columns(sampling.candle_activity(fresh), batch=f"'{tag}'"), tag).read(tags=[tag])
-        if activity.tags() == {tag}:
-            starts = stage(sampling.market_starts(touched, catalog))
-            relevant = fresh
-        else:
-            series = reusable(touched.select("series").distinct())
-            known = join_by_key(activity.read(), series, ["series"], "candle_ts", "left_semi")
-            now = sampling.market_starts(sampling.merge_activity(known), catalog)
-            before = sampling.market_starts(sampling.merge_activity(known.where(f"batch != '{tag}'")), catalog)
-            starts = stage(now.subtract(before.join(touched, list(CANDLE_KEY), "left_anti")))
-            relevant = updates.lookup(starts)
-        ticks.upsert(sampling.sample_updates(relevant, starts), CANDLE_KEY, scope=starts, tag=tag)
-
-    run(data.stream("feed_messages", pace.files_per_batch), handle, out, pace)
+    messages = data.stream("feed_messages", pace.files_per_batch)
+    no_updates = sampling.price_updates(local_table(data.spark, [], dict(messages.dtypes)), catalog, seconds)
+    columns = dict(sampling.carry_spots(sampling.candle_activity(no_updates), seconds).dtypes)
+    activity = out.table("journal/candle_activity", columns, by_hour("timestamp_seconds(slot)"), CANDLE_KEY)
+    newest = out.table("journal/newest_spots", {name: columns[name] for name in ("series", *SPOTS)})
+    ticks = out.sampled_ticks()
+
+    def carried_into(stored: DataFrame) -> DataFrame:
+        """Per series: what its first stored candle carries or, if it has none so recent, its newest prices."""
+        prices = {carried: f"{spot}.price" for spot, carried in sampling.CARRIED.items()}
+        candidates = combine(stored, project(newest.read(), "series", **prices))
+        first = f"min_by(struct({', '.join(prices)}), struct(slot IS NULL, slot))"
+        return aggregate(candidates, ["series"], first=first).select("series", "first.*")
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        fresh = sampling.candle_activity(updates.record(sampling.price_updates(batch, catalog, seconds), tag))
+        touched = stage(tick_ops.with_slot(fresh, "timestamp_seconds(candle_ts)", seconds))
+        since = min(map(int, activity.partitions_of(touched)), default=math.inf)
+        stored = activity.read(lambda hour: int(hour) >= since)
+        now = sampling.carry_spots(sampling.merge_activity(combine(stored, touched)), seconds, carried_into(stored))
+        changed = stage(now.subtract(stored.join(touched, list(CANDLE_KEY), "left_anti")))
+        starts = stage(sampling.market_starts(changed, catalog))
+        sampled = sampling.sample_updates(updates.lookup(starts), starts, candle_seconds=seconds)
+        ticks.upsert(sampled, CANDLE_KEY, scope=starts, tag=tag)
+        activity.upsert(changed, CANDLE_KEY, scope=changed, tag=tag)
+        spots = combine(newest.read(), touched.where("candle_ts = slot"))
+        newest.replace(aggregate(spots, ["series"], **{spot: f"max({spot})" for spot in SPOTS}), tag)
+
+    run(messages, handle, out, pace)
     return ticks.read()
 
 
-def close_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+def close_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
     """Keep one summary per market and tumbling window in ``candles``.
 
     The table is the state: each batch is summarised alone and merged into the rows that it touches.
     """
+    out = out.as_only_writer()
     ticks = data.stream("tick_buffer", pace.files_per_batch)
     single_ticks = project(
-        add_columns(ticks, candle=f"window(datetime, '{candle_seconds} seconds')"),
+        add_columns(ticks, candle=f"window(datetime, '{data.candle_seconds} seconds')"),
         "series",
         "market_id",
         candle_start="candle.start",
@@ -102,19 +117,21 @@ def close_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), candle_secon
 
 
 @scratch_scope()
-def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
+def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), feed: bool = False) -> DataFrame:
     """Hold ticks until their market has an official verdict or that is overdue, then archive and announce it.
 
     Deadlines pass in event time, and all of them when the input ends. Rows that arrive after their
-    candle was exported cause it to be exported again.
+    candle was exported cause it to be exported again. With ``feed``, what is new is also added to
+    the feed that other streams can follow.
     """
+    out, seconds = out.as_only_writer(), data.candle_seconds
     bars = stage(collector.current_bars(data))
     journal = Journal(out, "ticks_and_responses", SLOT_KEY)
     waiting = out.table("waiting_candles", {"series": "string", "candle_ts": "bigint", "slot": "bigint"})
 
     def export(rows: DataFrame, tag: str | None, input_ended: bool) -> None:
         requested = markets.requested_markets(rows.where("kind = 'response'"))
-        candles = collector.described_candles(requested, bars).where(collector.IS_RESOLVED)
+        candles = collector.described_candles(requested, bars, seconds).where(collector.IS_RESOLVED)
         if input_ended:
             candles = add_columns(candles, now="resolved_at")
         else:
@@ -122,8 +139,8 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
             candles = candles.withColumn("now", event_time.scalar())
         candles = stage(candles)
         due = candles.where("resolved_at <= now")
-        held = journal.lookup(tick_ops.with_overlapped_slots(due)).where("kind = 'tick'")
-        ticks = tick_ops.enrich(held.selectExpr(*TICK_BUFFER), due)
+        held = journal.lookup(tick_ops.with_overlapped_slots(due, seconds)).where("kind = 'tick'")
+        ticks = tick_ops.enrich(held.selectExpr(*TICK_BUFFER), due, seconds)
         concurrently(
             data.spark,
             [
@@ -131,18 +148,20 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
                 lambda: out.signals().upsert(due, CANDLE_KEY, scope=due, tag=tag),
             ],
         )
+        if feed:
+            collector.extend_feed(out, ticks, due)
         if waiting.exists() or not input_ended:
-            waiting.replace(tick_ops.with_overlapped_slots(candles.where("resolved_at > now")), tag)
+            waiting.replace(tick_ops.with_overlapped_slots(candles.where("resolved_at > now"), seconds), tag)
 
     def handle(batch: DataFrame, tag: str) -> None:
         fresh = journal.record(batch, tag)
         rows = journal.lookup(combine(fresh, waiting.read())) if waiting.exists() else journal.related(tag)
         export(rows, tag, pace.all_at_once)
 
-    responses = markets.decode_responses(data.stream("market_responses", pace.files_per_batch))
+    responses = markets.decode_responses(data.stream("market_responses", pace.files_per_batch), seconds)
     streams = merged(
-        tick=tick_ops.with_slot(data.stream("tick_buffer", pace.files_per_batch), "datetime"),
-        response=tick_ops.with_overlapped_slots(responses),
+        tick=tick_ops.with_slot(data.stream("tick_buffer", pace.files_per_batch), "datetime", seconds),
+        response=tick_ops.with_overlapped_slots(responses, seconds),
     )
     run(streams, handle, out, pace)
     if pace.every is None and waiting.exists() and not waiting.read().isEmpty():
@@ -152,7 +171,7 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFram
 
 def track_latest_tick(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
     """Keep each series' newest tick in the JSON snapshot. The state is one row per series."""
-    snapshot = out.latest_ticks(LATEST_TICK)
+    snapshot = out.as_only_writer().latest_ticks(LATEST_TICK)
     newest = tick_ops.newest_per_series(data.stream("tick_buffer", pace.files_per_batch))
     run(newest, lambda changed, _: snapshot.upsert(changed, ["series"]), out, pace, "update")
     return snapshot.read()
