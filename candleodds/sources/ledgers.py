@@ -24,11 +24,16 @@ def current_layout(stored: DataFrame, *keep: str) -> DataFrame:
     return project(stored, *keep, **{name: move if name == "pct_change_binance" else name for name in schemas.LEDGER})
 
 
+def named_strategy(fallback: str | None = UNKNOWN_STRATEGY) -> str:
+    """A trade's strategy, or ``fallback`` where that is null or empty."""
+    return f"IF(strategy_id != '', strategy_id, {literal(fallback)})"
+
+
 def conform_trades(stored: DataFrame, strategy: str | None = UNKNOWN_STRATEGY) -> DataFrame:
     """Also fill in what old ledgers did not record: the ``strategy``, and why a settled trade closed."""
     return add_columns(
         current_layout(stored),
-        strategy_id=f"IF(strategy_id != '', strategy_id, {literal(strategy)})",
+        strategy_id=named_strategy(strategy),
         exit_reason="coalesce(exit_reason, IF(pnl IS NOT NULL, 'resolved', NULL))",
     )
 
