@@ -91,13 +91,14 @@ def map_slices(
     return df.mapInArrow(lambda batches: (pa.record_batch(kernel(rows)) for rows in sliced(batches, limit)), schema)
 
 
-def join_results(docs: DataFrame, results: DataFrame, **key: str) -> DataFrame:
-    """Left-join checkpointed ``results`` to ``docs`` by a computed key, salting hot keys.
+def wrap(docs: DataFrame, **key: str) -> DataFrame:
+    """A computed key, and the documents' columns in the struct ``row``, where their names cannot clash."""
+    return docs.select(F.struct("*").alias("row"), *(F.expr(sql).alias(name) for name, sql in key.items()))
 
-    The documents' columns travel in the struct ``row``, where their names cannot clash with others.
-    """
-    rows = docs.select(F.struct("*").alias("row"), *(F.expr(sql).alias(name) for name, sql in key.items()))
-    return join_by_key(rows, results, list(key), "row.doc_id", "left")
+
+def join_results(docs: DataFrame, results: DataFrame, **key: str) -> DataFrame:
+    """Left-join checkpointed ``results`` to the wrapped ``docs`` by a computed key, salting hot keys."""
+    return join_by_key(wrap(docs, **key), results, list(key), "row.doc_id", "left")
 
 
 def unwrap(joined: DataFrame, **computed: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleodds.functions.expressions import add_columns, add_once, aggregate, project
-from candleodds.llm.corpus import DOCUMENT, as_ratio, checkpoint, join_results, on_all_cores, unwrap
+from candleodds.llm.corpus import DOCUMENT, as_ratio, checkpoint, on_all_cores, unwrap, wrap
 from candleodds.operators.skew import join_by_key
 from candleodds.sources.scratch import release
 
@@ -185,7 +185,9 @@ def _later_matches(later: DataFrame, earlier: DataFrame, words: DataFrame, ratio
 
 def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Put each text together from its ``kept`` lines and those without words."""
-    split = project(join_results(docs, kept, doc=DOCUMENT), "row", "kept", lines="split(row.text, '\\n')")
+    # Nearly every document has a row in `kept`, so there is no point in asking whether it may be broadcast.
+    joined = wrap(docs, doc=DOCUMENT).join(kept, "doc", "left")
+    split = project(joined, "row", "kept", lines="split(row.text, '\\n')")
     is_blank = f"trim(LEADING ' {''.join(_OTHER_SPACE)}' FROM line) = ''"
     blank = f"array_compact(transform(lines, (line, line_no) -> IF({is_blank}, line_no, NULL)))"
     numbers = f"sort_array(concat(coalesce(kept, array()), {blank}))"
