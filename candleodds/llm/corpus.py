@@ -39,8 +39,8 @@ _PACKED_ROWS = {
 }
 
 
-def checkpoint(df: DataFrame, packed: bool = False) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return a scan of it.
+def checkpoint(df: DataFrame, packed: bool = False, **options: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, with any Parquet ``options``, and return a scan of it.
 
     The shuffle files behind it are freed at once rather than at some later garbage collection.
     """
@@ -48,7 +48,7 @@ def checkpoint(df: DataFrame, packed: bool = False) -> DataFrame:
     before = conf.get(_SHUFFLE_CLEANUP_SETTING)
     conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return stage(df, **(_PACKED_ROWS if packed else {}))
+        return stage(df, **(_PACKED_ROWS if packed else {}), **options)
     finally:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 

@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleodds.functions.expressions import add_columns, add_once, aggregate, project
+from candleodds.functions.expressions import add_columns, aggregate, project
 from candleodds.llm.corpus import DOCUMENT, as_ratio, checkpoint, on_all_cores, unwrap, wrap
 from candleodds.operators.skew import join_by_key
 from candleodds.sources.scratch import release
@@ -23,10 +23,6 @@ from candleodds.sources.scratch import release
 RARITY_SLOTS = 1 << 20
 
 _OTHER_SPACE = ("\\t", "\\r", "\\u000B", "\\u000C")
-_HAS_OTHER_SPACE = " OR ".join(f"contains(line, '{space}')" for space in _OTHER_SPACE)
-# Splitting at one character is several times quicker than at a pattern, and mostly enough.
-_PIECES = f"IF({_HAS_OTHER_SPACE}, split(line, r'\\s'), split(line, ' '))"
-_WORDS = f"array_except({_PIECES}, array(''))"
 
 # One 64-bit bitmap tells lines of up to this many words apart. Longer ones get four more.
 _NARROW_WORDS = 96
@@ -63,58 +59,55 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, *, rarity_slots
 def _kept_lines(docs: DataFrame, ratio: Fraction, rarity_slots: int) -> DataFrame:
     """A checkpoint of the numbers of each document's lines that have words and no earlier match."""
     texts = on_all_cores(project(docs, "text", doc=DOCUMENT))
-    sets = checkpoint(_distinct_lines(texts, ratio, rarity_slots))
-    suspects = _suspects(sets, ratio)
-    words = _words_of(texts, suspects)
+    sets = checkpoint(_distinct_lines(texts), compression="zstd")
+    suspects = _suspects(sets, ratio, rarity_slots)
+    lines = _lines_of(texts, suspects)
 
     # In a crowd of similar lines nearly all match its first or its most copied line. Trying those
     # first leaves few lines to be compared with all their predecessors.
     posting = "struct(set_id, place, size, reach, bitmap, wide_bitmap)"
     leaders = f"array(min_by({posting}, place), min_by({posting}, struct(-copies, place)))"
-    leaders = aggregate(suspects, ["token"], leaders=leaders).selectExpr("token", "inline(array_distinct(leaders))")
-    followers = checkpoint(_later_matches(suspects, leaders, words, ratio))
-    others = _later_matches(suspects.join(followers, "set_id", "left_anti"), suspects, words, ratio)
+    leaders = aggregate(suspects, ["key"], leaders=leaders)
+    leaders = checkpoint(leaders.selectExpr("key", "inline(array_distinct(leaders))"))
+    followers = checkpoint(_later_matches(suspects, leaders, lines, ratio))
+    others = _later_matches(suspects.join(followers, "set_id", "left_anti"), suspects, lines, ratio)
     removed = checkpoint(followers.union(others))
 
     staying = join_by_key(sets.select("set_id", "place.*"), removed, ["set_id"], "set_id", "left_anti")
     kept = checkpoint(aggregate(staying, ["doc"], kept="collect_list(line_no)"))
-    release(sets, suspects, words, followers, removed)
+    release(sets, suspects, lines, leaders, followers, removed)
     return kept
 
 
-def _distinct_lines(texts: DataFrame, ratio: Fraction, slots: int) -> DataFrame:
-    """Each distinct line with words: its first ``place``, ``copies``, ``size``, ``prefix`` and bitmaps.
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each distinct line with words: its first ``place``, its number of ``copies`` and its ``tokens``.
 
     A token is a word's 32-bit hash. Words that collide stay two tokens, which can only add candidates.
     """
-    lines = texts.selectExpr("doc", "posexplode(split(text, '\\n')) AS (line_no, line)")
-    placed = project(lines, "line", place="struct(doc, line_no)", digest="xxhash64(line)")
-    hashed = add_once(placed, "tokens", f"transform({_WORDS}, word -> hash(word))")
-    by_rarity = f"sort_array(transform(tokens, token -> coalesce(rarity[pmod(token, {slots})] + token, 0L)))"
-    least_overlap = f"(size(tokens) * {ratio.numerator}L + {ratio.denominator - 1}) DIV {ratio.denominator}"
-    prefix_length = f"int(size(tokens) - {least_overlap} + {_shared_in_prefix('size(tokens)', ratio)})"
-    quarters = ", ".join(_bitmap(f"filter(tokens, token -> token & 192 = {64 * quarter})") for quarter in range(4))
-    described = project(
-        hashed.withColumn("rarity", _rarity_by_slot(lines, slots)),
-        "place",
-        "digest",
-        size="size(tokens)",
-        prefix=f"slice({by_rarity}, 1, {prefix_length})",
-        bitmap=_bitmap("tokens"),
-        wide_bitmap=f"IF(size(tokens) > {_NARROW_WORDS}, array({quarters}), NULL)",
+    hashed = project(
+        texts.selectExpr("doc", "posexplode(split(text, '\\n')) AS (line_no, line)"),
+        place="struct(doc, line_no)",
+        digest="xxhash64(line)",
+        checksum="crc32(line)",
+        tokens=f"transform({_words('line')}, word -> hash(word))",
     )
-    alike = {name: f"first({name})" for name in ("size", "prefix", "wide_bitmap")}
-    distinct = aggregate(described, ["digest", "bitmap"], place="min(place)", copies="count(*)", **alike)
-    return add_columns(distinct.where("size > 0").drop("digest"), set_id="monotonically_increasing_id()")
+    distinct = aggregate(hashed, ["digest", "checksum"], place="min(place)", copies="count(*)", tokens="first(tokens)")
+    worded = distinct.where("size(tokens) > 0")
+    return project(worded, "place", "copies", "tokens", size="size(tokens)", set_id="monotonically_increasing_id()")
 
 
-def _rarity_by_slot(lines: DataFrame, slots: int) -> Column:
-    """An array with the logarithm of each slot's count over all lines, shifted above a token's 32 bits."""
-    used = lines.selectExpr(f"explode({_PIECES}) AS word").selectExpr(f"pmod(hash(word), {slots}) AS slot")
-    every = lines.sparkSession.range(slots).selectExpr("int(id) AS slot")
+def _rarity_by_slot(sets: DataFrame, slots: int) -> DataFrame:
+    """One array with the logarithm of each slot's count over all distinct lines, shifted above a token's 32 bits."""
+    used = sets.selectExpr("explode(tokens) AS token").selectExpr(f"pmod(token, {slots}) AS slot")
+    every = sets.sparkSession.range(slots).selectExpr("int(id) AS slot")
     entries = aggregate(used.union(every), ["slot"], entry="slot * 256L + floor(4 * log2(count(*)))")
-    in_order = "sort_array(collect_list(entry))"
-    return entries.selectExpr(f"transform({in_order}, entry -> shiftleft(entry % 256, 32))").scalar()
+    return project(entries, rarity="transform(sort_array(collect_list(entry)), entry -> shiftleft(entry % 256, 32))")
+
+
+def _words(line: str) -> str:
+    """A line's distinct words. Splitting at one character is far quicker than at a pattern, and mostly enough."""
+    has_other_space = " OR ".join(f"contains({line}, '{space}')" for space in _OTHER_SPACE)
+    return f"array_except(IF({has_other_space}, split({line}, r'\\s'), split({line}, ' ')), array(''))"
 
 
 def _bitmap(tokens: str) -> str:
@@ -128,58 +121,75 @@ def _shared_in_prefix(size: str, ratio: Fraction) -> str:
 
 
 def _may_match(ratio: Fraction) -> Column:
-    """The filters on two postings, ``a`` and ``b``, of one token."""
+    """The filters on two postings, ``a`` and ``b``, of one key."""
     above, below = ratio.numerator, ratio.denominator
     may_differ = f"(a.size + b.size) * {below - above}L"
     wide_distance = " + ".join(f"bit_count(a.wide_bitmap[{part}] ^ b.wide_bitmap[{part}])" for part in range(4))
     return F.expr(
-        "a.token = b.token AND a.size <= b.reach AND b.size <= a.reach"
-        f" AND bit_count(a.bitmap ^ b.bitmap) * {above + below}L <= {may_differ}"
+        "a.key = b.key AND a.size <= b.reach AND b.size <= a.reach"
+        f" AND coalesce(bit_count(a.bitmap ^ b.bitmap), 0) * {above + below}L <= {may_differ}"
         f" AND coalesce({wide_distance}, 0) * {above + below}L <= {may_differ}"
     )
 
 
-def _suspects(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """A checkpoint of the postings, one per line and prefix token, that have any candidate at all.
+def _postings(sets: DataFrame, rarity: DataFrame, ratio: Fraction, slots: int) -> DataFrame:
+    """A row per line and prefix token, under a ``key`` of the token and a class of sizes.
 
     ``reach`` is the largest partner that the tokens from this position on could satisfy. It is the
-    positional filter and, at the first position, the length filter. The semi join stops at a posting's
-    first candidate, so it lists no pairs.
+    positional filter and, at the first position, the length filter. Two lines meet in the class of the
+    larger, so a line is also listed in the higher classes that it reaches.
     """
     above, below = ratio.numerator, ratio.denominator
-    room = f"least(size, size - position + {_shared_in_prefix('size', ratio)} - 1)"
-    postings = project(
-        sets.selectExpr("*", "posexplode(prefix) AS (position, ranked)"),
+    shared = _shared_in_prefix("size", ratio)
+    by_rarity = f"sort_array(transform(tokens, token -> coalesce(rarity[pmod(token, {slots})] + token, 0L)))"
+    quarters = ", ".join(_bitmap(f"filter(tokens, token -> token & 192 = {64 * quarter})") for quarter in range(4))
+    described = project(
+        sets.withColumn("rarity", rarity.scalar()),
         "set_id",
         "size",
-        "bitmap",
-        "wide_bitmap",
-        token=f"ranked & {(1 << 32) - 1}",
-        reach=f"{room} * {above + below} DIV {above} - size",
+        prefix=f"slice({by_rarity}, 1, int(size - (size * {above}L + {below - 1}) DIV {below} + {shared}))",
+        bitmap=_bitmap("tokens"),
+        wide_bitmap=f"IF(size > {_NARROW_WORDS}, array({quarters}), NULL)",
     )
+    # No prefix is empty. The outer form keeps Spark from computing each again to find that out.
+    listed = described.selectExpr("*", "posexplode_outer(prefix) AS (position, ranked)")
+    room = f"least(size, size - position + {shared} - 1)"
+    listed = add_columns(listed, reach=f"{room} * {above + below} DIV {above} - size")
+    classes = "explode(sequence(int(log2(size)), int(log2(greatest(size, reach)))))"
+    key = "shiftleft(bigint(size_class), 32) | (ranked & 4294967295)"
+    return project(add_columns(listed, size_class=classes), "set_id", "size", "reach", "bitmap", "wide_bitmap", key=key)
+
+
+def _suspects(sets: DataFrame, ratio: Fraction, slots: int) -> DataFrame:
+    """A checkpoint of the postings that have any candidate. The semi join stops at the first, and lists no pairs."""
+    rarity = checkpoint(_rarity_by_slot(sets, slots))
+    postings = _postings(sets, rarity, ratio, slots).hint("merge")
     found = postings.alias("a").join(postings.alias("b"), _may_match(ratio) & F.expr("a.set_id != b.set_id"), "semi")
-    return checkpoint(found.join(sets.select("set_id", "place", "copies"), "set_id"))
+    suspects = checkpoint(found.join(sets.select("set_id", "place", "copies"), "set_id"))
+    release(rarity)
+    return suspects
 
 
-def _words_of(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """A checkpoint of the words of the suspected lines, read from their texts again."""
+def _lines_of(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """A checkpoint of the suspected lines, read from their texts again."""
     places = suspects.select("place.*", "set_id")
     wanted = checkpoint(aggregate(places, ["doc"], wanted="collect_set(struct(line_no, set_id))"))
     split = project(join_by_key(texts, wanted, ["doc"], "doc"), "wanted", lines="split(text, '\\n')")
     lines = project(split.selectExpr("lines", "inline(wanted)"), "set_id", line="lines[line_no]")
-    words = checkpoint(project(lines.dropDuplicates(["set_id"]), "set_id", words=_WORDS))
+    lines = checkpoint(lines.dropDuplicates(["set_id"]))
     release(wanted)
-    return words
+    return lines
 
 
-def _later_matches(later: DataFrame, earlier: DataFrame, words: DataFrame, ratio: Fraction) -> DataFrame:
+def _later_matches(later: DataFrame, earlier: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
     """The ``set_id`` of each line among the postings ``later`` that matches an earlier one among ``earlier``."""
     hits = later.alias("a").join(earlier.alias("b"), _may_match(ratio) & F.expr("b.place < a.place"))
-    hits = project(hits, set_id="a.set_id", other="b.set_id", needed=_shared_in_prefix("least(a.size, b.size)", ratio))
-    candidates = aggregate(hits, ["set_id", "other", "needed"], shared="count(*)").where("shared >= needed")
-    both = candidates.join(project(words, other="set_id", other_words="words"), "other").join(words, "set_id")
-    overlap, sizes = "size(array_intersect(words, other_words))", "(size(words) + size(other_words))"
-    similar = f"{overlap} * {ratio.numerator + ratio.denominator}L >= {sizes} * {ratio.numerator}L"
+    hits = project(hits, set_id="a.set_id", other="b.set_id", size="a.size", other_size="b.size")
+    needed = _shared_in_prefix("least(size, other_size)", ratio)
+    candidates = aggregate(hits, hits.columns, shared="count(*)").where(f"shared >= {needed}")
+    both = candidates.join(project(lines, other="set_id", other_line="line"), "other").join(lines, "set_id")
+    overlap = f"size(array_intersect({_words('line')}, {_words('other_line')}))"
+    similar = f"{overlap} * {ratio.numerator + ratio.denominator}L >= (size + other_size) * {ratio.numerator}L"
     return both.where(similar).select("set_id").distinct()
 
 
