@@ -160,8 +160,8 @@ def _join_cells(sets: DataFrame, ratio: Fraction, cell_shingles: int) -> DataFra
     )
     seats = checkpoint(_seats(placed, ratio, cell_shingles))
     seated = join_by_key(placed.select("cell", "node", "copies", "n_shingles", "tokens"), seats, ["cell"], "node")
-    tasks = seated.groupBy("host", "turn")
-    found = checkpoint(tasks.applyInArrow(lambda rows: _join_in_trie(rows, ratio), "node long, root long, n_links long"))
+    schema = "node bigint, root bigint, n_links bigint"
+    found = checkpoint(seated.groupBy("host", "turn").applyInArrow(lambda rows: _join_in_trie(rows, ratio), schema))
     release(homes, seats)
     return found
 

@@ -69,7 +69,7 @@ def test_a_shuffled_path_and_a_hub_become_stars(spark):
     path = random.Random(0).sample(range(10, 30), 20)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7)]
     roots = connected_components(spark.createDataFrame(links, "node long, root long"))
-    assert bag(roots) == bag([*((node, 10) for node in range(11, 30)), *((node, 100) for node in [*range(101, 200), 500])])
+    assert bag(roots) == bag((dict.fromkeys(range(11, 30), 10) | dict.fromkeys([*range(101, 200), 500], 100)).items())
 
 
 def test_a_threshold_of_zero_is_refused(spark):

@@ -17,7 +17,7 @@ from candleodds.llm.queries import BYTE_RANKS, PIECE_MODEL, tokenizer_file
 from candleodds.llm.token_counts import TokenCounter, count_tokens, load_model
 from tests.llm.corpora import CLASHING, ODD_ROWS, bag, documents
 
-FRAGMENTS = [" ", "   ", "\n", "\r", "▁", "'s", "the", "ing", "a", "12", "<s>", "<0x0A>", "<|endoftext|>", "é", "中", "--"]
+FRAGMENTS = [*" \n\r▁aé中", "   ", "'s", "the", "ing", "12", "--", "<s>", "<0x0A>", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"]), max_size=40).map("".join)
 
 
