@@ -59,7 +59,8 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, *, rarity_slots
 def _kept_lines(docs: DataFrame, ratio: Fraction, rarity_slots: int) -> DataFrame:
     """A checkpoint of the numbers of each document's lines that have words and no earlier match."""
     texts = on_all_cores(project(docs, "text", doc=DOCUMENT))
-    sets = checkpoint(_distinct_lines(texts), compression="zstd")
+    # Hashes hardly compress, and a Parquet dictionary would cost a lookup for each.
+    sets = checkpoint(_distinct_lines(texts), **{"parquet.enable.dictionary": "false"})
     suspects = _suspects(sets, ratio, rarity_slots)
     lines = _lines_of(texts, suspects)
 
