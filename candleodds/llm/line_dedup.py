@@ -99,7 +99,9 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def _rarity_by_slot(sets: DataFrame, slots: int) -> DataFrame:
     """One array with the logarithm of each slot's count over all distinct lines, shifted above a token's 32 bits."""
-    used = sets.selectExpr("explode(tokens) AS token").selectExpr(f"pmod(token, {slots}) AS slot")
+    # A task sends a count for most slots however little it reads, so each core gets just one.
+    shares = sets.coalesce(sets.sparkSession.sparkContext.defaultParallelism)
+    used = shares.selectExpr("explode(tokens) AS token").selectExpr(f"pmod(token, {slots}) AS slot")
     every = sets.sparkSession.range(slots).selectExpr("int(id) AS slot")
     entries = aggregate(used.union(every), ["slot"], entry="slot * 256L + floor(4 * log2(count(*)))")
     return project(entries, rarity="transform(sort_array(collect_list(entry)), entry -> shiftleft(entry % 256, 32))")
