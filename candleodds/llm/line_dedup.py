@@ -24,8 +24,10 @@ RARITY_SLOTS = 1 << 20
 
 _OTHER_SPACE = ("\\t", "\\r", "\\u000B", "\\u000C")
 
-# One 64-bit bitmap tells lines of up to this many words apart. Longer ones get four more.
+# One 64-bit bitmap tells lines of up to this many words apart. Longer ones get one for each quarter of
+# the tokens, of which the fourth follows from the others and is not stored.
 _NARROW_WORDS = 96
+_QUARTERS = ("first_quarter", "second_quarter", "third_quarter")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, *, rarity_slots: int = RARITY_SLOTS) -> DataFrame:
@@ -66,7 +68,7 @@ def _kept_lines(docs: DataFrame, ratio: Fraction, rarity_slots: int) -> DataFram
 
     # In a crowd of similar lines nearly all match its first or its most copied line. Trying those
     # first leaves few lines to be compared with all their predecessors.
-    posting = "struct(set_id, place, size, reach, bitmap, wide_bitmap)"
+    posting = f"struct(set_id, place, size, reach, bitmap, {', '.join(_QUARTERS)})"
     leaders = f"array(min_by({posting}, place), min_by({posting}, struct(-copies, place)))"
     leaders = aggregate(suspects, ["key"], leaders=leaders)
     leaders = checkpoint(leaders.selectExpr("key", "inline(array_distinct(leaders))"))
@@ -113,9 +115,14 @@ def _words(line: str) -> str:
     return f"array_except(IF({has_other_space}, split({line}, r'\\s'), split({line}, ' ')), array(''))"
 
 
-def _bitmap(tokens: str) -> str:
-    """64 bits, of which each token flips one. Two sets differ in no fewer words than their bitmaps in bits."""
-    return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))"
+def _bitmaps() -> dict[str, str]:
+    """64 bits each, of which a token flips one. Two sets differ in no fewer words than their bitmaps in bits."""
+    flipped = "bits ^ shiftleft(1L, token)"
+    bitmaps = {"bitmap": f"aggregate(tokens, 0L, (bits, token) -> {flipped})"}
+    for quarter, name in enumerate(_QUARTERS):
+        step = f"IF(token & 192 = {64 * quarter}, {flipped}, bits)"
+        bitmaps[name] = f"IF(size > {_NARROW_WORDS}, aggregate(tokens, 0L, (bits, token) -> {step}), NULL)"
+    return bitmaps
 
 
 def _shared_in_prefix(size: str, ratio: Fraction) -> str:
@@ -124,13 +131,14 @@ def _shared_in_prefix(size: str, ratio: Fraction) -> str:
 
 
 def _may_match(ratio: Fraction) -> Column:
-    """The filters on two postings, ``a`` and ``b``, of one key."""
+    """The filters on two postings, ``a`` and ``b``, of one key. The one that rejects most pairs comes first."""
     above, below = ratio.numerator, ratio.denominator
     may_differ = f"(a.size + b.size) * {below - above}L"
-    wide_distance = " + ".join(f"bit_count(a.wide_bitmap[{part}] ^ b.wide_bitmap[{part}])" for part in range(4))
+    whole, *quarters = (f"a.{name} ^ b.{name}" for name in ("bitmap", *_QUARTERS))
+    wide_distance = " + ".join(f"bit_count({bits})" for bits in (*quarters, " ^ ".join([whole, *quarters])))
     return F.expr(
-        "a.key = b.key AND a.size <= b.reach AND b.size <= a.reach"
-        f" AND coalesce(bit_count(a.bitmap ^ b.bitmap), 0) * {above + below}L <= {may_differ}"
+        f"a.key = b.key AND coalesce(bit_count({whole}), 0) * {above + below}L <= {may_differ}"
+        " AND a.size <= b.reach AND b.size <= a.reach"
         f" AND coalesce({wide_distance}, 0) * {above + below}L <= {may_differ}"
     )
 
@@ -145,14 +153,12 @@ def _postings(sets: DataFrame, rarity: DataFrame, ratio: Fraction, slots: int) -
     above, below = ratio.numerator, ratio.denominator
     shared = _shared_in_prefix("size", ratio)
     by_rarity = f"sort_array(transform(tokens, token -> coalesce(rarity[pmod(token, {slots})] + token, 0L)))"
-    quarters = ", ".join(_bitmap(f"filter(tokens, token -> token & 192 = {64 * quarter})") for quarter in range(4))
     described = project(
         sets.withColumn("rarity", rarity.scalar()),
         "set_id",
         "size",
         prefix=f"slice({by_rarity}, 1, int(size - (size * {above}L + {below - 1}) DIV {below} + {shared}))",
-        bitmap=_bitmap("tokens"),
-        wide_bitmap=f"IF(size > {_NARROW_WORDS}, array({quarters}), NULL)",
+        **_bitmaps(),
     )
     # No prefix is empty. The outer form keeps Spark from computing each again to find that out.
     listed = described.selectExpr("*", "posexplode_outer(prefix) AS (position, ranked)")
@@ -160,7 +166,7 @@ def _postings(sets: DataFrame, rarity: DataFrame, ratio: Fraction, slots: int) -
     listed = add_columns(listed, reach=f"{room} * {above + below} DIV {above} - size")
     classes = "explode(sequence(int(log2(size)), int(log2(greatest(size, reach)))))"
     key = "shiftleft(bigint(size_class), 32) | (ranked & 4294967295)"
-    return project(add_columns(listed, size_class=classes), "set_id", "size", "reach", "bitmap", "wide_bitmap", key=key)
+    return project(add_columns(listed, size_class=classes), "set_id", "size", "reach", "bitmap", *_QUARTERS, key=key)
 
 
 def _suspects(sets: DataFrame, ratio: Fraction, slots: int) -> DataFrame:
