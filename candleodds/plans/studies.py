@@ -16,7 +16,7 @@ from candleodds.reports import comparison, market, quality
 from candleodds.reports import trades as trade_reports
 from candleodds.reports.trades import HAS_SIDE, STRATEGY, STRATEGY_AND_SIDE
 from candleodds.session import concurrently
-from candleodds.settings import PRIMARY_VENUE
+from candleodds.settings import CANDLE_SECONDS, PRIMARY_VENUE
 from candleodds.sources.ledgers import UNKNOWN_STRATEGY, read_ledger
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
@@ -50,7 +50,7 @@ def data_quality_study(data: Dataset, out: Outputs) -> DataFrame:
     strategies = load_strategies(data.read("strategy_configs"))
     feature_sets = {strategy.strategy_id: strategy.features for strategy in strategies if strategy.features is not None}
     wanted = {"market_id", *TICK_ORDER, *MOVES, *features_used(strategies)}
-    recorded = stage(keep_columns(quality.with_recorded_moves(archive), wanted))
+    recorded = stage(keep_columns(quality.with_recorded_moves(archive, data.candle_seconds), wanted))
     return _publish(
         out,
         {
@@ -72,7 +72,7 @@ def market_study(data: Dataset, out: Outputs) -> DataFrame:
     moves, averages = concurrently(
         data.spark,
         [
-            lambda: stage(market.with_moves(ticks, opens)),
+            lambda: stage(market.with_moves(ticks, opens, data.candle_seconds)),
             lambda: stage(moving_averages(bar_ops.distinct_bars(bars.where(f"venue = '{PRIMARY_VENUE}'")))),
         ],
     )
@@ -81,12 +81,12 @@ def market_study(data: Dataset, out: Outputs) -> DataFrame:
     return _publish(
         out,
         {
-            "stats_by_time_bucket": lambda: market.stats_by_time_bucket(complete),
+            "stats_by_time_bucket": lambda: market.stats_by_time_bucket(complete, candle_seconds=data.candle_seconds),
             "direction_by_moving_average": lambda: market.direction_by_moving_average(averages),
             "direction_by_ema_regime": lambda: market.direction_by_ema_regime(averages),
             "summary": lambda: market.row_attrition(moves),
             "complete_ticks": lambda: complete,
-            "missing_opens": lambda: quality.missing_opens(ticks, opens),
+            "missing_opens": lambda: quality.missing_opens(ticks, opens, data.candle_seconds),
             "closing_direction": lambda: market.closing_direction(closing),
             "closing_move_histogram": lambda: market.closing_move_histogram(closing),
         },
@@ -99,7 +99,8 @@ def model_comparison_study(data: Dataset, out: Outputs, baseline: str = BASELINE
     trades = stage(trade_reports.since_first_trade(read_ledger(data.spark, data.path("trade_ledger"), "pnl"), baseline))
     candles = stage(candle_reports.candle_results(trades))
     named = candles.where(_IS_NAMED)
-    bins = {"edge": Edges(steps(0.0, 0.15, 0.01)), "time": trade_reports.TIME_BINS, "price": trade_reports.PRICE_BINS}
+    times = Edges([edge * data.candle_seconds // CANDLE_SECONDS for edge in trade_reports.TIME_BINS.edges])
+    bins = {"edge": Edges(steps(0.0, 0.15, 0.01)), "time": times, "price": trade_reports.PRICE_BINS}
     return _publish(
         out,
         {

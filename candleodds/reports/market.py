@@ -25,13 +25,13 @@ _LEVEL = literal(1e-10)
 _SIDE_KEY = ("series", "average", "open_side")
 
 
-def with_moves(ticks: DataFrame, opens: DataFrame) -> DataFrame:
+def with_moves(ticks: DataFrame, opens: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Raw ticks with their candle, time left, spread and moves from the exchanges' opens. Nothing is filled."""
     return project(
-        attach_opens(ticks, opens),
+        attach_opens(ticks, opens, candle_seconds),
         *ticks.columns,
         "candle_ts",
-        time_remaining=clock.time_left_in_candle("datetime"),
+        time_remaining=clock.time_left_in_candle("datetime", candle_seconds),
         spread=pricing.denoised(pricing.SPREAD),
         **{move: pricing.move(spot, opening) for move, spot, opening in zip(MOVES, SPOTS, OPENS)},
     )
@@ -62,9 +62,9 @@ def row_attrition(moves: DataFrame) -> DataFrame:
     )
 
 
-def stats_by_time_bucket(complete: DataFrame, seconds: int = 10) -> DataFrame:
+def stats_by_time_bucket(complete: DataFrame, seconds: int = 10, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """The move, quotes and spread described per bucket of time left."""
-    running = complete.where(f"time_remaining < {CANDLE_SECONDS}")
+    running = complete.where(f"time_remaining < {candle_seconds}")
     bucketed = add_columns(running, time_bucket=buckets.floor_to("time_remaining", seconds))
     metrics = {name: name for name in ("pct_change_binance", *QUOTES, "spread")}
     return describe_columns(bucketed, metrics, "metric", ["time_bucket"]).selectExpr(

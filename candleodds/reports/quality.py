@@ -29,7 +29,7 @@ from candleodds.operators.ordered import (
     running_count,
     running_sum,
 )
-from candleodds.settings import VENUES
+from candleodds.settings import CANDLE_SECONDS, VENUES
 from candleodds.sources.schemas import CANDLE_KEY, MOVES, PRICES, SPOTS, TICK_ORDER
 from candleodds.sources.scratch import reusable
 
@@ -130,14 +130,14 @@ def market_ranking(ticks: DataFrame, column: str = "yes_price", places: int = 10
     return top.withColumn("markets_over_20_pct", aggregate(markets, [], n="count_if(pct_null > 20)").scalar())
 
 
-def with_recorded_moves(archive: DataFrame) -> DataFrame:
+def with_recorded_moves(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Add time left and each venue's move as the ticks alone give them, from the market's first price."""
     latest = {f"_latest_{spot}": filled(spot) for spot in SPOTS}
     first = {f"_first_{name}": group_first(name) for name in (*SPOTS, "datetime")}
     return project(
         tick_ops.along_markets(tick_ops.with_current_spot(archive), **latest, **first),
         *archive.columns,
-        time_remaining=clock.time_left_since("datetime", "_first_datetime"),
+        time_remaining=clock.time_left_since("datetime", "_first_datetime", candle_seconds),
         **{move: pricing.move(f"_latest_{spot}", f"_first_{spot}") for move, spot in zip(MOVES, SPOTS)},
     )
 
@@ -214,9 +214,9 @@ def cumulative_valid_rows(
     return along(reusable(flags), [], TICK_ORDER, **counts).selectExpr("seq", "datetime", *counts)
 
 
-def missing_opens(ticks: DataFrame, opens: DataFrame) -> DataFrame:
+def missing_opens(ticks: DataFrame, opens: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
     """Per series and venue: the recorded candles, those without an open, and the first of these."""
-    candles = tick_ops.distinct_candles(ticks).join(opens, list(CANDLE_KEY), "left")
+    candles = tick_ops.distinct_candles(ticks, candle_seconds).join(opens, list(CANDLE_KEY), "left")
     by_venue = ", ".join(f"'{venue}', open_btc_{venue}" for venue in VENUES)
     return aggregate(
         candles.selectExpr(*CANDLE_KEY, f"stack({len(VENUES)}, {by_venue}) AS (venue, open)"),

@@ -225,3 +225,18 @@ def test_a_backtest_follows_the_candle_length_and_keeps_only_the_scratch_that_it
         ledger = backtests.backtest_configured(Dataset(spark, tmp_path, candle_seconds=900), out)
         assert values(ledger, "time_remaining", order="opened_at") == [890, 290, 900]
         assert len(scope.folders) == 1
+
+
+def test_the_market_study_follows_the_candle_length(spark, out, tmp_path):
+    prices = {"yes_price": 0.5, "no_price": 0.5, "btc_binance": 150.0}
+    bar = {"venue": "binance", "high": 200.0, "low": 100.0, "close": 150.0, "volume": 1.0}
+    inputs = {
+        "tick_buffer": [{"datetime": at(second), **prices} for second in (10, 610)],
+        "bar_history": [{"open_time": at(0), "open": 100.0, **bar}, {"open_time": at(600), "open": 200.0, **bar}],
+    }
+    for name, rows in inputs.items():
+        pq.write_table(table_of(spark, schemas.INPUT_TABLES[name], *rows).toArrow(), tmp_path / f"{name}.parquet")
+    assert values(studies.market_study(Dataset(spark, tmp_path, candle_seconds=900), out), "candles") == [1]
+    assert values(out.report("complete_ticks").read(), "pct_change_binance") == [0.5, 0.5]
+    assert set(values(out.report("stats_by_time_bucket").read(), "time_bucket")) == {890, 290}
+    assert set(values(out.report("missing_opens").read(), "candles")) == {1}
