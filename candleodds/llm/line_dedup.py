@@ -23,6 +23,7 @@ from candleodds.sources.scratch import release
 RARITY_SLOTS = 1 << 20
 
 _OTHER_SPACE = ("\\t", "\\r", "\\u000B", "\\u000C")
+_IS_BLANK = f"trim(LEADING ' {''.join(_OTHER_SPACE)}' FROM line) = ''"
 
 # One 64-bit bitmap tells lines of up to this many words apart. Longer ones get one for each quarter of
 # the tokens, of which the fourth follows from the others and is not stored.
@@ -87,16 +88,10 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
     A token is a word's 32-bit hash. Words that collide stay two tokens, which can only add candidates.
     """
-    hashed = project(
-        texts.selectExpr("doc", "posexplode(split(text, '\\n')) AS (line_no, line)"),
-        place="struct(doc, line_no)",
-        digest="xxhash64(line)",
-        checksum="crc32(line)",
-        tokens=f"transform({_words('line')}, word -> hash(word))",
-    )
-    distinct = aggregate(hashed, ["digest", "checksum"], place="min(place)", copies="count(*)", tokens="first(tokens)")
-    worded = distinct.where("size(tokens) > 0")
-    return project(worded, "place", "copies", "tokens", size="size(tokens)", set_id="monotonically_increasing_id()")
+    lines = texts.selectExpr("doc", "posexplode(split(text, '\\n')) AS (line_no, line)").where(f"NOT {_IS_BLANK}")
+    distinct = aggregate(lines, ["line"], place="min(struct(doc, line_no))", copies="count(*)")
+    hashed = project(distinct, "place", "copies", tokens=f"transform({_words('line')}, word -> hash(word))")
+    return add_columns(hashed, size="size(tokens)", set_id="monotonically_increasing_id()")
 
 
 def _rarity_by_slot(sets: DataFrame, slots: int) -> DataFrame:
@@ -207,8 +202,7 @@ def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
     # Nearly every document has a row in `kept`, so there is no point in asking whether it may be broadcast.
     joined = wrap(docs, doc=DOCUMENT).join(kept, "doc", "left")
     split = project(joined, "row", "kept", lines="split(row.text, '\\n')")
-    is_blank = f"trim(LEADING ' {''.join(_OTHER_SPACE)}' FROM line) = ''"
-    blank = f"array_compact(transform(lines, (line, line_no) -> IF({is_blank}, line_no, NULL)))"
+    blank = f"array_compact(transform(lines, (line, line_no) -> IF({_IS_BLANK}, line_no, NULL)))"
     numbers = f"sort_array(concat(coalesce(kept, array()), {blank}))"
     return add_columns(
         add_columns(split, kept=numbers, has_kept_words="kept IS NOT NULL"),
