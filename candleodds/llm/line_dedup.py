@@ -9,6 +9,7 @@ on the words themselves.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ from candleodds.sources.scratch import release
 # Words are counted in this many hashed slots, whatever the corpus. Sharing a slot only blurs the order.
 RARITY_SLOTS = 1 << 20
 
+# So many neighbouring slots are the columns of one group, which keeps a task's counts in the processor's cache.
+_SLOTS_PER_ROW = 16
+
 _OTHER_SPACE = ("\\t", "\\r", "\\u000B", "\\u000C")
 _IS_BLANK = f"trim(LEADING ' {''.join(_OTHER_SPACE)}' FROM line) = ''"
 
@@ -99,9 +103,12 @@ def _rarity_by_slot(sets: DataFrame, slots: int) -> DataFrame:
     # A task sends a count for most slots however little it reads, so each core gets just one.
     shares = sets.coalesce(sets.sparkSession.sparkContext.defaultParallelism)
     used = shares.selectExpr("explode(tokens) AS token").selectExpr(f"pmod(token, {slots}) AS slot")
-    every = sets.sparkSession.range(slots).selectExpr("int(id) AS slot")
-    entries = aggregate(used.union(every), ["slot"], entry="slot * 256L + floor(4 * log2(count(*)))")
-    return project(entries, rarity="transform(sort_array(collect_list(entry)), entry -> shiftleft(entry % 256, 32))")
+    used = project(used, band=f"slot DIV {_SLOTS_PER_ROW}", lane=f"slot % {_SLOTS_PER_ROW}")
+    lanes = {f"lane_{lane}": f"count_if(lane = {lane})" for lane in range(_SLOTS_PER_ROW)}
+    every = sets.sparkSession.range(math.ceil(slots / _SLOTS_PER_ROW)).selectExpr("id AS band")
+    counted = every.join(aggregate(used, ["band"], **lanes), "band", "left")
+    entries = ", ".join(f"shiftleft(floor(4 * log2(1 + coalesce({lane}, 0))), 32)" for lane in lanes)
+    return project(counted, rarity=f"flatten(sort_array(collect_list(struct(band, array({entries}) AS row))).row)")
 
 
 def _words(line: str) -> str:
