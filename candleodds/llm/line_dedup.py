@@ -146,7 +146,7 @@ def _may_match(ratio: Fraction) -> Column:
 
 
 def _postings(sets: DataFrame, rarity: DataFrame, ratio: Fraction, slots: int) -> DataFrame:
-    """A row per line and prefix token, under a ``key`` of the token and a class of sizes.
+    """A row per line and prefix token, under a ``key`` of the token and a class of sizes: their length in bits.
 
     ``reach`` is the largest partner that the tokens from this position on could satisfy. It is the
     positional filter and, at the first position, the length filter. Two lines meet in the class of the
@@ -162,13 +162,15 @@ def _postings(sets: DataFrame, rarity: DataFrame, ratio: Fraction, slots: int) -
         prefix=f"slice({by_rarity}, 1, int(size - (size * {above}L + {below - 1}) DIV {below} + {shared}))",
         **_bitmaps(),
     )
+    classes = f"explode(sequence(length(bin(size)), length(bin(size * {below}L DIV {above}))))"
+    classed = add_columns(described, size_class=classes)
     # No prefix is empty. The outer form keeps Spark from computing each again to find that out.
-    listed = described.selectExpr("*", "posexplode_outer(prefix) AS (position, ranked)")
+    listed = classed.selectExpr("*", "posexplode_outer(prefix) AS (position, ranked)")
     room = f"least(size, size - position + {shared} - 1)"
     listed = add_columns(listed, reach=f"{room} * {above + below} DIV {above} - size")
-    classes = "explode(sequence(int(log2(size)), int(log2(greatest(size, reach)))))"
+    reaching = listed.where("greatest(size, reach) >= shiftleft(1L, size_class - 1)")
     key = "shiftleft(bigint(size_class), 32) | (ranked & 4294967295)"
-    return project(add_columns(listed, size_class=classes), "set_id", "size", "reach", "bitmap", *_QUARTERS, key=key)
+    return project(reaching, "set_id", "size", "reach", "bitmap", *_QUARTERS, key=key)
 
 
 def _suspects(sets: DataFrame, ratio: Fraction, slots: int) -> DataFrame:
