@@ -34,6 +34,9 @@ _IS_BLANK = f"trim(LEADING ' {''.join(_OTHER_SPACE)}' FROM line) = ''"
 _NARROW_WORDS = 96
 _QUARTERS = ("first_quarter", "second_quarter", "third_quarter")
 
+# More suspected lines than this under one prefix token are a crowd. The result does not depend on it.
+_CROWD_LINES = 8
+
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, *, rarity_slots: int = RARITY_SLOTS) -> DataFrame:
     """Remove each line whose word set has a Jaccard similarity of at least ``threshold`` with an earlier one.
@@ -71,19 +74,13 @@ def _kept_lines(docs: DataFrame, ratio: Fraction, rarity_slots: int) -> DataFram
     suspects = _suspects(sets, ratio, rarity_slots)
     lines = _lines_of(texts, suspects)
 
-    # In a crowd of similar lines nearly all match its first or its most copied line. Trying those
-    # first leaves few lines to be compared with all their predecessors.
-    posting = f"struct(set_id, place, size, reach, bitmap, {', '.join(_QUARTERS)})"
-    leaders = f"array(min_by({posting}, place), min_by({posting}, struct(-copies, place)))"
-    leaders = aggregate(suspects, ["key"], leaders=leaders)
-    leaders = checkpoint(leaders.selectExpr("key", "inline(array_distinct(leaders))"))
-    followers = checkpoint(_later_matches(suspects, leaders, lines, ratio))
+    followers = _followers(suspects, lines, ratio)
     others = _later_matches(suspects.join(followers, "set_id", "left_anti"), suspects, lines, ratio)
     removed = checkpoint(followers.union(others))
 
     staying = join_by_key(sets.select("set_id", "place.*"), removed, ["set_id"], "set_id", "left_anti")
     kept = checkpoint(aggregate(staying, ["doc"], kept="collect_list(line_no)"))
-    release(sets, suspects, lines, leaders, followers, removed)
+    release(sets, suspects, lines, followers, removed)
     return kept
 
 
@@ -194,6 +191,22 @@ def _lines_of(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     return lines
 
 
+def _followers(suspects: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
+    """A checkpoint of the lines that match the first or the most copied line of a crowd.
+
+    Nearly all of a crowd do, which leaves few lines to be compared with all their predecessors.
+    """
+    crowds = aggregate(suspects, ["key"], members="count(*)").where(f"members > {_CROWD_LINES}")
+    crowds = checkpoint(crowds.select("key"))
+    crowded = join_by_key(suspects, crowds, ["key"], "set_id", "left_semi")
+    posting = f"struct(set_id, place, size, reach, bitmap, {', '.join(_QUARTERS)})"
+    chosen = f"array(min_by({posting}, place), min_by({posting}, struct(-copies, place)))"
+    leaders = checkpoint(aggregate(crowded, ["key"], chosen=chosen).selectExpr("key", "inline(array_distinct(chosen))"))
+    followers = checkpoint(_later_matches(crowded, leaders, lines, ratio))
+    release(crowds, leaders)
+    return followers
+
+
 def _later_matches(later: DataFrame, earlier: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
     """The ``set_id`` of each line among the postings ``later`` that matches an earlier one among ``earlier``."""
     hits = later.alias("a").join(earlier.alias("b"), _may_match(ratio) & F.expr("b.place < a.place"))
