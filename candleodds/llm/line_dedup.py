@@ -79,7 +79,8 @@ def _kept_lines(docs: DataFrame, ratio: Fraction, rarity_slots: int) -> DataFram
     removed = checkpoint(followers.union(others))
 
     staying = join_by_key(sets.select("set_id", "place.*"), removed, ["set_id"], "set_id", "left_anti")
-    kept = checkpoint(aggregate(staying, ["doc"], kept="collect_list(line_no)"))
+    # A document's lines lie in as many partitions, so lists begun ahead of the shuffle would hold one each.
+    kept = checkpoint(aggregate(staying.repartition("doc"), ["doc"], kept="collect_list(line_no)"))
     release(sets, suspects, lines, followers, removed)
     return kept
 
@@ -182,8 +183,8 @@ def _suspects(sets: DataFrame, ratio: Fraction, slots: int) -> DataFrame:
 
 def _lines_of(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """A checkpoint of the suspected lines, read from their texts again."""
-    places = suspects.select("place.*", "set_id")
-    wanted = checkpoint(aggregate(places, ["doc"], wanted="collect_set(struct(line_no, set_id))"))
+    places = suspects.select("place.*", "set_id").distinct()
+    wanted = checkpoint(aggregate(places, ["doc"], wanted="collect_list(struct(line_no, set_id))"))
     split = project(join_by_key(texts, wanted, ["doc"], "doc"), "wanted", lines="split(text, '\\n')")
     lines = project(split.selectExpr("lines", "inline(wanted)"), "set_id", line="lines[line_no]")
     lines = checkpoint(lines.dropDuplicates(["set_id"]))
