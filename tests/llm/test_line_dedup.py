@@ -44,3 +44,14 @@ def test_a_removed_line_still_removes_later_ones_and_emptied_documents_go(spark)
     kept = drop_repeated_lines(docs, 0.6, rarity_slots=16)
     assert kept.dtypes == docs.dtypes
     assert bag(kept) == bag([(1, "a b c d", 7), (2, "\nnew", 4), (4, " ", 1), (5, None, None)])
+
+
+def test_a_crowd_loses_the_lines_that_match_no_leader_too(spark):
+    # Made up for the test: each line drifts one word further from the first, and all share their rarest words.
+    core, drifting = [f"core{number}" for number in range(8)], [f"drift{number}" for number in range(60)]
+    crowd = [" ".join(core + drifting[start : start + 12]) for start in range(48)]
+    draw = random.Random(3)
+    background = [" ".join(draw.sample(drifting, 30)) for _ in range(150)]
+    rows = [(None, "\n".join(crowd[:24])), *enumerate(draw.sample(crowd[24:], 24) + background)]
+    cleaned = dedup_lines(documents(spark, rows).select("doc_id", "text"), 0.8, rarity_slots=1001)
+    assert bag(cleaned) == bag(by_all_pairs(rows, 4, 5))
