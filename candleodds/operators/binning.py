@@ -56,6 +56,30 @@ class Multiples:
         return add_columns(df.where(f"{value} IS NOT NULL"), **columns)
 
 
+@dataclass(frozen=True)
+class Anchored:
+    """Right-closed bins of one ``width`` that go on in both directions, so that no row is dropped.
+
+    Bin 0 starts at the row's ``origin``, or at ``default`` where that is null or infinite. Edges are
+    rounded to 9 places. A value that is null, or too far out for an int to number its bin, gets a null bin.
+    """
+
+    width: float
+    origin: str
+    default: float
+
+    def assign(self, df: DataFrame, value: str, name: str = "bin") -> DataFrame:
+        origin = f"IF(abs({self.origin}) < double('inf'), {self.origin}, {literal(self.default)})"
+
+        def edge(number: str) -> str:
+            return f"round({origin} + {number} * {literal(self.width)}, 9)"
+
+        # Division only finds the nearest edge. Comparing with it places a value that lies on it.
+        nearest = f"rint(({value} - {origin}) / {literal(self.width)})"
+        binned = add_columns(df, **{name: f"try_cast({nearest} - int({value} <= {edge(nearest)}) AS int)"})
+        return add_columns(binned, **{f"{name}_lo": edge(name), f"{name}_hi": edge(f"({name} + 1L)")})
+
+
 @dataclass(frozen=True)
 class EqualWidth:
     """``count`` bins from the least to the greatest value of each group of ``per``.

@@ -167,14 +167,14 @@ def scenario_candle_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_pnl_by_edge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results by the edge at entry, in bins of one cent, under each what-if filter."""
-    binned = scenarios.scenario_breakdown(*_scenarios(spark, data_dir), "edge", trades.EDGE_BINS)
+    """All trades that pass each what-if filter by their edge, in bins of one cent from the filter's least edge."""
+    binned = scenarios.scenario_breakdown(*_scenarios(spark, data_dir), "edge", scenarios.OWN_EDGE_BINS)
     return binned.selectExpr(*scenarios.SCENARIO_AND_STRATEGY, *_BIN, *_RESULT)
 
 
 def scenario_pnl_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results by the YES price at entry under each what-if filter."""
-    binned = scenarios.scenario_breakdown(*_scenarios(spark, data_dir), "yes_price", trades.PRICE_BINS)
+    """All trades that pass each what-if filter by YES price, in bins of five cents from the filter's least price."""
+    binned = scenarios.scenario_breakdown(*_scenarios(spark, data_dir), "yes_price", scenarios.OWN_PRICE_BINS)
     return binned.selectExpr(*scenarios.SCENARIO_AND_STRATEGY, *_BIN, *_RESULT)
 
 

@@ -1,5 +1,5 @@
 -- Each closed trade once per scenario that it passes.
-SELECT scenario_id, t.*
+SELECT scenario_id, min_edge, min_price, t.*
 FROM filter_scenarios s JOIN ${closed_trades} t ON (s.side IS NULL OR t.side = s.side)
     AND (min_edge IS NULL OR edge >= min_edge) AND (max_edge IS NULL OR edge <= max_edge)
     AND (min_time IS NULL OR time_remaining >= min_time) AND (max_time IS NULL OR time_remaining <= max_time)

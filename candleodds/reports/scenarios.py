@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleodds.functions.expressions import add_columns, aggregate, all_of, combine, literal, project
-from candleodds.operators.binning import Bins
+from candleodds.operators.binning import Anchored, Bins
 from candleodds.operators.distributions import describe
 from candleodds.operators.skew import salted_join
 from candleodds.reports.candles import candle_curve, candle_results, candle_summary
@@ -17,6 +17,10 @@ from candleodds.sources.schemas import FILTER_SCENARIOS
 
 SCENARIO_AND_STRATEGY = ("scenario_id", "strategy_id")
 
+# Bins that are counted from each scenario's own lower bound and reach as far as its trades do.
+OWN_EDGE_BINS = Anchored(0.01, "min_edge", default=0.0)
+OWN_PRICE_BINS = Anchored(0.05, "min_price", default=0.04)
+
 _BOUNDED = {"edge": "edge", "time": "time_remaining", "price": "yes_price", "move": "pct_change_binance"}
 
 # The width of the cells that trades and scenarios are joined on. Each axis has ten, the outer ones unbounded.
@@ -47,8 +51,8 @@ def _cell(name: str, value: str) -> str:
     return f"int(least(greatest({value} / {literal(_CELL_WIDTHS[name])}, 0), 9))"
 
 
-def passing_trades(trades: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Each trade once per scenario that it passes, with that ``scenario_id``.
+def passing_trades(trades: DataFrame, scenarios: DataFrame, *settings: str) -> DataFrame:
+    """Each trade once per scenario that it passes, with that ``scenario_id`` and the named ``settings``.
 
     A scenario is listed under the cells of edge and price that its bounds touch, so a trade is tested
     only against the scenarios of its own cell.
@@ -64,7 +68,7 @@ def passing_trades(trades: DataFrame, scenarios: DataFrame) -> DataFrame:
     else:
         paired = salted_join(located, cells.hint("merge"), list(keys), "trade_id")
     passing = paired.where(_passes({name: f"_scenario.{name}" for name in FILTER_SCENARIOS}))
-    return passing.select(*trades.columns, "_scenario.scenario_id")
+    return passing.select(*trades.columns, *(f"_scenario.{name}" for name in ("scenario_id", *settings)))
 
 
 def scenario_curves(closed: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -74,8 +78,11 @@ def scenario_curves(closed: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 
 def scenario_breakdown(closed: DataFrame, scenarios: DataFrame, value: str, bins: Bins) -> DataFrame:
-    """Per scenario and strategy: the results in each non-empty bin of ``value``."""
-    return breakdown(passing_trades(closed, scenarios), value, bins, SCENARIO_AND_STRATEGY)
+    """Per scenario and strategy: the results in each non-empty bin of ``value``.
+
+    ``bins`` may refer to the scenario's ``min_edge`` and ``min_price``.
+    """
+    return breakdown(passing_trades(closed, scenarios, "min_edge", "min_price"), value, bins, SCENARIO_AND_STRATEGY)
 
 
 def scenario_report(closed: DataFrame, scenarios: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from candleodds.operators.binning import Edges
+from candleodds.queries.ledger import scenario_pnl_by_edge, scenario_pnl_by_price
 from candleodds.reports import candles, comparison, market, scenarios, trades
 from candleodds.sources import schemas
 from candleodds.sources.small import local_table
@@ -292,3 +294,36 @@ def test_twenty_thousand_scenarios_are_all_answered(spark):
     many = many.withColumns({"scenario_id": many.id, "min_edge": many.id / 100_000, "min_price": many.id * 0 + 0.7})
     report = scenarios.scenario_report(_ledger(spark), many.drop("id"))
     assert tuple(report.selectExpr("count(*)", "sum(trades)").first()) == (40_000, 4_001)
+
+
+@pytest.mark.parametrize(
+    ("query", "unbounded", "bounded"),
+    [
+        (
+            scenario_pnl_by_edge,
+            [(-1, -0.01, 0.0, 1, 1), (17, 0.17, 0.18, 1, 2), (29, 0.29, 0.3, 1, 4)],
+            [(15, 0.175, 0.185, 1, 2)],
+        ),
+        (
+            scenario_pnl_by_price,
+            [(-1, -0.01, 0.04, 1, 1), (7, 0.39, 0.44, 1, 2), (19, 0.99, 1.04, 1, 4)],
+            [(-1, 0.35, 0.4, 1, 2)],
+        ),
+    ],
+)
+def test_every_passing_trade_is_in_a_bin_of_its_own_scenario(spark, tmp_path, query, unbounded, bounded):
+    entries = [(0.0, 0.01, 1.0), (0.18, 0.4, 2.0), (0.3, 0.999, 4.0), (None, None, 8.0), (math.inf, math.inf, 16.0)]
+    inputs = {
+        "trade_ledger": [dict(zip(("edge", "yes_price", "pnl"), entry)) for entry in entries],
+        "filter_scenarios": [
+            {"scenario_id": 1},
+            {"scenario_id": 2, "min_edge": 0.025, "max_edge": 0.22, "min_price": 0.4},
+            {"scenario_id": 3, "min_edge": -math.inf, "max_edge": 1.0, "min_price": -math.inf},
+        ],
+    }
+    for name, rows in inputs.items():
+        pq.write_table(table_of(spark, schemas.INPUT_TABLES[name], *rows).toArrow(), tmp_path / f"{name}.parquet")
+    columns = "scenario_id bin bin_lo bin_hi trades total_pnl".split()
+    found = values(query(spark, str(tmp_path)), *columns, order="scenario_id bin")
+    expected = {1: [(None, None, None, 2, 24), *unbounded], 2: bounded, 3: unbounded}
+    assert found == [(scenario, *row) for scenario, rows in expected.items() for row in rows]
