@@ -71,5 +71,5 @@ def stream_retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trade_engine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of the live engine, which retrains weekly while it trades."""
-    return engine.trade_live(Dataset(spark, data_dir), Outputs.temporary(spark), period_seconds=learning.WEEK_SECONDS)
+    """The ledger of the live engine, which retrains each strategy at its own cadence while it trades."""
+    return engine.trade_live(Dataset(spark, data_dir), Outputs.temporary(spark))
