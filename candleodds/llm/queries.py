@@ -73,9 +73,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's log10 probability under a Katz bigram model of four fifths of the corpus, and under unigrams."""
+    """Each text's log10 probability under a Katz trigram model of four fifths of the corpus, and under unigrams."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 5)
-    model = KatzModel.fit(docs.where(f"NOT {held_out}"), order=2)
+    model = KatzModel.fit(docs.where(f"NOT {held_out}"), order=3)
     scores = add_columns(model.score(docs), held_out=held_out, train_tokens=f"{model.totals.tokens}L")
     release(model.counts.rows, model.backoffs.rows)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 
 from candleodds.llm.language_model import FALLBACK_DISCOUNT, LEAST_DISCOUNT, KatzModel, good_turing
+from candleodds.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, documents, families, words_of
 
 
@@ -66,6 +67,14 @@ def test_equals_the_model_in_dictionaries(spark, order):
     assert in_order(scores) == pytest.approx(in_order(plain.row(*row) for row in rows), rel=1e-8)
 
 
+def test_the_ready_made_query_scores_by_trigrams(spark, tmp_path):
+    rows = list(enumerate(["a b c", "d b e", "a b e c"] * 10))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = {row.doc_id: row for row in language_model_scores(spark, str(tmp_path)).collect()}
+    plain = PlainKatz([text for doc_id, text in rows if not scores[doc_id].held_out], order=3)
+    assert [scores[doc_id].score for doc_id, _ in rows] == pytest.approx([plain.row(*row)[-1] for row in rows])
+
+
 def test_probabilities_add_up_to_one_in_a_saved_model(spark, tmp_path):
     texts = ["a b c", "a b d", "b c a e", "f", *["g h"] * 9]
     KatzModel.fit(documents(spark, list(enumerate(texts))), order=3).save(str(tmp_path / "model"))
