@@ -3,7 +3,8 @@
 Equal texts form a group that stays in one shard. A task differences a bounded number of items. If
 there are more, they are first differenced bucket by bucket, and the resulting subsets become the
 indivisible items of the next level. A very large group stays nearly alone in its subset, so the last
-level can still balance it against the rest.
+level can still balance it against the rest. Such coarse items leave the shards a little uneven, so each
+level holds back one task's worth of its own items, and in the end differences them with the shards' totals.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candleodds.functions.expressions import add_columns, aggregate, project
+from candleodds.functions.expressions import add_columns, aggregate, combine, project
 from candleodds.llm.corpus import TEXT, checkpoint, join_results, unwrap
 from candleodds.operators.ordered import along, running_count
 from candleodds.operators.skew import join_by_key
@@ -92,22 +93,41 @@ def _place_groups(rows: DataFrame, shards: int, items_per_shard: int) -> DataFra
     if shards < 1 or items_per_shard < 2:
         raise ValueError("There must be at least one shard, and two items for each.")
 
-    def in_bucket(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("item")
-        return bucket.append_column("shard", pa.array(difference(bucket["size"].to_pylist(), shards)))
-
     items = checkpoint(aggregate(rows, ["item"], size="sum(size)"))
     tasks = math.ceil(items.count() / (shards * items_per_shard))
-    # With fewer buckets than that, the last level would have needlessly few and coarse items.
-    buckets = max(tasks, items_per_shard) if tasks > 1 else 1
-    dealt = add_columns(items, bucket=f"pmod(xxhash64(item), {buckets})").groupBy("bucket")
-    subsets = dealt.applyInArrow(in_bucket, "item bigint, size bigint, bucket bigint, shard int")
-    if buckets == 1:
-        places = checkpoint(subsets.select("item", "shard"))
+    if tasks <= 1:
+        places = checkpoint(_difference_buckets(items, 1, shards).select("item", "shard"))
     else:
+        held_back = f"(pmod(hash(item), {tasks}) = 0)"
+        # With fewer buckets than that, the last level would have needlessly few and coarse items.
+        subsets = _difference_buckets(items.where(f"NOT {held_back}"), max(tasks, items_per_shard), shards)
         members = checkpoint(project(subsets, "size", member="item", item=f"bucket * {shards} + shard"))
         above = _place_groups(members, shards, items_per_shard)
-        places = checkpoint(project(join_by_key(members, above, ["item"], "member"), "shard", item="member"))
-        release(members, above)
+        piled = join_by_key(members, above, ["item"], "member")
+        piled = checkpoint(project(piled, "size", item="member", pile="shard"))
+        places = _even_out(piled, items.where(held_back), shards)
+        release(members, above, piled)
     release(items)
     return places
+
+
+def _even_out(piled: DataFrame, loose: DataFrame, shards: int) -> DataFrame:
+    """A checkpoint of the ``shard`` of each ``item``, from one run over the ``loose`` items and the whole piles."""
+    last = checkpoint(_difference_buckets(combine(loose, aggregate(piled, ["pile"], size="sum(size)")), 1, shards))
+    moved = piled.join(last.where("pile IS NOT NULL").select("pile", "shard").hint("broadcast"), "pile")
+    places = checkpoint(combine(moved, last.where("pile IS NULL")).select("item", "shard"))
+    release(last)
+    return places
+
+
+def _difference_buckets(items: DataFrame, buckets: int, shards: int) -> DataFrame:
+    """Add each item's ``bucket``, and the ``shard`` that it gets when that bucket is differenced alone."""
+    order = [(name, "ascending") for name in items.columns]
+
+    def in_bucket(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by(order)
+        return bucket.append_column("shard", pa.array(difference(bucket["size"].to_pylist(), shards)))
+
+    dealt = add_columns(items, bucket=f"pmod(xxhash64(item), {buckets})")
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*dealt.dtypes, ("shard", "int")])
+    return dealt.groupBy("bucket").applyInArrow(in_bucket, schema)

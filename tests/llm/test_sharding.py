@@ -28,6 +28,16 @@ def test_a_large_group_is_balanced_across_levels(spark):
     assert len({row.shard for row in manifest if row.doc_id >= 3_000}) == 1
 
 
+def test_several_levels_balance_to_less_than_the_shortest_text(spark):
+    draw = random.Random(1)
+    texts = [str(number).ljust(draw.randint(10, 200)) for number in range(4_000)] + ["long" * 3_000]
+    docs = documents(spark, list(enumerate(texts)))
+    manifest = assign_shards(docs, 16, items_per_shard=16).collect()
+    assert sorted(row.doc_id for row in manifest) == list(range(len(texts)))
+    assert np.ptp(np.bincount([row.shard for row in manifest], [row.size for row in manifest])) < 10
+    assert bag(assign_shards(docs.repartition(3), 16, items_per_shard=16).collect()) == bag(manifest)
+
+
 def test_odd_rows_get_gapless_slots_and_files(spark, any_size, tmp_path):
     rows = [*ODD_ROWS, *((doc_id, f"text {doc_id % 9}") for doc_id in range(90))]
     docs = documents(spark, rows)
