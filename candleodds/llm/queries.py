@@ -13,18 +13,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleodds.functions.expressions import add_columns, project
+from candleodds.functions.expressions import add_columns, array_of, literal, project
 from candleodds.llm import byte_bpe
 from candleodds.llm.corpus import TEXT, covered
 from candleodds.llm.decontamination import find_contamination
 from candleodds.llm.jaccard_join import similarity_classes
 from candleodds.llm.language_model import KatzModel
 from candleodds.llm.line_dedup import dedup_lines
+from candleodds.llm.minhash_dedup import minhash_components
 from candleodds.llm.neighbours import VectorIndex
 from candleodds.llm.quality import QualityModel
 from candleodds.llm.sharding import assign_shards
 from candleodds.llm.suffix_dedup import remove_repeats
 from candleodds.llm.token_counts import count_tokens
+from candleodds.llm.whitening import Whitening
 from candleodds.sources.scratch import release
 
 QUALITY_THRESHOLD = 0.7
@@ -144,3 +146,34 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         items_sha256="sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256)",
         contaminated="size(spans) > 0",
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every finite vector, taken in whole steps of 1/256.
+
+    ``n`` is the number of distinct vectors. ``deviation`` is ``n`` squared times a vector's squared distance
+    from their mean: an exact integer, or null where that exceeds 64 bits.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where("forall(embedding, c -> abs(c) < double('inf'))")
+    rows = project(finite, "vec_id", embedding="transform(embedding, c -> floor(256 * double(c)))")
+    model = Whitening.fit(rows, components=4)
+    whitened = model.transform(rows)
+    sums = f"try_cast({array_of(model.sums.tolist())} AS array<bigint>)"
+    gaps = f"zip_with(embedding, {sums}, (x, total) -> try_subtract(try_multiply({model.count}L, nvl(x, 0)), total))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    measured = project(whitened, "vec_id", "whitened", deviation=deviation)
+    return project(
+        measured.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, coordinate)"),
+        "vec_id",
+        component="axis + 1",
+        n=f"{model.count}L",
+        deviation="deviation",
+        whitened="coordinate",
+        explained=f"double({array_of(model.explained.tolist())}[axis])",
+        identity_error=literal(model.identity_error(whitened)),
+    )
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, found by MinHash at a Jaccard similarity of 0.8 between 2-word shingles."""
+    return minhash_components(read_table(spark, data_dir, "documents"), shingle_words=2, threshold=0.8)

@@ -14,6 +14,7 @@ Rows = Sequence[tuple[int | None, str | None]]
 
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING = ("row", "doc", "kept", "spans", "shard", "size", "item", "hit", "stays", "digest", "_salt", "odd.name")
+CLASHING += ("node", "keeper", "learnt", "block")
 
 ODD_ROWS: Rows = [
     (9001, None),
@@ -30,6 +31,9 @@ ODD_ROWS: Rows = [
     (9007, "x" * 20_000),
 ]
 
+# Longer than the slice of text that a task works on at a time.
+OVERSIZED_ROW = (9008, " ".join(f"vast{number % 9973}" for number in range(70_000)))
+
 
 def documents(spark: SparkSession, rows: Rows, id_column: str = "doc_id") -> DataFrame:
     """The rows as a table with further columns, whose names clash with the operators' own."""

@@ -34,6 +34,10 @@ COLUMNS = {
     "benchmark_overlap": (
         "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean"
     ),
+    "whitened_embeddings": (
+        "vec_id:bigint,component:int,n:bigint,deviation:bigint,whitened:double,explained:double,identity_error:double"
+    ),
+    "near_copy_components": "doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean",
 }
 
 
@@ -57,7 +61,9 @@ def test_empty_tables_give_no_rows(runs_on_empty_tables, name):
     runs_on_empty_tables[name,].result()
 
 
-@pytest.mark.parametrize("name", ["deduplicated_lines", "near_duplicate_classes", "benchmark_overlap"])
+@pytest.mark.parametrize(
+    "name", ["deduplicated_lines", "near_duplicate_classes", "benchmark_overlap", "near_copy_components"]
+)
 def test_a_query_equals_its_statement(spark, tables, name):
     folder = tables / "sf0.001"
     with duckdb.connect() as connection:
