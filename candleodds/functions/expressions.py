@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Container, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,3 +88,12 @@ def combine(first: DataFrame, *others: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
+
+
+def per_group(df: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply any callable to each bounded group as an Arrow table. Spark itself takes only annotated functions."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return kernel(group)
+
+    return df.groupBy(*keys).applyInArrow(apply, schema)

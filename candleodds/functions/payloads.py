@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_columns
+from candleodds.session import REPEATED_JSON_KEYS
 
 _DECIMAL_TEXT = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
-
 
 def parse_json(df: DataFrame, /, **texts: str) -> DataFrame:
     """Add each named text as a document for :func:`field`, or as null unless it is well-formed to its end.
@@ -21,7 +20,7 @@ def parse_json(df: DataFrame, /, **texts: str) -> DataFrame:
     A repeated key is well-formed, and its last value counts. Spark offers that only as a session
     setting, which is therefore switched on here.
     """
-    df.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    df.sparkSession.conf.set(*REPEATED_JSON_KEYS)
     marked = add_columns(df, **{f"_{name}_end": f"md5({text})" for name, text in texts.items()})
     parsed = {name: f"""try_parse_json(concat('[', {text}, ',"', _{name}_end, '"]'))""" for name, text in texts.items()}
     whole = {name: f"IF(try_variant_get({name}, '$[1]', 'string') = _{name}_end, {name}, NULL)" for name in texts}

@@ -20,44 +20,42 @@ from candleodds.sources.small import local_table
 Model = LogisticModel | BoostedModel
 
 _METRIC_FIELDS = tuple(f"metrics.{name}" for name in METRICS)
+_ARTIFACT_FIELDS = ("intercept", "weights", "means", "scales")
+
+
+def describe_model(model: Model) -> dict[str, Any]:
+    """The fields of a version's row that hold ``model``."""
+    importance = [{"feature": name, "importance": value} for name, value in zip(model.features, model.importance)]
+    described = {"feature_names": model.features, "feature_importance": importance}
+    if isinstance(model, BoostedModel):
+        return described | {"forest": model.forest}
+    return described | {"artifact": {name: getattr(model, name) for name in _ARTIFACT_FIELDS}}
 
 
 def restore_model(version: Mapping[str, Any]) -> Model:
-    """The model that a row of the registry describes."""
+    """The model that a version's row holds."""
     features = tuple(version["feature_names"])
-    if version.get("model_path"):
-        return BoostedModel.load(version["model_path"], features)
+    if version.get("forest"):
+        importance = [item["importance"] for item in version["feature_importance"]]
+        return BoostedModel(features, bytes(version["forest"]), importance)
     return LogisticModel(features, **version["artifact"])
 
 
 class ModelRegistry:
     """An append-only table of versions in the folder ``name``; a strategy's newest row is its current model.
 
-    A logistic model lives in its row. So do the nodes of boosted trees, which are also saved beside
-    the table in MLlib's format before their row is added.
+    A model lives in its row, so a version is complete as soon as it can be seen.
     """
 
     def __init__(self, out: Outputs, name: str = "models"):
         self.spark = out.spark
-        self.path = out.path(name)
         self.table = out.table(f"{name}/versions", REGISTERED_VERSIONS)
 
     def versions(self) -> DataFrame:
         return self.table.read()
 
-    def save(self, model_id: str, model: Model) -> dict[str, Any]:
-        """Store ``model`` and return the fields that describe it in its version's row."""
-        importance = [{"feature": name, "importance": value} for name, value in zip(model.features, model.importance)]
-        described = {"model_id": model_id, "feature_names": model.features, "feature_importance": importance}
-        if isinstance(model, LogisticModel):
-            artifact = {name: getattr(model, name) for name in ("intercept", "weights", "means", "scales")}
-            return described | {"artifact": artifact}
-        model_path = f"{self.path}/trees/{model_id.rpartition('_')[2]}"
-        model.save(model_path)
-        return described | {"model_path": model_path, "forest": model.forest(self.spark, model_path)}
-
     def register(self, versions: Sequence[Mapping[str, Any]], tag: str | None = None) -> None:
-        """Publish saved versions, all at once."""
+        """Publish versions, all at once."""
         if versions:
             self.table.append(local_table(self.spark, versions, REGISTERED_VERSIONS).coalesce(1), tag)
 
@@ -69,9 +67,13 @@ class ModelRegistry:
 
 
 def has_model(versions: DataFrame) -> str:
-    """The condition under which a row of ``versions`` holds or points to a model."""
-    saved = " OR model_path IS NOT NULL" if "model_path" in versions.columns else ""
-    return f"(artifact IS NOT NULL{saved})"
+    """The condition under which a row of ``versions`` holds a model."""
+    return f"(artifact IS NOT NULL OR {has_trees(versions)})"
+
+
+def has_trees(versions: DataFrame) -> str:
+    """The condition under which that model is a forest."""
+    return "forest IS NOT NULL" if "forest" in versions.columns else "false"
 
 
 def current_versions(configs: DataFrame, versions: DataFrame) -> DataFrame:

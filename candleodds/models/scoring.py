@@ -1,38 +1,31 @@
-"""Applying registered models: to ticks as of their time, and to requests and archives as of now."""
+"""Applying registered models: to ticks as of their time, and to requests and archives as of now.
+
+Strategies and versions stay tables throughout, so there may be any number of either.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from functools import cached_property
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleodds.functions import pricing
-from candleodds.functions.expressions import (
-    add_columns,
-    add_once,
-    aggregate,
-    all_present,
-    array_of,
-    literal,
-    project,
-    struct_of,
-)
+from candleodds.functions.expressions import add_columns, add_once, aggregate, all_present, array_of, literal, project
 from candleodds.models.evaluation import evaluate
 from candleodds.models.logistic import sigmoid
-from candleodds.models.registry import current_versions, has_model
+from candleodds.models.registry import current_versions, has_model, has_trees
 from candleodds.operators.features import neutral_value
 from candleodds.operators.kernels import score_with_forest
 from candleodds.operators.skew import salted_join
-from candleodds.sources.schemas import ENTRY_BOUNDS, FEATURES, ddl
-from candleodds.sources.scratch import stage
-from candleodds.sources.small import local_table
-from candleodds.strategies import StrategyConfig, entry_condition
+from candleodds.sources.schemas import FEATURES, ddl
+from candleodds.sources.scratch import reusable, stage
+from candleodds.strategies import ENTRY_RULES, StrategyConfig, entry_condition, rules_of
 
-# Up to this many rows of versions by epoch, of some 600 bytes each, are broadcast. More are shuffled.
+# Up to this many rows of models, of some 600 bytes each, are broadcast. More are shuffled.
 BROADCAST_VERSIONS_SETTING = "spark.candleodds.broadcastVersions"
 DEFAULT_BROADCAST_VERSIONS = 100_000
 
@@ -41,167 +34,196 @@ REQUIRED_REQUEST_FIELDS = ("market_id", "yes_price", "no_price", "btc_binance",
 # Epochs get longer rather than exceed about this number, which bounds the list of their starts.
 _MAX_EPOCHS = 100_000
 
+# Versions that fill more than this share of a broadcast are first narrowed to the time of the ticks.
+_NARROW_ABOVE = 0.1
+
 # A task scores about this many rows at a time with one version's trees.
 _ROWS_PER_FOREST = 20_000
 
-_RULES = ENTRY_BOUNDS | {"include_min_price": "boolean", "nonzero_move": "boolean"}
-_STRATEGIES = {"strategy_id": "string", "features": "array<string>", "layout": "int", "stop_loss_delta": "double"}
+Strategies = DataFrame | Sequence[StrategyConfig]
 
 
-def _own_column(feature: str) -> str:
-    return feature if feature in FEATURES else "NULL"
+def _own_column(feature: str | None) -> str:
+    return feature or "NULL"
 
 
-class _Scorer:
-    """One formula for the logistic models of all strategies, with each version's numbers as columns.
+def _model_fields(versions: DataFrame, usable: str = "true") -> dict[str, str]:
+    """What scoring needs of a strategy's version; nulls unless it is ``usable``."""
+    fields = {name: name for name in ("model_id", "features", "artifact")} | {"has_trees": has_trees(versions)}
+    return {name: f"IF({usable}, {sql}, NULL)" for name, sql in fields.items()}
 
-    A strategy's ``layout`` is the number of its ordered feature list, and picks each term's feature.
-    """
 
-    def __init__(self, strategies: Sequence[StrategyConfig], versions: DataFrame):
-        self.strategies, self.versions = strategies, versions
-        self.layouts = list(dict.fromkeys(tuple(strategy.features or ()) for strategy in strategies))
-        self.places = range(max(map(len, self.layouts), default=0))
-
-    def strategy_table(self, spark: SparkSession) -> DataFrame:
-        def row(strategy: StrategyConfig) -> dict:
-            layout = self.layouts.index(tuple(strategy.features or ()))
-            return asdict(strategy) | asdict(strategy.entry_rules) | {"layout": layout}
+class _Scorer:
+    """One formula for the logistic models of a table of ``_model_fields``, with each one's numbers as columns.
 
-        return local_table(spark, map(row, self.strategies), _STRATEGIES | _RULES)
+    A term's ``source`` is the place of its feature in ``FEATURES``, from 1, or 0 for an unknown one.
+    """
 
-    def model_columns(self, versions: DataFrame) -> dict[str, str]:
-        """What scoring needs of a version. Terms beyond the end of its feature list come to 0."""
-        columns = {"model_id": "model_id", "layout": "layout", "intercept": "artifact.intercept"}
-        for place in self.places:
+    def __init__(self, models: DataFrame, versions: DataFrame):
+        self._versions = versions
+        self._limit = int(models.sparkSession.conf.get(BROADCAST_VERSIONS_SETTING, str(DEFAULT_BROADCAST_VERSIONS)))
+        self.size, self.strategies, self._any_trees, longest, *used = models.selectExpr(
+            "count(*)",
+            "count(DISTINCT strategy_id)",
+            "bool_or(has_trees)",
+            "greatest(max(size(features)), 1)",
+            *(f"bool_or(array_contains(features, '{name}'))" for name in FEATURES),
+        ).first()
+        self._places = range(longest)
+        self._sources = {0: None} | {source + 1: name for source, name in enumerate(FEATURES) if used[source]}
+
+        columns = {"intercept": "artifact.intercept", "terms": "size(features)"}
+        for place in self._places:
+            # Terms beyond the end of a feature list come to 0.
+            source = f"coalesce(int(array_position({array_of(FEATURES)}, get(features, {place}))), 0)"
+            columns[f"source{place}"] = f"IF({place} < size(features), {source}, -1)"
             for name in ("weights", "means", "scales"):
                 padding = int(name == "scales")
                 columns[f"{name}{place}"] = f"IF({place} < size(features), get(artifact.{name}, {place}), {padding})"
-        if "model_path" in versions.columns:
-            columns |= {"has_trees": "model_path IS NOT NULL"}
-        return columns
-
-    def predict(self, paired: DataFrame, value_of: Callable[[str], str] = _own_column) -> DataFrame:
-        """Add ``predicted_prob`` to rows that carry :meth:`model_columns`; null where it cannot be computed."""
-        if "has_trees" not in paired.columns:
-            return add_once(paired, "predicted_prob", self._probability(value_of))
-        paired = stage(paired)
-        by_formula = add_once(paired.where("has_trees IS NOT TRUE"), "predicted_prob", self._probability(value_of))
-        return by_formula.unionByName(self._predict_by_trees(paired.where("has_trees"), value_of))
-
-    def _predict_by_trees(self, paired: DataFrame, value_of: Callable[[str], str]) -> DataFrame:
+        self.models = add_columns(models, **columns).drop("features", "artifact")
+
+    def attach(self, rows: DataFrame, models: DataFrame, size: int, key: str, row_id: str, how: str) -> DataFrame:
+        """Join ``rows`` to at most ``size`` rows of models."""
+        if size <= self._limit:
+            return rows.join(F.broadcast(models), key, how)
+        return salted_join(rows, models.hint("merge"), [key], row_id, how)
+
+    def predict(self, paired: DataFrame, value_of: Callable[[str | None], str] = _own_column) -> DataFrame:
+        """Add ``predicted_prob`` to rows that carry a model; where it cannot be computed, it is null or they go."""
+        values = " ".join(f"WHEN {source} THEN double({value_of(name)})" for source, name in self._sources.items())
+        inputs = [f"CASE source{place} {values} ELSE 0D END" for place in self._places]
+        terms = " + ".join(f"try_divide(weights{n} * ({x} - means{n}), scales{n})" for n, x in enumerate(inputs))
+        formula = f"nanvl({sigmoid(f'intercept + ({terms})')}, NULL)"
+        if not self._any_trees:
+            return add_once(paired, "predicted_prob", formula)
+        by_formula = add_once(paired.where("has_trees IS NOT TRUE"), "predicted_prob", formula)
+        return by_formula.unionByName(self._predict_by_trees(paired.where("has_trees"), inputs))
+
+    def _predict_by_trees(self, paired: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Group each version's complete rows, a bounded number at a time, with its forest. One pass serves all."""
-        inputs = (f"array({', '.join(f'double({value_of(name)})' for name in names)})" for names in self.layouts)
-        inputs = " ".join(f"WHEN {layout} THEN {sql}" for layout, sql in enumerate([*inputs, "array(0D)"]))
-        rows = add_columns(paired, _inputs=f"CASE layout {inputs} END").where("forall(_inputs, x -> x IS NOT NULL)")
-        in_use = stage(aggregate(rows, ["model_id"], _turns=f"ceil(count(*) / {_ROWS_PER_FOREST})"))
-        rows = add_columns(rows.join(in_use, "model_id"), _turn=f"pmod(xxhash64({', '.join(paired.columns)}), _turns)")
-        forests = self.versions.where("forest IS NOT NULL").join(in_use, "model_id")
+        rows = add_once(paired, "_inputs", f"slice(array({', '.join(inputs)}), 1, terms)")
+        rows = rows.where("forall(_inputs, x -> x IS NOT NULL)")
+        in_use = stage(aggregate(paired, ["model_id"], _turns=f"ceil(count(*) / {_ROWS_PER_FOREST})"))
+        rows = self.attach(rows, in_use, self.size, "model_id", "_inputs", "inner")
+        rows = add_columns(rows, _turn=f"pmod(xxhash64({', '.join(paired.columns)}), _turns)")
+        forests = self._versions.where("forest IS NOT NULL").join(in_use, "model_id")
         forests = project(forests, "forest", _version="model_id", _turn="explode(sequence(0, _turns - 1))")
         grouped = rows.groupBy("model_id", "_turn").cogroup(forests.groupBy("_version", "_turn"))
         schema = ddl(dict(rows.drop("_inputs").dtypes) | {"predicted_prob": "double"})
         return grouped.applyInArrow(score_with_forest, schema).select(*paired.columns, "predicted_prob")
 
-    def _probability(self, value_of: Callable[[str], str]) -> str:
-        def term(place: int) -> str:
-            values = (value_of(names[place]) if place < len(names) else "0" for names in self.layouts)
-            value = " ".join(f"WHEN {layout} THEN {sql}" for layout, sql in enumerate(values))
-            return f"try_divide(weights{place} * (CASE layout {value} END - means{place}), scales{place})"
-
-        terms = " + ".join(map(term, self.places)) or "0"
-        return f"nanvl({sigmoid(f'intercept + ({terms})')}, NULL)"
-
-
-def _reigns(features: DataFrame, scorer: _Scorer) -> DataFrame:
-    """The usable versions that are in force during any of the ticks' time, ``_since`` and ``_until`` when."""
-    versions = scorer.versions
-    timeline = project(
-        versions.join(F.broadcast(scorer.strategy_table(features.sparkSession)), F.expr("config_id = strategy_id")),
-        "strategy_id",
-        "stop_loss_delta",
-        *_RULES,
-        **scorer.model_columns(versions),
-        _usable=f"{has_model(versions)} AND feature_names = features",
-        _since="unix_micros(trained_at)",
-        _until="lead(unix_micros(trained_at)) OVER (PARTITION BY strategy_id ORDER BY trained_at, model_id)",
-    )
-    first, last = map(literal, features.selectExpr("unix_micros(min(datetime))", "unix_micros(max(datetime))").first())
-    return timeline.where(f"_usable AND _since <= {last} AND coalesce(_until > greatest(_since, {first}), true)")
-
 
-def _pair_with_versions(features: DataFrame, scorer: _Scorer) -> DataFrame:
-    """Each tick once for every strategy whose version in force at that tick is usable.
+class _Reigns:
+    """Usable versions, each in force ``_since`` and ``_until`` a time, arranged to meet the ticks of that time.
 
     Time is cut into epochs in which about as many reigns begin as there are strategies, and each reign
     is listed under its epochs. That about doubles the versions, and a tick meets about two a strategy.
     """
-    reigns, strategies = _reigns(features, scorer), max(len(scorer.strategies), 1)
-    stride = max(strategies, math.ceil(scorer.versions.count() / _MAX_EPOCHS))
-    starts_epoch = f"pmod(xxhash64(model_id), {stride}) = 0"
-    count, starts = reigns.selectExpr("count(*)", f"collect_set(IF({starts_epoch}, double(_since), NULL))").first()
-    splits = [-math.inf, *sorted(starts or [0.0]), math.inf]
-
-    def with_epoch(rows: DataFrame, name: str, micros: str) -> DataFrame:
-        epochs = Bucketizer(splits=splits, inputCol="_micros", outputCol=name)
+
+    def __init__(self, reigns: DataFrame, versions: DataFrame):
+        self.scorer = _Scorer(reigns, versions)
+
+    @cached_property
+    def _splits(self) -> list[float]:
+        stride = max(self.scorer.strategies, math.ceil(self.scorer.size / _MAX_EPOCHS), 1)
+        starts = self.scorer.models.where(f"pmod(xxhash64(model_id), {stride}) = 0").selectExpr("double(_since)")
+        return [-math.inf, *sorted({start for (start,) in starts.collect()} or {0.0}), math.inf]
+
+    def pair(self, features: DataFrame) -> DataFrame:
+        """Each tick once for every strategy that has a reign at its time."""
+        reigns = self.scorer.models
+        spanning = self._with_epoch(reigns, "_first", "_since")
+        spanning = self._with_epoch(spanning, "_last", "coalesce(_until, double('inf'))")
+        by_epoch = project(spanning, *reigns.columns, _epoch="explode(sequence(_first, _last))")
+        # A strategy's reigns do not overlap, so each start of an epoch adds at most one row for it.
+        size = self.scorer.size + self.scorer.strategies * (len(self._splits) - 2)
+        ticks = self._with_epoch(features, "_epoch", "unix_micros(datetime)")
+        paired = self.scorer.attach(ticks, by_epoch, size, "_epoch", "seq", "inner")
+        return paired.where("unix_micros(datetime) >= _since AND coalesce(unix_micros(datetime) < _until, true)")
+
+    def _with_epoch(self, rows: DataFrame, name: str, micros: str) -> DataFrame:
+        epochs = Bucketizer(splits=self._splits, inputCol="_micros", outputCol=name)
         return add_columns(epochs.transform(add_columns(rows, _micros=f"double({micros})")), **{name: f"int({name})"})
 
-    spanning = with_epoch(with_epoch(reigns, "_first", "_since"), "_last", "coalesce(_until, double('inf'))")
-    by_epoch = project(spanning, *reigns.columns, _epoch="explode(sequence(_first, _last))")
-    ticks = with_epoch(features, "_epoch", "unix_micros(datetime)")
-    limit = int(features.sparkSession.conf.get(BROADCAST_VERSIONS_SETTING, str(DEFAULT_BROADCAST_VERSIONS)))
-    # A strategy's reigns do not overlap, so each start of an epoch adds at most one row for it.
-    if count + strategies * (len(splits) - 2) <= limit:
-        paired = ticks.join(F.broadcast(by_epoch), "_epoch")
-    else:
-        paired = salted_join(ticks, by_epoch.hint("merge"), ["_epoch"], "seq")
-    return paired.where("unix_micros(datetime) >= _since AND coalesce(unix_micros(datetime) < _until, true)")
 
+class ModelsInForce:
+    """Which version each strategy trades on at any time. Prepare it once, and score batch after batch with it.
 
-def strategy_signals(features: DataFrame, strategies: Sequence[StrategyConfig], versions: DataFrame) -> DataFrame:
+    A version is in force from its ``trained_at`` until the next one's. An unusable one silences its strategy.
+    """
+
+    def __init__(self, strategies: Strategies, versions: DataFrame):
+        timeline = project(
+            versions.join(rules_of(versions.sparkSession, strategies), F.expr("config_id = strategy_id")),
+            *("strategy_id", "stop_loss_delta", *ENTRY_RULES),
+            **_model_fields(versions),
+            _usable=f"{has_model(versions)} AND feature_names = features",
+            _since="unix_micros(trained_at)",
+            _until="lead(unix_micros(trained_at)) OVER (PARTITION BY strategy_id ORDER BY trained_at, model_id)",
+        )
+        self._versions = versions
+        self._timeline = reusable(timeline.where("_usable AND coalesce(_until > _since, _since IS NOT NULL)"))
+        self._all_reigns = _Reigns(self._timeline, versions)
+
+    def signals(self, features: DataFrame) -> DataFrame:
+        """Score serving features for every strategy with the version then in force, and test its entry rules."""
+        return self._score(features, "true")
+
+    def entries(self, features: DataFrame) -> DataFrame:
+        """The ``tradeable`` ones of :meth:`signals`. Ticks at the wrong time or price are not even scored."""
+        possible = entry_condition({name: name for name in ENTRY_RULES}, scored=False)
+        return self._score(features, possible).where("tradeable")
+
+    def _score(self, features: DataFrame, condition: str) -> DataFrame:
+        reigns = self._reigns_for(features)
+        scored = reigns.scorer.predict(reigns.pair(features).where(condition)).where("predicted_prob IS NOT NULL")
+        return project(
+            add_columns(scored, edge=pricing.EDGE),
+            *(*features.columns, "strategy_id", "model_id", "stop_loss_delta", "predicted_prob", "edge"),
+            tradeable=entry_condition({name: name for name in ENTRY_RULES}),
+        )
+
+    def _reigns_for(self, features: DataFrame) -> _Reigns:
+        limit = int(features.sparkSession.conf.get(BROADCAST_VERSIONS_SETTING, str(DEFAULT_BROADCAST_VERSIONS)))
+        if self._all_reigns.scorer.size <= _NARROW_ABOVE * limit:
+            return self._all_reigns
+        span = features.selectExpr("unix_micros(min(datetime))", "unix_micros(max(datetime))").first()
+        first, last = map(literal, span)
+        return _Reigns(self._timeline.where(f"_since <= {last} AND coalesce(_until > {first}, true)"), self._versions)
+
+
+def strategy_signals(features: DataFrame, strategies: Strategies, versions: DataFrame) -> DataFrame:
     """Score serving features for every strategy with the version then in force, and test its entry rules."""
-    scorer = _Scorer(strategies, versions)
-    scored = scorer.predict(_pair_with_versions(features, scorer)).where("predicted_prob IS NOT NULL")
-    return project(
-        add_columns(scored, edge=pricing.EDGE),
-        *features.columns,
-        "strategy_id",
-        "model_id",
-        "stop_loss_delta",
-        "predicted_prob",
-        "edge",
-        tradeable=entry_condition({name: name for name in _RULES}),
-    )
+    return ModelsInForce(strategies, versions).signals(features)
 
 
-def _current_models(scorer: _Scorer, versions: DataFrame) -> DataFrame:
-    """One row per strategy, whose model columns are null unless its latest version is usable."""
-    current = current_versions(scorer.strategy_table(versions.sparkSession), versions)
-    usable = {name: f"IF(status = 'usable', {sql}, NULL)" for name, sql in scorer.model_columns(versions).items()}
-    return project(current, "strategy_id", **usable)
+def _current_models(strategies: Strategies, versions: DataFrame) -> DataFrame:
+    """One row per strategy, whose model fields are null unless its latest version is usable."""
+    current = current_versions(rules_of(versions.sparkSession, strategies), versions)
+    return reusable(project(current, "strategy_id", **_model_fields(versions, "status = 'usable'")))
 
 
 def score_requests(
-    requests: DataFrame, strategies: Sequence[StrategyConfig], versions: DataFrame, default_strategy: str
+    requests: DataFrame, strategies: Strategies, versions: DataFrame, default_strategy: str
 ) -> DataFrame:
     """Answer each request with its strategy's current model, or say in ``status`` why not."""
 
-    def value_of(feature: str) -> str:
+    def value_of(feature: str | None) -> str:
         if feature == "spread":
             return pricing.SPREAD
-        given = feature in FEATURES and feature in requests.columns
-        return f"coalesce({feature}, {neutral_value(feature)})" if given else neutral_value(feature)
+        neutral = neutral_value(feature)
+        return f"coalesce({feature}, {neutral})" if feature in requests.columns else neutral
 
-    scorer = _Scorer(strategies, versions)
+    scorer = _Scorer(_current_models(strategies, versions), versions)
     asked = add_columns(
         requests,
         config_id=f"coalesce(config_id, {literal(default_strategy)})",
         valid=all_present(REQUIRED_REQUEST_FIELDS),
     )
-    paired = asked.join(F.broadcast(_current_models(scorer, versions)), F.expr("config_id = strategy_id"), "left")
-    if "has_trees" in paired.columns:
-        paired = add_columns(paired, has_trees="has_trees AND valid")
+    models = add_columns(scorer.models, config_id="strategy_id")
+    paired = scorer.attach(asked, models, scorer.size, "config_id", "request_id", "left")
     answered = add_columns(
-        scorer.predict(paired, value_of),
+        scorer.predict(add_columns(paired, has_trees="has_trees AND valid"), value_of),
         status="CASE WHEN NOT valid THEN 'invalid' WHEN strategy_id IS NULL THEN 'unknown_config' "
         "WHEN predicted_prob IS NULL THEN 'no_model' ELSE 'ok' END",
     )
@@ -216,13 +238,13 @@ def score_requests(
     )
 
 
-def evaluate_current(features: DataFrame, strategies: Sequence[StrategyConfig], versions: DataFrame) -> DataFrame:
+def evaluate_current(features: DataFrame, strategies: Strategies, versions: DataFrame) -> DataFrame:
     """Measure every usable current model on labelled features, all in one pass over them."""
-    scorer = _Scorer(strategies, versions)
-    models = _current_models(scorer, versions).where("model_id IS NOT NULL")
-    usable = array_of(model.strategy_id for model in models.select("strategy_id").collect())
-    per_model = add_columns(features, strategy_id=f"explode(CAST({usable} AS array<string>))")
-    scored = scorer.predict(per_model.join(F.broadcast(models), "strategy_id"))
+    scorer = _Scorer(_current_models(strategies, versions).where("model_id IS NOT NULL"), versions)
+    lanes = math.isqrt(scorer.size) + 1
+    models = add_columns(scorer.models, _lane=f"int(pmod(xxhash64(strategy_id), {lanes}))")
+    in_each_lane = add_columns(features, _lane=f"explode(sequence(0, {lanes - 1}))")
+    scored = scorer.predict(scorer.attach(in_each_lane, models, scorer.size, "_lane", "seq", "inner"))
     measured = evaluate(scored.where("predicted_prob IS NOT NULL"), ["strategy_id"])
     listed = models.selectExpr("strategy_id", "model_id").join(measured, "strategy_id", "left")
     return listed.fillna(0, ["scored_rows", "positives"])

@@ -1,29 +1,21 @@
-"""One logistic model per day, each fitted on all earlier days.
-
-Fitting the days one by one would read the history dozens of times per day. Here every model takes
-its Newton step from the same pass over the rows, so about seven passes fit them all. Only each
-model's gradient and Hessian leave the executors.
-"""
+"""One logistic model per day, each fitted on all earlier days, and all from the same few passes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_columns, aggregate, array_of, project
-from candleodds.models.logistic import sigmoid
-from candleodds.operators.kernels import sum_log_loss_derivatives
+from candleodds.models.history import Fit, History, Window
+from candleodds.models.logistic import fit_logistic, sigmoid
+from candleodds.sources.scratch import scratch_scope
 from candleodds.strategies import ModelParams
 
-# Newton's error shrinks quadratically, so after a step this short about 1e-8 remains.
-_CONVERGED_STEP = 1e-4
-
 _DAY = "unix_date(trade_date)"
-_MOMENTS = {"means": "avg", "variances": "var_pop", "lows": "min", "highs": "max"}
 
 
 @dataclass(frozen=True)
@@ -60,80 +52,21 @@ class DailyModels:
         )
 
 
+@scratch_scope()
 def fit_daily_models(
     rows: DataFrame, features: Sequence[str], min_rows: int, params: ModelParams = ModelParams()
 ) -> DailyModels:
     """Fit a model for each ``trade_date`` whose earlier dates hold ``min_rows`` rows and both outcomes.
 
-    Scaling and objective are those of ``fit_logistic``. Pass rows that are cheap to read again.
+    Pass rows that have all ``features`` and are cheap to read again.
     """
-    models = _unfitted_models(rows, features, min_rows)
-    penalty = np.diag([0.0] + [1 / params.c] * len(features))
-    pending = set(range(len(models.days)))
-    best_loss = np.full(len(models.days), np.inf)
-    last_step = np.zeros_like(models.coefficients)
-    for _ in range(params.max_iter):
-        if not pending:
-            break
-        for model, loss, gradient, hessian in _loss_derivatives(rows, models, sorted(pending)):
-            weights = models.coefficients[model]
-            loss += weights @ penalty @ weights / 2
-            if loss > best_loss[model]:
-                # The last step overshot, so half of it is taken back.
-                last_step[model] /= 2
-                weights -= last_step[model]
-            else:
-                best_loss[model] = loss
-                curvature = np.reshape(hessian, penalty.shape) + penalty
-                last_step[model] = -np.linalg.solve(curvature, gradient + penalty @ weights)
-                weights += last_step[model]
-            if np.abs(last_step[model]).max() < _CONVERGED_STEP:
-                pending.remove(model)
-    return models
-
-
-def _unfitted_models(rows: DataFrame, features: Sequence[str], min_rows: int) -> DailyModels:
-    """The days that get a model and their scaling, accumulated from one row of moments per day."""
-    moments = {
-        name: f"array({', '.join(f'double({function}({feature}))' for feature in features)})"
-        for name, function in _MOMENTS.items()
-    }
-    days = aggregate(add_columns(rows, day=_DAY), ["day"], size="count(*)", positives="sum(resolved_yes)", **moments)
-
-    fitted_days, sizes, means, scales = [], [], [], []
-    size = positives = 0
-    mean, squares = np.zeros(len(features)), np.zeros(len(features))
-    low, high = np.full(len(features), np.inf), np.full(len(features), -np.inf)
-    for day in sorted(days.collect()):
-        if size >= min_rows and 0 < positives < size:
-            fitted_days.append(day.day)
-            sizes.append(size)
-            means.append(mean)
-            scales.append(np.where(low < high, np.sqrt(squares / size), 1))
-        shift, share = day.means - mean, day.size / (size + day.size)
-        mean, squares = mean + shift * share, squares + day.size * np.array(day.variances) + shift**2 * size * share
-        low, high = np.minimum(low, day.lows), np.maximum(high, day.highs)
-        size, positives = size + day.size, positives + day.positives
-    if not np.isfinite(scales).all():
-        raise ValueError("The features hold infinite values.")
-
-    shape = (len(fitted_days), len(features))
-    coefficients = np.zeros((len(fitted_days), len(features) + 1))
-    return DailyModels(features, fitted_days, sizes, np.reshape(means, shape), np.reshape(scales, shape), coefficients)
-
-
-def _loss_derivatives(rows: DataFrame, models: DailyModels, pending: Sequence[int]) -> list[Row]:
-    """Per pending model: the summed log loss with its gradient and flat Hessian at the current coefficients."""
-    states = {i: (models.days[i], models.means[i], models.scales[i], models.coefficients[i]) for i in pending}
-    inputs = rows.selectExpr(_DAY, "resolved_yes", *models.features)
-    partial_sums = inputs.mapInArrow(
-        partial(sum_log_loss_derivatives, states),
-        "model long, loss double, gradient array<double>, hessian array<double>",
-    )
-
-    def summed(array: str, length: int) -> str:
-        return f"array({', '.join(f'sum({array}[{place}])' for place in range(length))})"
-
-    size = len(models.features) + 1
-    totals = {"loss": "sum(loss)", "gradient": summed("gradient", size), "hessian": summed("hessian", size**2)}
-    return aggregate(partial_sums, ["model"], **totals).collect()
+    sizes = dict(sorted(aggregate(project(rows, day=_DAY), ["day"], size="count(*)").collect()))
+    earlier = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    fits = {day: Fit(Window(tuple(features), day, size=n), params) for day, n in earlier.items() if n >= min_rows}
+    days, models = [], []
+    for day, model in sorted(fit_logistic(History(rows, features, f"{_DAY} + 1"), fits).items()):
+        days.append(day)
+        models.append([*model.means, *model.scales, model.intercept, *model.weights])
+    width = len(features)
+    columns = np.split(np.reshape(models, (len(days), 3 * width + 1)), [width, 2 * width], axis=1)
+    return DailyModels(features, days, [earlier[day] for day in days], *columns)

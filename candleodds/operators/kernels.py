@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +19,38 @@ TREE_NODE = np.dtype(
 )
 
 
-def forest_probabilities(forest: bytes, features: np.ndarray) -> np.ndarray:
-    """The probability that a packed array of ``TREE_NODE`` gives each row of ``features``."""
-    nodes = np.frombuffer(forest, TREE_NODE)
-    is_root, feature, threshold, left, right, logit = (np.ascontiguousarray(nodes[name]) for name in TREE_NODE.names)
-    rows, logits = np.arange(len(features)), np.zeros(len(features))
-    for root in np.flatnonzero(is_root):
-        at = np.full(len(features), root)
-        while (left[at] != at).any():
-            at = np.where(features[rows, feature[at]] < threshold[at], left[at], right[at])
-        logits += logit[at]
-    return (1 + np.tanh(logits / 2)) / 2
+def chance(logits: np.ndarray) -> np.ndarray:
+    """The probabilities that ``logits`` stand for."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-logits))
+
+
+def leaves_reached(tree: np.ndarray, inputs: np.ndarray, root: int = 0) -> np.ndarray:
+    """The place in ``tree`` of the leaf for each column of ``inputs``. The tree's links count from ``root``."""
+    children = np.stack([tree["left"], tree["right"]], axis=1).astype(np.intp) - root
+    count, links, thresholds = inputs.shape[1], children.ravel(), tree["threshold"].copy()
+    offsets, columns, values = tree["feature"].astype(np.intp) * count, np.arange(count), inputs.ravel()
+    at, level, pairs = np.zeros(count, np.intp), [0], children.tolist()
+    while level := [child for node in level for child in pairs[node] if child != node]:
+        at = links[2 * at + (values[offsets[at] + columns] >= thresholds[at])]
+    return at
+
+
+def forest_probabilities(forest: bytes, inputs: np.ndarray) -> np.ndarray:
+    """The probability that a packed array of ``TREE_NODE`` gives each column of ``inputs``."""
+    nodes, inputs = np.frombuffer(forest, TREE_NODE), np.ascontiguousarray(inputs)
+    roots, logits = np.flatnonzero(nodes["is_root"]), np.zeros(inputs.shape[1])
+    for root, tree in zip(roots, np.split(nodes, roots[1:])):
+        logits += tree["logit"].copy()[leaves_reached(tree, inputs, root)]
+    return chance(logits)
 
 
 def score_with_forest(rows: pa.Table, version: pa.Table) -> pa.Table:
     """Put ``predicted_prob`` in the place of the ``_inputs`` of rows that one version's ``forest`` scores."""
-    inputs = pc.list_flatten(rows["_inputs"]).to_numpy().reshape(rows.num_rows, -1)
-    probabilities = forest_probabilities(version["forest"][0].as_py(), inputs)
+    probabilities = np.empty(0)
+    if rows.num_rows:
+        inputs = pc.list_flatten(rows["_inputs"]).to_numpy().reshape(rows.num_rows, -1)
+        probabilities = forest_probabilities(version["forest"][0].as_py(), inputs.T)
     return rows.drop_columns("_inputs").append_column("predicted_prob", pa.array(probabilities))
 
 
@@ -109,33 +124,3 @@ def sweep_for_stops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         sooner_low = np.append(np.fmin.accumulate(prices[::-1])[::-1][1:], np.nan)
         reachable = ~np.isnan(prices) & ~(sooner_low <= prices)
         prices, times = prices[reachable], times[reachable]
-
-
-def sum_log_loss_derivatives(
-    models: Mapping[int, tuple[int, np.ndarray, np.ndarray, np.ndarray]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One partition's share of each logistic model's log loss, gradient and Hessian.
-
-    Rows are a day, a label and the features. A model is its day, means, scales and coefficients, and
-    learns from the rows of earlier days.
-    """
-    sums: dict[int, list[np.ndarray]] = {}
-    for batch in batches:
-        days, labels, *features = (column.to_numpy() for column in batch.columns)
-        in_order = np.argsort(days)
-        days, labels, features = days[in_order], labels[in_order], np.array([x[in_order] for x in features], float)
-        for model, (day, means, scales, coefficients) in models.items():
-            if earlier := np.searchsorted(days, day):
-                x = np.vstack([np.ones(earlier), (features[:, :earlier] - means[:, None]) / scales[:, None]])
-                logit = coefficients @ x
-                p = (1 + np.tanh(logit / 2)) / 2
-                losses = np.maximum(logit, 0) - np.log(np.maximum(p, 1 - p)) - labels[:earlier] * logit
-                shares = (losses.sum(), x @ (p - labels[:earlier]), (x * (p * (1 - p))) @ x.T)
-                sums[model] = [total + share for total, share in zip(sums.get(model, (0, 0, 0)), shares)]
-    if sums:
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"model": model, "loss": loss, "gradient": gradient, "hessian": hessian.ravel()}
-                for model, (loss, gradient, hessian) in sums.items()
-            ]
-        )

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleodds.functions.buckets import bisect
@@ -33,6 +33,11 @@ _SAMPLES_PER_SLICE = 16
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a task is given."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 class HotGroups:
     """The oversized groups of a table, their ``rows`` in all, and the number of ``slices`` those need.
 
@@ -41,19 +46,18 @@ class HotGroups:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str]):
-        conf = df.sparkSession.conf
-        slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        max_slices = int(conf.get(MAX_SLICES_SETTING, str(DEFAULT_MAX_SLICES)))
+        most_rows = slice_rows(df.sparkSession)
+        max_slices = int(df.sparkSession.conf.get(MAX_SLICES_SETTING, str(DEFAULT_MAX_SLICES)))
         # As one struct, null keys match each other.
         self._group = f"struct({', '.join(keys)})" if keys else None
         self.rows = 0
         if not is_small(df):
-            sizes = aggregate(df, keys, _rows="count(*)").where(f"_rows > {slice_rows}")
+            sizes = aggregate(df, keys, _rows="count(*)").where(f"_rows > {most_rows}")
             largest = sizes.orderBy(F.desc("_rows")).limit(max_slices)
             found = project(largest, "_rows", _group=self._group or "0").toArrow()
             self._found = found.append_column("_hot", pa.array(range(found.num_rows), pa.int64()))
             self.rows = sum(found["_rows"].to_pylist())
-        self.slices = min(max_slices, math.ceil(self.rows / slice_rows))
+        self.slices = min(max_slices, math.ceil(self.rows / most_rows))
 
     def tag(self, df: DataFrame) -> DataFrame:
         """Add the number (``_hot``) and size (``_rows``) of each row's group if it is hot, else nulls."""

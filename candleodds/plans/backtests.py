@@ -16,7 +16,7 @@ from candleodds.functions.expressions import (
     literal,
     project,
 )
-from candleodds.models.scoring import strategy_signals
+from candleodds.models.scoring import ModelsInForce
 from candleodds.models.walk_forward import fit_daily_models
 from candleodds.operators import lookup, trading
 from candleodds.operators.features import serving_features, training_features
@@ -29,18 +29,19 @@ from candleodds.session import concurrently
 from candleodds.settings import CANDLE_SECONDS, TRAIN_SHARE
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
+from candleodds.sources.schemas import TICK_ORDER
 from candleodds.sources.scratch import keeping_result, reusable, stage
-from candleodds.strategies import BASELINE_FEATURES, STANDARD_RULES, STANDARD_STOP_LOSS, EntryRules, load_strategies
+from candleodds.strategies import BASELINE_FEATURES, STANDARD_RULES, STANDARD_STOP_LOSS, EntryRules, trading_rules
 
 
 @keeping_result
 def backtest_configured(data: Dataset, out: Outputs) -> DataFrame:
     """Trade every configured strategy with its versions as they came into force, then stop and settle."""
     archive = data.read("tick_archive")
-    strategies = load_strategies(data.read("strategy_configs"), data.candle_seconds)
+    strategies = trading_rules(data.read("strategy_configs"), data.candle_seconds)
     features = serving_features(archive, ["btc_binance"], data.candle_seconds)
-    signals = strategy_signals(features, strategies, data.read("model_versions"))
-    entries = stage(trading.open_trades(signals.where("tradeable"), ["stop_loss_delta"]))
+    passing = ModelsInForce(strategies, data.read("model_versions")).entries(features)
+    entries = stage(trading.open_trades(passing, ["stop_loss_delta"]))
     trades = trading.with_outcomes(entries, market_outcomes(data.read("resolution_files")))
     ledger = stage(trading.settle(trading.apply_stops(trades, archive)))
     results = trade_reports.overall_summary(ledger.where("pnl IS NOT NULL"))
@@ -108,7 +109,7 @@ def backtest_logistic_walk_forward(
     """Per day: how a logistic model fitted on all earlier days scored and traded it."""
     labelled = training_features(archive, ["first_tick"], candle_seconds)
     dated = add_columns(labelled, trade_date=clock.utc_date("first_tick"))
-    needed = {"trade_date", "resolved_yes", "yes_price", "time_remaining", "pct_change_binance", *features}
+    needed = {*TICK_ORDER, "trade_date", "resolved_yes", "yes_price", "time_remaining", "pct_change_binance", *features}
     rows = stage(keep_columns(dated.where(all_present(features)), needed))
     scored = add_once(fit_daily_models(rows, features, min_rows).score(rows), "edge", pricing.EDGE)
     return aggregate(

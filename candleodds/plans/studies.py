@@ -22,7 +22,7 @@ from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import MOVES, TICK_ORDER
 from candleodds.sources.scratch import scratch_scope, stage
-from candleodds.strategies import STANDARD_RULES, EntryRules, features_used, load_strategies
+from candleodds.strategies import STANDARD_RULES, EntryRules, features_used
 
 Sections = Mapping[str, Callable[[], DataFrame]]
 
@@ -47,15 +47,15 @@ def _breakdowns(trades: DataFrame, by: tuple[str, ...], win: str, **bins: Bins)
 def data_quality_study(data: Dataset, out: Outputs) -> DataFrame:
     """How much of the archive each strategy can train on, and where the gaps are."""
     archive = data.read("tick_archive")
-    strategies = load_strategies(data.read("strategy_configs"))
-    feature_sets = {strategy.strategy_id: strategy.features for strategy in strategies if strategy.features is not None}
-    wanted = {"market_id", *TICK_ORDER, *MOVES, *features_used(strategies)}
-    recorded = stage(keep_columns(quality.with_recorded_moves(archive, data.candle_seconds), wanted))
+    strategies = data.read("strategy_configs").where("features IS NOT NULL")
+    recorded = quality.with_recorded_moves(archive, data.candle_seconds)
+    wanted = {"market_id", *TICK_ORDER, *MOVES, *features_used(strategies, recorded.columns)}
+    recorded = stage(keep_columns(recorded, wanted))
     return _publish(
         out,
         {
             "cumulative_valid_rows": lambda: quality.cumulative_valid_rows(recorded),
-            "summary": lambda: quality.feature_coverage(recorded, feature_sets),
+            "summary": lambda: quality.feature_coverage(recorded, strategies),
             "skipped_files": lambda: data.skipped_files("tick_archive"),
             "null_profile": lambda: quality.null_profile(archive),
             "availability_timeline": lambda: quality.availability_timeline(recorded),

@@ -17,7 +17,7 @@ from candleodds.strategies import (
     LOGISTIC_REGRESSION,
     THREE_VENUE_FEATURES,
     StrategyConfig,
-    load_strategies,
+    trading_rules,
 )
 
 
@@ -81,7 +81,7 @@ def evaluate_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, Brier score and accuracy of each usable current model over the whole archive."""
     data = Dataset(spark, data_dir)
     rows = features.training_features(data.read("tick_archive"))
-    return scoring.evaluate_current(rows, load_strategies(data.read("strategy_configs")), data.read("model_versions"))
+    return scoring.evaluate_current(rows, trading_rules(data.read("strategy_configs")), data.read("model_versions"))
 
 
 def current_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from candleodds.sources.ledgers import read_ledger
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import TRADE_EXIT
-from candleodds.strategies import load_strategies
+from candleodds.strategies import trading_rules
 
 DEFAULT_STRATEGY = "logit"
 
@@ -27,7 +27,7 @@ def strategy_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     scored = scoring.strategy_signals(
         features.serving_features(data.read("tick_archive")),
-        load_strategies(data.read("strategy_configs")),
+        trading_rules(data.read("strategy_configs")),
         data.read("model_versions"),
     )
     return scored.selectExpr("strategy_id", *features.TICK_ID, "model_id", *_SCORE, "tradeable")
@@ -36,7 +36,7 @@ def strategy_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability and edge for each prediction request, or the reason why there is none."""
     data = Dataset(spark, data_dir)
-    strategies = load_strategies(data.read("strategy_configs"))
+    strategies = trading_rules(data.read("strategy_configs"))
     return scoring.score_requests(
         data.read("predict_requests"), strategies, data.read("model_versions"), DEFAULT_STRATEGY
     )

@@ -38,8 +38,6 @@ COMPLETENESS_BANDS = (0, 1, 50, 99, 100, 101)
 
 VENUE_FEATURE_SETS = {"valid_binance": MOVES[:1], "valid_all_venues": MOVES}
 
-_COVERAGE = "struct<strategy_id: string, valid_rows: bigint, missing_columns: array<string>>"
-
 
 def overview(rows: DataFrame, timestamp: str, by: Sequence[str] = ()) -> DataFrame:
     """Files, rows, markets and time span of a tick table or a ledger as it is read."""
@@ -142,22 +140,29 @@ def with_recorded_moves(archive: DataFrame, candle_seconds: int = CANDLE_SECONDS
     )
 
 
-def feature_coverage(recorded: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per strategy, the ticks that have all its features. Features that are no column are listed, not tested."""
-    counts, coverages = {"total_rows": "count(*)"}, []
-    for place, (strategy_id, names) in enumerate(feature_sets.items()):
-        missing = [name for name in names if name not in recorded.columns]
-        counts[f"valid{place}"] = f"count_if({all_present(name for name in names if name not in missing)})"
-        coverages.append(f"CAST(struct({literal(strategy_id)}, valid{place}, {array_of(missing)}) AS {_COVERAGE})")
-    sums = {name: f"coalesce(sum({name}), 0)" for name in counts}
-    totals = aggregate(aggregate(recorded, ["market_id"], **counts), [], markets="count(*)", **sums)
-    return totals.selectExpr("*", f"inline(CAST(array({', '.join(coverages)}) AS array<{_COVERAGE}>))").selectExpr(
-        "strategy_id",
-        "markets",
-        "total_rows",
-        "valid_rows",
-        "try_divide(100 * valid_rows, total_rows) AS pct_valid",
-        "missing_columns",
+def feature_coverage(recorded: DataFrame, strategies: DataFrame) -> DataFrame:
+    """Per strategy, the ticks that have all its ``features``. Features that are no column are listed, not tested.
+
+    Ticks are counted once per pattern of filled columns, which then serves any number of strategies.
+    """
+
+    def pattern(test: str) -> str:
+        return " + ".join(f"IF({test.format(name)}, {1 << bit}L, 0)" for bit, name in enumerate(recorded.columns))
+
+    def ticks_with(needed: str) -> str:
+        return f"aggregate(patterns, 0L, (total, p) -> total + IF(p.filled & {needed} = {needed}, p.ticks, 0))"
+
+    patterns = aggregate(project(recorded, filled=pattern("{} IS NOT NULL")), ["filled"], ticks="count(*)")
+    totals = {
+        "patterns": aggregate(patterns, [], patterns="collect_list(struct(filled, ticks))").scalar(),
+        "markets": aggregate(recorded.select("market_id").distinct(), [], markets="count(*)").scalar(),
+    }
+    needs = add_columns(strategies.withColumns(totals), needed=pattern("array_contains(features, '{}')"))
+    return project(
+        add_columns(needs, total_rows=ticks_with("0"), valid_rows=ticks_with("needed")),
+        *("strategy_id", "markets", "total_rows", "valid_rows"),
+        pct_valid="try_divide(100 * valid_rows, total_rows)",
+        missing_columns=f"filter(features, name -> array_contains({array_of(recorded.columns)}, name) IS NOT TRUE)",
     )
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +29,20 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark offers these three only per session, and they are all that the library changes in one.
+# The first stays on once JSON has been parsed, because Spark reads it only when a query is run.
+REPEATED_JSON_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
+# The others are in force only while a checkpoint is written, or while a stateful stream is started.
+PROMPT_SHUFFLE_CLEANUP = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
+_settings_lock = threading.Lock()
+_holders: Counter[tuple[str, str]] = Counter()
+_displaced: dict[tuple[str, str], str] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended defaults, overridden by ``settings``."""
@@ -33,6 +50,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def in_force(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a block. Of threads that do so at once, the last to leave puts it back."""
+    held = (spark._jsparkSession.sessionUUID(), key)
+    with _settings_lock:
+        if not _holders[held]:
+            _displaced[held] = spark.conf.get(key)
+            spark.conf.set(key, value)
+        _holders[held] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _holders[held] -= 1
+            if not _holders[held]:
+                del _holders[held]
+                spark.conf.set(key, _displaced.pop(held))
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

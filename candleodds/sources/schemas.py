@@ -104,8 +104,8 @@ MODEL_VERSIONS = {
     "artifact": "struct<intercept: double, weights: array<double>, means: array<double>, scales: array<double>>",
 }
 
-# The registry that training jobs publish also says where trees are saved and what settings they had.
-REGISTERED_VERSIONS = MODEL_VERSIONS | {"model_path": "string", "forest": "binary", "config": "string"}
+# The registry that training jobs publish also holds boosted trees, and the settings of each version.
+REGISTERED_VERSIONS = MODEL_VERSIONS | {"forest": "binary", "config": "string"}
 
 PREDICT_REQUESTS = {
     "request_id": "bigint",

@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candleodds.session import PROMPT_SHUFFLE_CLEANUP, in_force
 from candleodds.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -103,6 +104,12 @@ def stage(df: DataFrame, **options: str) -> DataFrame:
     return scan
 
 
+def checkpoint(df: DataFrame, **options: str) -> DataFrame:
+    """:func:`stage`, after which the shuffle files behind ``df`` are freed at once, not at some garbage collection."""
+    with in_force(df.sparkSession, *PROMPT_SHUFFLE_CLEANUP):
+        return stage(df, **options)
+
+
 def release(*tables: DataFrame) -> None:
     """Discard the files of tables that :func:`stage` returned. Any other DataFrame is left alone."""
     for table in tables:

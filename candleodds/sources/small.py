@@ -1,4 +1,4 @@
-"""Moving settings and other rows of a checked, small size between Python and Spark."""
+"""Turning settings and other Python records into tables."""
 
 from __future__ import annotations
 
@@ -12,16 +12,6 @@ from pyspark.sql.types import StructType
 
 from candleodds.sources.schemas import Schema, ddl
 
-MAX_SETTINGS_ROWS = 10_000
-
-
-def collect_settings(df: DataFrame, what: str) -> list[dict[str, Any]]:
-    """The rows of a hand-kept table such as the strategies. A table too large to be one is refused."""
-    rows = df.take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"More than {MAX_SETTINGS_ROWS} {what}: run them in several groups.")
-    return [row.asDict(recursive=True) for row in rows]
-
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: Schema) -> DataFrame:
     """A DataFrame of a few Python records; absent fields are null. It needs no Python worker."""

@@ -10,10 +10,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleodds.functions.expressions import all_of, literal
+from candleodds.functions.expressions import all_of, array_of, literal, project
 from candleodds.settings import CANDLE_SECONDS
-from candleodds.sources.schemas import MOVES, STRATEGY_CONFIGS
-from candleodds.sources.small import collect_settings, local_table
+from candleodds.sources.schemas import ENTRY_BOUNDS, FEATURES, MOVES, STRATEGY_CONFIGS
+from candleodds.sources.small import local_table
 
 LOGISTIC_REGRESSION = "logistic_regression"
 BOOSTED_TREES = "boosted_trees"
@@ -21,6 +21,13 @@ BOOSTED_TREES = "boosted_trees"
 BASELINE_FEATURES = ("pct_change_binance", "time_remaining", "spread")
 THREE_VENUE_FEATURES = ("time_remaining", *MOVES)
 
+# The rows of ``strategy_configs`` that have a model to train.
+IS_TRAINABLE = "coalesce(strategy_type, 'ml') = 'ml' AND size(features) > 0"
+
+# What scoring and trading need to know of a strategy, with nothing left unset.
+ENTRY_RULES = ENTRY_BOUNDS | {"include_min_price": "boolean", "nonzero_move": "boolean"}
+TRADING_RULES = {"strategy_id": "string", "features": "array<string>", "stop_loss_delta": "double"} | ENTRY_RULES
+
 
 def _set_values(cls: type, record: Mapping[str, Any] | None) -> dict[str, Any]:
     """The entries of ``record`` that are fields of ``cls`` and are neither null nor NaN."""
@@ -80,6 +87,12 @@ class ModelParams:
     random_state: int = 42
     feature_bins: int = 32
 
+    @property
+    def usable(self) -> bool:
+        """Whether a model can be fitted with these values. A bin's number has to fit in a byte."""
+        rates_hold = 0 < self.c < math.inf and 0 < self.learning_rate < math.inf
+        return rates_hold and self.n_estimators > 0 and 2 <= self.feature_bins <= 256
+
 
 DEEP_TREES = ModelParams(n_estimators=200, learning_rate=0.05, max_depth=6)
 SMALL_TREES = ModelParams(n_estimators=200, learning_rate=0.05, max_depth=6, num_leaves=31)
@@ -110,20 +123,20 @@ class StrategyConfig:
         }
         return cls(**_set_values(cls, record) | nested)
 
-    @property
-    def trainable(self) -> bool:
-        return self.strategy_type == "ml" and bool(self.features)
+
+def trading_rules(configs: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+    """``TRADING_RULES`` from a ``strategy_configs`` table of any size. An unset ``max_time`` is the whole candle."""
+    rules = {name: literal(value) for name, value in asdict(EntryRules(max_time=candle_seconds)).items()}
+    for name in ENTRY_BOUNDS:
+        rules[name] = f"IF(entry_rules.{name} IS NULL OR isnan(entry_rules.{name}), {rules[name]}, entry_rules.{name})"
+    return project(configs, "strategy_id", "features", "stop_loss_delta", **rules)
 
 
-def load_strategies(configs: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> list[StrategyConfig]:
-    """The strategies of a ``strategy_configs`` table, ordered by id. An unset ``max_time`` is the whole candle."""
-    strategies = []
-    for record in collect_settings(configs, "strategies"):
-        rules = record["entry_rules"] or {}
-        if rules.get("max_time") is None:
-            record["entry_rules"] = rules | {"max_time": candle_seconds}
-        strategies.append(StrategyConfig.from_record(record))
-    return sorted(strategies, key=lambda strategy: strategy.strategy_id)
+def rules_of(spark: SparkSession, strategies: DataFrame | Sequence[StrategyConfig]) -> DataFrame:
+    """``TRADING_RULES`` from strategies written in Python. A result of :func:`trading_rules` passes through."""
+    if isinstance(strategies, DataFrame):
+        return strategies
+    return local_table(spark, (vars(strategy) | vars(strategy.entry_rules) for strategy in strategies), TRADING_RULES)
 
 
 def strategy_configs(spark: SparkSession, strategies: Sequence[StrategyConfig]) -> DataFrame:
@@ -131,9 +144,10 @@ def strategy_configs(spark: SparkSession, strategies: Sequence[StrategyConfig])
     return local_table(spark, map(asdict, strategies), STRATEGY_CONFIGS)
 
 
-def features_used(strategies: Sequence[StrategyConfig]) -> set[str]:
-    """The features that any of ``strategies`` lists."""
-    return {name for strategy in strategies for name in strategy.features or ()}
+def features_used(strategies: DataFrame, among: Sequence[str] = FEATURES) -> set[str]:
+    """Those names ``among`` the given ones that any of ``strategies`` lists as a feature."""
+    listed = strategies.selectExpr(f"explode(array_intersect(features, {array_of(among)}))")
+    return {name for (name,) in listed.distinct().collect()}
 
 
 _starter = partial(StrategyConfig, min_training_rows=1_500, max_training_rows=100_000)

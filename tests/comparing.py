@@ -1,4 +1,4 @@
-"""Running a query's SQL statement in DuckDB and comparing two results regardless of row order."""
+"""Expected results, from SQL statements in DuckDB or from plain formulas, and comparing them in any row order."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
@@ -68,3 +69,25 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not got.equals(wanted):
             row = next(row for row in range(len(got)) if got[row] != wanted[row])
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def logistic_optimum(training: pd.DataFrame, rows: pd.DataFrame, features, c=1.0) -> np.ndarray:
+    """Probabilities for ``rows`` from a plain in-memory solution of the penalised logistic objective."""
+    inputs = training[list(features)]
+
+    def design(frame):
+        scaled = (frame[list(features)] - inputs.mean()) / inputs.std(ddof=0).replace(0, 1)
+        return np.column_stack([np.ones(len(frame)), scaled])
+
+    x, weights, ridge = design(training), np.zeros(len(features) + 1), np.diag([0] + [1] * len(features))
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-x @ weights))
+        gradient = c * x.T @ (p - training.resolved_yes) + ridge @ weights
+        weights -= np.linalg.solve(c * (x.T * (p * (1 - p))) @ x + ridge, gradient)
+    return 1 / (1 + np.exp(-design(rows) @ weights))
+
+
+def auc_of(scores: pd.Series, labels: pd.Series) -> float:
+    """The ROC AUC by ranks."""
+    positives = labels.sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from candleodds.models import scoring
 from candleodds.models.evaluation import evaluate
-from candleodds.models.training import train_strategies
-from candleodds.models.trees import tree_depth
+from candleodds.models.training import FITTERS, train_strategies
 from candleodds.operators.features import serving_features, training_features
 from candleodds.operators.kernels import TREE_NODE, forest_probabilities
 from candleodds.plans.training import fit_and_score, registry_of, train_configured
@@ -30,9 +29,11 @@ from candleodds.strategies import (
     THREE_VENUE_FEATURES,
     ModelParams,
     StrategyConfig,
+    strategy_configs,
+    trading_rules,
 )
 from tests.building import at, table_of, values
-from tests.comparing import assert_same_rows, stated_result
+from tests.comparing import assert_same_rows, auc_of, logistic_optimum, stated_result
 
 LOGISTIC = StrategyConfig("logistic", "ml", LOGISTIC_REGRESSION, BASELINE_FEATURES, min_training_rows=1)
 FEW_TREES = replace(
@@ -43,27 +44,6 @@ FEW_TREES = replace(
 )
 
 
-def _solved(training: pd.DataFrame, rows: pd.DataFrame, features, c=1.0) -> np.ndarray:
-    """Probabilities for ``rows`` from a plain in-memory solution of the penalised logistic objective."""
-    inputs = training[list(features)]
-
-    def design(frame):
-        scaled = (frame[list(features)] - inputs.mean()) / inputs.std(ddof=0).replace(0, 1)
-        return np.column_stack([np.ones(len(frame)), scaled])
-
-    x, weights, ridge = design(training), np.zeros(len(features) + 1), np.diag([0] + [1] * len(features))
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ weights))
-        gradient = c * x.T @ (p - training.resolved_yes) + ridge @ weights
-        weights -= np.linalg.solve(c * (x.T * (p * (1 - p))) @ x + ridge, gradient)
-    return 1 / (1 + np.exp(-design(rows) @ weights))
-
-
-def _auc(scores, labels) -> float:
-    positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
-
-
 def _labelled(spark, labels):
     rows = (
         {"resolved_yes": label, "pct_change_binance": (place % 7 - 2 * label) / 1e3}
@@ -89,7 +69,7 @@ def test_the_logistic_fit_reaches_the_optimum(spark, tables, feature_rows):
     scored = fit_logistic(spark, str(tables / "sf0.01")).toPandas()
     scored = scored.merge(feature_rows.drop(columns="resolved_yes"), on="seq")
     assert len(scored) == stated_result("training_split", tables / "sf0.01").num_rows
-    expected = _solved(scored[scored.split == "train"], scored, THREE_VENUE_FEATURES)
+    expected = logistic_optimum(scored[scored.split == "train"], scored, THREE_VENUE_FEATURES)
     np.testing.assert_allclose(scored.predicted_prob, expected, atol=1e-5)
 
 
@@ -100,7 +80,7 @@ def test_each_day_is_traded_by_the_optimum_of_the_days_before(spark, tables, fea
     for date, day in feature_rows.groupby(dates):
         earlier = feature_rows[dates < date]
         if len(earlier) >= 1500 and earlier.resolved_yes.nunique() == 2:
-            p = _solved(earlier, day, BASELINE_FEATURES)
+            p = logistic_optimum(earlier, day, BASELINE_FEATURES)
             allowed = day.time_remaining.between(100, 285) & day.yes_price.between(0.4, 0.97, "left")
             trades = day[allowed & (p - day.yes_price).between(0.01, 0.15) & (day.pct_change_binance != 0)]
             pnl = (trades.resolved_yes / trades.yes_price * 0.98 - 1).sum()
@@ -117,13 +97,13 @@ def test_boosted_trees_hold_up_on_later_rows_and_survive_a_reload(spark, tables,
     training, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert rows.predicted_prob.between(0, 1).all()
     assert ((training.predicted_prob - training.resolved_yes) ** 2).mean() < training.resolved_yes.var(ddof=0)
-    assert _auc(test.predicted_prob, test.resolved_yes) > _auc(test.pct_change_binance, test.resolved_yes) - 0.05
+    assert auc_of(test.predicted_prob, test.resolved_yes) > auc_of(test.pct_change_binance, test.resolved_yes) - 0.05
 
     version = registry_of(out).versions().first()
-    assert version.metrics.auc_roc == round(_auc(test.predicted_prob, test.resolved_yes), 4)
+    assert version.metrics.auc_roc == round(auc_of(test.predicted_prob, test.resolved_yes), 4)
     assert sum(item.importance for item in version.feature_importance) == pytest.approx(1)
     assert_same_rows(registry_of(out).load(version.model_id).score(scored.drop("predicted_prob")), scored)
-    from_nodes = forest_probabilities(bytes(version.forest), rows[list(strategy.features)].to_numpy(float))
+    from_nodes = forest_probabilities(bytes(version.forest), rows[list(strategy.features)].to_numpy(float).T)
     np.testing.assert_allclose(from_nodes, rows.predicted_prob, rtol=1e-12)
 
 
@@ -132,7 +112,7 @@ def _assert_useful(rows):
     assert rows.predicted_prob.between(0, 1).all()
     assert ((training.predicted_prob - training.resolved_yes) ** 2).mean() < training.resolved_yes.var(ddof=0)
     assert test.market_id.nunique() >= 100
-    assert _auc(test.predicted_prob, test.resolved_yes) > _auc(test.pct_change_binance, test.resolved_yes) - 0.05
+    assert auc_of(test.predicted_prob, test.resolved_yes) > auc_of(test.pct_change_binance, test.resolved_yes) - 0.05
 
 
 def test_both_full_sized_tree_presets_hold_up_on_a_hundred_later_markets(spark, tables, out):
@@ -144,16 +124,14 @@ def test_both_full_sized_tree_presets_hold_up_on_a_hundred_later_markets(spark,
     _assert_useful(deep.merge(leaf_limited[["seq", "pct_change_binance"]], on="seq"))
     nodes = np.frombuffer(registry_of(out).versions().first().forest, TREE_NODE)
     leaves = np.bincount(np.cumsum(nodes["is_root"]), nodes["left"] == nodes["right"])[1:]
-    assert len(leaves) == 200 and leaves.max() <= 32
+    assert len(leaves) == 200 and leaves.max() == 31
+    depths = np.zeros(len(nodes), int)
+    for place in np.flatnonzero(nodes["left"] != nodes["right"]):
+        depths[[nodes["left"][place], nodes["right"][place]]] = depths[place] + 1
+    assert depths.max() == 6
 
 
-def test_a_leaf_limit_becomes_a_depth():
-    assert (
-        tree_depth(DEEP_TREES), tree_depth(SMALL_TREES), tree_depth(ModelParams(max_depth=-1, num_leaves=8))
-    ) == (6, 5, 3)
-
-
-def test_each_strategy_succeeds_or_fails_on_its_own(spark, out, any_size):
+def test_each_strategy_succeeds_or_fails_on_its_own(spark, any_size):
     rows = _labelled(spark, [0, 1] * 25 + [1] * 10)
     strategies = [
         replace(LOGISTIC, params=ModelParams(c=0.5)),
@@ -162,8 +140,10 @@ def test_each_strategy_succeeds_or_fails_on_its_own(spark, out, any_size):
         replace(LOGISTIC, strategy_id="hungry", min_training_rows=61),
         replace(LOGISTIC, strategy_id="unknown_algorithm", algorithm="tea_leaves"),
         replace(LOGISTIC, strategy_id="unknown_feature", features=("moon phase",)),
+        replace(LOGISTIC, strategy_id="no_penalty", params=ModelParams(c=0.0)),
+        replace(FEW_TREES, max_training_rows=10),
     ]
-    records = [attempt.record() for attempt in train_strategies(rows, strategies, registry_of(out), at(0))]
+    records = [attempt.record() for attempt in train_strategies(rows, strategies, at(0))]
     assert [(r["status"], r["usable_rows"], r["training_rows"], r["test_rows"]) for r in records] == [
         ("trained", 60, 48, 12),
         ("trained", 20, 16, 4),
@@ -171,14 +151,16 @@ def test_each_strategy_succeeds_or_fails_on_its_own(spark, out, any_size):
         ("skipped", 60, None, None),
         ("failed", 60, None, None),
         ("skipped", 0, None, None),
+        ("failed", 60, None, None),
+        ("failed", 10, None, None),
     ]
     frame = rows.toPandas()
-    errors = _solved(frame[:48], frame[48:], BASELINE_FEATURES[:1], c=0.5) - frame.resolved_yes[48:]
+    errors = logistic_optimum(frame[:48], frame[48:], BASELINE_FEATURES[:1], c=0.5) - frame.resolved_yes[48:]
     assert records[0]["brier_score"] == round((errors**2).mean(), 4)
 
 
-def test_too_few_rows_to_split_both_train_and_test(spark, out):
-    (attempt,) = train_strategies(_labelled(spark, [0, 1, 1] * 3), [LOGISTIC], registry_of(out), at(0))
+def test_too_few_rows_to_split_both_train_and_test(spark):
+    (attempt,) = train_strategies(_labelled(spark, [0, 1, 1] * 3), [LOGISTIC], at(0))
     assert (attempt.version["training_rows"], attempt.version["test_rows"]) == (9, 9)
 
 
@@ -195,7 +177,7 @@ def test_retraining_adds_a_version_that_takes_over(data, out):
 
 def test_registered_trees_score_ticks_and_requests_like_the_model_itself(data, out):
     registry = registry_of(out)
-    (attempt,) = train_strategies(_labelled(data.spark, [0, 1] * 30), [FEW_TREES], registry, at(0))
+    (attempt,) = train_strategies(_labelled(data.spark, [0, 1] * 30), [FEW_TREES], at(0))
     registry.register([attempt.version])
     features = serving_features(data.read("tick_archive"))
     expected = registry.load(attempt.version["model_id"]).score(features)
@@ -253,16 +235,53 @@ def test_fifty_tree_versions_score_in_one_pass(spark):
         nodes = [(True, 0, 0.0, 1, 2, 0), (False, 0, 0, 1, 1, -9), (False, 0, 0, 2, 2, number / 10)]
         return {"model_id": str(number), "trained_at": at(number), "forest": np.array(nodes, TREE_NODE).tobytes()}
 
-    described = {"config_id": LOGISTIC.strategy_id, "feature_names": LOGISTIC.features, "model_path": "unread"}
+    described = {"config_id": LOGISTIC.strategy_id, "feature_names": LOGISTIC.features}
     versions = table_of(spark, schemas.REGISTERED_VERSIONS, *map(stump, range(50)), **described)
     scored = scoring.strategy_signals(_quoted_ticks(spark, range(50)), [LOGISTIC], versions)
     assert scored._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 5
     assert values(scored, "predicted_prob", order="datetime") == pytest.approx(1 / (1 + np.exp(-np.arange(50) / 10)))
 
 
-def test_capped_strategies_get_their_latest_rows_from_the_latest_hours(spark, out):
+def test_capped_strategies_get_their_latest_rows(spark):
     rows = _labelled(spark, [1] * 30 + [0, 1] * 15)
     hourly = rows.withColumn("datetime", F.expr("timestamp_seconds(seq * 500)"))
     strategies = [replace(LOGISTIC, strategy_id=str(cap), max_training_rows=cap) for cap in (11, 20)]
-    records = [attempt.record() for attempt in train_strategies(hourly, strategies, registry_of(out), at(0))]
+    records = [attempt.record() for attempt in train_strategies(hourly, strategies, at(0))]
     assert [(record["training_rows"], record["test_rows"]) for record in records] == [(8, 3), (16, 4)]
+
+
+def test_a_strategy_that_breaks_the_shared_passes_takes_no_other_with_it(spark, monkeypatch):
+    def fragile(history, fits):
+        if any(fit.lineage == "cursed" for fit in fits.values()):
+            raise OSError("fault staged by the test")
+        return fit_all(history, fits)
+
+    fit_all = FITTERS[LOGISTIC_REGRESSION]
+    monkeypatch.setitem(FITTERS, LOGISTIC_REGRESSION, fragile)
+    attempts = train_strategies(_labelled(spark, [0, 1] * 9), [replace(LOGISTIC, strategy_id="cursed"), LOGISTIC], at(0))
+    assert [(attempt.status, attempt.retryable) for attempt in attempts] == [("failed", True), ("trained", False)]
+
+
+def test_scoring_by_registered_logistic_models_writes_nothing(spark, out, monkeypatch):
+    (attempt,) = train_strategies(_labelled(spark, [0, 1] * 9), [LOGISTIC], at(0))
+    registry_of(out).register([attempt.version])
+    monkeypatch.setattr(scoring, "stage", None)
+    assert scoring.strategy_signals(_quoted_ticks(spark, [-1, 0]), [LOGISTIC], registry_of(out).versions()).count() == 1
+
+
+def test_more_than_ten_thousand_strategies_are_trained_and_answered(spark, tmp_path, out):
+    count = 10_001
+    strategies = [replace(LOGISTIC, strategy_id=f"s{n}", params=ModelParams(c=1 + n / count)) for n in range(count)]
+    strategy_configs(spark, strategies).write.parquet(str(tmp_path / "strategy_configs.parquet"))
+    ticks = ({"market_id": f"m{n // 5}", "resolved_yes_gamma": n % 10 < 5, "btc_binance": 9.0 + n} for n in range(20))
+    archive = table_of(spark, schemas.TICK_ARCHIVE, *ticks, yes_price=0.5, no_price=0.5)
+    archive.write.parquet(str(tmp_path / "tick_archive.parquet"))
+    data = Dataset(spark, tmp_path)
+
+    assert values(train_configured(data, out), "status") == ["trained"] * count
+    rules, versions = trading_rules(data.read("strategy_configs")), registry_of(out).versions()
+    assert scoring.strategy_signals(_quoted_ticks(spark, [4e9]), rules, versions).count() == count
+    assert values(scoring.evaluate_current(training_features(archive), rules, versions), "scored_rows") == [20] * count
+    asked = dict.fromkeys(scoring.REQUIRED_REQUEST_FIELDS[1:], 1)
+    requests = table_of(spark, schemas.PREDICT_REQUESTS, {"config_id": "s10000"}, {"config_id": "s10001"}, **asked)
+    assert sorted(values(scoring.score_requests(requests, rules, versions, "s0"), "status")) == ["ok", "unknown_config"]

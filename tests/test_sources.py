@@ -14,7 +14,6 @@ from candleodds.sources import schemas
 from candleodds.sources.ledgers import read_ledger
 from candleodds.sources.readers import Dataset, read_parquet, read_signal_folder, stream_parquet
 from candleodds.sources.scratch import checkpoint_root, scratch_scope, stage
-from candleodds.sources.small import MAX_SETTINGS_ROWS, collect_settings
 from candleodds.sources.tables import by_date
 from tests.building import at, table_of, values
 
@@ -159,8 +158,3 @@ def test_staged_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark
         assert checkpoint_root(spark).removeprefix("file:") in file
     assert not Path(file.removeprefix("file://")).exists()
     assert kept.count() == 3
-
-
-def test_a_table_too_large_to_be_settings_is_refused(spark):
-    with pytest.raises(ValueError, match="several groups"):
-        collect_settings(spark.range(MAX_SETTINGS_ROWS + 1), "strategies")
