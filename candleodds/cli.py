@@ -5,14 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from candleodds import queries
-from candleodds.plans import backtests, collector, conforming, settlement, studies, training
+from candleodds.plans import backtests, collector, conforming, paper_trading, settlement, studies, training
 from candleodds.session import build_session
 from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.streaming import engine, learning, ticks, trades
+from candleodds.streaming import engine, learning, settlements, ticks, trades
 from candleodds.streaming.runner import Pace
 
 BATCH_JOBS = {
@@ -21,6 +22,7 @@ BATCH_JOBS = {
     "resolve": collector.resolve_markets,
     "export": collector.export_closed_candles,
     "collect": collector.collect_candles,
+    "collect-and-trade": paper_trading.collect_and_trade,
     "snapshot": collector.publish_latest_ticks,
     "conform-ticks": conforming.conform_tick_archive,
     "conform-ledger": conforming.conform_ledger,
@@ -45,6 +47,7 @@ STREAMING_JOBS = {
     "snapshot": ticks.track_latest_tick,
     "entries": trades.enter_trades,
     "positions": trades.track_positions,
+    "settlements": settlements.report_settlements,
     "totals": trades.track_totals,
     "lookup": learning.maintain_lookup_table,
     "retrain": learning.retrain_models,
@@ -62,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     writing.add_argument("--candle-seconds", type=int, default=CANDLE_SECONDS, help="the length of a market")
     writing.add_argument("--feed", action="store_const", const=True, help="collect, stream export: extend OUT/feed")
+    writing.add_argument("--market-buckets", type=int, help="bucket new tables of archived ticks by market")
+    writing.add_argument(
+        "--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="run: read only these archive days"
+    )
 
     parser = argparse.ArgumentParser(prog="candleodds", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -101,5 +108,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
     if args.command == "stream":
         options["pace"] = Pace(args.files_per_batch, args.every)
-    data = Dataset(spark, args.data, args.candle_seconds, **dict(location.split("=", 1) for location in args.table))
-    job(data, Outputs(spark, args.out), **options)
+    locations = dict(location.split("=", 1) for location in args.table)
+    data = Dataset(spark, args.data, args.candle_seconds, args.dates, **locations)
+    job(data, Outputs(spark, args.out, args.market_buckets), **options)

@@ -9,9 +9,12 @@ from candleodds.functions.payloads import field, finite_number, parse_json
 from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import with_candle
 from candleodds.settings import CANDLE_SECONDS, PRIMARY_VENUE, VENUES
-from candleodds.sources.schemas import BAR_KEY, CANDLE_KEY, OHLCV
+from candleodds.sources.schemas import BAR_KEY, BARS, CANDLE_KEY, OHLCV
 from candleodds.sources.scratch import reusable, spread
 
+# A bar with the page that it came on, and its place there.
+BAR_VERSIONS = BARS | {"received_at": "timestamp", "seq": "bigint", "place": "int"}
+
 # Per exchange: the fields of a bar by position, microseconds per unit of its time, and where the bars may lie.
 _FIELDS = {
     "binance": ("time", "open", "high", "low", "close", "volume"),
@@ -28,6 +31,17 @@ def _by_venue(values: dict[str, object]) -> str:
 
 def decode_bars(pages: DataFrame) -> DataFrame:
     """Typed bars, each in its latest version. A bad bar is dropped without harming the rest of its page."""
+    return latest_bars(bar_versions(pages)).drop("seq", "place")
+
+
+def latest_bars(versions: DataFrame) -> DataFrame:
+    """Of the ``BAR_VERSIONS`` of each bar, the one that came last."""
+    latest = aggregate(versions, BAR_KEY, bar=f"max(struct(received_at, seq, place, {', '.join(OHLCV)}))")
+    return latest.select(*BAR_KEY, "bar.*").select(*BAR_VERSIONS)
+
+
+def bar_versions(pages: DataFrame) -> DataFrame:
+    """``BAR_VERSIONS``: every whole bar on every page."""
 
     def bars_at(paths: tuple[str, ...]) -> str:
         return f"coalesce({', '.join(field('document', path, 'array<array<string>>') for path in paths)})"
@@ -43,9 +57,7 @@ def decode_bars(pages: DataFrame) -> DataFrame:
     open_time = f"timestamp_micros(try_cast(rint({finite_number('time')} * {_by_venue(_TIME_UNITS)}) AS bigint))"
     bar = struct_of(open_time=open_time, **{name: finite_number(name) for name in OHLCV})
     typed = add_once(texts, "bar", bar).selectExpr(*page, "place", "bar.*")
-    whole = typed.where(all_present(("open_time", *OHLCV)))
-    latest = aggregate(whole, BAR_KEY, bar=f"max(struct(received_at, seq, place, {', '.join(OHLCV)}))")
-    return latest.selectExpr(*BAR_KEY, *(f"bar.{name}" for name in (*OHLCV, "received_at")))
+    return typed.where(all_present(("open_time", *OHLCV))).select(*BAR_VERSIONS)
 
 
 def distinct_bars(stored: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def attach_indicators(candles: DataFrame, bars: DataFrame) -> DataFrame:
     """
     if not is_small(bars):
         candles = stage(candles)
-        bars = _bars_that_matter(bars, candles)
+        bars = bars_that_matter(bars.where(f"venue = '{PRIMARY_VENUE}'"), candles)
     history = _bar_states(bars).selectExpr("series", "open_time", *INDICATORS, *_BAR_SHAPE.values())
     latest = as_of_join(candles, history, ["series"], _CANDLE_START, "open_time")
     fallbacks = dict.fromkeys(EMA_FLAGS + EMA_VALUES, "NULL") | _BAR_SHAPE
@@ -152,11 +152,12 @@ def attach_indicators(candles: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _bars_that_matter(bars: DataFrame, candles: DataFrame) -> DataFrame:
+def bars_that_matter(bars: DataFrame, candles: DataFrame) -> DataFrame:
     """Of a long history, only the bars from the trailing window of each series' first candle up to its last."""
+    if is_small(bars):
+        return bars
     spans = aggregate(candles, ["series"], first_start=f"min({_CANDLE_START})", last_start=f"max({_CANDLE_START})")
-    primary = bars.where(f"venue = '{PRIMARY_VENUE}'")
-    until_last = join_by_key(primary, stage(spans), ["series"], "open_time").where("open_time <= last_start")
+    until_last = join_by_key(bars, stage(spans), ["series"], "open_time").where("open_time <= last_start")
     # All bars up to the first candle share one group, which each task cuts short before the shuffle.
-    age = "row_number() OVER (PARTITION BY series, greatest(open_time, first_start) ORDER BY open_time DESC)"
+    age = "row_number() OVER (PARTITION BY series, venue, greatest(open_time, first_start) ORDER BY open_time DESC)"
     return add_columns(until_last, age=age).where(f"age <= {EMA_HISTORY_BARS + 1}").selectExpr(*bars.columns)

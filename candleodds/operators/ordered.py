@@ -107,7 +107,9 @@ def along(df: DataFrame, keys: Sequence[str], order: Sequence[str], /, **scans:
     carries = project(
         summaries, SLICE, **{name: scan.across_slices(name).over(keys, [SLICE]) for name, scan in carried.items()}
     )
-    local = add_columns(sliced, **{name: scan.over([*keys, SLICE], order) for name, scan in scans.items()})
+    # Rows that are already bucketed by their keys would otherwise keep all slices of a group in one task.
+    dealt = sliced.repartition(*keys, SLICE)
+    local = add_columns(dealt, **{name: scan.over([*keys, SLICE], order) for name, scan in scans.items()})
     merged = add_columns(
         local.join(F.broadcast(carries), SLICE, "left"),
         **{name: scan.merge(name, f"_carried_{name}") for name, scan in scans.items()},

@@ -15,15 +15,24 @@ from candleodds.operators.ordered import along, filled, previous
 from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import with_overlapped_slots, with_slot
 from candleodds.settings import CANDLE_SECONDS, FIRST_QUOTE_WAIT_SECONDS, SAMPLE_STEP_SECONDS, VENUES
-from candleodds.sources.schemas import CANDLE_KEY, PRICES, SLOT_KEY, SPOTS
+from candleodds.sources.schemas import CANDLE_KEY, PRICES, QUOTES, SLOT_KEY, SPOTS
 from candleodds.sources.scratch import reusable, spread, stage
 
 _ARRIVAL = ("received_at", "seq", "event_index")
+_SPOT_UPDATES = {spot: f"IF(venue = '{venue}', price, NULL)" for spot, venue in zip(SPOTS, VENUES)}
 
 CARRIED = {spot: f"carried_{spot}" for spot in SPOTS}
 
 
-def price_updates(messages: DataFrame, catalog: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+def price_events(messages: DataFrame, candle_seconds: int = CANDLE_SECONDS) -> DataFrame:
+    """Each event under its series and aligned ``slot``. A quote names its ``token``, listed yet or not."""
+    events = feeds.decode_events(with_slot(messages, "received_at", candle_seconds))
+    return project(events, *SLOT_KEY, *_ARRIVAL, "venue", "price", token=f"IF({feeds.IS_QUOTE}, asset_id, NULL)")
+
+
+def price_updates(
+    events: DataFrame, catalog: DataFrame, candle_seconds: int = CANDLE_SECONDS, counted_as: DataFrame | None = None
+) -> DataFrame:
     """Each event with its price in the column of its feed. A quote counts only inside its market's candle.
 
     An event is filed under its aligned candle, listed or not. A market listed off the grid gets its own
@@ -32,20 +41,25 @@ def price_updates(messages: DataFrame, catalog: DataFrame, candle_seconds: int =
     slots = with_overlapped_slots(catalog, candle_seconds)
     candles = combine(slots, project(slots, *SLOT_KEY, candle_ts="slot"))
     tokens = aggregate(candles, [*SLOT_KEY, "candle_ts"], yes_token="max(yes_token_id)", no_token="max(no_token_id)")
-    placed = with_slot(messages, "received_at", candle_seconds)
-    events = join_by_key(feeds.decode_events(placed), reusable(tokens), SLOT_KEY, "seq", "left", counted_as=placed)
+    matched = join_by_key(events, reusable(tokens), SLOT_KEY, "seq", "left", counted_as)
     elapsed = "unix_seconds(received_at) - candle_ts"
-    is_live_quote = f"{feeds.IS_QUOTE} AND {elapsed} >= 0"
     return project(
-        add_columns(events, candle_ts="coalesce(candle_ts, slot)").where(f"{elapsed} < {candle_seconds}"),
+        add_columns(matched, candle_ts="coalesce(candle_ts, slot)").where(f"{elapsed} < {candle_seconds}"),
         *CANDLE_KEY,
         *_ARRIVAL,
-        yes_price=f"IF({is_live_quote} AND asset_id = yes_token, price, NULL)",
-        no_price=f"IF({is_live_quote} AND asset_id = no_token, price, NULL)",
-        **{f"btc_{venue}": f"IF(venue = '{venue}', price, NULL)" for venue in VENUES},
+        yes_price=f"IF({elapsed} >= 0 AND token = yes_token, price, NULL)",
+        no_price=f"IF({elapsed} >= 0 AND token = no_token, price, NULL)",
+        **_SPOT_UPDATES,
     )
 
 
+def slot_activity(events: DataFrame) -> DataFrame:
+    """:func:`candle_activity` of the aligned candles, as far as it does not depend on any listing."""
+    unquoted = dict.fromkeys(QUOTES, "double(NULL)")
+    updates = project(events, "series", *_ARRIVAL, candle_ts="slot", **unquoted, **_SPOT_UPDATES)
+    return add_columns(candle_activity(updates), slot="candle_ts")
+
+
 def candle_activity(updates: DataFrame) -> DataFrame:
     """Per candle with any message: when its first quote and last message came, and each venue's last update."""
     single_updates = project(
@@ -127,6 +141,7 @@ def sample_ticks(
     candle_seconds: int = CANDLE_SECONDS,
 ) -> DataFrame:
     """Turn socket messages into ticks. Quotes reset with each market; spot prices carry over in a series."""
-    updates = stage(price_updates(messages, catalog, candle_seconds))
+    undecoded = with_slot(messages, "received_at", candle_seconds)
+    updates = stage(price_updates(price_events(messages, candle_seconds), catalog, candle_seconds, undecoded))
     starts = stage(market_starts(carry_spots(candle_activity(updates), candle_seconds), catalog))
     return sample_updates(updates, starts, step_seconds, candle_seconds)

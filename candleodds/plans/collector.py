@@ -75,6 +75,12 @@ def collect_candles(data: Dataset, out: Outputs, feed: bool = False) -> DataFram
 
     With ``feed``, what is new is also added to the feed (see :func:`extend_feed`).
     """
+    run_collector(data, out, feed)
+    return out.tick_archive().read()
+
+
+def run_collector(data: Dataset, out: Outputs, feed: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The work of :func:`collect_candles`. Returns all sampled ticks and all described candles, resolved or not."""
     requested, bars = _decoded_responses(data)
     seconds = data.candle_seconds
     messages, catalog = data.read("feed_messages"), markets.catalog(requested, seconds)
@@ -107,17 +113,17 @@ def collect_candles(data: Dataset, out: Outputs, feed: bool = False) -> DataFram
     )
     if feed:
         extend_feed(out, closed, candles.where(IS_RESOLVED))
-    return out.tick_archive().read()
+    return sampled, candles
 
 
 def extend_feed(out: Outputs, ticks: DataFrame, candles: DataFrame) -> None:
-    """Append the ticks and signals of resolved ``candles`` that the feed does not have yet.
+    """Append the ticks of ``candles``, and the signals of the resolved ones, that the feed does not have yet.
 
     The archive replaces a candle that is exported again, so a stream cannot follow it. The feed holds
     each tick once, as it was first exported, and a signal again only if it has changed.
     """
     signals = project(
-        add_columns(candles, body=f"to_json(struct(market_id, candle_ts, {', '.join(VERDICTS)}))"),
+        add_columns(candles.where(IS_RESOLVED), body=f"to_json(struct(market_id, candle_ts, {', '.join(VERDICTS)}))"),
         "candle_ts",
         "resolved_at",
         "body",

@@ -13,7 +13,6 @@ from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.sources.schemas import TICK_ORDER
 from candleodds.sources.scratch import scratch_scope
-from candleodds.sources.tables import by_date
 
 
 @scratch_scope()
@@ -26,7 +25,8 @@ def conform_tick_archive(data: Dataset, out: Outputs, quote_places: int | None =
     restored = archive if quote_places is None else with_rounded_quotes(archive, quote_places)
     conformed = conform_archive(restored, data.candle_seconds)
     out.report("skipped_files").replace(data.skipped_files("tick_archive"))
-    return out.table("ticks", None, by_date("datetime"), ("market_id", *TICK_ORDER)).replace(conformed).read()
+    table = out.daily_ticks("ticks", dict(conformed.dtypes), "datetime", ("market_id", *TICK_ORDER))
+    return table.replace(conformed).read()
 
 
 def conform_ledger(

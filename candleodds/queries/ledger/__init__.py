@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candleodds.operators.signals import market_outcomes
 from candleodds.plans import studies
-from candleodds.reports import candles, comparison, scenarios, trades
+from candleodds.reports import candles, comparison, scenarios, significance, trades
 from candleodds.sources.ledgers import read_ledger
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
@@ -124,6 +125,13 @@ def breakeven_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.breakeven_audit(_resolved(spark, data_dir))
 
 
+def edge_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each strategy's wins would be if it only broke even, counted by trade and by market."""
+    data = Dataset(spark, data_dir)
+    outcomes = market_outcomes(data.read("resolution_files"))
+    return significance.edge_significance(read_ledger(spark, data.path("trade_ledger")), outcomes)
+
+
 def no_side_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the NO side would have paid where the model preferred it."""
     return trades.no_side_opportunities(_resolved(spark, data_dir))
@@ -159,6 +167,18 @@ def filter_scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_report(*_scenarios(spark, data_dir))
 
 
+def filter_scenario_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strategy's equity curve under each what-if filter, with the time at which it entered each candle."""
+    curves = scenarios.scenario_curves(*_scenarios(spark, data_dir))
+    candle = ("market_id", "trades", "total_pnl AS candle_pnl", "first_opened_at", "candle_index", "running_pnl")
+    return curves.selectExpr(*scenarios.SCENARIO_AND_STRATEGY, *candle)
+
+
+def filter_scenario_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which edges and YES prices each strategy earns, on bins that span each what-if filter's own range."""
+    return scenarios.range_breakdown(*_scenarios(spark, data_dir))
+
+
 def scenario_candle_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategy's running P&L, candle by candle, under each what-if filter."""
     curves = scenarios.scenario_curves(*_scenarios(spark, data_dir))

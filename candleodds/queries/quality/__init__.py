@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.operators import bars, ticks
-from candleodds.plans import studies
+from candleodds.plans import conforming, studies
 from candleodds.reports import quality
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
@@ -83,3 +83,9 @@ def missing_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buffered candles that have no stored bar, per series and venue."""
     data = Dataset(spark, data_dir)
     return quality.missing_opens(data.read("tick_buffer"), bars.candle_bars(data.read("bar_history")))
+
+
+def sampling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive in buckets of markets, and find each market's outages in it without a shuffle."""
+    out = Outputs.temporary(spark, market_buckets=spark.sparkContext.defaultParallelism)
+    return quality.sampling_gaps(conforming.conform_tick_archive(Dataset(spark, data_dir), out))

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.streaming import engine, learning, ticks, trades
+from candleodds.streaming import engine, learning, settlements, ticks, trades
 
 
 def stream_sample_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-second ticks sampled from a stream of socket messages."""
+    """One-second ticks sampled from streams of socket messages and listings."""
     return ticks.sample_ticks(Dataset(spark, data_dir), Outputs.temporary(spark))
 
 
 def stream_candle_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each market's five-minute windows in a stream of ticks."""
-    return ticks.close_candles(Dataset(spark, data_dir), Outputs.temporary(spark))
+    return ticks.close_candles(Dataset(spark, data_dir), Outputs.temporary(spark)).drop("closed", "late_ticks")
 
 
 def stream_export_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive built from streams of ticks and operator responses."""
+    """The archive built from streams of ticks, operator responses and bar pages."""
     return ticks.export_candles(Dataset(spark, data_dir), Outputs.temporary(spark))
 
 
@@ -63,6 +63,11 @@ def stream_market_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.market_summaries(out).read()
 
 
+def stream_settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's result per strategy as streamed signals settle it, with the overall record after it."""
+    return settlements.report_settlements(Dataset(spark, data_dir), Outputs.temporary(spark))
+
+
 def stream_retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly training attempts made over a stream of archived ticks."""
     attempts = learning.retrain_models(Dataset(spark, data_dir), Outputs.temporary(spark))

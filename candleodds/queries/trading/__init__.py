@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.models import scoring
 from candleodds.operators import features, signals
-from candleodds.plans import backtests, conforming, custom, settlement
+from candleodds.plans import backtests, conforming, custom, paper_trading, settlement
 from candleodds.reports import trades
 from candleodds.sources.ledgers import read_ledger
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.sources.schemas import TRADE_EXIT
+from candleodds.sources.schemas import CANDLE_KEY, TRADE_EXIT
 from candleodds.strategies import trading_rules
 
 DEFAULT_STRATEGY = "logit"
@@ -50,6 +50,14 @@ def backtest_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collect_and_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the configured strategies make on the collector's own ticks, settled by its own signals."""
+    ledger = paper_trading.collect_and_trade(Dataset(spark, data_dir), Outputs.temporary(spark))
+    return ledger.selectExpr(
+        "strategy_id", *CANDLE_KEY, "opened_at", "trade_id", "market_id", "model_id", *_SCORE, *TRADE_EXIT
+    )
+
+
 def backtest_custom_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results per market of four hand-written momentum rules, run as user-defined strategies."""
     data = Dataset(spark, data_dir)

@@ -36,6 +36,9 @@ from candleodds.sources.scratch import reusable
 # Percent of a candle's ticks that have a value: none, under half, most, nearly all, all.
 COMPLETENESS_BANDS = (0, 1, 50, 99, 100, 101)
 
+# A longer silence between two ticks of a market counts as an outage of the collector.
+OUTAGE_SECONDS = 5
+
 VENUE_FEATURE_SETS = {"valid_binance": MOVES[:1], "valid_all_venues": MOVES}
 
 
@@ -230,3 +233,19 @@ def missing_opens(ticks: DataFrame, opens: DataFrame, candle_seconds: int = CAND
         missing_candles="count_if(open IS NULL)",
         first_missing="timestamp_seconds(min(IF(open IS NULL, candle_ts, NULL)))",
     )
+
+
+def sampling_gaps(ticks: DataFrame, outage_seconds: float = OUTAGE_SECONDS) -> DataFrame:
+    """Per market: how steadily it was sampled, from the seconds between each tick and the one before."""
+    spaced = tick_ops.along_markets(ticks.select("market_id", *TICK_ORDER), before=previous("datetime"))
+    is_outage = f"gap > {literal(outage_seconds)}"
+    return aggregate(
+        add_columns(spaced, gap=clock.seconds_between("before", "datetime")),
+        ["market_id"],
+        ticks="count(*)",
+        repeated_ticks="count_if(gap = 0)",
+        outages=f"count_if({is_outage})",
+        outage_seconds=f"sum(IF({is_outage}, gap, 0))",
+        longest_gap="max(gap)",
+        last_resumed_at=f"max(IF({is_outage}, datetime, NULL))",
+    )

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candleodds.functions import pricing
 from candleodds.functions.expressions import add_columns, aggregate, all_of, combine, literal, project
 from candleodds.operators.binning import Anchored, Bins
 from candleodds.operators.distributions import describe
@@ -21,6 +22,9 @@ SCENARIO_AND_STRATEGY = ("scenario_id", "strategy_id")
 OWN_EDGE_BINS = Anchored(0.01, "min_edge", default=0.0)
 OWN_PRICE_BINS = Anchored(0.05, "min_price", default=0.04)
 
+# Per dimension: its bins, and where they end if a scenario sets no upper bound.
+_RANGES = {"edge": (OWN_EDGE_BINS, 0.20), "price": (OWN_PRICE_BINS, 0.97)}
+
 _BOUNDED = {"edge": "edge", "time": "time_remaining", "price": "yes_price", "move": "pct_change_binance"}
 
 # The width of the cells that trades and scenarios are joined on. Each axis has ten, the outer ones unbounded.
@@ -85,6 +89,23 @@ def scenario_breakdown(closed: DataFrame, scenarios: DataFrame, value: str, bins
     return breakdown(passing_trades(closed, scenarios, "min_edge", "min_price"), value, bins, SCENARIO_AND_STRATEGY)
 
 
+def range_breakdown(closed: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Per scenario, strategy and ``dimension``: trades and P&L in the bins that span the scenario's own range.
+
+    The last bin is the one that ends less than half a width beyond the upper bound. Unlike in
+    :func:`scenario_breakdown`, a trade outside the range is left out of that dimension.
+    """
+
+    def binned(name: str, bins: Anchored, default_end: float) -> DataFrame:
+        passing = passing_trades(closed, scenarios, f"min_{name}", f"max_{name}")
+        end = f"IF(abs(max_{name}) < double('inf'), max_{name}, {literal(default_end)}) + {literal(bins.width / 2)}"
+        inside = bins.assign(passing, _BOUNDED[name]).where(f"bin >= 0 AND bin_hi < round({end}, 9)")
+        return project(inside, *SCENARIO_AND_STRATEGY, f"'{name}' AS dimension", "bin", "bin_lo", "bin_hi", "pnl")
+
+    rows = combine(*(binned(name, *bounds) for name, bounds in _RANGES.items()))
+    return aggregate(rows, rows.columns[:-1], trades="count(*)", total_pnl=pricing.denoised("sum(pnl)"))
+
+
 def scenario_report(closed: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Results for every scenario and strategy, also where no trade passes."""
     strategies = aggregate(closed, [], strategies="collect_set(struct(strategy_id))").scalar()

@@ -24,6 +24,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._fs.makeQualified(self._root).toString()
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._root)
 

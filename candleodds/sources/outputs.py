@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candleodds.session import concurrently
 from candleodds.sources import schemas
+from candleodds.sources.bucketed import open_table
 from candleodds.sources.schemas import Schema
 from candleodds.sources.scratch import scratch_path
 from candleodds.sources.tables import Partitioning, Table, by_date, by_hour, by_month
@@ -19,21 +20,26 @@ _CANDLE_START = "timestamp_seconds(candle_ts)"
 
 
 class Outputs:
-    """A job's output folder. Give each job its own, and the same one on every run."""
+    """A job's output folder. Give each job its own, and the same one on every run.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``market_buckets``, new tables of archived ticks are bucketed by market. Jobs that read them then
+    need no shuffle for their work per market, and run that many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, market_buckets: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.market_buckets = market_buckets
         self._listings: dict[str, list] | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Outputs:
+    def temporary(cls, spark: SparkSession, market_buckets: int | None = None) -> Outputs:
         """A new folder in the shared scratch space, for a run whose tables need not outlive the application."""
-        return cls(spark, scratch_path(spark))
+        return cls(spark, scratch_path(spark), market_buckets)
 
     def as_only_writer(self) -> Outputs:
         """The same folder for one run of a job that writes often, which lists each of its tables just once."""
-        exclusive = Outputs(self.spark, self.root)
+        exclusive = Outputs(self.spark, self.root, self.market_buckets)
         exclusive._listings = {}
         return exclusive
 
@@ -53,10 +59,15 @@ class Outputs:
         layout = (schema, partitioning, sort_by, file_format)
         return Table(self.spark, self.path(name), *layout, skip_malformed, self._listings)
 
+    def daily_ticks(self, name: str, schema: Schema, timestamp: str, sort_by: Sequence[str]) -> Table:
+        """A table of ticks by the UTC date of ``timestamp``, and by bucket of markets if it has those."""
+        layout = (schema, by_date(timestamp), sort_by, self.market_buckets)
+        return open_table(self.spark, self.path(name), *layout, self._listings)
+
     def tick_archive(self) -> Table:
         """Enriched ticks by UTC date, candle after candle and each in time order."""
         order = (*schemas.CANDLE_KEY, *schemas.TICK_ORDER)
-        return self.table("tick_archive", schemas.EXPORTED_TICKS, by_date(_CANDLE_START), order)
+        return self.daily_ticks("tick_archive", schemas.EXPORTED_TICKS, _CANDLE_START, order)
 
     def sampled_ticks(self) -> Table:
         """Ticks by the hour, since a stream rewrites the newest partition with every batch."""
@@ -90,17 +101,18 @@ class Outputs:
         months = self.bar_history().read(lambda month: first <= month <= last)
         return months.where((F.col("open_time") >= start) & (F.col("open_time") < end))
 
-    def ledger(self, name: str = "ledger", schema: Schema = schemas.LEDGER) -> Table:
-        """Trades by the UTC date on which they were opened."""
-        return self.table(name, schema, by_date("opened_at"), schemas.TRADE_ORDER)
+    def ledger(self, name: str = "ledger", schema: Schema = schemas.LEDGER, hourly: bool = False) -> Table:
+        """Trades by the UTC date on which they were opened, or by the hour."""
+        return self.table(name, schema, (by_hour if hourly else by_date)("opened_at"), schemas.TRADE_ORDER)
 
-    def book_trades(self, trades: DataFrame, tag: str | None = None) -> None:
+    def book_trades(self, trades: DataFrame, tag: str | None = None, hourly: bool = False) -> None:
         """File each trade, by ``trade_id``, in ``archived_trades`` if it is ``archived``, else in ``live_trades``.
 
-        The archive is written first, so a run that stops halfway has lost no trade.
+        The archive is written first, so a run that stops halfway has lost no trade. A job that changes a
+        few trades at a time keeps its books ``hourly``, so that a change rewrites only its own hour.
         """
         for name, belongs in (("archived_trades", "archived"), ("live_trades", "NOT archived")):
-            self.ledger(name).upsert(trades.where(belongs), ["trade_id"], scope=trades, tag=tag)
+            self.ledger(name, hourly=hourly).upsert(trades.where(belongs), ["trade_id"], scope=trades, tag=tag)
 
     def booked_trades(self) -> DataFrame:
         """The archived and the live trades together."""

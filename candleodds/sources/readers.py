@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.functions.expressions import project
 from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources import schemas
+from candleodds.sources.bucketed import open_table
 from candleodds.sources.folders import Folder, escape_glob
 from candleodds.sources.schemas import Schema, ddl
 from candleodds.sources.small import local_table
@@ -23,21 +26,33 @@ def _nan_to_null(df: DataFrame, schema: Schema) -> DataFrame:
 
 
 def read_parquet(
-    spark: SparkSession, path: str, schema: Schema, *, skip_unreadable: bool = False, where: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    *,
+    skip_unreadable: bool = False,
+    where: str | None = None,
+    dates: tuple[date, date] | None = None,
 ) -> DataFrame:
     """Read a Parquet file, a folder of them or a table that a job has published.
 
     Columns that a file lacks are null and 32-bit floats are widened. ``where`` tests the stored values
     and so reaches the scan. With ``skip_unreadable``, corrupt files and an absent folder give no rows.
+    ``dates`` keeps the ticks from a first to a last UTC date. Of a table in daily partitions it keeps
+    those partitions, and no other is opened.
     """
-    table = Table(spark, path, schema)
+    table = open_table(spark, path, schema)
     if table.exists():
-        stored = table.read()
+        stored = table.scan() if dates else table.read()
     elif skip_unreadable and not table.folder.exists():
         stored = local_table(spark, [], schema)
     else:
         reader = spark.read.schema(ddl(schema)).options(**_FINISHED_FILES, ignoreCorruptFiles=skip_unreadable)
         stored = reader.parquet(path)
+    if dates:
+        daily = "utc_date BETWEEN DATE '{}' AND DATE '{}'"
+        timed = "datetime BETWEEN TIMESTAMP '{}T00:00:00Z' AND TIMESTAMP '{}T23:59:59.999999Z'"
+        stored = stored.where((daily if "utc_date" in stored.columns else timed).format(*dates))
     return _nan_to_null(stored.where(where) if where else stored, schema)
 
 
@@ -82,15 +97,24 @@ class Dataset:
     """Where a job's inputs lie: ``<root>/<table>.parquet``, unless ``locations`` names another path.
 
     ``candle_seconds`` is the length of the markets that they record. ``resolution_files`` may also be
-    JSON, as :func:`read_signal_folder` takes it. Unreadable files of the ``tick_archive`` are skipped.
+    JSON, as :func:`read_signal_folder` takes it. Unreadable files of the ``tick_archive`` are skipped,
+    and ``archive_dates`` may limit batch jobs to a first and a last UTC date of it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, candle_seconds: int = CANDLE_SECONDS, **locations: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        candle_seconds: int = CANDLE_SECONDS,
+        archive_dates: tuple[date, date] | None = None,
+        **locations: str,
+    ):
         if unknown := locations.keys() - schemas.INPUT_TABLES.keys():
             raise ValueError(f"Unknown input tables: {sorted(unknown)}")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.candle_seconds = candle_seconds
+        self.archive_dates = archive_dates
         self.locations = locations
 
     def path(self, table: str) -> str:
@@ -102,7 +126,9 @@ class Dataset:
             schema = schemas.REGISTERED_VERSIONS
         if table == "resolution_files" and any(map(Folder(self.spark, path).glob, ("*.json", "version=*/*/*.json"))):
             return read_signal_folder(self.spark, path)
-        return read_parquet(self.spark, path, schema, skip_unreadable=table == "tick_archive")
+        if table == "tick_archive":
+            return read_parquet(self.spark, path, schema, skip_unreadable=True, dates=self.archive_dates)
+        return read_parquet(self.spark, path, schema)
 
     def skipped_files(self, table: str) -> DataFrame:
         """The landed Parquet files of which no row can be read, with their ``size_bytes``."""
@@ -110,7 +136,8 @@ class Dataset:
         if Table(self.spark, path).exists() or not Folder(self.spark, path).exists():
             return local_table(self.spark, [], {"file_path": "string", "size_bytes": "bigint"})
         landed = self.spark.read.format("binaryFile").options(**_FINISHED_FILES).load(path)
-        readable = project(self.read(table), file_path="_metadata.file_path").distinct()
+        rows = read_parquet(self.spark, path, schemas.INPUT_TABLES[table], skip_unreadable=True)
+        readable = project(rows, file_path="_metadata.file_path").distinct()
         return project(landed, file_path="_metadata.file_path", size_bytes="length").join(readable, "file_path", "anti")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ _FORMAT_OPTIONS = {
         "mode": "FAILFAST",
     },
 }
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Partitioning(NamedTuple):
@@ -96,7 +96,8 @@ class Table:
         self.partitioning = partitioning
         self.sort_by = sort_by
         self.file_format = file_format
-        self._options = _FORMAT_OPTIONS[file_format] | ({"mode": "DROPMALFORMED"} if skip_malformed else {})
+        self._options = _FORMAT_OPTIONS[file_format] | _MARK_SUCCESS
+        self._options |= {"mode": "DROPMALFORMED"} if skip_malformed else {}
         self._listings = listings
 
     def exists(self) -> bool:
@@ -133,6 +134,13 @@ class Table:
         reader = self.spark.read.format(self.file_format).options(**self._options)
         return (reader.schema(ddl(self.schema)) if self.schema else reader).load(paths)
 
+    def scan(self) -> DataFrame:
+        """The current rows and, if there are any, their partition column. A filter on that prunes folders."""
+        if not (paths := self.paths()):
+            return self.read()
+        reader = self.spark.read.format(self.file_format).options(**self._options, basePath=self.folder.path)
+        return (reader.schema(ddl(self.schema)) if self.schema else reader).load(paths).drop("version")
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """One value per partition folder that ``rows`` fall in."""
         if not self.partitioning:
@@ -217,14 +225,14 @@ class Table:
         # A partition left without rows still needs its folder, to hide the older one.
         for partition in claimed:
             self.folder.make(f"{version}/{self.partitioning.name}={partition}")
-        writer = self._arranged(rows.selectExpr(*self.schema)).write.format(self.file_format)
-        if self.partitioning:
-            writer = writer.partitionBy(self.partitioning.name)
-        writer = writer.options(**self._options).option(_MARK_SUCCESS, "true")
-        writer.mode("append").save(f"{self.folder.path}/{version}")
+        self._save(rows.selectExpr(*self.schema), f"{self.folder.path}/{version}")
         completed.append(_Version.parse(version))
         return self
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        writer = self._arranged(rows).write.format(self.file_format).options(**self._options).mode("append")
+        (writer.partitionBy(self.partitioning.name) if self.partitioning else writer).save(path)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few sorted files. Ranges split a partition that holds many of the rows."""
         if not self.partitioning:

@@ -5,22 +5,29 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from candleodds.functions.expressions import add_columns, aggregate, all_present, combine, project
+from candleodds.functions import clock
+from candleodds.functions.expressions import add_columns, aggregate, all_present, combine, literal, project
+from candleodds.operators import bars as bar_ops
 from candleodds.operators import markets, sampling
 from candleodds.operators import ticks as tick_ops
-from candleodds.operators.skew import join_by_key
+from candleodds.operators.indicators import bars_that_matter
 from candleodds.plans import collector
 from candleodds.session import concurrently
+from candleodds.sources import schemas
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.sources.schemas import CANDLE_KEY, LATEST_TICK, SLOT_KEY, SPOTS, TICK_BUFFER
+from candleodds.sources.schemas import BAR_KEY, BARS, CANDLE_KEY, LATEST_TICK, SLOT_KEY, SPOTS, TICK_BUFFER, VERDICTS
 from candleodds.sources.scratch import reusable, scratch_scope, stage
 from candleodds.sources.small import local_table
-from candleodds.sources.tables import by_hour
+from candleodds.sources.tables import by_date, by_hour
 from candleodds.streaming.journal import Journal
 from candleodds.streaming.runner import Pace, merged, run
 
+# A candle closes once some tick is this much later than its end.
+ALLOWED_LATENESS_SECONDS = 60
+
 _WINDOW_KEY = ("series", "market_id", "candle_start", "candle_end")
 
 # How two partial summaries of the same candle combine.
@@ -36,19 +43,20 @@ _WINDOW_MERGES = {
 _STAMPED = {"first_spot": "btc_binance", "last_spot": "btc_binance", "last_yes_price": "yes_price"}
 
 
-@scratch_scope()
 def sample_ticks(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
-    """Keep ``sampled_ticks`` current as socket messages land.
+    """Keep ``sampled_ticks`` current as socket messages and the operator's listings land.
 
-    A market is sampled again when its candle gets new messages, or when a late price in an earlier
-    candle changes what it carries over. Only the hours from a batch's earliest message on are reworked.
+    Quotes and listings are joined by series and interval, and a new row on either side meets all earlier
+    rows of the other. So a market may be listed before, among or long after its messages. It is sampled
+    again when its candle gets new rows, or when a late price in an earlier candle changes what it carries
+    over. Only the hours from a batch's earliest row on are reworked.
     """
     out, seconds = out.as_only_writer(), data.candle_seconds
-    catalog = stage(markets.catalog(collector.requested_markets(data), seconds))
-    updates = Journal(out, "price_updates", CANDLE_KEY)
-    messages = data.stream("feed_messages", pace.files_per_batch)
-    no_updates = sampling.price_updates(local_table(data.spark, [], dict(messages.dtypes)), catalog, seconds)
-    columns = dict(sampling.carry_spots(sampling.candle_activity(no_updates), seconds).dtypes)
+    events = sampling.price_events(data.stream("feed_messages", pace.files_per_batch), seconds)
+    listings = _response_stream(data, pace).where("listing IS NOT NULL")
+    journal = Journal(out, "events_and_listings", SLOT_KEY)
+    no_activity = sampling.slot_activity(local_table(data.spark, [], dict(events.dtypes)))
+    columns = dict(no_activity.dtypes) | dict.fromkeys(sampling.CARRIED.values(), "double")
     activity = out.table("journal/candle_activity", columns, by_hour("timestamp_seconds(slot)"), CANDLE_KEY)
     newest = out.table("journal/newest_spots", {name: columns[name] for name in ("series", *SPOTS)})
     ticks = out.sampled_ticks()
@@ -60,112 +68,197 @@ def sample_ticks(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
         first = f"min_by(struct({', '.join(prices)}), struct(slot IS NULL, slot))"
         return aggregate(candidates, ["series"], first=first).select("series", "first.*")
 
+    def resample(slots: DataFrame, carried: DataFrame, tag: str) -> None:
+        """Replace the ticks of the markets that overlap ``slots``."""
+        listed = markets.requested_markets(journal.lookup(slots).where("kind = 'listing'"))
+        catalog = stage(markets.catalog(listed, seconds))
+        overlapped = tick_ops.with_overlapped_slots(catalog.select(*CANDLE_KEY), seconds)
+        heard = journal.lookup(overlapped).where("kind = 'event'").select(*events.columns)
+        updates = stage(sampling.price_updates(heard, catalog, seconds))
+        first = {name: f"min_by({name}, slot)" for name in sampling.CARRIED.values()}
+        carried = aggregate(overlapped.join(carried.drop("candle_ts"), list(SLOT_KEY)), CANDLE_KEY, **first)
+        starts = stage(sampling.market_starts(sampling.candle_activity(updates).join(carried, [*CANDLE_KEY]), catalog))
+        ticks.upsert(sampling.sample_updates(updates, starts, candle_seconds=seconds), CANDLE_KEY, starts, tag)
+
     def handle(batch: DataFrame, tag: str) -> None:
-        fresh = sampling.candle_activity(updates.record(sampling.price_updates(batch, catalog, seconds), tag))
-        touched = stage(tick_ops.with_slot(fresh, "timestamp_seconds(candle_ts)", seconds))
-        since = min(map(int, activity.partitions_of(touched)), default=math.inf)
+        fresh = journal.record(batch, tag)
+        touched = stage(sampling.slot_activity(fresh.where("kind = 'event'")))
+        listed = fresh.where("kind = 'listing'").select(*SLOT_KEY)
+        since = min(map(int, activity.partitions_of(combine(touched, listed))), default=math.inf)
         stored = activity.read(lambda hour: int(hour) >= since)
         now = sampling.carry_spots(sampling.merge_activity(combine(stored, touched)), seconds, carried_into(stored))
+        now = stage(now.select(*columns))
         changed = stage(now.subtract(stored.join(touched, list(CANDLE_KEY), "left_anti")))
-        starts = stage(sampling.market_starts(changed, catalog))
-        sampled = sampling.sample_updates(updates.lookup(starts), starts, candle_seconds=seconds)
-        ticks.upsert(sampled, CANDLE_KEY, scope=starts, tag=tag)
+        resample(combine(changed, listed), now, tag)
         activity.upsert(changed, CANDLE_KEY, scope=changed, tag=tag)
-        spots = combine(newest.read(), touched.where("candle_ts = slot"))
+        spots = combine(newest.read(), touched)
         newest.replace(aggregate(spots, ["series"], **{spot: f"max({spot})" for spot in SPOTS}), tag)
 
-    run(messages, handle, out, pace)
+    run(merged(event=events, listing=listings), handle, out, pace)
     return ticks.read()
 
 
-def close_candles(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
-    """Keep one summary per market and tumbling window in ``candles``.
+def _response_stream(data: Dataset, pace: Pace) -> DataFrame:
+    """What each of the operator's responses says, under every interval that its candle overlaps."""
+    responses = markets.decode_responses(data.stream("market_responses", pace.files_per_batch), data.candle_seconds)
+    return tick_ops.with_overlapped_slots(responses, data.candle_seconds)
 
-    The table is the state: each batch is summarised alone and merged into the rows that it touches.
+
+def close_candles(
+    data: Dataset, out: Outputs, pace: Pace = Pace(), lateness_seconds: int = ALLOWED_LATENESS_SECONDS
+) -> DataFrame:
+    """Summarise each market's tumbling windows, and close them as the watermark passes their end.
+
+    Spark's windowed aggregation emits a candle once, when it closes, into the append-only ``closed_candles``.
+    It never sees the ticks that come after that. So ``candles`` also has every batch merged into it: there a
+    candle shows while it is still open, is marked ``closed`` later, and counts its ``late_ticks``.
     """
-    out = out.as_only_writer()
-    ticks = data.stream("tick_buffer", pace.files_per_batch)
-    single_ticks = project(
-        add_columns(ticks, candle=f"window(datetime, '{data.candle_seconds} seconds')"),
-        "series",
-        "market_id",
-        candle_start="candle.start",
-        candle_end="candle.end",
+    out, length = out.as_only_writer(), f"{data.candle_seconds} seconds"
+    merges = {name: f"{merge}({name})" for name, merge in _WINDOW_MERGES.items()}
+    ticks = project(
+        data.stream("tick_buffer", pace.files_per_batch),
+        *("series", "market_id", "datetime"),
         ticks="1L",
         quoted_ticks=f"bigint({all_present(('yes_price', 'no_price'))})",
         first_tick="datetime",
         last_tick="datetime",
         **{name: f"IF({x} IS NOT NULL, struct(datetime, seq, {x} AS price), NULL)" for name, x in _STAMPED.items()},
     )
-    candles = out.table("candles", dict(single_ticks.dtypes), by_hour("candle_start"), _WINDOW_KEY)
 
-    def summarise(parts: DataFrame) -> DataFrame:
-        return aggregate(parts, _WINDOW_KEY, **{name: f"{merge}({name})" for name, merge in _WINDOW_MERGES.items()})
+    def with_bounds(windowed: DataFrame) -> DataFrame:
+        return add_columns(windowed, candle_start="window.start", candle_end="window.end").select(*_WINDOW_KEY, *merges)
+
+    timely = ticks.withWatermark("datetime", f"{lateness_seconds} seconds")
+    closings = with_bounds(aggregate(timely, ["series", "market_id", F.window("datetime", length)], **merges))
+    summary, progress = dict(closings.dtypes), {"timely_ticks": "bigint", "closed": "boolean", "late_ticks": "bigint"}
+    closed = out.table("closed_candles", summary, by_hour("candle_start"), _WINDOW_KEY)
+    candles = out.table("candles", summary | progress, by_hour("candle_start"), _WINDOW_KEY)
+    frontier = out.table("journal/closed_until", {"second": "bigint"})
 
     def handle(batch: DataFrame, tag: str) -> None:
-        fresh = summarise(batch)
-        if candles.exists():
-            fresh = stage(fresh)
-            stored = candles.read(candles.partitions_of(fresh).__contains__).join(fresh, list(_WINDOW_KEY), "left_semi")
-            candles.upsert(summarise(combine(stored, fresh)), _WINDOW_KEY, scope=fresh, tag=tag)
-        else:
-            candles.append(fresh, tag)
-
-    run(single_ticks, handle, out, pace)
+        fresh = stage(aggregate(batch, ["kind", *_WINDOW_KEY], **merges))
+        closing = fresh.where("kind = 'closing'")
+        closed.append(closing, tag)
+        # A candle whose ticks were all late is never emitted. It closes with the first one that ends no sooner.
+        ends = combine(frontier.read(), project(closing, end="unix_seconds(candle_end)"))
+        before, until = ends.selectExpr("max(second)", "greatest(max(second), max(end))").first()
+        is_closed = f"coalesce(candle_end <= timestamp_seconds({literal(until)}), false)"
+        touched, open_from = candles.partitions_of(fresh), -math.inf if before is None else before - clock.HOUR_SECONDS
+        stored = candles.read(lambda hour: hour in touched or int(hour) > open_from)
+        revised = stage(combine(fresh, stored.where(f"NOT closed AND {is_closed}")).select(*_WINDOW_KEY))
+        parts = combine(
+            stored.join(revised, list(_WINDOW_KEY), "left_semi"),
+            fresh.where("kind = 'tick'"),
+            project(closing, *_WINDOW_KEY, timely_ticks="ticks"),
+        )
+        rows = aggregate(parts, _WINDOW_KEY, **merges, timely_ticks="coalesce(max(timely_ticks), 0)")
+        rows = add_columns(rows, closed=is_closed, late_ticks=f"IF({is_closed}, ticks - timely_ticks, 0)")
+        candles.upsert(rows, _WINDOW_KEY, scope=revised, tag=tag)
+        frontier.replace(local_table(data.spark, [{"second": until}], frontier.schema), tag)
+
+    single_ticks = with_bounds(ticks.withColumn("window", F.window("datetime", length)))
+    run(merged(tick=single_ticks, closing=closings), handle, out, pace)
     values = {name: f"{name}.price" if name in _STAMPED else name for name in _WINDOW_MERGES}
-    return project(candles.read(), *_WINDOW_KEY, **values)
+    return project(candles.read(), *_WINDOW_KEY, **values, closed="closed", late_ticks="late_ticks")
 
 
-@scratch_scope()
-def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), feed: bool = False) -> DataFrame:
-    """Hold ticks until their market has an official verdict or that is overdue, then archive and announce it.
+class _Exporter:
+    """What :func:`export_candles` knows: journalled rows, each bar's latest version and each candle's description."""
 
-    Deadlines pass in event time, and all of them when the input ends. Rows that arrive after their
-    candle was exported cause it to be exported again. With ``feed``, what is new is also added to
-    the feed that other streams can follow.
-    """
-    out, seconds = out.as_only_writer(), data.candle_seconds
-    bars = stage(collector.current_bars(data))
-    journal = Journal(out, "ticks_and_responses", SLOT_KEY)
-    waiting = out.table("waiting_candles", {"series": "string", "candle_ts": "bigint", "slot": "bigint"})
-
-    def export(rows: DataFrame, tag: str | None, input_ended: bool) -> None:
-        requested = markets.requested_markets(rows.where("kind = 'response'"))
-        candles = collector.described_candles(requested, bars, seconds).where(collector.IS_RESOLVED)
-        if input_ended:
-            candles = add_columns(candles, now="resolved_at")
-        else:
-            event_time = aggregate(rows, [], now="max(coalesce(datetime, received_at))")
-            candles = candles.withColumn("now", event_time.scalar())
-        candles = stage(candles)
-        due = candles.where("resolved_at <= now")
-        held = journal.lookup(tick_ops.with_overlapped_slots(due, seconds)).where("kind = 'tick'")
-        ticks = tick_ops.enrich(held.selectExpr(*TICK_BUFFER), due, seconds)
+    def __init__(self, data: Dataset, out: Outputs, feed: bool):
+        self.out, self.seconds, self.feed = out, data.candle_seconds, feed
+        self._history = reusable(bar_ops.distinct_bars(data.read("bar_history")))
+        self._journal = Journal(out, "ticks_and_responses", SLOT_KEY)
+        self._bars = out.table("journal/bars", bar_ops.BAR_VERSIONS, by_date("open_time"), BAR_KEY)
+        described = schemas.RESOLVED_MARKETS | schemas.CANDLE_CONSTANTS | {"is_due": "boolean"}
+        self._candles = out.table("journal/candles", described, by_hour("timestamp_seconds(candle_ts)"), CANDLE_KEY)
+        self._waiting = out.table("waiting_candles", {"series": "string", "candle_ts": "bigint", "slot": "bigint"})
+        self._now: int | None = None
+
+    def handle(self, batch: DataFrame, tag: str, input_ended: bool) -> None:
+        fresh = self._journal.record(batch, tag)
+        latest = f"greatest(unix_micros(max(coalesce(datetime, received_at))), {literal(self._now)})"
+        self._now = fresh.selectExpr(latest).first()[0]
+        landed = stage(bar_ops.latest_bars(bar_ops.bar_versions(fresh.where("kind = 'page'"))))
+        stored = self._bars.read(self._bars.partitions_of(landed).__contains__)
+        revised = stage(bar_ops.latest_bars(combine(landed, stored.join(landed, list(BAR_KEY), "left_semi"))))
+
+        # Pages mostly repeat known bars. One that is new or different may alter every later candle of its series.
+        news = revised.select(*BARS).subtract(stored.select(*BARS))
+        news = stage(aggregate(news, ["series"], since="unix_seconds(min(open_time))"))
+        first = news.selectExpr(f"coalesce(min(since) - {clock.HOUR_SECONDS}, double('inf'))").first()[0]
+        later = self._candles.read(lambda hour: int(hour) > first).join(news, "series").where("candle_ts >= since")
+        paged = self._bars.read().join(revised, list(BAR_KEY), "left_anti").unionByName(revised)
+        self._export(fresh, tick_ops.with_overlapped_slots(later, self.seconds), paged, tag, input_ended)
+        # The bars are written last, so that a batch that is cut short finds the same news again.
+        self._bars.upsert(revised, BAR_KEY, scope=revised, tag=tag)
+
+    def flush(self) -> None:
+        """Let the deadlines of all waiting candles pass."""
+        if not (waiting := self._waiting.read()).isEmpty():
+            self._export(add_columns(waiting, kind="'deadline'"), waiting, self._bars.read(), None, input_ended=True)
+
+    def _export(self, fresh: DataFrame, doubted: DataFrame, paged: DataFrame, tag: str | None, input_ended: bool) -> None:
+        """Describe the candles of these slots anew, and export the due ones that differ or have new ticks."""
+        slots = combine(*(rows.select(*SLOT_KEY) for rows in (fresh, doubted, self._waiting.read())))
+        requested = stage(markets.requested_markets(self._journal.lookup(slots).where("kind = 'response'")))
+        bars = stage(bar_ops.merge_bars(*(bars_that_matter(known, requested) for known in (self._history, paged))))
+        now = "resolved_at" if input_ended else f"timestamp_micros({literal(self._now)})"
+        is_due = f"coalesce({collector.IS_RESOLVED} AND resolved_at <= {now}, false)"
+        candles = add_columns(collector.described_candles(requested, bars, self.seconds), is_due=is_due)
+        candles = stage(candles.select(*self._candles.schema))
+
+        stored = self._candles.read(self._candles.partitions_of(candles).__contains__)
+        ticked = fresh.where("kind = 'tick'").select(*SLOT_KEY).distinct()
+        ticked = tick_ops.with_overlapped_slots(candles, self.seconds).join(ticked, list(SLOT_KEY))
+        changed = stage(candles.subtract(stored).union(ticked.select(*candles.columns)).distinct())
+        self._publish(changed, tag)
+        self._candles.upsert(changed, CANDLE_KEY, scope=changed, tag=tag)
+        if self._waiting.exists() or not input_ended:
+            waiting = candles.where(f"{collector.IS_RESOLVED} AND NOT is_due")
+            self._waiting.replace(tick_ops.with_overlapped_slots(waiting, self.seconds), tag)
+
+    def _publish(self, changed: DataFrame, tag: str | None) -> None:
+        due = changed.where("is_due")
+        ticks = self._ticks_of(due)
         concurrently(
-            data.spark,
+            self.out.spark,
             [
-                lambda: out.tick_archive().upsert(ticks, CANDLE_KEY, scope=due, tag=tag),
-                lambda: out.signals().upsert(due, CANDLE_KEY, scope=due, tag=tag),
+                lambda: self.out.tick_archive().upsert(ticks, CANDLE_KEY, scope=due, tag=tag),
+                lambda: self.out.signals().upsert(due, CANDLE_KEY, scope=due, tag=tag),
             ],
         )
-        if feed:
-            collector.extend_feed(out, ticks, due)
-        if waiting.exists() or not input_ended:
-            waiting.replace(tick_ops.with_overlapped_slots(candles.where("resolved_at > now"), seconds), tag)
+        if self.feed:
+            undecided = {name: f"IF(is_due, {name}, NULL)" for name in (*VERDICTS, "resolved_yes")}
+            tradeable = add_columns(changed.where("is_due OR open_btc_binance IS NOT NULL"), **undecided)
+            collector.extend_feed(self.out, self._ticks_of(tradeable), tradeable)
+
+    def _ticks_of(self, candles: DataFrame) -> DataFrame:
+        held = self._journal.lookup(tick_ops.with_overlapped_slots(candles, self.seconds)).where("kind = 'tick'")
+        return tick_ops.enrich(held.selectExpr(*TICK_BUFFER), candles, self.seconds)
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        fresh = journal.record(batch, tag)
-        rows = journal.lookup(combine(fresh, waiting.read())) if waiting.exists() else journal.related(tag)
-        export(rows, tag, pace.all_at_once)
 
-    responses = markets.decode_responses(data.stream("market_responses", pace.files_per_batch), seconds)
+@scratch_scope()
+def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), feed: bool = False) -> DataFrame:
+    """Hold ticks until their market has an official verdict or that is overdue, then archive and announce it.
+
+    Ticks, the operator's responses and bar pages are all streams. Deadlines pass in event time, and all of
+    them when the input ends. A candle is exported again if it gets a late tick, or if a late response or
+    bar changes its opens, indicators or verdicts.
+
+    With ``feed``, what is new is also added to the feed that other streams can follow. Ticks go there as
+    soon as their market is listed and its opening price known, so that it can be traded while it is open.
+    """
+    out = out.as_only_writer()
+    exporter = _Exporter(data, out, feed)
     streams = merged(
-        tick=tick_ops.with_slot(data.stream("tick_buffer", pace.files_per_batch), "datetime", seconds),
-        response=tick_ops.with_overlapped_slots(responses, seconds),
+        tick=tick_ops.with_slot(data.stream("tick_buffer", pace.files_per_batch), "datetime", data.candle_seconds),
+        response=_response_stream(data, pace),
+        page=data.stream("bar_pages", pace.files_per_batch),
     )
-    run(streams, handle, out, pace)
-    if pace.every is None and waiting.exists() and not waiting.read().isEmpty():
-        export(journal.lookup(waiting.read()), None, input_ended=True)
+    run(streams, lambda batch, tag: exporter.handle(batch, tag, pace.all_at_once), out, pace)
+    if pace.every is None:
+        exporter.flush()
     return out.tick_archive().read()
 
 

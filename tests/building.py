@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candleodds.models.scoring import BROADCAST_VERSIONS_SETTING
 from candleodds.operators.skew import SLICE_ROWS_SETTING
 from candleodds.sources import schemas
+from candleodds.sources.readers import Dataset
 from candleodds.sources.scratch import SMALL_INPUT_SETTING
 from candleodds.sources.small import local_table
 
@@ -70,6 +72,36 @@ def table_of(spark: SparkSession, schema: schemas.Schema, *rows: Mapping[str, An
     return local_table(spark, (defaults(place) | shared | dict(row) for place, row in enumerate(rows)), schema)
 
 
+def land(data: Dataset, table: str, *rows: Mapping[str, Any], **shared: Any) -> None:
+    """Add a file of rows, as :func:`table_of` makes them, to one of the dataset's folders."""
+    folder = Path(data.path(table))
+    landed = len(list(folder.iterdir()))
+    rows = ({"seq": 1_000 * landed + place} | dict(row) for place, row in enumerate(rows))
+    made = table_of(data.spark, schemas.INPUT_TABLES[table], *rows, **shared)
+    pq.write_table(made.toArrow(), folder / f"{landed}.parquet")
+
+
+def signal(market_id: str, outcome: bool, second: float) -> dict[str, Any]:
+    """A row of ``resolution_files``."""
+    body = json.dumps({"market_id": market_id, "resolved_yes_gamma": outcome})
+    return {"file_name": f"{market_id}.json", "resolved_at": at(second), "body": body}
+
+
+def response(market_id: str, candle: int, second: float, yes_price: str = "0.5") -> dict[str, Any]:
+    """A row of ``market_responses`` about the ``candle``-th market, whose YES token is its id and ``-yes``."""
+    tokens = [f"{market_id}-yes", f"{market_id}-no"]
+    lists = {"outcomes": ["Up", "Down"], "clobTokenIds": tokens, "outcomePrices": [yes_price, "0.5"]}
+    payload = json.dumps({"conditionId": market_id} | {name: json.dumps(items) for name, items in lists.items()})
+    return {"candle_ts": CANDLE + 300 * candle, "received_at": at(second), "payload": payload}
+
+
+def quotes(market_id: str, second: float, yes_price: float) -> dict[str, Any]:
+    """A row of ``feed_messages`` that quotes both tokens of a :func:`response`."""
+    prices = {f"{market_id}-yes": yes_price, f"{market_id}-no": 1 - yes_price}
+    events = [{"event_type": "price_change", "asset_id": token, "price": price} for token, price in prices.items()]
+    return {"venue": "operator", "received_at": at(second), "payload": json.dumps(events)}
+
+
 def values(df: DataFrame, *columns: str, order: str | None = None) -> list:
     """The rows of ``columns`` as tuples, or as plain values if there is one column."""
     table = (df.orderBy(*order.split()) if order else df).select(*columns).toArrow()

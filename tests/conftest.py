@@ -8,6 +8,7 @@ import pytest
 from candleodds.session import build_session
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
+from candleodds.sources.schemas import INPUT_TABLES
 from tests.building import AS_IF_HUGE, roughen, settings
 
 
@@ -33,6 +34,14 @@ def data(spark, tables) -> Dataset:
     return Dataset(spark, tables / "sf0.001")
 
 
+@pytest.fixture
+def landing(spark, tmp_path) -> Dataset:
+    """Input folders without any file yet."""
+    for table in INPUT_TABLES:
+        (tmp_path / "landing" / f"{table}.parquet").mkdir(parents=True)
+    return Dataset(spark, tmp_path / "landing")
+
+
 @pytest.fixture
 def out(spark, tmp_path) -> Outputs:
     return Outputs(spark, tmp_path / "out")
