@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candleodds.functions.expressions import add_columns, aggregate
 from candleodds.llm.arrays import bounded_slices
 from candleodds.operators.skew import join_by_key
-from candleodds.sources.scratch import is_small, stage
+from candleodds.sources import scratch
 
 TEXT = "coalesce(text, '')"
 UNICODE_TEXT = f"make_valid_utf8({TEXT})"
@@ -28,8 +28,6 @@ NO_SPANS = "CAST(array() AS array<struct<start: bigint, stop: bigint>>)"
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 32
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 # For rows of megabytes that are compressed already. Small row groups keep readers and writers lean.
 _PACKED_ROWS = {
     "compression": "none",
@@ -44,19 +42,13 @@ def checkpoint(df: DataFrame, packed: bool = False, **options: str) -> DataFrame
 
     The shuffle files behind it are freed at once rather than at some later garbage collection.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return stage(df, **(_PACKED_ROWS if packed else {}), **options)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return scratch.checkpoint(df, **(_PACKED_ROWS if packed else {}), **options)
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal out rows whose files are too small to be scanned by every core."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if is_small(df, cores // 2) else df
+    return df.repartition(cores) if scratch.is_small(df, cores // 2) else df
 
 
 def as_ratio(threshold: float) -> Fraction:

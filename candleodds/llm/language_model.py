@@ -4,8 +4,9 @@
                backoff(h) P(w | h')      otherwise, where h' is h without its oldest word.
 
 ``c*`` is the Good-Turing discounted count, and ``backoff(h)`` makes the probabilities after ``h`` add
-up to one. No n-gram is pruned. Counts and backoff weights are tables partitioned by n-gram, which are
-joined to the texts and never broadcast.
+up to one: it is the mass that the discounts after ``h`` free, over the mass that the words not seen after
+``h`` have after ``h'``. No n-gram is pruned. The counts and each context's normalising mass are tables
+partitioned by context, which are joined to the texts.
 
 Tokens are the words of a text (separated by ASCII white space, A-Z in lower case) and one end mark.
 """
@@ -13,29 +14,20 @@ Tokens are the words of a text (separated by ASCII white space, A-Z in lower cas
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from candleodds.functions.expressions import aggregate
-from candleodds.llm.arrays import GOLDEN, list_array, mix, run_sums
+from candleodds.functions.expressions import aggregate, array_of
+from candleodds.llm.arrays import list_array, run_sums
 from candleodds.llm.corpus import checkpoint
-from candleodds.llm.gram_tables import (
-    CHUNK_BYTES,
-    TABLE_SCHEMA,
-    Answers,
-    Chunk,
-    Chunks,
-    GramTable,
-    add_up,
-    sum_by_key,
-    table_rows,
-    unpack,
-)
+from candleodds.llm.gram_levels import Chunk, Discount, Layout, count_level, look_up_level, tokenise, with_answers
+from candleodds.llm.gram_tables import CHUNK_BYTES
 from candleodds.sources.scratch import release
 from candleodds.sources.small import local_table
 
@@ -48,7 +40,7 @@ LEAST_DISCOUNT = 0.01
 # Taken off an unreliable count where the corpus is too small or odd for a Good-Turing estimate.
 FALLBACK_DISCOUNT = 0.5
 
-_END, _START = mix(np.array([1, 2], np.uint64))
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 def good_turing(grams_by_count: Mapping[int, int]) -> list[float]:
@@ -75,29 +67,38 @@ class Totals:
     number is estimated from the words seen once and twice (Chao, 1984).
     """
 
-    texts: int
     tokens: int
-    vocabulary: int
-    unseen_words: int
-    unseen_mass: float
-    discounts: list[list[float]]
-
-    @property
-    def order(self) -> int:
-        return len(self.discounts)
-
-    def discount(self, n: int, counts: np.ndarray) -> np.ndarray:
-        """What each of these counts of n-grams gives up."""
-        return np.array(self.discounts[n - 1])[np.minimum(counts, UNRELIABLE_UP_TO + 1)]
+    vocabulary: int = 0
+    unseen_words: int = 1
+    unseen_mass: float = 1.0
+    discounts: Sequence[Sequence[float]] = ()
+
+    def discount(self, n: int) -> Discount | None:
+        """What counts of n-grams give up."""
+        return partial(np.take, np.array(self.discounts[n - 1]), mode="clip") if n else None
+
+    def with_level(self, grams_by_count: Mapping[int, int]) -> Totals:
+        """The totals once the next length has been counted."""
+        totals = replace(self, discounts=[*self.discounts, good_turing(grams_by_count)])
+        if self.discounts or not self.tokens:
+            return totals
+        given_up = sum(grams * float(totals.discount(1)(seen)) for seen, grams in grams_by_count.items())
+        once, twice = grams_by_count.get(1, 0), grams_by_count.get(2, 0)
+        unseen = {"unseen_words": 1 + once * (once - 1) // (2 * (twice + 1)), "unseen_mass": given_up / self.tokens}
+        return replace(totals, vocabulary=sum(grams_by_count.values()), **unseen)
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. ``counts`` is keyed by n-gram, and ``backoffs`` by the contexts of each length's n-grams."""
+    """A fitted model, with one of ``tables`` for each n-gram length.
+
+    The masses of the bounded number of contexts that are spread over several parts are kept in ``hot``.
+    """
 
     totals: Totals
-    counts: GramTable
-    backoffs: GramTable
+    layout: Layout
+    tables: Sequence[DataFrame]
+    hot: Sequence[pa.Table]
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 2, *, chunk_bytes: int = CHUNK_BYTES) -> KatzModel:
@@ -107,17 +108,17 @@ class KatzModel:
         row, the model knows no word and gives every token the probability 1. The tables last until the
         application ends; :meth:`save` keeps them.
         """
-        if order < 1:
-            raise ValueError(f"The order must be at least 1, not {order}.")
-        grams = partial(_grams, order)
-        chunks = Chunks(docs, chunk_bytes)
-        counts = chunks.count(grams)
-        totals = _totals(counts, order, texts=chunks.rows.selectExpr("sum(size(docs))").first()[0] or 0)
-        answers = chunks.look_up(grams, counts, "count")
-        masses = chunks.apply(answers, partial(_context_masses, totals, counts.parts), TABLE_SCHEMA)
-        backoffs = add_up(masses, counts.parts, np.float64, _normalise)
-        release(chunks.rows, answers)
-        return cls(totals, counts, backoffs)
+        model, chunks, _ = cls._count(docs, order, chunk_bytes)
+        release(chunks)
+        return model
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, order: int = 2, *, chunk_bytes: int = CHUNK_BYTES
+    ) -> tuple[KatzModel, DataFrame]:
+        """:meth:`fit`, and the :meth:`score` of the same rows. Counting has already told them all they need."""
+        model, chunks, answers = cls._count(docs, order, chunk_bytes)
+        return model, model._scores(chunks, answers, per_token=False)
 
     def score(self, docs: DataFrame, *, per_token: bool = False, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
@@ -128,146 +129,110 @@ class KatzModel:
         A null or empty text is just the end mark, and a text of any length is scored whole. Null and
         repeated ids pass through, other columns are ignored, and no rows give no rows.
         """
-        order = self.totals.order
-        chunks = Chunks(docs, chunk_bytes)
-        counts = chunks.look_up(partial(_grams, order), self.counts, "count")
-        backoffs = chunks.look_up(partial(_contexts, order), self.backoffs, "backoff")
-        schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        schema += ", token_scores array<double>" if per_token else ""
-        scores = checkpoint(chunks.apply(counts.union(backoffs), partial(_score, self.totals, per_token), schema))
-        release(chunks.rows, counts, backoffs)
+        chunks = tokenise(docs, chunk_bytes)
+        answers = look_up_level(chunks, self.layout, self.tables[0], None)
+        for n, table in enumerate(self.tables[1:], 2):
+            chunks = _extended(chunks, self.layout, answers)
+            release(answers)
+            answers = look_up_level(chunks, self.layout, table, self.totals.discount(n))
+        scores = self._scores(chunks, answers, per_token)
+        release(answers)
         return scores
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder, its tables partitioned by n-gram length."""
-        self.counts.rows.write.partitionBy("n").parquet(f"{path}/counts")
-        self.backoffs.rows.write.partitionBy("n").parquet(f"{path}/backoffs")
-        summary = json.dumps({"parts": self.counts.parts, "totals": asdict(self.totals)})
-        spark = self.counts.rows.sparkSession
+        """Write the model to a new folder, with subfolders for each n-gram length."""
+        spark = self.tables[0].sparkSession
+        for n, (table, hot) in enumerate(zip(self.tables, self.hot, strict=True), 1):
+            table.write.parquet(f"{path}/counts/n={n}")
+            spark.createDataFrame(hot).write.parquet(f"{path}/hot_contexts/n={n}")
+        summary = json.dumps({"layout": self.layout._asdict(), "totals": asdict(self.totals)})
         local_table(spark, [{"value": summary}], {"value": "string"}).write.text(f"{path}/summary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
         """Read what :meth:`save` wrote."""
         summary = json.loads(spark.read.text(f"{path}/summary").first()[0])
-        counts, backoffs = (
-            GramTable(spark.read.schema(TABLE_SCHEMA).parquet(f"{path}/{name}"), summary["parts"])
-            for name in ("counts", "backoffs")
-        )
-        return cls(Totals(**summary["totals"]), counts, backoffs)
-
-
-class _Tokens:
-    """A chunk's tokens. For each length, the key of the n-gram that ends in a token, and of its context."""
-
-    def __init__(self, chunk: Chunk, order: int):
-        words = np.insert(chunk.words, chunk.offsets[1:], _END)
-        self.offsets = chunk.offsets + np.arange(len(chunk.offsets))
-        self.grams, self.contexts = {1: words}, {}
-        for n in range(2, order + 1):
-            self.contexts[n] = self.preceding(self.grams[n - 1], _START)
-            self.grams[n] = mix(self.contexts[n] * GOLDEN + words)
-
-    def preceding(self, values: np.ndarray, at_start: int) -> np.ndarray:
-        """The value of the token before each; ``at_start`` for the first of a text."""
-        shifted = np.roll(values, 1)
-        shifted[self.offsets[:-1]] = at_start
-        return shifted
-
-
-class _Estimates(_Tokens):
-    """A chunk's tokens with their corpus counts."""
-
-    def __init__(self, chunk: Chunk, answers: Answers, totals: Totals):
-        super().__init__(chunk, totals.order)
-        self._answers, self._totals = answers, totals
-        self.counts = {n: answers.values("count", n, keys) for n, keys in self.grams.items()}
-
-    def context_counts(self, n: int) -> np.ndarray | int:
-        """How often each token's context of ``n - 1`` tokens was seen."""
-        return self.preceding(self.counts[n - 1], self._totals.texts) if n > 1 else self._totals.tokens
-
-    def discounted(self, n: int) -> np.ndarray:
-        """Each token's probability from its own n-gram; 0 where that is unseen."""
-        return (self.counts[n] - self._totals.discount(n, self.counts[n])) / np.maximum(self.context_counts(n), 1)
-
-    def probabilities(self, n: int) -> np.ndarray | float:
-        """Each token's probability after its ``n - 1`` predecessors."""
-        if n == 0:
-            return 1 / self._totals.unseen_words
-        return np.where(self.counts[n] > 0, self.discounted(n), self._backoffs(n) * self.probabilities(n - 1))
-
-    def _backoffs(self, n: int) -> np.ndarray | float:
-        if n == 1:
-            return self._totals.unseen_mass
-        weights = self._answers.values("backoff", n, self.contexts[n], np.float64)
-        return np.where(weights > 0, weights, 1.0)
+        lengths = range(1, len(summary["totals"]["discounts"]) + 1)
+        tables = [spark.read.parquet(f"{path}/counts/n={n}") for n in lengths]
+        hot = [spark.read.parquet(f"{path}/hot_contexts/n={n}").toArrow() for n in lengths]
+        return cls(Totals(**summary["totals"]), Layout(**summary["layout"]), tables, hot)
 
+    @classmethod
+    def _count(cls, docs: DataFrame, order: int, chunk_bytes: int) -> tuple[KatzModel, DataFrame, DataFrame]:
+        """The model, the chunks that it was counted on, and the answers to them of its last level."""
+        if order < 1:
+            raise ValueError(f"The order must be at least 1, not {order}.")
+        chunks = tokenise(docs, chunk_bytes)
+        layout = Layout.of(chunks, chunk_bytes)
+        totals, tables, hot = Totals(layout.tokens), [], []
+        for n in range(1, order + 1):
+            level = count_level(chunks, layout, totals.discount(n - 1))
+            table = level.where("chunk IS NULL")
+            spectra = table.selectExpr("posexplode(spectrum) AS (seen, grams)")
+            spectrum = aggregate(spectra, ["seen"], grams="sum(grams)", most="max(grams)").collect()
+            totals = totals.with_level({row.seen: row.grams for row in spectrum})
+            if n == 1:
+                layout = layout._replace(radix=(sum(row.most for row in spectrum) * layout.parts + 2) | 1)
+            tables.append(table.select("part", "block"))
+            hot.append(_hot_masses(table, totals.discounts[-1]))
+            if n < order:
+                chunks = _extended(chunks, layout, level)
+        return cls(totals, layout, tables, hot), chunks, level
+
+    def _scores(self, chunks: DataFrame, answers: DataFrame, per_token: bool) -> DataFrame:
+        schema = _SCORES + (", token_scores array<double>" if per_token else "")
+        kernel = partial(_score, self.totals, self.hot, per_token)
+        scores = checkpoint(with_answers(chunks, self.layout, answers, kernel, schema))
+        release(chunks)
+        return scores
 
-def _grams(order: int, chunk: Chunk) -> dict[int, np.ndarray]:
-    return _Tokens(chunk, order).grams
 
+def _extended(chunks: DataFrame, layout: Layout, answers: DataFrame) -> DataFrame:
+    """A checkpoint of the chunks with one more level, which takes the place of theirs."""
+    extended = checkpoint(with_answers(chunks, layout, answers, Chunk.extended, chunks.schema.toDDL()), packed=True)
+    release(chunks)
+    return extended
 
-def _contexts(order: int, chunk: Chunk) -> dict[int, np.ndarray]:
-    return _Tokens(chunk, order).contexts
 
+def _hot_masses(table: DataFrame, discounts: Sequence[float]) -> pa.Table:
+    discount = f"{array_of(discounts)}[int(least(seen, {len(discounts) - 1}))]"
+    shares = table.selectExpr("inline(hot)")
+    return aggregate(shares, ["context"], freed=f"sum(grams * {discount})", lower="sum(lower)").toArrow()
 
-def _totals(counts: GramTable, order: int, texts: int) -> Totals:
-    """Derive the discounts from how many n-grams have each small count."""
 
-    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n, block in zip(batch["n"].to_pylist(), batch["values"], strict=True):
-                values = unpack(block, np.int64)
-                bins = np.minimum(values, UNRELIABLE_UP_TO + 2)
-                grams, tokens = np.bincount(bins), np.bincount(bins, values).astype(np.int64)
-                yield pa.record_batch(
-                    {"n": np.full(len(grams), n), "seen": np.arange(len(grams)), "grams": grams, "tokens": tokens}
-                )
+def _probabilities(totals: Totals, hot: Sequence[pa.Table], chunk: Chunk, n: int, tokens: np.ndarray) -> np.ndarray:
+    """The probability of each of a chunk's ``tokens`` after its ``n - 1`` predecessors."""
+    if n == 0:
+        return np.full(len(tokens), 1 / totals.unseen_words)
+    counts = chunk.counts[n][tokens]
+    chances = (counts - totals.discount(n)(counts)) / np.maximum(chunk.context_counts(n)[tokens], 1)
+    if len(unseen := tokens[counts == 0]):
+        weights = _backoff_weights(hot[n - 1], chunk, n, unseen) if n > 1 else totals.unseen_mass
+        chances[counts == 0] = weights * _probabilities(totals, hot, chunk, n - 1, unseen)
+    return chances
 
-    binned = counts.rows.select("n", "values").mapInArrow(histograms, "n long, seen long, grams long, tokens long")
-    bins = sorted(aggregate(binned, ["n", "seen"], grams="sum(grams)", tokens="sum(tokens)").collect())
-    by_count = [{row.seen: row.grams for row in bins if row.n == n} for n in range(1, order + 1)]
-    discounts = [good_turing(grams) for grams in by_count]
-    words, tokens = by_count[0], sum(row.tokens for row in bins if row.n == 1)
-    given_up = sum(grams * discounts[0][min(seen, UNRELIABLE_UP_TO + 1)] for seen, grams in words.items())
-    once, twice = words.get(1, 0), words.get(2, 0)
-    unseen_words = 1 + once * (once - 1) // (2 * (twice + 1))
-    return Totals(texts, tokens, sum(words.values()), unseen_words, given_up / tokens if tokens else 1.0, discounts)
 
+def _backoff_weights(hot: pa.Table, chunk: Chunk, n: int, tokens: np.ndarray) -> np.ndarray:
+    """What scales the lower-order mass of a context's unseen words to the mass freed for them; 1 if it is new."""
+    freed, lower = (mass[tokens] for mass in chunk.masses[n])
+    places = pc.index_in(pa.array(chunk.contexts(n)[tokens]), hot["context"].combine_chunks()).fill_null(-1).to_numpy()
+    for mass, name in ((freed, "freed"), (lower, "lower")):
+        mass[places >= 0] = hot[name].to_numpy()[places[places >= 0]]
+    own, shorter = (np.maximum(chunk.context_counts(length)[tokens], 1) for length in (n, n - 1))
+    return np.where(freed > 0, freed / own / np.maximum(1 - lower / shorter, np.finfo(float).eps), 1)
 
-def _context_masses(totals: Totals, parts: int, chunk: Chunk, answers: Answers) -> pa.Table:
-    """Per context, a chunk's share of the mass that discounts free and of the lower-order mass of its words.
 
-    Both are sums over distinct n-grams, so each of an n-gram's ``c`` occurrences adds one ``c``-th.
-    """
-    tokens = _Estimates(chunk, answers, totals)
-    batches = [table_rows(0, np.empty(0, np.uint64), np.empty(0), parts)]
-    for n, contexts in tokens.contexts.items():
-        counts = tokens.counts[n]
-        freed = totals.discount(n, counts) / tokens.context_counts(n)
-        shares = np.stack([freed, tokens.discounted(n - 1)]) / counts
-        batches.append(table_rows(n, *sum_by_key(contexts, shares.T), parts))
-    return pa.Table.from_batches(batches)
-
-
-def _normalise(contexts: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weight that scales the lower-order mass of a context's unseen words to the mass freed for them."""
-    freed, lower_seen = masses.T
-    return contexts, freed / np.maximum(1 - lower_seen, np.finfo(float).eps)
-
-
-def _score(totals: Totals, per_token: bool, chunk: Chunk, answers: Answers) -> pa.Table:
-    tokens = _Estimates(chunk, answers, totals)
-    scores = np.log10(tokens.probabilities(totals.order))
-    base = np.log10((tokens.counts[1] + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1)))
+def _score(totals: Totals, hot: Sequence[pa.Table], per_token: bool, chunk: Chunk, answers: pa.Table) -> pa.Table:
+    chunk.learn(answers)
+    scores = np.log10(_probabilities(totals, hot, chunk, len(totals.discounts), np.arange(chunk.offsets[-1])))
+    base = np.log10((chunk.counts[1] + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1)))
     columns = {
-        "doc_id": chunk.docs.field("doc_id"),
-        "n_tokens": np.diff(tokens.offsets),
-        "n_known": run_sums(tokens.counts[1] > 0, tokens.offsets),
-        "base_score": run_sums(base, tokens.offsets),
-        "score": run_sums(scores, tokens.offsets),
+        "doc_id": chunk.row["doc_ids"].flatten(),
+        "n_tokens": np.diff(chunk.offsets),
+        "n_known": run_sums(chunk.counts[1] > 0, chunk.offsets),
+        "base_score": run_sums(base, chunk.offsets),
+        "score": run_sums(scores, chunk.offsets),
     }
     if per_token:
-        columns["token_scores"] = list_array(scores, tokens.offsets)
+        columns["token_scores"] = list_array(scores, chunk.offsets)
     return pa.table(columns)

@@ -27,7 +27,7 @@ from candleodds.llm.sharding import assign_shards
 from candleodds.llm.suffix_dedup import remove_repeats
 from candleodds.llm.token_counts import count_tokens
 from candleodds.llm.whitening import Whitening
-from candleodds.sources.scratch import release
+from candleodds.sources.scratch import keeping_result
 
 QUALITY_THRESHOLD = 0.7
 CONTEXT_TOKENS = 4096
@@ -74,12 +74,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
+@keeping_result
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability under a Katz trigram model of four fifths of the corpus, and under unigrams."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 5)
-    model = KatzModel.fit(docs.where(f"NOT {held_out}"), order=3)
-    scores = add_columns(model.score(docs), held_out=held_out, train_tokens=f"{model.totals.tokens}L")
-    release(model.counts.rows, model.backoffs.rows)
+    model, learnt = KatzModel.fit_and_score(docs.where(f"NOT {held_out}"), order=3)
+    scores = learnt.union(model.score(docs.where(held_out)))
+    scores = add_columns(scores, held_out=held_out, train_tokens=f"{model.totals.tokens}L")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -4,8 +4,13 @@ import math
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from candleodds.llm.columns import Groups, pack, unpack
 from candleodds.llm.language_model import FALLBACK_DISCOUNT, LEAST_DISCOUNT, KatzModel, good_turing
 from candleodds.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, documents, families, words_of
@@ -101,3 +106,28 @@ def test_discounts_follow_katz():
 def test_a_model_of_no_rows_knows_nothing(spark):
     model = KatzModel.fit(documents(spark, []))
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_a_word_in_a_third_of_all_places_is_spread_over_parts_and_still_normalised(spark, tmp_path):
+    rows = [(n, " ".join(f"of the w{(n * at) % 499}" for at in range(20))) for n in range(150)]
+    model, learnt = KatzModel.fit_and_score(documents(spark, rows[:100]), order=3, chunk_bytes=6_000)
+    assert [len(hot) for hot in model.hot] == [0, 2, 1]
+    sizes = [size for (size,) in model.tables[2].selectExpr("length(block)").collect()]
+    assert max(sizes) < 2 * np.mean(sizes)
+
+    model.save(str(tmp_path / "model"))
+    others = [*rows[100:], (999, "of the new the of the the w1")]
+    scores = learnt.union(KatzModel.load(spark, str(tmp_path / "model")).score(documents(spark, others))).collect()
+    plain = PlainKatz([text for _, text in rows[:100]], order=3)
+    assert in_order(scores) == pytest.approx(in_order(plain.row(*row) for row in rows[:100] + others), rel=1e-8)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from([0, 7, 2**40, -1, -(2**63)]), st.integers(0, 2**62))))
+def test_columns_are_grouped_as_by_sorting_and_survive_packing(rows):
+    keys = [np.array([row[place] for row in rows * 2], np.int64) for place in range(3)]
+    groups, unsigned = Groups(*keys), [tuple(value % 2**64 for value in row) for row in rows * 2]
+    assert [(unsigned[first], size) for first, size in zip(groups.firsts, groups.sizes)] == sorted(Counter(unsigned).items())
+    assert groups.spread(keys[2][groups.firsts]).tolist() == keys[2].tolist()
+    columns = [*keys, keys[1] / 3, groups.sizes]
+    assert [column.tolist() for column in unpack(pa.scalar(pack(*columns)))] == [column.tolist() for column in columns]
