@@ -1,26 +1,27 @@
 """Finding the faults of chat transcripts, and mending their order of roles at the least cost.
 
-Turns are reduced to marks without their texts, put in order and summed up in a signature of one byte
-each. The distinct signatures are sorted by their endings and dealt out in ranges, so that each task
-builds and solves one branch of the :class:`SuffixAutomaton`. The edits then go back to the turns by
-joins. A conversation of very many turns is sliced wherever its rows are sorted or grouped.
+Turns are put in order, judged, and summed up in a signature of one byte each. Conversations are sorted by
+the endings of their signatures and dealt out in ranges, so that each task builds and solves one branch of the
+:class:`SuffixAutomaton`. The edits then meet their turns by place. A conversation of very many turns is sliced
+wherever its rows are sorted or grouped.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache, partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candleodds.functions.expressions import add_columns, aggregate, combine, project
 from candleodds.llm.corpus import TEXT, checkpoint, sliced
 from candleodds.llm.repair_automaton import MUST_GO, Costs, SuffixAutomaton
-from candleodds.operators.ordered import along, group_sum, previous, running_count
-from candleodds.operators.skew import join_by_key
+from candleodds.operators.ordered import Scan, along, previous, running_count
+from candleodds.operators.skew import HotGroups
 from candleodds.sources.scratch import release
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -28,32 +29,54 @@ COUNTS = ("gaps", *FAULTS, "illegal")
 
 # As one struct, null ids match each other.
 _CONVERSATION = "struct(conv_id)"
-_SLOT = "struct(conversation, turn, role)"
 _SPACE = r"\x20\x09-\x0D"
-
-# A signature is put together from pieces of this many turns.
+_REPORT = ("conversation.conv_id", *COUNTS, "cost", "audit")
+_REPAIRED = {
+    "turn": "bigint(position)",
+    "role": "IF(edit = 'K', source.role, IF((length - position) % 2 = 1, 'assistant', 'user'))",
+    "text": "coalesce(source.text, '')",
+    "edit": "edit",
+    "source_turn": "source.turn",
+}
+
+# The signature of a conversation that is sliced is put together from pieces of this many turns.
 _PIECE_TURNS = 4096
 
 
-class Repair(NamedTuple):
-    """What was wrong with each conversation, and the conversations as they should be.
+class Repair:
+    """What was wrong with each conversation, and the conversations as they should be."""
 
-    ``report`` has ``conv_id``, the ``COUNTS``, ``cost`` and ``audit``, the initials of the edits in order.
-    ``turns`` has ``conv_id``, a new ``turn`` from 0, ``role``, ``text``, the ``edit`` that gave the row,
-    its ``source_turn``, and ``is_last``.
-    """
+    def __init__(self, solved: DataFrame, judged: DataFrame):
+        self._solved, self._judged = solved, judged
 
-    report: DataFrame
-    turns: DataFrame
+    @property
+    def report(self) -> DataFrame:
+        """``conv_id``, the ``COUNTS``, ``cost`` and ``audit``, the initials of the edits in order."""
+        return self._solved.select(*_REPORT)
+
+    @property
+    def turns(self) -> DataFrame:
+        """``conv_id``, a new ``turn`` from 0, ``role``, ``text``, the ``edit`` that gave it, and its ``source_turn``."""
+        return _edited(self._steps_and_turns()).select("conversation.conv_id", *_REPAIRED)
 
     def with_digests(self) -> DataFrame:
-        """The report with ``repaired_sha256``, taken over each conversation's lines of ``role:text``."""
-        line = r"binary(concat(IF(turn > 0, '\n', ''), role, ':', text))"
-        lines = project(self.turns, "turn", "is_last", conversation=_CONVERSATION, text=line)
-        in_order = lines.repartition("conversation").sortWithinPartitions("conversation", "turn")
-        digests = in_order.mapInArrow(_digests, project(lines, "conversation", digest="string(NULL)").schema)
-        joined = add_columns(self.report, conversation=_CONVERSATION).join(checkpoint(digests), "conversation", "left")
-        return project(joined, *self.report.columns, repaired_sha256="coalesce(digest, sha2('', 256))")
+        """The report with ``repaired_sha256``, taken over the :attr:`turns` as lines of ``role:text``.
+
+        Such a digest cannot be split, so a conversation's lines stream through one task, followed by its report.
+        """
+        reports = project(self._solved, "conversation", report=f"struct({', '.join(_REPORT)})")
+        together = _edited(combine(self._steps_and_turns(), reports).repartition("conversation"), "report")
+        in_order = together.sortWithinPartitions("conversation", F.asc_nulls_last("turn"))
+        lines = project(in_order, "report", text=r"binary(concat(IF(turn > 0, '\n', ''), role, ':', text))")
+        schema = project(reports, "report", repaired_sha256="string(NULL)").schema
+        return lines.mapInArrow(_digests, schema).select("report.*", "repaired_sha256")
+
+    def _steps_and_turns(self) -> DataFrame:
+        edits = "arrays_zip(sources, split(replace(audit, 'D'), ''))"
+        edits = f"posexplode(CAST({edits} AS array<struct<place: bigint, edit: string>>)) AS (position, step)"
+        steps = self._solved.where("size(sources) > 0").selectExpr("conversation", "size(sources) AS length", edits)
+        said = project(self._judged, "conversation", "place", said="struct(turn, role, text)")
+        return combine(steps.select("conversation", "length", "position", "step.*"), said)
 
 
 def repair_conversations(rows: DataFrame, costs: Costs = Costs(), expected: DataFrame | None = None) -> Repair:
@@ -75,115 +98,96 @@ def repair_conversations(rows: DataFrame, costs: Costs = Costs(), expected: Data
     if costs.insert <= 0 or min(costs) < 0:
         raise ValueError(f"No cost may be negative, and an insertion must cost something: {costs}")
     turns = project(rows, conversation=_CONVERSATION, turn="bigint(turn)", role="coalesce(role, '')", text=TEXT)
-    turns = add_columns(turns, content="unhex(md5(concat(octet_length(role), ':', role, text)))")
-    marks = _ordered_marks(turns)
-    signed = checkpoint(_signatures(marks, expected))
-    endings = signed.select("ending").distinct().repartitionByRange("ending").sortWithinPartitions("ending")
-    repairs = checkpoint(endings.mapInArrow(partial(_solve, costs), "ending string, cost bigint, audit string"))
-    report = join_by_key(signed, repairs, ["ending"], "conversation")
-    return Repair(report.select("conversation.conv_id", *COUNTS, "cost", "audit"), _edited(report, marks, turns))
-
-
-def _ordered_marks(turns: DataFrame) -> DataFrame:
-    """A checkpoint of what matters about each turn but its text, with its ``place`` and its predecessor."""
-    marks = project(
-        turns,
-        *("conversation", "turn", "role", "content"),
-        initial="IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'o')",
-        is_blank=f"text NOT RLIKE r'[^{_SPACE}]'",
-        breaks_off=rf"text NOT RLIKE r'[.!?][{_SPACE}]*+\z'",
-        copy="monotonically_increasing_id()",
-    )
-    marks = checkpoint(marks)
-    slotted = add_columns(marks, slot=_SLOT)
-
-    # Texts are fetched only for the few rows whose order depends on them.
-    ties = aggregate(slotted.select("slot", "content").distinct(), ["slot"], texts="count(*)").where("texts > 1")
-    tied = join_by_key(add_columns(turns, slot=_SLOT), checkpoint(ties), ["slot"], "content", "left_semi")
-    tied = checkpoint(tied.select("slot", "content", "text").distinct())
-    ordered = along(
-        join_by_key(slotted, tied, ["slot", "content"], "copy", "left"),
+    any_hot = HotGroups(turns, ["conversation"]).rows > 0
+    judged = _judged(turns, any_hot)
+    signed = checkpoint(_signatures(judged, expected, any_hot))
+    # The id spreads a very common signature over several tasks.
+    ranges = signed.repartitionByRange("ending", "conversation").sortWithinPartitions("ending")
+    schema = f"{signed.schema.toDDL()}, cost bigint, audit string, sources array<bigint>"
+    solved = checkpoint(ranges.mapInArrow(partial(_solve, costs), schema).drop("ending"))
+    release(signed)
+    return Repair(solved, judged)
+
+
+def _judged(turns: DataFrame, any_hot: bool) -> DataFrame:
+    """A checkpoint of the turns with their ``place``, their predecessor, their ``fault`` and their ``symbol``."""
+
+    def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+        if any_hot:
+            return along(checkpoint(rows), keys, order, **scans)
+        return add_columns(rows, **{name: scanned.over(keys, order) for name, scanned in scans.items()})
+
+    initial = "IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'o')"
+    ordered = scan(
+        add_columns(turns, initial=initial, copy="monotonically_increasing_id()" if any_hot else "0"),
         ["conversation"],
         ["turn", "role", "text", "copy"],
         place=running_count(),
         initial_before=previous("initial"),
         turn_before=previous("turn"),
     )
-    ordered = checkpoint(ordered.drop("slot", "text", "copy"))
-    release(marks, tied)
-    return ordered
-
-
-def _signatures(marks: DataFrame, expected: DataFrame | None) -> DataFrame:
-    """Per conversation: the ``COUNTS``, and its signature from the last turn to the first, as ``ending``."""
-    judged = add_columns(
-        along(marks, ["conversation", "content"], ["place"], occurrence=running_count()),
-        fault="CASE WHEN is_blank THEN 'blank' WHEN occurrence > 1 THEN 'duplicate' "
-        "WHEN breaks_off THEN 'truncated' END",
-        symbol=f"CASE WHEN is_blank OR occurrence > 1 THEN '{MUST_GO}' WHEN breaks_off THEN upper(initial) "
-        "ELSE initial END",
-        piece=f"place DIV {_PIECE_TURNS}",
+    digested = add_columns(ordered, content="unhex(sha2(text, 256))")
+    counted = scan(digested, ["conversation", "role", "content"], ["place"], occurrence=running_count())
+    fault = (
+        f"CASE WHEN text NOT RLIKE r'[^{_SPACE}]' THEN 'blank' WHEN occurrence > 1 THEN 'duplicate' "
+        rf"WHEN text NOT RLIKE r'[.!?][{_SPACE}]*+\z' THEN 'truncated' END"
     )
+    symbol = f"CASE WHEN fault IS NULL THEN initial WHEN fault = 'truncated' THEN upper(initial) ELSE '{MUST_GO}' END"
+    return checkpoint(add_columns(add_columns(counted, fault=fault), symbol=symbol).drop("copy", "content", "occurrence"))
 
-    def backwards(order: str, text: str) -> str:
-        return f"array_join(sort_array(collect_list(struct({order}, {text})), false).{text}, '')"
 
-    pieces = aggregate(
+def _signatures(judged: DataFrame, expected: DataFrame | None, any_hot: bool) -> DataFrame:
+    """Per conversation: the ``COUNTS``, and its signature from the last turn to the first, as ``ending``."""
+    parts = project(
         judged,
-        ["conversation", "piece"],
-        gaps="try_sum(IF(turn > turn_before, try_subtract(turn - 1, turn_before), 0))",
-        **{fault: f"count_if(fault = '{fault}')" for fault in FAULTS},
-        illegal="count_if(concat(initial_before, initial) NOT IN ('su', 'ua', 'au'))",
-        ending=backwards("place", "symbol"),
+        *("conversation", "place"),
+        gaps="IF(turn > turn_before, try_subtract(turn - 1, turn_before), 0)",
+        **{fault: f"int(fault = '{fault}')" for fault in FAULTS},
+        illegal="int(concat(initial_before, initial) NOT IN ('su', 'ua', 'au'))",
+        ending="symbol",
     )
+    joined = {name: f"coalesce(try_sum({name}), 0)" for name in COUNTS}
+    joined["ending"] = "array_join(sort_array(collect_list(struct(place, ending)), false).ending, '')"
+    if any_hot:
+        parts = aggregate(add_columns(parts, piece=f"place DIV {_PIECE_TURNS}"), ["conversation", "piece"], **joined)
+        parts = parts.withColumnRenamed("piece", "place")
     if expected is not None:
-        pieces = combine(pieces, project(expected, conversation=_CONVERSATION).distinct())
-    totals = {name: f"coalesce(try_sum({name}), 0)" for name in COUNTS}
-    return aggregate(pieces, ["conversation"], **totals, ending=backwards("piece", "ending"))
+        parts = combine(parts, project(expected, conversation=_CONVERSATION).distinct())
+    return aggregate(parts, ["conversation"], **joined)
 
 
 def _solve(costs: Costs, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``cost``, ``audit`` and ``sources``: the place that each repaired turn comes from, or a negative one."""
     automaton = SuffixAutomaton(costs)
+
+    @lru_cache(maxsize=1)
+    def repair(ending: str) -> tuple[int, str, list[int]]:
+        cost, audit = automaton.repair(ending)
+        steps = enumerate(zip(audit, accumulate(int(edit != "I") for edit in audit), strict=True), 1)
+        return cost, audit, [-step if edit == "I" else place for step, (edit, place) in steps if edit != "D"]
+
     for batch in filter(len, batches):
-        cost, audit = zip(*map(automaton.repair, batch["ending"].to_pylist()), strict=True)
-        yield pa.record_batch({"ending": batch["ending"], "cost": list(cost), "audit": list(audit)})
+        cost, audit, sources = zip(*map(repair, batch["ending"].to_pylist()), strict=True)
+        batch = batch.append_column("cost", pa.array(cost)).append_column("audit", pa.array(audit))
+        yield batch.append_column("sources", pa.array(sources, pa.list_(pa.int64())))
 
 
-def _edited(report: DataFrame, marks: DataFrame, turns: DataFrame) -> DataFrame:
-    """The turns that the audits leave. Roles alternate backwards from the assistant's last word."""
-    edits = report.where("audit != ''").selectExpr("conversation", "posexplode(split(audit, '')) AS (step, edit)")
-    placed = along(
-        edits,
-        ["conversation"],
-        ["step"],
-        place=running_count("edit != 'I'"),
-        position=running_count("edit != 'D'"),
-        length=group_sum("int(edit != 'D')"),
-    )
-    steps = checkpoint(placed.where("edit != 'D'"))
-    sourced = steps.where("edit != 'I'").join(marks, ["conversation", "place"])
-    texts = aggregate(turns, ["conversation", "content"], text="first(text)")
-    return project(
-        combine(sourced.join(texts.hint("merge"), ["conversation", "content"]), steps.where("edit = 'I'")),
-        "conversation.conv_id",
-        turn="position - 1",
-        role="IF(edit = 'K', role, IF((length - position) % 2 = 0, 'assistant', 'user'))",
-        text=TEXT,
-        edit="edit",
-        source_turn="turn",
-        is_last="position = length",
-    )
+def _edited(steps_and_turns: DataFrame, *kept: str) -> DataFrame:
+    """Give each step the turn at its place. Roles alternate backwards from the assistant's last word."""
+    met = add_columns(steps_and_turns, source="first(said, true) OVER (PARTITION BY conversation, place)")
+    return project(met.where("said IS NULL"), "conversation", *kept, **_REPAIRED)
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash sorted lines as they pass, so that no conversation is ever held whole."""
     running = hashlib.sha256()
     for rows in sliced(batches):
-        digests = []
-        for line, is_last in zip(rows["text"].to_pylist(), rows["is_last"].to_pylist(), strict=True):
-            running.update(line)
-            if is_last:
+        digests, is_report = [], rows["report"].is_valid()
+        for line, ends in zip(rows["text"].to_pylist(), is_report.to_pylist(), strict=True):
+            if ends:
                 digests.append(running.hexdigest())
                 running = hashlib.sha256()
-        finished = rows["conversation"].filter(rows["is_last"])
-        yield pa.record_batch({"conversation": finished, "digest": pa.array(digests, pa.string())})
+            else:
+                running.update(line)
+        reports = rows["report"].filter(is_report)
+        yield pa.record_batch({"report": reports, "repaired_sha256": pa.array(digests, pa.string())})

@@ -84,9 +84,9 @@ def test_a_repair_worked_out_by_hand(spark):
     # Deleting the truncated turn costs 4 against 3 + 3 for making it the answer, and the last turn answers instead.
     assert repair.report.collect() == [(1, 5, 1, 1, 1, 4, 15, "KKDDDR")]
     assert repair.turns.orderBy("turn").collect() == [
-        (1, 0, "system", "Be brief.", "K", 0, False),
-        (1, 1, "user", "Hi!", "K", 2, False),
-        (1, 2, "assistant", "Why?", "R", 10, True),
+        (1, 0, "system", "Be brief.", "K", 0),
+        (1, 1, "user", "Hi!", "K", 2),
+        (1, 2, "assistant", "Why?", "R", 10),
     ]
 
 
