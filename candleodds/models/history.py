@@ -26,6 +26,7 @@ from candleodds.strategies import ModelParams
 LATEST = 2**62
 
 PARTIAL_TOTALS = "key bigint, values array<double>"
+_MERGES = {"sum": np.add, "max": np.maximum}
 
 # Few rows are dealt out to the cores in runs of this length, so that every window keeps all of them busy.
 _RUN_ROWS = 1024
@@ -37,6 +38,9 @@ _LEAST_BUCKETS = 32
 # Windows whose rows are shuffled take turns, each with about this many times the rows of the history.
 _COPIES_PER_TURN = 32
 
+# The totals of up to this many small files are added up where they are needed, which spares a shuffle.
+_FEW_FILES = 16
+
 
 class Window(NamedTuple):
     """The rows from position ``start`` up to ``stop`` that have all ``features`` and are known ``as_of`` a time.
@@ -107,7 +111,7 @@ class History:
         if is_small(narrow, cores := self.spark.sparkContext.defaultParallelism):
             numbered = numbered.repartition(cores, F.expr(f"position DIV {_RUN_ROWS}"))
         self.rows = stage(numbered)
-        self.size = self.rows.count()
+        self.size, self._few_tasks = self.rows.count(), takes_few_tasks(self.rows)
 
     def scan(self, windows: Windows, kernel: Callable[[int, Rows], dict], schema: str) -> DataFrame:
         """The columns that ``kernel`` makes of each piece of each window, after the window's ``key``."""
@@ -119,8 +123,8 @@ class History:
         """For each window with rows, the ``sum`` or ``max`` of the arrays that ``kernel`` makes of its pieces."""
         if not windows:
             return {}
-        fold = partial(_fold, windows, kernel, {"sum": np.add, "max": np.maximum}[function])
-        return add_up(self._covering(windows).mapInArrow(fold, PARTIAL_TOTALS), function)
+        fold = partial(_fold, windows, kernel, _MERGES[function])
+        return add_up(self._covering(windows).mapInArrow(fold, PARTIAL_TOTALS), function, self._few_tasks)
 
     def cut(self, cuts: Iterable[Cut]) -> dict[Cut, tuple[Window, Window]]:
         """The counted windows before and after each cut.
@@ -199,8 +203,16 @@ def partial_totals(totals: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"key": pa.array(totals.keys(), pa.int64()), "values": values})
 
 
-def add_up(shares: DataFrame, function: str = "sum") -> dict[int, np.ndarray]:
+def takes_few_tasks(table: DataFrame) -> bool:
+    """Whether a scan of ``table`` is known to run only a handful of tasks."""
+    return is_small(table, _FEW_FILES) and len(table.inputFiles()) <= _FEW_FILES
+
+
+def add_up(shares: DataFrame, function: str = "sum", from_few_tasks: bool = False) -> dict[int, np.ndarray]:
     """Combine rows of :func:`partial_totals`, entry by entry, into one flat array per key."""
+    if from_few_tasks:
+        keys, values = (column.to_numpy() for column in shares.toArrow().columns)
+        return _merged(zip(keys.tolist(), values), _MERGES[function])
     entries = shares.selectExpr("key", "posexplode(values) AS (place, value)")
     totals = aggregate(entries, ["key", "place"], value=f"{function}(value)").toArrow()
     totals = totals.sort_by([("key", "ascending"), ("place", "ascending")])
@@ -236,11 +248,14 @@ def _emit(windows: Windows, kernel: Callable, batches: Iterable[pa.RecordBatch])
 def _fold(
     windows: Windows, kernel: Callable, merge: np.ufunc, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    yield partial_totals(_merged(((key, kernel(key, rows)) for key, rows in _pieces(windows, batches)), merge))
+
+
+def _merged(shares: Iterable[tuple[int, np.ndarray]], merge: np.ufunc) -> dict[int, np.ndarray]:
     totals = {}
-    for key, rows in _pieces(windows, batches):
-        share = kernel(key, rows)
+    for key, share in shares:
         totals[key] = merge(totals[key], share) if key in totals else share
-    yield partial_totals(totals)
+    return totals
 
 
 def _width(window: Window, buckets: int) -> int:

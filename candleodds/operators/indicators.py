@@ -6,6 +6,9 @@ All functions expect one row per bar.
 
 from __future__ import annotations
 
+import math
+import sys
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -75,12 +78,15 @@ def _ema_term(span: int) -> str:
 def _ema_seeds(blocks: DataFrame) -> DataFrame:
     """The EMAs over the whole history before each block.
 
-    A block turns an EMA ``e`` into ``decay * e + gain``, so it is enough to fold one row per block.
+    A block turns an EMA ``e`` into ``decay * e + gain``, so it is enough to fold one row per block. Of a
+    block that lies further back than ``reach``, even the largest double has decayed to less than the least.
     """
     to_end = f"{BLOCK_BARS} - {_PLACE_IN_BLOCK}"
     gains = {f"gain{span}": f"sum({_ema_term(span)} * {_decay(span, to_end)})" for span in EMA_SPANS}
     earlier = "PARTITION BY _block.series, _block.venue ORDER BY _block.block"
-    earlier = f"OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    range_of_doubles = math.log(sys.float_info.max) - math.log(math.ulp(0))
+    reach = math.ceil(range_of_doubles / -math.log(1 - 2 / (max(EMA_SPANS) + 1)) / BLOCK_BARS)
+    earlier = f"OVER ({earlier} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
 
     def folded(span: int) -> str:
         step = f"(ema, gain) -> ema * {_decay(span, BLOCK_BARS)} + gain"

@@ -3,7 +3,8 @@ WITH ranges AS (
         if(isfinite(min_edge), min_edge, 0) AS lo, if(isfinite(max_edge), max_edge, 0.20) AS hi
     FROM filter_scenarios
     UNION ALL
-    SELECT scenario_id, 'price', 0.05, if(isfinite(min_price), min_price, 0.04), if(isfinite(max_price), max_price, 0.97)
+    SELECT scenario_id, 'price', 0.05,
+        if(isfinite(min_price), min_price, 0.04), if(isfinite(max_price), max_price, 0.97)
     FROM filter_scenarios
 ), bins AS (
     SELECT scenario_id, dimension, i::INT AS bin, round(lo + i * width, 9) AS bin_lo,

@@ -53,7 +53,7 @@ class BucketedTable(Table):
         return self._registered(self.paths()).drop("version")
 
     def _registered(self, paths: Sequence[str]) -> DataFrame:
-        """The rows in these folders. The catalog has one entry for all versions, which a partition filter picks from."""
+        """The rows in these folders. A partition filter picks them from one catalog entry for all versions."""
         name = self._declare(self.folder.path, {"version": "string", "utc_date": "date"})
         folders = [[part.partition("=")[2] for part in path.split("/")[-2:]] for path in paths if "/utc_date=" in path]
         if folders:

@@ -198,7 +198,9 @@ class _Exporter:
         if not (waiting := self._waiting.read()).isEmpty():
             self._export(add_columns(waiting, kind="'deadline'"), waiting, self._bars.read(), None, input_ended=True)
 
-    def _export(self, fresh: DataFrame, doubted: DataFrame, paged: DataFrame, tag: str | None, input_ended: bool) -> None:
+    def _export(
+        self, fresh: DataFrame, doubted: DataFrame, paged: DataFrame, tag: str | None, input_ended: bool
+    ) -> None:
         """Describe the candles of these slots anew, and export the due ones that differ or have new ticks."""
         slots = combine(*(rows.select(*SLOT_KEY) for rows in (fresh, doubted, self._waiting.read())))
         requested = stage(markets.requested_markets(self._journal.lookup(slots).where("kind = 'response'")))

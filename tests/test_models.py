@@ -23,7 +23,6 @@ from candleodds.sources.readers import Dataset
 from candleodds.strategies import (
     BASELINE_FEATURES,
     BOOSTED_TREES,
-    DEEP_TREES,
     LOGISTIC_REGRESSION,
     SMALL_TREES,
     THREE_VENUE_FEATURES,
@@ -258,7 +257,8 @@ def test_a_strategy_that_breaks_the_shared_passes_takes_no_other_with_it(spark,
 
     fit_all = FITTERS[LOGISTIC_REGRESSION]
     monkeypatch.setitem(FITTERS, LOGISTIC_REGRESSION, fragile)
-    attempts = train_strategies(_labelled(spark, [0, 1] * 9), [replace(LOGISTIC, strategy_id="cursed"), LOGISTIC], at(0))
+    strategies = [replace(LOGISTIC, strategy_id="cursed"), LOGISTIC]
+    attempts = train_strategies(_labelled(spark, [0, 1] * 9), strategies, at(0))
     assert [(attempt.status, attempt.retryable) for attempt in attempts] == [("failed", True), ("trained", False)]
 
 

@@ -31,11 +31,13 @@ def test_a_market_without_a_verdict_is_traded_and_stays_open_until_it_has_one(la
     overall = out.report("settlements").read().where("scope = 'overall'")
     assert values(overall, "trades", "wins", "roi") == [(2, 1, pytest.approx(121))]
 
-    written = Dataset(out.spark, landing.root, tick_archive=out.path("tick_archive"), resolution_files=out.path("signals"))
-    assert values(backtest_configured(written, Outputs(out.spark, tmp_path / "replay")), *EXIT, order="opened_at") == closed
+    written = {"tick_archive": out.path("tick_archive"), "resolution_files": out.path("signals")}
+    replayed = backtest_configured(Dataset(out.spark, landing.root, **written), Outputs(out.spark, tmp_path / "replay"))
+    assert values(replayed, *EXIT, order="opened_at") == closed
 
     land(landing, "market_responses", response("undecided", 2, 950, "0"))
     collect_and_trade(landing, out)
     assert out.ledger("live_trades").read().isEmpty()
-    assert values(out.booked_trades(), *EXIT, order="opened_at") == [*closed, ("undecided", at(610), "resolved", at(950), -1)]
+    lost = ("undecided", at(610), "resolved", at(950), -1)
+    assert values(out.booked_trades(), *EXIT, order="opened_at") == [*closed, lost]
     assert (out.tick_archive().read().count(), out.signals().read().count()) == (900, 3)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,7 @@ def rows() -> pd.DataFrame:
 
 def test_cuts_fall_where_counting_puts_them(spark, rows):
     history = History(spark.createDataFrame(rows.sample(frac=1, random_state=0)), FEATURES, "known")
-    windows = [Window(names, as_of, start) for names in ((), FEATURES) for as_of in range(-1, 90, 3) for start in (0, 777)]
+    windows = [Window(*choice) for choice in product(((), FEATURES), range(-1, 90, 3), (0, 777))]
     cuts = [Cut(window, share, back) for window in windows for share, back in ((0.8, 0), (1, 500), (1, 0), (0, 0))]
     for (window, share, back), (head, tail) in history.cut(cuts).items():
         members = rows[(rows.known <= window.as_of) & (rows.seq >= window.start)].dropna(subset=window.features).seq
