@@ -52,7 +52,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     A null text on either side has no words, and texts of any length are searched whole. Null and
     repeated document ids pass through. Items that share an id count once; an item without one hits
-    words but is not listed. An empty benchmark hits nothing. Other columns are ignored.
+    words but is not listed. An empty benchmark hits nothing, and no documents give no rows. Other columns
+    are ignored.
     """
     return _search(docs, benchmark, window_words).select("doc.doc_id", "n_words", "spans", "item_ids")
 
@@ -76,7 +77,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFra
     scanned = map_slices(texts, partial(_document_seeds, spans, bitmap), schema)
     scanned = checkpoint(add_columns(scanned, row_id="monotonically_increasing_id()"))
 
-    matches = checkpoint(_extend(scanned.selectExpr("row_id", "inline(seeds)"), item_seeds))
+    matches = _extend(scanned.selectExpr("row_id", "inline(seeds)"), item_seeds)
     named = aggregate(matches, ["row_id"], item_ids="sort_array(collect_set(item_id))")
     found = checkpoint(span_lists(matches, "row_id").join(named, "row_id"))
     release(item_seeds, matches)
@@ -99,16 +100,23 @@ def _outline(item_seeds: DataFrame) -> tuple[list[int], Broadcast]:
 
 
 def _extend(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """Join fingerprints, extend each hit while the words agree, and keep those that are long enough."""
+    """Join the fingerprints whose words also agree over a whole window around them.
 
-    def agreeing(side: str) -> str:
-        same = f"zip_with({side}, item_{side}, (word, other) -> coalesce(word = other, false))"
-        return f"(array_position(array_append({same}, false), false) - 1)"
+    Both sides are extended to each window that holds the fingerprint, and joined on that too. Texts that
+    share only a shorter phrase therefore never meet, however many of them there are.
+    """
 
-    theirs = project(item_seeds, "fingerprint", "span", "item_id", item_behind="behind", item_ahead="ahead")
-    hits = join_by_key(seeds, theirs, ["fingerprint", "span"], "row_id")
-    extended = add_columns(hits, start=f"at - {agreeing('behind')}", stop=f"at + {agreeing('ahead')}")
-    return extended.where("stop - start >= span").select("row_id", "item_id", "start", "stop")
+    def windows(side: DataFrame, *kept: str) -> DataFrame:
+        placed = side.selectExpr("*", "explode(sequence(0, size(behind))) AS back").where("back + size(ahead) >= span")
+        words = "concat(reverse(slice(behind, 1, back)), slice(ahead, 1, int(span) - back))"
+        return project(placed, *kept, "fingerprint", words=f"array_join(CAST({words} AS array<string>), ' ')")
+
+    theirs = checkpoint(windows(item_seeds, "item_id").distinct())
+    ours = windows(seeds, "row_id", "at - back AS start", "at - back + span AS stop")
+    hits = join_by_key(ours, theirs, ["fingerprint", "words"], "row_id")
+    matches = checkpoint(hits.select("row_id", "item_id", "start", "stop"))
+    release(theirs)
+    return matches
 
 
 def _winnow(words: Words, hashes: np.ndarray, span: int, wanted: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:

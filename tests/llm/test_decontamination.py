@@ -6,9 +6,10 @@ from collections import defaultdict
 
 import pytest
 
+from candleodds.llm import decontamination
 from candleodds.llm.decontamination import drop_contaminated, find_contamination
 from tests.building import AS_IF_HUGE, settings
-from tests.llm.corpora import CLASHING, ODD_ROWS, bag, documents, families
+from tests.llm.corpora import CLASHING, ODD_ROWS, OVERSIZED_ROW, bag, documents, families
 
 
 def words_of(text):
@@ -53,3 +54,17 @@ def test_only_contaminated_rows_are_dropped(spark, items):
     clean = [row for row, found in zip(ODD_ROWS, by_all_windows(ODD_ROWS, items, 10), strict=True) if not found[2]]
     assert len(clean) == len(ODD_ROWS) - (4 if items else 0)
     assert bag(kept) == bag((*row, *CLASHING) for row in clean)
+
+
+def test_a_common_short_phrase_pairs_nothing_and_the_end_of_a_vast_text_is_searched(spark, monkeypatch):
+    def recording(*given):
+        joined.append((result := join_by_key(*given)).count())
+        return result
+
+    phrase, joined, join_by_key = "which of the following statements is true about", [], decontamination.join_by_key
+    monkeypatch.setattr(decontamination, "join_by_key", recording)
+    rows = [*((n, f"d{n} e{n} {phrase} f{n} g{n}") for n in range(1_000)), (1_000, f"{OVERSIZED_ROW[1]} end")]
+    items = [*((n, f"{phrase} i{n} j{n} k{n}") for n in range(500)), (500, " ".join(rows[-1][1].split()[-10:]))]
+    found = find_contamination(documents(spark, rows), documents(spark, items, "item_id")).where("size(spans) > 0")
+    assert found.collect() == [(1_000, 70_001, [(69_991, 70_001)], [500])]
+    assert joined[0] == 1
