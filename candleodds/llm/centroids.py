@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,23 @@ def nearest(vectors: np.ndarray, others: np.ndarray, count: int) -> tuple[np.nda
     return indices, np.sqrt(distances)
 
 
+def posting_lists(vectors: np.ndarray, centroids: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's ``most`` nearest centroids, and which of them it is posted to.
+
+    Beside the nearest, those are the ones within ``ratio`` of its distance that lie in a new direction. A
+    centroid that is closer to one already chosen than to the vector is mostly searched together with that
+    one, so a copy in its list would only be read twice.
+    """
+    lists, distances = nearest(vectors, centroids, most)
+    chosen = distances <= ratio * distances[:, :1]
+    chosen[:, 0] = True
+    for earlier, later in combinations(range(lists.shape[1]), 2):
+        rows = np.flatnonzero(chosen[:, earlier] & chosen[:, later])
+        apart = np.linalg.norm(centroids[lists[rows, earlier]] - centroids[lists[rows, later]], axis=1)
+        chosen[rows, later] = apart >= distances[rows, later]
+    return lists, chosen
+
+
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """The means of ``count`` clusters of equal size, by repeated two-means splits. Neighbours are related."""
     if count == 1:

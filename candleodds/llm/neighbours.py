@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from candleodds.functions.expressions import add_columns, aggregate, project
 from candleodds.llm.arrays import list_array, offsets_of, ranges, run_offsets
-from candleodds.llm.centroids import DISTANCE_CELLS, CentroidGraph, balanced_centroids, nearest, squared_distances
+from candleodds.llm.centroids import DISTANCE_CELLS, CentroidGraph, balanced_centroids, posting_lists, squared_distances
 from candleodds.llm.corpus import checkpoint
 from candleodds.operators.skew import join_by_key
 from candleodds.sources.scratch import release, scratch_scope
@@ -36,8 +36,8 @@ class IndexSettings:
     There is one list per ``list_rows`` vectors, but no fewer than the root of their number and no
     more than ``max_lists``; beyond that, lists grow. Centroids are fitted on ``sample_per_list`` vectors
     a list, at most ``max_sample_bytes``. A vector is posted to up to ``replicas`` lists whose centroids
-    are within ``boundary_ratio`` times the distance of the nearest. A task compares about ``tile_rows``
-    postings with as many queries; longer lists are cut into several tiles, all of which are searched.
+    are within ``boundary_ratio`` times the distance of the nearest, on different sides of it. A task compares
+    about ``tile_rows`` postings with as many queries; longer lists are cut into tiles, all of which are searched.
     """
 
     list_rows: int = 128
@@ -78,10 +78,9 @@ class VectorIndex:
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
-                lists, distances = nearest(_matrix(rows["vector"], dimensions), shared.value, settings.replicas)
-                close = distances <= settings.boundary_ratio * distances[:, :1]
-                close[:, 0] = True
-                yield rows.append_column("lists", list_array(lists[close], offsets_of(close.sum(axis=1))))
+                matrix = _matrix(rows["vector"], dimensions)
+                lists, chosen = posting_lists(matrix, shared.value, settings.replicas, settings.boundary_ratio)
+                yield rows.append_column("lists", list_array(lists[chosen], offsets_of(chosen.sum(axis=1))))
 
         postings = checkpoint(distinct.mapInArrow(post, f"{distinct.schema.toDDL()}, lists array<bigint>"))
         release(distinct)
@@ -96,6 +95,24 @@ class VectorIndex:
         The lists within ``ratio`` are read (see :meth:`ratio_for`), and always enough to fill the
         answer. A query never finds its own id. Ties go to the smaller ``vec_id``.
         """
+        routed = self._routed(queries, k, ratio)
+        ranked = self._ranked(routed, self.postings, k)
+        release(routed)
+        return ranked
+
+    @scratch_scope()
+    def distances_per_query(self, queries: DataFrame, k: int, ratio: float) -> float:
+        """How many postings :meth:`search` compares with a query on average; 0 without queries."""
+        routed = self._routed(queries, k, ratio)
+        asked, posted = (
+            aggregate(side.selectExpr("explode(lists) AS list"), ["list"], **{name: "count(*)"})
+            for name, side in (("queries", routed), ("postings", self.postings))
+        )
+        distances = asked.join(posted, "list").selectExpr("sum(queries * postings)").first()[0]
+        return distances / routed.count() if distances else 0.0
+
+    def _routed(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+        """A checkpoint of the queries with the ``lists`` that they read."""
         shared = queries.sparkSession.sparkContext.broadcast((*self.graph, self.sizes))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +124,7 @@ class VectorIndex:
                 yield rows.append_column("lists", pa.array(lists, pa.list_(pa.int64())))
 
         asked = self._comparable(queries)
-        routed = checkpoint(asked.mapInArrow(route, f"{asked.schema.toDDL()}, lists array<bigint>"))
-        ranked = self._ranked(routed, self.postings, k)
-        release(routed)
-        return ranked
+        return checkpoint(asked.mapInArrow(route, f"{asked.schema.toDDL()}, lists array<bigint>"))
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
         """What :meth:`search` approximates, by comparing the queries with all rows, tile by tile."""

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from candleodds.llm.centroids import CentroidGraph, balanced_centroids, nearest
+from candleodds.llm.centroids import CentroidGraph, balanced_centroids, nearest, posting_lists
 from candleodds.llm.neighbours import IndexSettings, VectorIndex, recall
 from tests.llm.corpora import bag
 
@@ -66,3 +66,17 @@ def test_the_graph_finds_the_lists_within_the_ratio():
         found += np.isin(within, graph.select(query, 1.2, np.ones(1_000), 1)).sum()
         wanted += len(within)
     assert found >= 0.97 * wanted
+
+
+def test_a_vector_is_copied_across_a_boundary_but_not_twice_in_one_direction():
+    centroids = np.array([[-1.0, 0], [1.05, 0], [1.08, 0.1], [0, 5]])
+    lists, chosen = posting_lists(np.array([[0.0, 0], [-0.9, 0]]), centroids, most=4, ratio=1.15)
+    assert [row[posted].tolist() for row, posted in zip(lists, chosen)] == [[0, 1], [0]]
+
+
+def test_even_without_clusters_a_search_computes_fewer_distances_than_a_scan(spark):
+    table = embeddings(spark, list(enumerate(np.random.default_rng(2).normal(size=(2_000, 64)).tolist())))
+    index, queries = VectorIndex.build(table), table.where("vec_id % 20 = 0")
+    ratio = index.ratio_for(10)
+    assert recall(index.search(queries, 10, ratio), index.search_exactly(queries, 10)) >= 0.95
+    assert 0 < index.distances_per_query(queries, 10, ratio) < 2_000 - len(index.sizes)
