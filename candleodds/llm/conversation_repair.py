@@ -56,7 +56,7 @@ class Repair:
 
     @property
     def turns(self) -> DataFrame:
-        """``conv_id``, a new ``turn`` from 0, ``role``, ``text``, the ``edit`` that gave it, and its ``source_turn``."""
+        """``conv_id``, a new ``turn`` from 0, ``role``, ``text``, the ``edit`` that gave it and ``source_turn``."""
         return _edited(self._steps_and_turns()).select("conversation.conv_id", *_REPAIRED)
 
     def with_digests(self) -> DataFrame:
@@ -133,7 +133,8 @@ def _judged(turns: DataFrame, any_hot: bool) -> DataFrame:
         rf"WHEN text NOT RLIKE r'[.!?][{_SPACE}]*+\z' THEN 'truncated' END"
     )
     symbol = f"CASE WHEN fault IS NULL THEN initial WHEN fault = 'truncated' THEN upper(initial) ELSE '{MUST_GO}' END"
-    return checkpoint(add_columns(add_columns(counted, fault=fault), symbol=symbol).drop("copy", "content", "occurrence"))
+    judged = add_columns(add_columns(counted, fault=fault), symbol=symbol)
+    return checkpoint(judged.drop("copy", "content", "occurrence"))
 
 
 def _signatures(judged: DataFrame, expected: DataFrame | None, any_hot: bool) -> DataFrame:

@@ -87,6 +87,21 @@ def drop_near_duplicates(
     return unwrap(kept)
 
 
+def drop_remnants(docs: DataFrame, originals: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Of the rows that were near copies of each other in ``originals``, keep that with the least id.
+
+    Removing repeated lines or passages leaves of a near copy just the scraps in which it differed, and those
+    resemble nothing any more. A row is traced by its id, and stays if that is null, repeated or unknown.
+    """
+    sides = project(docs, "doc_id", is_original="false").union(project(originals, "doc_id", is_original="true"))
+    ids = aggregate(sides, ["doc_id"], traceable="count(*) = 2 AND count_if(is_original) = 1")
+    ids = checkpoint(ids.where("traceable").select("doc_id"))
+    texts = join_by_key(originals.select("doc_id", "text"), ids, ["doc_id"], "text", "left_semi")
+    copies = similarity_classes(texts, shingle_words, threshold).where("doc_id != component_id")
+    remnants = checkpoint(project(copies, traced="doc_id", is_remnant="true"))
+    return unwrap(join_results(docs, remnants, traced="doc_id").where("is_remnant IS NULL"))
+
+
 def _classify(docs: DataFrame, size: int, ratio: Fraction, cell_shingles: int, chunk_bytes: int) -> DataFrame:
     """Every document with its links and component. Unlike its id, ``component`` is never ambiguous."""
     documents = _ordered_sets(docs, size, ratio, chunk_bytes)

@@ -8,6 +8,7 @@ settings, so it is broadcast, and scoring is one pass without a shuffle.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from candleodds.llm.words import gram_hashes, split_words
 from candleodds.sources.scratch import release
 from candleodds.sources.small import local_table
 
+logger = logging.getLogger(__name__)
+
 # An odd 32-bit multiplier close to 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -50,12 +53,16 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``embeddings`` has a row per bucket. ``weights`` and ``bias`` give the logits of bad and good."""
+    """``embeddings`` has a row per bucket. ``weights`` and ``bias`` give the logits of bad and good.
+
+    ``examples`` is the number of labelled texts that they were learnt from.
+    """
 
     settings: QualitySettings
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    examples: int
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: QualitySettings | None = None) -> QualityModel:
@@ -72,12 +79,19 @@ class QualityModel:
         """Add ``score``, the probability that the text is good, replacing a column of that name.
 
         Only the text counts, whole, however long. A null text is empty, and a text without words is
-        scored by the bias alone. All rows and other columns pass through, null or repeated.
+        scored by the bias alone. All rows and other columns pass through, null or repeated, and no rows
+        give no rows.
         """
         return on_all_cores(docs).withColumn("score", self._scores(docs))
 
     def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows whose :meth:`score` is at least ``threshold``, unchanged."""
+        """The rows whose :meth:`score` is at least ``threshold``, unchanged. No rows give no rows.
+
+        A model without examples has no grounds to reject a text. It keeps all rows, with a warning.
+        """
+        if not self.examples:
+            logger.warning("No labelled document was found, so the quality filter keeps every text.")
+            return docs
         return docs.where(self._scores(docs) >= threshold)
 
     def _scores(self, docs: DataFrame) -> Column:
@@ -179,4 +193,4 @@ def _descend(texts: pa.Array, targets: np.ndarray, settings: QualitySettings) ->
             embeddings.view(record).put(buckets, vectors.view(record))
         weights += np.outer(mean, error) / (1 + mean @ mean)
         bias += error
-    return QualityModel(settings, embeddings, weights, bias)
+    return QualityModel(settings, embeddings, weights, bias, len(bags))

@@ -35,7 +35,8 @@ def assign_shards(docs: DataFrame, shards: int, *, items_per_shard: int = ITEMS_
     """The manifest: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for each row.
 
     ``size`` is the text's UTF-8 bytes plus one for a separator. Slots count from 0 within a shard, in
-    the order of ``doc_id``, null first. The result does not depend on how the input is partitioned.
+    the order of ``doc_id``, null first. Groups of equal size are taken in the order of their texts' hashes, so
+    the result does not depend on how the input is partitioned.
 
     A null text is empty. Repeated rows are members of one group and get a slot each. A group or text
     larger than an even share makes its shard that large, and the others share the rest; with fewer

@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
 
     The file is read once, where this is called. Strings such as ``<s>`` are ordinary text. A null or
     empty text has no tokens, and a text of any length is counted whole. All rows and other columns
-    pass through, null or repeated; a column ``n_tokens`` is replaced.
+    pass through, null or repeated; a column ``n_tokens`` is replaced. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_model(model_path))
 

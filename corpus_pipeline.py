@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from candleodds.llm import byte_bpe, queries
 from candleodds.llm.corpus import checkpoint
 from candleodds.llm.decontamination import drop_contaminated
-from candleodds.llm.jaccard_join import drop_near_duplicates
+from candleodds.llm.jaccard_join import drop_near_duplicates, drop_remnants
 from candleodds.llm.line_dedup import drop_repeated_lines
 from candleodds.llm.quality import QualityModel
 from candleodds.sources.scratch import release, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and keep those that the classifier accepts; none without labels."""
+    """Learn from the labelled documents, and keep those that the classifier accepts; all without labels."""
     model = QualityModel.fit(docs, queries.read_table(spark, sf_dir, "labels"))
     return model.keep_good(docs, queries.QUALITY_THRESHOLD)
 
@@ -30,8 +30,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Keep one document of each group of near copies, also of those that were so until they lost their lines."""
+    with scratch_scope() as scope:
+        distinct = scope.keep(drop_near_duplicates(docs, shingle_words=5, threshold=0.8))
+    return drop_remnants(distinct, queries.read_table(spark, sf_dir, "documents"), shingle_words=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ def test_a_word_in_a_third_of_all_places_is_spread_over_parts_and_still_normalis
 def test_columns_are_grouped_as_by_sorting_and_survive_packing(rows):
     keys = [np.array([row[place] for row in rows * 2], np.int64) for place in range(3)]
     groups, unsigned = Groups(*keys), [tuple(value % 2**64 for value in row) for row in rows * 2]
-    assert [(unsigned[first], size) for first, size in zip(groups.firsts, groups.sizes)] == sorted(Counter(unsigned).items())
+    found = [(unsigned[first], size) for first, size in zip(groups.firsts, groups.sizes)]
+    assert found == sorted(Counter(unsigned).items())
     assert groups.spread(keys[2][groups.firsts]).tolist() == keys[2].tolist()
     columns = [*keys, keys[1] / 3, groups.sizes]
     assert [column.tolist() for column in unpack(pa.scalar(pack(*columns)))] == [column.tolist() for column in columns]

@@ -32,7 +32,8 @@ def lines_near_the_threshold():
 
 def test_equals_the_comparison_of_all_pairs(spark, any_size):
     rows = [*families(1), *lines_near_the_threshold(), *ODD_ROWS]
-    cleaned = dedup_lines(documents(spark, rows), 0.8, rarity_slots=512)
+    docs = documents(spark, rows).selectExpr("*", "'stale' AS n_lines", "'stale' AS n_removed")
+    cleaned = dedup_lines(docs, 0.8, rarity_slots=512)
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_removed"]
     expected = [(doc_id, text, *CLASHING, *counts) for doc_id, text, *counts in by_all_pairs(rows, 4, 5)]
     assert bag(cleaned) == bag(expected)

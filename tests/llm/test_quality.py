@@ -3,10 +3,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from candleodds.llm.quality import QualityModel, QualitySettings
-from tests.llm.corpora import CLASHING, ODD_ROWS, bag, documents
+from candleodds.llm.quality import QualityModel, QualitySettings, _features
+from tests.llm.corpora import CLASHING, ODD_ROWS, OVERSIZED_ROW, bag, documents
 
 SMALL = QualitySettings(bucket_bits=14, least_steps=1_000)
 
@@ -51,3 +52,17 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(docs, known):
 
 def test_without_labels_every_score_is_a_half(spark, docs):
     assert {row.score for row in QualityModel.fit(docs, labels(spark, []), SMALL).score(docs).collect()} == {0.5}
+
+
+def test_scores_equal_a_plain_forward_pass_over_each_whole_text(spark, docs, known):
+    model, rows = QualityModel.fit(docs, known, SMALL), [(1, text(1)), (2, text(2)), *ODD_ROWS[:9], OVERSIZED_ROW]
+    scored = model.score(documents(spark, rows).selectExpr("*", "'stale' AS score"))
+    assert scored.columns == ["doc_id", "text", *CLASHING, "score"]
+    for row in scored.collect():
+        buckets = np.concatenate([kind for kind, _ in _features(pa.array([row.text or ""]), SMALL)]).astype(int)
+        words = (row.text or "").split()
+        subwords = sum(max(len(word) + 3 - size, 0) for word in words for size in (3, 4, 5))
+        assert len(buckets) == len(words) + len(words[1:]) + subwords
+        mean = model.embeddings[buckets].sum(axis=0, dtype=float) / max(len(buckets), 1)
+        odds = np.exp(mean @ model.weights + model.bias)
+        assert row.score == pytest.approx(odds[1] / odds.sum(), abs=1e-5)

@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
+import pytest
 
 from candleodds.llm.sharding import assign_shards, difference, write_shards
 from tests.llm.corpora import ODD_ROWS, bag, documents
@@ -51,3 +53,19 @@ def test_odd_rows_get_gapless_slots_and_files(spark, any_size, tmp_path):
     write_shards(docs.repartition(5), str(tmp_path / "shards"), 3)
     written = spark.read.parquet(str(tmp_path / "shards")).selectExpr("doc_id", "crc32(coalesce(text, ''))", "shard")
     assert bag(written) == bag((row.doc_id, row.text_crc32, row.shard) for row in manifest)
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_differencing_equals_the_plain_method_and_comes_near_the_optimum(seed):
+    draw, shards = random.Random(seed), 2 + seed % 3
+    sizes = [draw.randrange(1, 10**9) for _ in range(7)]
+    partitions = [[size] + [0] * (shards - 1) for size in sizes]
+    while len(partitions) > 1:
+        *partitions, one, other = sorted(partitions, key=np.ptp)
+        partitions.append(sorted(np.add(one, other[::-1]), reverse=True))
+    totals = np.bincount(difference(sizes, shards), sizes)
+    assert totals.tolist() == partitions[0]
+
+    # The worst case of the method (Michiels et al., 2003).
+    optimum = min(np.bincount(places, sizes).max() for places in product(range(shards), repeat=len(sizes)))
+    assert optimum <= totals.max() <= optimum * (4 / 3 - 1 / (3 * shards))

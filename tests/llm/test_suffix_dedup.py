@@ -43,7 +43,8 @@ def borderline_texts(length):
 def test_equals_counting_all_strings(spark, length, chunk_positions, session):
     rows = [*families(4), *borderline_texts(length), *ODD_ROWS]
     with settings(spark, session):
-        cleaned = remove_repeats(documents(spark, rows), length, chunk_positions=chunk_positions).collect()
+        docs = documents(spark, rows).selectExpr("*", "'stale' AS removed")
+        cleaned = remove_repeats(docs, length, chunk_positions=chunk_positions).collect()
     assert {row["row"] for row in cleaned} == {"row"}
     found = [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in cleaned]
     assert bag(found) == bag(by_counting_all_strings(rows, length))

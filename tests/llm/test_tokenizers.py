@@ -74,7 +74,8 @@ def test_any_ranks_are_followed_even_if_some_tokens_cannot_be_merged(seed):
 
 
 def test_counting_odd_rows(spark, pieces):
-    counted = count_tokens(documents(spark, ODD_ROWS), tokenizer_file(PIECE_MODEL))
+    docs = documents(spark, ODD_ROWS).selectExpr("*", "'stale' AS n_tokens")
+    counted = count_tokens(docs, tokenizer_file(PIECE_MODEL))
     assert bag(counted) == bag((*row, *CLASHING, len(pieces[1].encode(row[1] or ""))) for row in ODD_ROWS)
 
 
@@ -84,6 +85,7 @@ def test_encoding_and_decoding_odd_rows(spark, byte_pairs):
     ids = [(doc_id, byte_pairs[2].encode_ordinary(text or "")) for doc_id, text in ODD_ROWS]
     assert bag(encoded) == bag((doc_id, len(tokens), packed(tokens)) for doc_id, tokens in ids)
     assert bag(byte_bpe.decode(encoded, path)) == bag((doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS)
+    assert byte_bpe.decode(spark.sql("SELECT NULL AS doc_id, binary(NULL) AS token_ids"), path).first() == (None, b"")
 
 
 @pytest.mark.parametrize("ids", [packed([50_256]), b"\x01\x00"])
