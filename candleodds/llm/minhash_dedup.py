@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_columns, aggregate, combine, project
 from candleodds.llm.arrays import list_array, offsets_of, ranges, run_offsets, run_sums, tally
+from candleodds.llm.columns import Groups
 from candleodds.llm.components import connected_components
 from candleodds.llm.corpus import (
     DOCUMENT,
@@ -40,7 +41,6 @@ from candleodds.llm.corpus import (
 )
 from candleodds.llm.odd_sketch import SKETCH_WORDS, Scheme, distance_between, distances
 from candleodds.llm.words import shingle_hashes, split_words
-from candleodds.operators.ordered import along, group_sum
 from candleodds.operators.skew import join_by_key
 from candleodds.sources.scratch import keeping_result
 
@@ -154,9 +154,25 @@ def _sign(search: _Search, rows: pa.RecordBatch) -> dict:
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """A checkpoint of each ``node`` in each ``bucket`` that it has company in. The ``leader`` is the least."""
-    postings = project(sets, "node", bucket="explode(buckets)")
-    buckets = aggregate(postings, ["bucket"], leader="min(node)", size="count(*)").where("size > 1")
-    return checkpoint(join_by_key(postings, checkpoint(buckets.drop("size")), ["bucket"], "node"))
+    schema = "bucket bigint, lane bigint, node bigint, is_shared boolean"
+    postings = sets.select("node", "buckets").mapInArrow(lambda batches: map(_postings, batches), schema)
+    met = add_columns(postings, is_shared="is_shared OR count(*) OVER (PARTITION BY bucket, lane) > 1")
+    members = checkpoint(met.where("is_shared").select("bucket", "node"))
+    leaders = checkpoint(aggregate(members, ["bucket"], leader="min(node)"))
+    return checkpoint(join_by_key(members, leaders, ["bucket"], "node"))
+
+
+def _postings(sets: pa.RecordBatch) -> pa.RecordBatch:
+    """A row per set and band. Where a batch has company by itself, only one of it goes looking for more.
+
+    That one takes lane 0 and the others lanes of their own, so no bucket is hot in the shuffle.
+    """
+    buckets = sets["buckets"].flatten().to_numpy()
+    nodes = np.repeat(sets["node"].to_numpy(), sets["buckets"].value_lengths().to_numpy())
+    groups, lanes = Groups(buckets), nodes + 1
+    lanes[groups.firsts] = 0
+    is_shared = groups.spread(groups.sizes > 1)
+    return pa.record_batch({"bucket": buckets, "lane": lanes, "node": nodes, "is_shared": is_shared})
 
 
 def _with_texts(sets: DataFrame, members: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -188,8 +204,9 @@ def _link_the_rest(members: DataFrame, candidates: DataFrame, roots: DataFrame,
     # Similar sets mostly follow the same leader, so they come to live in the same few cells.
     nodes = aggregate(unsettled, ["node", "component"], home="min(leader)")
     nodes = checkpoint(nodes.join(candidates.select("node", "weight"), "node"))
-    nodes = checkpoint(along(nodes, ["component"], ["node"], strength=group_sum("1")))
-    housed = along(nodes, ["home"], ["node"], home_weight=group_sum("weight"))
+    strengths = checkpoint(aggregate(nodes, ["component"], strength="count(*)"))
+    homes = checkpoint(aggregate(nodes, ["home"], home_weight="sum(weight)"))
+    housed = join_by_key(join_by_key(nodes, strengths, ["component"], "node"), homes, ["home"], "node", "inner", nodes)
     cell = f"xxhash64(home, pmod(xxhash64(node), ceil(home_weight / {search.cell_shingles})))"
     residents = checkpoint(project(housed, "node", "component", "strength", cell=cell).join(candidates, "node"))
 
@@ -273,8 +290,9 @@ def _confirm(visits: DataFrame, residents: DataFrame, search: _Search) -> DataFr
     guests = add_columns(join_by_key(visits, loads, ["cell"], "node"), turn="pmod(hash(node), turns)", hosts="false")
     hosts = join_by_key(residents.select("node", "cell"), loads, ["cell"], "node")
     hosts = add_columns(hosts, turn="explode(sequence(0, turns - 1))", hosts="true")
-    seats = checkpoint(project(combine(guests, hosts), "node", "hosts", visits="NOT hosts", group="xxhash64(cell, turn)"))
-    seated = join_by_key(seats, residents.select("node", "component", "strength", "sketch", "text"), ["node"], "group")
+    seats = project(combine(guests, hosts), "node", "hosts", visits="NOT hosts", group="xxhash64(cell, turn)")
+    sets = residents.select("node", "component", "strength", "sketch", "text")
+    seated = join_by_key(checkpoint(seats), sets, ["node"], "group")
     return _map_groups(seated, partial(_merge_similar, search), ("node", "root"))
 
 
