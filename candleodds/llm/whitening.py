@@ -1,24 +1,28 @@
 """PCA whitening of embeddings on MLlib's distributed block matrices.
 
-Centred vectors are numbered and cut into blocks of whole rows. The product of that matrix's transpose
-with itself is the scatter matrix, which is as large as the dimension squared and is decomposed on the
-driver. A second block product, with the whitening matrix, projects the rows.
+Centred vectors are packed into indexed blocks of whole rows, each where it lies. The product of that
+matrix's transpose with itself is the scatter matrix, which is as large as the dimension squared and is
+decomposed on the driver. A second block product, with the whitening matrix, projects the rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from candleodds.functions.expressions import add_columns, aggregate, combine, project
+from candleodds.llm.arrays import list_array
 from candleodds.llm.corpus import checkpoint, unwrap, wrap
-from candleodds.operators.ordered import along, running_count
-from candleodds.sources.scratch import keeping_result, release, scratch_scope
+from candleodds.models.history import PARTIAL_TOTALS, add_up, partial_totals
+from candleodds.sources.scratch import keeping_result, scratch_scope
 from candleodds.sources.small import local_table
 
 # The entries of one block. A task of a product holds several blocks of each factor.
@@ -60,8 +64,11 @@ class Whitening:
         """
         vectors = project(rows, vector=_as_doubles(column)).where(_USABLE)
         dimension = vectors.selectExpr("max(size(vector))").first()[0] or 0
-        distinct = project(vectors, vector=_padded(dimension)).distinct()
-        count, sums, covariance = _moments(distinct, dimension, block_entries)
+        count, sums, covariance = 0, np.zeros(0), np.zeros((0, 0))
+        if dimension:
+            blocks = _RowBlocks(project(vectors, vector=_padded(dimension)).distinct(), dimension, block_entries)
+            count, sums = blocks.count, blocks.sums()
+            covariance = blocks.scatter(sums / count) / count
         variances, axes = (np.flip(part, axis=-1) for part in np.linalg.eigh(covariance))
         kept = np.flatnonzero(variances > _LEAST_VARIANCE_SHARE * variances.max(initial=0))[:components]
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[kept]]
@@ -81,24 +88,31 @@ class Whitening:
         """
         dimension, components = self.axes.shape
         wrapped, fits = wrap(rows, vector=_as_doubles(column)), f"({_USABLE} AND size(vector) <= {dimension})"
-        numbered = _numbered(add_columns(wrapped.where(fits), vector=_padded(dimension)))
-        if components and (count := numbered.count()):
-            blocks = _RowBlocks(numbered, count, self.sums / self.count, block_entries)
-            projected = numbered.join(checkpoint(blocks.times(self.axes / np.sqrt(self.variances))), "position")
+        fitting = add_columns(wrapped.where(fits), vector=_padded(dimension), mark="monotonically_increasing_id()")
+        marked = checkpoint(fitting)
+        if components and (blocks := _RowBlocks(marked.select("vector", "mark"), dimension, block_entries)).count:
+            products = blocks.times(self.sums / self.count, self.axes / np.sqrt(self.variances))
+            projected = marked.drop("vector").join(checkpoint(products), "mark")
         else:
-            projected = add_columns(numbered, product="CAST(array() AS array<double>)")
+            projected = add_columns(marked, product="CAST(array() AS array<double>)")
         return unwrap(combine(projected, wrapped.where(f"NOT {fits}")), whitened="product")
 
-    @scratch_scope()
     def identity_error(self, whitened: DataFrame, column: str = "embedding") -> float:
         """How far the covariance of a :meth:`transform`'s distinct vectors is from the identity, at most.
 
-        On the fitted rows this is rounding error. On new ones it tells how far they have drifted.
+        On the fitted rows this is rounding error. On new ones it tells how far they have drifted. Without
+        any it is 0.
         """
         dimension, components = self.axes.shape
         pairs = project(whitened.where("whitened IS NOT NULL"), "whitened", vector=_as_doubles(column))
-        distinct = add_columns(pairs, vector=_padded(dimension)).dropDuplicates(["vector"])
-        _, _, covariance = _moments(project(distinct, vector="whitened"), components, BLOCK_ENTRIES)
+        # Two 64-bit hashes stand in for the vector in the shuffle.
+        hashes = {f"hash{seed}": f"xxhash64({seed}, {_padded(dimension)})" for seed in range(2)}
+        distinct = aggregate(project(pairs, "whitened", **hashes), list(hashes), vector="first(whitened)")
+        moments = add_up(distinct.select("vector").mapInArrow(partial(_moments, components), PARTIAL_TOTALS))
+        if not moments:
+            return 0.0
+        averages = moments[0].reshape(components + 1, -1) / moments[0][0]
+        covariance = averages[1:, 1:] - np.outer(averages[0, 1:], averages[0, 1:])
         return float(np.abs(covariance - np.eye(components)).max(initial=0))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -122,24 +136,15 @@ def _padded(dimension: int) -> str:
     return f"concat(vector, array_repeat(0D, {dimension} - size(vector)))"
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """A checkpoint of the rows with a gapless ``position`` from 0."""
-    marked = checkpoint(add_columns(rows, mark="monotonically_increasing_id()"))
-    counted = along(marked, [], ["mark"], position=running_count())
-    numbered = checkpoint(add_columns(counted, position="position - 1").drop("mark"))
-    release(marked)
-    return numbered
+def _matrix_of(vectors: pa.Array, dimension: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), dimension)
 
 
-def _moments(vectors: DataFrame, dimension: int, block_entries: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of vectors, their sum and their covariance. They are centred before they are multiplied."""
-    numbered = _numbered(vectors)
-    count = numbered.count()
-    if not (count and dimension):
-        return count, np.zeros(dimension), np.zeros((dimension, dimension))
-    totals = aggregate(numbered.selectExpr("posexplode(vector) AS (axis, entry)"), ["axis"], total="sum(entry)")
-    sums = np.array([total for _, total in sorted(totals.collect())])
-    return count, sums, _RowBlocks(numbered, count, sums / count, block_entries).scatter() / count
+def _moments(dimension: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The count, sums and sums of products of vectors that are centred already."""
+    for rows in filter(len, batches):
+        extended = np.column_stack([np.ones(len(rows)), _matrix_of(rows["vector"], dimension)])
+        yield partial_totals({0: extended.T @ extended})
 
 
 def _dense(block: np.ndarray) -> DenseMatrix:
@@ -153,41 +158,70 @@ def _multiply(left: BlockMatrix, right: BlockMatrix, splits: int) -> BlockMatrix
 
 
 class _RowBlocks:
-    """The tall matrix of ``count`` numbered vectors less their ``mean``."""
-
-    def __init__(self, numbered: DataFrame, count: int, mean: np.ndarray, block_entries: int):
-        self.spark, self.count, self.mean = numbered.sparkSession, count, mean
-        self.height = max(block_entries // len(mean), 1)
-        blocks = math.ceil(count / self.height)
+    """A checkpoint of a tall matrix: the ``vector`` of each row and, if it has one, its ``mark``.
+
+    Each task packs the rows that it has, so they are neither sorted nor shuffled. A block that is short or
+    absent stands for rows of zeros, which change no product.
+    """
+
+    def __init__(self, rows: DataFrame, dimension: int, block_entries: int):
+        self.spark, self.dimension, self.height = rows.sparkSession, dimension, max(block_entries // dimension, 1)
+        schema = "height bigint, values array<double>, entries binary, marks binary"
+        packed = rows.mapInArrow(partial(_pack_blocks, self.height, dimension), schema)
+        # The lower 33 bits of such an id count the rows of a task.
+        packed = add_columns(packed, task="spark_partition_id()", turn=f"monotonically_increasing_id() % {1 << 33}")
+        packed = checkpoint(packed, packed=True)
+        shape = ("coalesce(sum(height), 0)", "count(*)", "coalesce(max(task), 0) + 1", "coalesce(max(turn), 0) + 1")
+        self.count, blocks, packers, turns = packed.selectExpr(*shape).first()
+        self.blocks, self.rows = add_columns(packed, block=f"turn * {packers} + task"), packers * turns * self.height
         self.tasks = max(math.ceil(blocks / _BLOCKS_PER_TASK), min(blocks, self.spark.sparkContext.defaultParallelism))
-        placed = project(numbered, "position", "vector", block=f"position DIV {self.height}")
-        entries = "flatten(sort_array(collect_list(struct(position, vector))).vector)"
-        self.blocks = aggregate(placed.repartition(self.tasks, "block"), ["block"], entries=entries)
 
-    def scatter(self) -> np.ndarray:
-        """The transpose times the matrix. Each task multiplies a few blocks, and the results are added up."""
-        matrix = self._matrix(lanes=1)
+    def sums(self) -> np.ndarray:
+        """The sum of all rows."""
+        return add_up(project(self.blocks, "values", key="0"))[0]
+
+    def scatter(self, mean: np.ndarray) -> np.ndarray:
+        """The centred matrix's transpose times itself. Each task multiplies a few blocks, and these are added up."""
+        matrix = self._centred(mean, lanes=1)
         return _multiply(matrix.transpose(), matrix, self.tasks).toLocalMatrix().toArray()
 
-    def times(self, factor: np.ndarray) -> DataFrame:
-        """Each row's ``position`` and its ``product`` with ``factor``.
+    def times(self, mean: np.ndarray, factor: np.ndarray) -> DataFrame:
+        """Each row's ``mark``, and the ``product`` of the centred row with ``factor``.
 
         MLlib deals a one-column product out to only the root of the tasks, each of which would hold all
         its blocks in memory. So the blocks are staggered over as many lanes, with a copy of ``factor``
         for each. The product is the same, and every lane gets tasks of its own.
         """
-        lanes, (dimension, width) = math.isqrt(self.tasks - 1) + 1, factor.shape
+        lanes, width = math.isqrt(self.tasks - 1) + 1, factor.shape[1]
         copies = self.spark.sparkContext.parallelize(range(lanes), 1).map(lambda lane: ((lane, 0), _dense(factor)))
-        stacked = BlockMatrix(copies, dimension, width, lanes * dimension, width)
-        blocks = _multiply(self._matrix(lanes), stacked, lanes).blocks
-        listed = blocks.map(lambda block: (block[0][0], block[1].toArray().tolist()))
-        rows = self.spark.createDataFrame(listed, "block bigint, products array<array<double>>", verifySchema=False)
-        rows = rows.selectExpr("block", "posexplode(products) AS (place, product)")
-        return project(rows, "product", position=f"block * {self.height} + place")
-
-    def _matrix(self, lanes: int) -> BlockMatrix:
-        mean, dimension = self.mean, len(self.mean)
-        blocks = self.blocks.rdd.map(
-            lambda row: ((row.block, row.block % lanes), _dense(np.reshape(row.entries, (-1, dimension)) - mean))
-        )
-        return BlockMatrix(blocks, self.height, dimension, self.count, lanes * dimension)
+        stacked = BlockMatrix(copies, self.dimension, width, lanes * self.dimension, width)
+        blocks = _multiply(self._centred(mean, lanes), stacked, lanes).blocks
+        packed = blocks.map(lambda block: (block[0][0], block[1].toArray().tobytes("C")))
+        products = self.spark.createDataFrame(packed, "block bigint, products binary", verifySchema=False)
+        marked = products.join(self.blocks.select("block", "marks").hint("merge"), "block")
+        return marked.mapInArrow(partial(_unpack_products, width), "mark bigint, product array<double>")
+
+    def _centred(self, mean: np.ndarray, lanes: int) -> BlockMatrix:
+        def indexed(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
+            return (row.block, row.block % lanes), _dense(np.frombuffer(row.entries).reshape(-1, len(mean)) - mean)
+
+        blocks = self.blocks.select("block", "entries").rdd.map(indexed)
+        return BlockMatrix(blocks, self.height, self.dimension, self.rows, lanes * self.dimension)
+
+
+def _pack_blocks(height: int, dimension: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), height):
+            rows = batch[start : start + height]
+            entries = _matrix_of(rows["vector"], dimension)
+            marks = rows["mark"].to_numpy().tobytes() if "mark" in rows.column_names else b""
+            block = {"height": len(rows), "values": entries.sum(axis=0), "entries": entries.tobytes(), "marks": marks}
+            yield pa.RecordBatch.from_pylist([block])
+
+
+def _unpack_products(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch.to_pylist():
+            marks = np.frombuffer(block["marks"], np.int64)
+            products = list_array(np.frombuffer(block["products"]), width * np.arange(len(marks) + 1))
+            yield pa.record_batch({"mark": marks, "product": products})

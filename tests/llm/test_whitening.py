@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from candleodds.llm.queries import whitened_embeddings
