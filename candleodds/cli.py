@@ -14,6 +14,7 @@ from candleodds.settings import CANDLE_SECONDS
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
 from candleodds.streaming import engine, learning, settlements, ticks, trades
+from candleodds.streaming.collector import collect_live
 from candleodds.streaming.runner import Pace
 
 BATCH_JOBS = {
@@ -27,6 +28,8 @@ BATCH_JOBS = {
     "conform-ticks": conforming.conform_tick_archive,
     "conform-ledger": conforming.conform_ledger,
     "train": training.train_configured,
+    "grow-trees": training.grow_boosted_trees,
+    "select-settings": training.select_model_settings,
     "stop-loss": settlement.stop_losses,
     "settle": settlement.settle_ledger,
     "backtest": backtests.backtest_configured,
@@ -41,6 +44,7 @@ BATCH_JOBS = {
 }
 
 STREAMING_JOBS = {
+    "collect": collect_live,
     "sample": ticks.sample_ticks,
     "candles": ticks.close_candles,
     "export": ticks.export_candles,

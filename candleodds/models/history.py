@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleodds.functions.expressions import aggregate, project
-from candleodds.operators.ordered import along, running_count
+from candleodds.functions.expressions import aggregate, all_present, project
+from candleodds.operators.ordered import along, running_count, running_sum
 from candleodds.sources.schemas import TICK_ORDER
 from candleodds.sources.scratch import is_small, reusable, stage
 from candleodds.strategies import ModelParams
@@ -180,6 +180,16 @@ class History:
                 found[key, axis] = np.array(values[1:])
         return found
 
+    def order_statistics(self, window: Window, parts: int) -> list[np.ndarray]:
+        """For each feature: the distinct values at which each but the last of so many equal ``parts`` ends."""
+        rows = self._covering({0: window}).where(all_present(window.features))
+        values = rows.selectExpr(f"posexplode(array({', '.join(window.features)})) AS (axis, value)")
+        counts = reusable(aggregate(values, ["axis", "value"], rows="count(*)"))
+        ranked = along(counts, ["axis"], ["value"], last_rank=running_sum("rows"))
+        ended_before, ended = (f"({rank}) * {parts} DIV {window.size}" for rank in ("last_rank - rows", "last_rank"))
+        found = ranked.where(f"{ended_before} < least({ended}, {parts - 1})").collect()
+        return [np.sort([row.value for row in found if row.axis == axis]) for axis in range(len(window.features))]
+
     def in_turns(self, windows: Windows) -> Iterator[dict[int, Window]]:
         """Groups of windows whose rows, if shuffled, need scratch space in proportion to the history."""
         turn, rows = {}, 0

@@ -28,7 +28,7 @@ def describe_model(model: Model) -> dict[str, Any]:
     importance = [{"feature": name, "importance": value} for name, value in zip(model.features, model.importance)]
     described = {"feature_names": model.features, "feature_importance": importance}
     if isinstance(model, BoostedModel):
-        return described | {"forest": model.forest}
+        return described | {"forest": model.forest, "node_rows": model.node_rows}
     return described | {"artifact": {name: getattr(model, name) for name in _ARTIFACT_FIELDS}}
 
 
@@ -37,7 +37,7 @@ def restore_model(version: Mapping[str, Any]) -> Model:
     features = tuple(version["feature_names"])
     if version.get("forest"):
         importance = [item["importance"] for item in version["feature_importance"]]
-        return BoostedModel(features, bytes(version["forest"]), importance)
+        return BoostedModel(features, bytes(version["forest"]), importance, version["node_rows"])
     return LogisticModel(features, **version["artifact"])
 
 

@@ -18,6 +18,9 @@ from candleodds.sources.scratch import reusable, scratch_scope, stage
 
 IS_RESOLVED = "resolved_yes IS NOT NULL"
 
+# Archived ticks need a tie-breaker. A hash of the tick's own key comes out the same on every run.
+TICK_SEQ = "xxhash64(series, candle_ts, datetime)"
+
 
 def requested_markets(data: Dataset) -> DataFrame:
     """Every market asked for, with what the operator's responses say about it."""
@@ -91,8 +94,7 @@ def run_collector(data: Dataset, out: Outputs, feed: bool = False) -> tuple[Data
             lambda: stage(sampling.sample_ticks(messages, catalog, candle_seconds=seconds)),
         ],
     )
-    # Archived ticks need a tie-breaker. A hash of the tick's own key comes out the same on every run.
-    ticks = add_columns(sampled, seq="xxhash64(series, candle_ts, datetime)")
+    ticks = add_columns(sampled, seq=TICK_SEQ)
     closed = tick_ops.enrich(ticks, candles.where(IS_RESOLVED), seconds)
 
     def refresh_snapshot() -> None:

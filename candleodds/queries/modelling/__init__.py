@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.functions import pricing
-from candleodds.functions.expressions import project
+from candleodds.functions.expressions import add_columns, project
 from candleodds.models import registry, scoring
 from candleodds.operators import features, lookup, ticks
 from candleodds.plans import training
@@ -72,6 +72,19 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fitted_scores(spark, data_dir, strategy)
 
 
+def grow_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of 200 boosted trees of at most 31 leaves, and of 200 that are limited only in depth."""
+    nodes = training.grow_boosted_trees(Dataset(spark, data_dir), Outputs.temporary(spark))
+    return add_columns(nodes.where("tree > 0"), node="int(node)")
+
+
+def select_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline model's Brier score on later markets for each penalty and strength, with the spread and without."""
+    compared = training.select_model_settings(Dataset(spark, data_dir), Outputs.temporary(spark))
+    scores = ("folds", "validation_rows", "brier_score", "chosen")
+    return compared.selectExpr("penalty", "c", "array_contains(features, 'spread') AS with_spread", *scores)
+
+
 def train_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register every configured model, and tell how each attempt went."""
     return training.train_configured(Dataset(spark, data_dir), Outputs.temporary(spark))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.streaming import engine, learning, settlements, ticks, trades
+from candleodds.sources.schemas import CANDLE_CONSTANTS, SAMPLED_TICKS
+from candleodds.streaming import collector, engine, learning, settlements, ticks, trades
 
 
 def stream_sample_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,12 @@ def stream_export_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.export_candles(Dataset(spark, data_dir), Outputs.temporary(spark))
 
 
+def stream_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick that the live collector samples and enriches, and whether a verdict let it be archived."""
+    collected = collector.collect_live(Dataset(spark, data_dir), Outputs.temporary(spark))
+    return collected.select(*SAMPLED_TICKS, *CANDLE_CONSTANTS, "resolved_at", "archived")
+
+
 def stream_latest_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest tick in a stream of ticks."""
     return ticks.track_latest_tick(Dataset(spark, data_dir), Outputs.temporary(spark))

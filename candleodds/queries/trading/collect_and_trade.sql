@@ -1,22 +1,7 @@
 -- The backtest, with the collector's ticks and signals standing in for the stored ones.
-WITH all_bars AS MATERIALIZED ${upsert_bar_history},
-primary_bars AS (SELECT * FROM all_bars WHERE venue = 'binance'),
-listed AS MATERIALIZED (
-    SELECT m.series, m.candle_ts,
-        max(b.open) FILTER (venue = 'binance') AS open_btc_binance,
-        max(b.open) FILTER (venue = 'coinbase') AS open_btc_coinbase,
-        max(b.open) FILTER (venue = 'kraken') AS open_btc_kraken
-    FROM ${market_catalog} m LEFT JOIN all_bars b ON b.series = m.series AND b.open_time = m.candle_start
-    GROUP BY ALL
-),
-opens AS (SELECT series, to_timestamp(candle_ts) AS open_time, open_btc_binance AS open FROM listed),
-described AS (
-    SELECT m.*, i.* EXCLUDE (series, open_time, open)
-    FROM listed m JOIN ${indicators_at_opens} i ON i.series = m.series AND i.open_time = to_timestamp(m.candle_ts)
-),
-tick_archive AS MATERIALIZED (
+WITH tick_archive AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY series, candle_ts, datetime) AS seq, NULL::DOUBLE AS btc_usd
-    FROM ${sample_ticks} JOIN described USING (series, candle_ts)
+    FROM ${described_ticks}
 ),
 resolution_files AS MATERIALIZED (
     SELECT row_number() OVER (ORDER BY series, candle_ts) AS seq, 'signal.json' AS file_name, resolved_at,

@@ -105,7 +105,7 @@ MODEL_VERSIONS = {
 }
 
 # The registry that training jobs publish also holds boosted trees, and the settings of each version.
-REGISTERED_VERSIONS = MODEL_VERSIONS | {"forest": "binary", "config": "string"}
+REGISTERED_VERSIONS = MODEL_VERSIONS | {"forest": "binary", "node_rows": "array<bigint>", "config": "string"}
 
 PREDICT_REQUESTS = {
     "request_id": "bigint",

@@ -18,6 +18,8 @@ from candleodds.sources.small import local_table
 LOGISTIC_REGRESSION = "logistic_regression"
 BOOSTED_TREES = "boosted_trees"
 
+PENALTIES = ("l1", "l2")
+
 BASELINE_FEATURES = ("pct_change_binance", "time_remaining", "spread")
 THREE_VENUE_FEATURES = ("time_remaining", *MOVES)
 
@@ -76,7 +78,11 @@ STANDARD_STOP_LOSS = 0.15
 
 @dataclass(frozen=True)
 class ModelParams:
-    """``c`` and ``max_iter`` tune the logistic model, the rest the boosted trees."""
+    """``c``, ``max_iter`` and ``penalty`` tune the logistic model, the rest the boosted trees.
+
+    Trees split between ``feature_bins`` quantile bins, which with ``exact_bins`` come from a count of all
+    training values. With ``count_splits`` or ``num_leaves``, a feature's importance is its number of splits.
+    """
 
     c: float = 1.0
     max_iter: int = 1000
@@ -86,12 +92,15 @@ class ModelParams:
     num_leaves: int | None = None
     random_state: int = 42
     feature_bins: int = 32
+    exact_bins: bool = False
+    count_splits: bool = False
+    penalty: str = "l2"
 
     @property
     def usable(self) -> bool:
         """Whether a model can be fitted with these values. A bin's number has to fit in a byte."""
         rates_hold = 0 < self.c < math.inf and 0 < self.learning_rate < math.inf
-        return rates_hold and self.n_estimators > 0 and 2 <= self.feature_bins <= 256
+        return rates_hold and self.n_estimators > 0 and 2 <= self.feature_bins <= 256 and self.penalty in PENALTIES
 
 
 DEEP_TREES = ModelParams(n_estimators=200, learning_rate=0.05, max_depth=6)

@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from candleodds.functions import clock
 from candleodds.functions.expressions import add_columns, aggregate, all_present, combine, literal, project
-from candleodds.operators import bars as bar_ops
 from candleodds.operators import markets, sampling
 from candleodds.operators import ticks as tick_ops
-from candleodds.operators.indicators import bars_that_matter
-from candleodds.plans import collector
-from candleodds.session import concurrently
-from candleodds.sources import schemas
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
-from candleodds.sources.schemas import BAR_KEY, BARS, CANDLE_KEY, LATEST_TICK, SLOT_KEY, SPOTS, TICK_BUFFER, VERDICTS
-from candleodds.sources.scratch import reusable, scratch_scope, stage
+from candleodds.sources.schemas import LATEST_TICK, SLOT_KEY, TICK_BUFFER
+from candleodds.sources.scratch import scratch_scope, stage
 from candleodds.sources.small import local_table
-from candleodds.sources.tables import by_date, by_hour
+from candleodds.sources.tables import by_hour
+from candleodds.streaming.exporter import Exporter, feed_publisher
 from candleodds.streaming.journal import Journal
 from candleodds.streaming.runner import Pace, merged, run
+from candleodds.streaming.sampler import Sampler
 
 # A candle closes once some tick is this much later than its end.
 ALLOWED_LATENESS_SECONDS = 60
@@ -44,61 +41,19 @@ _STAMPED = {"first_spot": "btc_binance", "last_spot": "btc_binance", "last_yes_p
 
 
 def sample_ticks(data: Dataset, out: Outputs, pace: Pace = Pace()) -> DataFrame:
-    """Keep ``sampled_ticks`` current as socket messages and the operator's listings land.
-
-    Quotes and listings are joined by series and interval, and a new row on either side meets all earlier
-    rows of the other. So a market may be listed before, among or long after its messages. It is sampled
-    again when its candle gets new rows, or when a late price in an earlier candle changes what it carries
-    over. Only the hours from a batch's earliest row on are reworked.
-    """
-    out, seconds = out.as_only_writer(), data.candle_seconds
-    events = sampling.price_events(data.stream("feed_messages", pace.files_per_batch), seconds)
-    listings = _response_stream(data, pace).where("listing IS NOT NULL")
+    """Keep ``sampled_ticks`` current as socket messages and the operator's listings land, in any order."""
+    out = out.as_only_writer()
     journal = Journal(out, "events_and_listings", SLOT_KEY)
-    no_activity = sampling.slot_activity(local_table(data.spark, [], dict(events.dtypes)))
-    columns = dict(no_activity.dtypes) | dict.fromkeys(sampling.CARRIED.values(), "double")
-    activity = out.table("journal/candle_activity", columns, by_hour("timestamp_seconds(slot)"), CANDLE_KEY)
-    newest = out.table("journal/newest_spots", {name: columns[name] for name in ("series", *SPOTS)})
-    ticks = out.sampled_ticks()
-
-    def carried_into(stored: DataFrame) -> DataFrame:
-        """Per series: what its first stored candle carries or, if it has none so recent, its newest prices."""
-        prices = {carried: f"{spot}.price" for spot, carried in sampling.CARRIED.items()}
-        candidates = combine(stored, project(newest.read(), "series", **prices))
-        first = f"min_by(struct({', '.join(prices)}), struct(slot IS NULL, slot))"
-        return aggregate(candidates, ["series"], first=first).select("series", "first.*")
-
-    def resample(slots: DataFrame, carried: DataFrame, tag: str) -> None:
-        """Replace the ticks of the markets that overlap ``slots``."""
-        listed = markets.requested_markets(journal.lookup(slots).where("kind = 'listing'"))
-        catalog = stage(markets.catalog(listed, seconds))
-        overlapped = tick_ops.with_overlapped_slots(catalog.select(*CANDLE_KEY), seconds)
-        heard = journal.lookup(overlapped).where("kind = 'event'").select(*events.columns)
-        updates = stage(sampling.price_updates(heard, catalog, seconds))
-        first = {name: f"min_by({name}, slot)" for name in sampling.CARRIED.values()}
-        carried = aggregate(overlapped.join(carried.drop("candle_ts"), list(SLOT_KEY)), CANDLE_KEY, **first)
-        starts = stage(sampling.market_starts(sampling.candle_activity(updates).join(carried, [*CANDLE_KEY]), catalog))
-        ticks.upsert(sampling.sample_updates(updates, starts, candle_seconds=seconds), CANDLE_KEY, starts, tag)
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        fresh = journal.record(batch, tag)
-        touched = stage(sampling.slot_activity(fresh.where("kind = 'event'")))
-        listed = fresh.where("kind = 'listing'").select(*SLOT_KEY)
-        since = min(map(int, activity.partitions_of(combine(touched, listed))), default=math.inf)
-        stored = activity.read(lambda hour: int(hour) >= since)
-        now = sampling.carry_spots(sampling.merge_activity(combine(stored, touched)), seconds, carried_into(stored))
-        now = stage(now.select(*columns))
-        changed = stage(now.subtract(stored.join(touched, list(CANDLE_KEY), "left_anti")))
-        resample(combine(changed, listed), now, tag)
-        activity.upsert(changed, CANDLE_KEY, scope=changed, tag=tag)
-        spots = combine(newest.read(), touched)
-        newest.replace(aggregate(spots, ["series"], **{spot: f"max({spot})" for spot in SPOTS}), tag)
-
-    run(merged(event=events, listing=listings), handle, out, pace)
-    return ticks.read()
+    sampler = Sampler(out, journal, data.candle_seconds)
+    streams = merged(
+        event=sampling.price_events(data.stream("feed_messages", pace.files_per_batch), data.candle_seconds),
+        response=response_stream(data, pace),
+    )
+    run(streams, lambda batch, tag: sampler.handle(journal.record(batch, tag), tag), out, pace)
+    return sampler.ticks.read()
 
 
-def _response_stream(data: Dataset, pace: Pace) -> DataFrame:
+def response_stream(data: Dataset, pace: Pace) -> DataFrame:
     """What each of the operator's responses says, under every interval that its candle overlaps."""
     responses = markets.decode_responses(data.stream("market_responses", pace.files_per_batch), data.candle_seconds)
     return tick_ops.with_overlapped_slots(responses, data.candle_seconds)
@@ -162,84 +117,6 @@ def close_candles(
     return project(candles.read(), *_WINDOW_KEY, **values, closed="closed", late_ticks="late_ticks")
 
 
-class _Exporter:
-    """What :func:`export_candles` knows: journalled rows, each bar's latest version and each candle's description."""
-
-    def __init__(self, data: Dataset, out: Outputs, feed: bool):
-        self.out, self.seconds, self.feed = out, data.candle_seconds, feed
-        self._history = reusable(bar_ops.distinct_bars(data.read("bar_history")))
-        self._journal = Journal(out, "ticks_and_responses", SLOT_KEY)
-        self._bars = out.table("journal/bars", bar_ops.BAR_VERSIONS, by_date("open_time"), BAR_KEY)
-        described = schemas.RESOLVED_MARKETS | schemas.CANDLE_CONSTANTS | {"is_due": "boolean"}
-        self._candles = out.table("journal/candles", described, by_hour("timestamp_seconds(candle_ts)"), CANDLE_KEY)
-        self._waiting = out.table("waiting_candles", {"series": "string", "candle_ts": "bigint", "slot": "bigint"})
-        self._now: int | None = None
-
-    def handle(self, batch: DataFrame, tag: str, input_ended: bool) -> None:
-        fresh = self._journal.record(batch, tag)
-        latest = f"greatest(unix_micros(max(coalesce(datetime, received_at))), {literal(self._now)})"
-        self._now = fresh.selectExpr(latest).first()[0]
-        landed = stage(bar_ops.latest_bars(bar_ops.bar_versions(fresh.where("kind = 'page'"))))
-        stored = self._bars.read(self._bars.partitions_of(landed).__contains__)
-        revised = stage(bar_ops.latest_bars(combine(landed, stored.join(landed, list(BAR_KEY), "left_semi"))))
-
-        # Pages mostly repeat known bars. One that is new or different may alter every later candle of its series.
-        news = revised.select(*BARS).subtract(stored.select(*BARS))
-        news = stage(aggregate(news, ["series"], since="unix_seconds(min(open_time))"))
-        first = news.selectExpr(f"coalesce(min(since) - {clock.HOUR_SECONDS}, double('inf'))").first()[0]
-        later = self._candles.read(lambda hour: int(hour) > first).join(news, "series").where("candle_ts >= since")
-        paged = self._bars.read().join(revised, list(BAR_KEY), "left_anti").unionByName(revised)
-        self._export(fresh, tick_ops.with_overlapped_slots(later, self.seconds), paged, tag, input_ended)
-        # The bars are written last, so that a batch that is cut short finds the same news again.
-        self._bars.upsert(revised, BAR_KEY, scope=revised, tag=tag)
-
-    def flush(self) -> None:
-        """Let the deadlines of all waiting candles pass."""
-        if not (waiting := self._waiting.read()).isEmpty():
-            self._export(add_columns(waiting, kind="'deadline'"), waiting, self._bars.read(), None, input_ended=True)
-
-    def _export(
-        self, fresh: DataFrame, doubted: DataFrame, paged: DataFrame, tag: str | None, input_ended: bool
-    ) -> None:
-        """Describe the candles of these slots anew, and export the due ones that differ or have new ticks."""
-        slots = combine(*(rows.select(*SLOT_KEY) for rows in (fresh, doubted, self._waiting.read())))
-        requested = stage(markets.requested_markets(self._journal.lookup(slots).where("kind = 'response'")))
-        bars = stage(bar_ops.merge_bars(*(bars_that_matter(known, requested) for known in (self._history, paged))))
-        now = "resolved_at" if input_ended else f"timestamp_micros({literal(self._now)})"
-        is_due = f"coalesce({collector.IS_RESOLVED} AND resolved_at <= {now}, false)"
-        candles = add_columns(collector.described_candles(requested, bars, self.seconds), is_due=is_due)
-        candles = stage(candles.select(*self._candles.schema))
-
-        stored = self._candles.read(self._candles.partitions_of(candles).__contains__)
-        ticked = fresh.where("kind = 'tick'").select(*SLOT_KEY).distinct()
-        ticked = tick_ops.with_overlapped_slots(candles, self.seconds).join(ticked, list(SLOT_KEY))
-        changed = stage(candles.subtract(stored).union(ticked.select(*candles.columns)).distinct())
-        self._publish(changed, tag)
-        self._candles.upsert(changed, CANDLE_KEY, scope=changed, tag=tag)
-        if self._waiting.exists() or not input_ended:
-            waiting = candles.where(f"{collector.IS_RESOLVED} AND NOT is_due")
-            self._waiting.replace(tick_ops.with_overlapped_slots(waiting, self.seconds), tag)
-
-    def _publish(self, changed: DataFrame, tag: str | None) -> None:
-        due = changed.where("is_due")
-        ticks = self._ticks_of(due)
-        concurrently(
-            self.out.spark,
-            [
-                lambda: self.out.tick_archive().upsert(ticks, CANDLE_KEY, scope=due, tag=tag),
-                lambda: self.out.signals().upsert(due, CANDLE_KEY, scope=due, tag=tag),
-            ],
-        )
-        if self.feed:
-            undecided = {name: f"IF(is_due, {name}, NULL)" for name in (*VERDICTS, "resolved_yes")}
-            tradeable = add_columns(changed.where("is_due OR open_btc_binance IS NOT NULL"), **undecided)
-            collector.extend_feed(self.out, self._ticks_of(tradeable), tradeable)
-
-    def _ticks_of(self, candles: DataFrame) -> DataFrame:
-        held = self._journal.lookup(tick_ops.with_overlapped_slots(candles, self.seconds)).where("kind = 'tick'")
-        return tick_ops.enrich(held.selectExpr(*TICK_BUFFER), candles, self.seconds)
-
-
 @scratch_scope()
 def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), feed: bool = False) -> DataFrame:
     """Hold ticks until their market has an official verdict or that is overdue, then archive and announce it.
@@ -251,14 +128,26 @@ def export_candles(data: Dataset, out: Outputs, pace: Pace = Pace(), feed: bool
     With ``feed``, what is new is also added to the feed that other streams can follow. Ticks go there as
     soon as their market is listed and its opening price known, so that it can be traded while it is open.
     """
-    out = out.as_only_writer()
-    exporter = _Exporter(data, out, feed)
+    out, seconds = out.as_only_writer(), data.candle_seconds
+    journal = Journal(out, "ticks_and_responses", SLOT_KEY)
+
+    def ticks_of(candles: DataFrame) -> DataFrame:
+        held = journal.lookup(tick_ops.with_overlapped_slots(candles, seconds))
+        return held.where("kind = 'tick'").select(*TICK_BUFFER)
+
+    exporter = Exporter(data, out, journal, ticks_of, [feed_publisher(out)] if feed else [])
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        fresh = journal.record(batch, tag)
+        exporter.handle(fresh, fresh.where("kind = 'tick'"), tag, pace.all_at_once)
+
+    ticks = add_columns(data.stream("tick_buffer", pace.files_per_batch), received_at="datetime")
     streams = merged(
-        tick=tick_ops.with_slot(data.stream("tick_buffer", pace.files_per_batch), "datetime", data.candle_seconds),
-        response=_response_stream(data, pace),
+        tick=tick_ops.with_slot(ticks, "datetime", seconds),
+        response=response_stream(data, pace),
         page=data.stream("bar_pages", pace.files_per_batch),
     )
-    run(streams, lambda batch, tag: exporter.handle(batch, tag, pace.all_at_once), out, pace)
+    run(streams, handle, out, pace)
     if pace.every is None:
         exporter.flush()
     return out.tick_archive().read()

@@ -123,7 +123,7 @@ def test_both_full_sized_tree_presets_hold_up_on_a_hundred_later_markets(spark,
     _assert_useful(deep.merge(leaf_limited[["seq", "pct_change_binance"]], on="seq"))
     nodes = np.frombuffer(registry_of(out).versions().first().forest, TREE_NODE)
     leaves = np.bincount(np.cumsum(nodes["is_root"]), nodes["left"] == nodes["right"])[1:]
-    assert len(leaves) == 200 and leaves.max() == 31
+    assert leaves[0] == 1 and len(leaves[1:]) == 200 and leaves.max() == 31
     depths = np.zeros(len(nodes), int)
     for place in np.flatnonzero(nodes["left"] != nodes["right"]):
         depths[[nodes["left"][place], nodes["right"][place]]] = depths[place] + 1

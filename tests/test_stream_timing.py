@@ -8,6 +8,7 @@ import pytest
 
 from candleodds.sources.readers import Dataset
 from candleodds.streaming import settlements, ticks, trades
+from candleodds.streaming.collector import collect_live
 from candleodds.streaming.position_state import Retention
 from tests.building import CANDLE, at, land, quotes, response, signal, values
 
@@ -53,13 +54,37 @@ def test_the_feed_has_the_ticks_of_a_market_that_is_still_open(landing, out, mon
     land(landing, "tick_buffer", {"yes_price": 0.5})
     land(landing, "market_responses", response("m", 0, -5))
     land(landing, "bar_pages", _page(1, (0, 90, 95)))
-    monkeypatch.setattr(ticks._Exporter, "flush", lambda _: None)
+    monkeypatch.setattr(ticks.Exporter, "flush", lambda _: None)
     assert ticks.export_candles(landing, out, ticks.Pace(files_per_batch=9), feed=True).isEmpty()
     feed = Dataset(landing.spark, out.path("feed"))
     assert values(feed.read("tick_archive"), "open_btc_binance", "resolved_yes_binance") == [(90, None)]
     assert feed.read("resolution_files").isEmpty()
 
 
+def test_the_live_collector_publishes_an_open_candle_and_archives_it_only_when_it_is_due(landing, out, monkeypatch):
+    def collected():
+        counts = collect_live(landing, out, ticks.Pace(files_per_batch=9)).groupBy(*shown).count()
+        return values(counts, *counts.columns, order="market_id")
+
+    # Without the end of the input, this is what a running stream shows between its batches.
+    monkeypatch.setattr(ticks.Exporter, "flush", lambda _: None)
+    shown = ("market_id", "open_btc_binance", "resolved_yes_binance", "archived")
+    land(landing, "feed_messages", quotes("first", 0, 0.25), quotes("first", 9, 0.75))
+    land(landing, "market_responses", response("first", 0, -5))
+    land(landing, "bar_pages", _page(1, (0, 90, 95)))
+    assert collected() == [("first", 90, None, False, 10)]
+    assert values(out.latest_ticks().read(), "datetime", "yes_price", "open_btc_binance") == [(at(9), 0.75, 90)]
+    assert out.signals().read().isEmpty()
+
+    land(landing, "feed_messages", quotes("second", 300, 0.5))
+    land(landing, "market_responses", response("second", 1, 900))
+    land(landing, "bar_pages", _page(301, (0, 90, 85)))
+    assert collected() == [("first", 90, False, True, 300), ("second", None, None, False, 300)]
+    assert values(out.latest_ticks().read(), "market_id", "datetime") == [("second", at(599))]
+    assert values(out.signals().read(), "market_id", "resolved_at") == [("first", at(590))]
+    assert values(out.report("unresolved_markets").read(), "market_id") == ["second"]
+
+
 def test_a_candle_closes_with_the_watermark_and_still_counts_late_ticks(landing, out):
     def after(*seconds):
         land(landing, "tick_buffer", *({"datetime": at(second)} for second in seconds))
