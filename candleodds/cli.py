@@ -111,6 +111,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
     if args.command == "stream":
+        if args.dates:
+            parser.error("a stream does not take --dates")
         options["pace"] = Pace(args.files_per_batch, args.every)
     locations = dict(location.split("=", 1) for location in args.table)
     data = Dataset(spark, args.data, args.candle_seconds, args.dates, **locations)

@@ -8,18 +8,13 @@ their digits beyond some millions of trials.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks carry this module with them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _TOLERANCE = 1e-15
 _TINY = 1e-300
 

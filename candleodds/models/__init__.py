@@ -1,8 +1 @@
 """Fitting, measuring, registering and applying models of the chance that a market resolves YES."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they need, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

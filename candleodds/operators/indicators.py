@@ -11,9 +11,10 @@ import sys
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candleodds.functions import pricing
-from candleodds.functions.expressions import add_columns, aggregate, literal, project
+from candleodds.functions.expressions import add_columns, aggregate, all_of, literal, project
 from candleodds.operators.kernels import trailing_emas
 from candleodds.operators.ordered import as_of_join, overlapping_blocks
 from candleodds.operators.skew import join_by_key
@@ -25,6 +26,7 @@ BLOCK_BARS = 4096
 
 AVERAGES = (*(f"sma{length}" for length in SMA_LENGTHS), *(f"ema{span}" for span in EMA_SPANS))
 
+_BLOCK_KEY = ("series", "venue", "block")
 _PLACE_IN_BLOCK = f"(position - block * {BLOCK_BARS})"
 _CANDLE_START = "timestamp_seconds(candle_ts)"
 _BAR_SHAPE = {name: name.removeprefix("prev_") for name in PREVIOUS_BAR}
@@ -36,9 +38,8 @@ def moving_averages(bars: DataFrame) -> DataFrame:
     Every average also comes as ``previous_<name>``, its value on the bar before.
     """
     history = reusable(bars.selectExpr(*BAR_KEY, "open", "close"))
-    blocks = overlapping_blocks(history, ["series", "venue"], ["open_time"], BLOCK_BARS, max(SMA_LENGTHS))
-    blocks = reusable(add_columns(blocks, _block="struct(series, venue, block)"))
-    in_block = "PARTITION BY _block ORDER BY position"
+    blocks = reusable(overlapping_blocks(history, ["series", "venue"], ["open_time"], BLOCK_BARS, max(SMA_LENGTHS)))
+    in_block = f"PARTITION BY {', '.join(_BLOCK_KEY)} ORDER BY position"
     averages = {
         f"sma{length}": f"IF(position >= {length}, avg(close) OVER ({in_block} ROWS {length - 1} PRECEDING), NULL)"
         for length in SMA_LENGTHS
@@ -51,8 +52,9 @@ def moving_averages(bars: DataFrame) -> DataFrame:
         own = f"{decay} * sum({_ema_term(span)} / {decay}) OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
         averages[f"ema{span}"] = f"IF(position = 1, close, {own} + seed{span} * {_decay(span, _PLACE_IN_BLOCK)})"
 
+    same_block = all_of(f"{key} <=> seeded_{key}" for key in _BLOCK_KEY)
     averaged = project(
-        add_columns(blocks.join(_ema_seeds(blocks), "_block"), **averages),
+        add_columns(blocks.join(_ema_seeds(blocks), F.expr(same_block)), **averages),
         *BAR_KEY,
         "open",
         "close",
@@ -83,7 +85,7 @@ def _ema_seeds(blocks: DataFrame) -> DataFrame:
     """
     to_end = f"{BLOCK_BARS} - {_PLACE_IN_BLOCK}"
     gains = {f"gain{span}": f"sum({_ema_term(span)} * {_decay(span, to_end)})" for span in EMA_SPANS}
-    earlier = "PARTITION BY _block.series, _block.venue ORDER BY _block.block"
+    earlier = "PARTITION BY series, venue ORDER BY block"
     range_of_doubles = math.log(sys.float_info.max) - math.log(math.ulp(0))
     reach = math.ceil(range_of_doubles / -math.log(1 - 2 / (max(EMA_SPANS) + 1)) / BLOCK_BARS)
     earlier = f"OVER ({earlier} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
@@ -93,7 +95,7 @@ def _ema_seeds(blocks: DataFrame) -> DataFrame:
         return f"aggregate(collect_list(gain{span}) {earlier}, 0D, {step})"
 
     seeds = {f"seed{span}": folded(span) for span in EMA_SPANS}
-    return project(aggregate(blocks, ["_block"], **gains), "_block", **seeds)
+    return project(aggregate(blocks, _BLOCK_KEY, **gains), **{f"seeded_{key}": key for key in _BLOCK_KEY}, **seeds)
 
 
 def _bar_states(bars: DataFrame) -> DataFrame:

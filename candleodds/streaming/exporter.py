@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from candleodds.functions import clock
-from candleodds.functions.expressions import add_columns, aggregate, combine, literal
+from candleodds.functions.expressions import add_columns, aggregate, combine, literal, project
 from candleodds.operators import bars as bar_ops
 from candleodds.operators.indicators import bars_that_matter
 from candleodds.operators.markets import requested_markets
+from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import enrich, with_overlapped_slots
 from candleodds.plans.collector import IS_RESOLVED, described_candles, extend_feed
 from candleodds.session import concurrently
@@ -85,23 +86,28 @@ class Exporter:
     ) -> None:
         """Describe the candles of these slots anew, and publish those that differ or have new ticks."""
         ticked = ticked.select(*SLOT_KEY).distinct()
-        candles = self._describe(combine(ticked, *(rows.select(*SLOT_KEY) for rows in doubted)), paged, input_ended)
-        stored = self._candles.read(self._candles.partitions_of(candles).__contains__)
+        slots = combine(ticked, *(rows.select(*SLOT_KEY) for rows in doubted))
+        requested = stage(requested_markets(self._journal.lookup(slots).where("kind = 'response'")))
+        stored = self._candles.read(self._candles.partitions_of(requested).__contains__)
+        candles = self._describe(requested, stored, paged, input_ended)
         with_ticks = with_overlapped_slots(candles, self._seconds).join(ticked, list(SLOT_KEY)).select(*_DESCRIBED)
         changed = stage(candles.subtract(stored).union(with_ticks).distinct())
         ticks = enrich(self._ticks_of(changed), changed, self._seconds)
         if not input_ended:
-            ticks = ticks.where(f"datetime <= timestamp_micros({literal(self._now)})")
+            ticks = join_by_key(ticks, changed.select(*CANDLE_KEY, "known_until"), CANDLE_KEY, "seq")
+            ticks = stage(ticks.where("datetime <= known_until"))
         concurrently(self._out.spark, [partial(publish, changed, ticks, tag) for publish in self._publishers])
         self._candles.upsert(changed, CANDLE_KEY, scope=changed, tag=tag)
         if self._waiting.exists() or not input_ended:
             self._waiting.replace(with_overlapped_slots(candles.where(f"NOT {IS_PAST_WAITING}"), self._seconds), tag)
 
-    def _describe(self, slots: DataFrame, paged: DataFrame, input_ended: bool) -> DataFrame:
-        requested = stage(requested_markets(self._journal.lookup(slots).where("kind = 'response'")))
+    def _describe(self, requested: DataFrame, stored: DataFrame, paged: DataFrame, input_ended: bool) -> DataFrame:
+        """A candle whose wait was over stays so, also when a restart has set the clock back."""
         bars = stage(bar_ops.merge_bars(*(bars_that_matter(known, requested) for known in (self._history, paged))))
-        known_until = "resolved_at" if input_ended else f"least(resolved_at, timestamp_micros({literal(self._now)}))"
-        candles = add_columns(described_candles(requested, bars, self._seconds), known_until=known_until)
+        waited = project(stored, *CANDLE_KEY, has_waited=IS_PAST_WAITING)
+        candles = described_candles(requested, bars, self._seconds).join(waited, list(CANDLE_KEY), "left")
+        now = f"IF(has_waited OR {literal(input_ended)}, NULL, timestamp_micros({literal(self._now)}))"
+        candles = add_columns(candles, known_until=f"least(resolved_at, {now})")
         verdicts = {name: f"IF({IS_PAST_WAITING}, {name}, NULL)" for name in (*VERDICTS, "resolved_yes")}
         return stage(add_columns(candles, **verdicts).select(*_DESCRIBED))
 

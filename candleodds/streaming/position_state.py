@@ -8,7 +8,6 @@ the exits of released markets elsewhere, should more of their rows come.
 
 from __future__ import annotations
 
-import sys
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -19,7 +18,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
@@ -31,9 +29,6 @@ from candleodds.operators.trading import IS_GUARDED
 from candleodds.sources.schemas import LEDGER, ddl
 from candleodds.streaming.runner import merged
 
-# Tasks carry this module with them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Frames = Iterator[pd.DataFrame]
 
 _QUOTE = np.dtype([("at", "<i8"), ("seq", "<i8"), ("level", "<f8")])
