@@ -3,10 +3,3 @@
 Operators take documents as a DataFrame with ``doc_id`` and ``text``. Nothing else in the library
 depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they need, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
