@@ -327,3 +327,15 @@ def test_every_passing_trade_is_in_a_bin_of_its_own_scenario(spark, tmp_path, qu
     found = values(query(spark, str(tmp_path)), *columns, order="scenario_id bin")
     expected = {1: [(None, None, None, 2, 24), *unbounded], 2: bounded, 3: unbounded}
     assert found == [(scenario, *row) for scenario, rows in expected.items() for row in rows]
+
+
+def test_bins_span_a_scenarios_range_and_leave_out_its_lower_bound(spark):
+    edges = ({"edge": edge, "pnl": 2.0**place} for place, edge in enumerate((0.02, 0.03, 0.031, 0.044, None)))
+    ledger = table_of(spark, schemas.LEDGER, *edges, strategy_id="a", yes_price=0.98)
+    ranges = [{"scenario_id": 1, "min_edge": 0.02, "max_edge": 0.044, "max_price": math.inf}]
+    binned = scenarios.range_breakdown(ledger, local_table(spark, ranges, schemas.FILTER_SCENARIOS))
+    assert values(binned, *binned.columns[2:], order="dimension bin") == [
+        ("edge", 0, 0.02, 0.03, 1, 2),
+        ("edge", 1, 0.03, 0.04, 1, 4),
+        ("price", 18, 0.94, 0.99, 4, 15),
+    ]

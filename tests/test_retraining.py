@@ -135,3 +135,12 @@ def test_attempts_are_made_in_waves_of_bounded_size(spark, out, monkeypatch):
     assert sizes == [3, 2]
     attempts = values(retrainer.current.read(), "new_candles", "status", "usable_rows", order="round_end")
     assert attempts == [(2, "trained", 20 * (n + 1)) for n in range(5)]
+
+
+def test_a_signal_overrules_the_verdict_that_the_ticks_carry(spark, out):
+    announced = ({"market_id": f"m{n}", "resolved_yes": n == 0, "resolved_at": at(21_600 * n + 300)} for n in (0, 2))
+    retrainer = _retrainer(out)
+    retrainer.observe(_candles(spark, [0, 2, 4]), "all", table_of(spark, schemas.SIGNALS, *announced))
+    retrainer.catch_up(input_ended=True)
+    attempts = values(retrainer.current.read(), "status", "usable_rows", order="round_end")
+    assert attempts == [("failed", 10), ("trained", 20), ("trained", 20)]
