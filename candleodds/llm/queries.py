@@ -85,7 +85,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each text lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each text lies in 400-byte strings that occur twice, and the rest with its digest.
+
+    The digest is of the remaining bytes. In ``text``, a character that a cut has split is replaced by U+FFFD.
+    """
     return project(
         remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=400),
         "doc_id",
@@ -93,6 +96,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         n_removed=covered("removed"),
         n_spans="bigint(size(removed))",
         kept_sha256="sha2(kept, 256)",
+        text="make_valid_utf8(string(kept))",
     )
 
 

@@ -6,15 +6,19 @@ import hashlib
 import zlib
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 
 import corpus_pipeline
-from candleodds.llm import queries
+from candleodds.llm import byte_bpe, queries
 from candleodds.llm.corpus import checkpoint
 from tests.comparing import assert_same_rows, run_selected
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, OVERSIZED_ROW, bag, documents, families
+from tests.llm.test_suffix_dedup import by_counting_all_strings
+from tests.llm.test_tokenizers import library_encoding, packed
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 
@@ -113,3 +117,80 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, table
         docs = kept
     digests = sorted(hashlib.sha256((row.text or "").encode()).hexdigest() for row in docs.collect())
     assert sorted(row.decoded_sha256 for row in encode(spark, docs, str(folder)).collect()) == digests
+
+
+def _folder_with(spark, folder, rows) -> str:
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
+def _sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
+def test_the_scraps_that_line_dedup_leaves_of_a_near_copy_go_too(spark, tmp_path):
+    # Made up for the test: a text, a copy with two words changed, and another text that quotes half of it.
+    lines = [" ".join(f"w{6 * line + word}" for word in range(6)) for line in range(60)]
+    original = "\n".join(lines[:40])
+    rows = [(1, original), (2, original.replace("w7 ", "x ").replace("w99 ", "y ")), (3, "\n".join(lines[20:]))]
+    folder = _folder_with(spark, tmp_path, [*rows, (4, "one id"), (4, "two texts")])
+    docs = documents(spark, [*rows, (4, "one id"), (5, "not among the originals"), (None, "no id")])
+    trimmed = checkpoint(corpus_pipeline.remove_repeated_lines(spark, docs, folder))
+    assert [row.text.count("\n") for row in trimmed.where("doc_id = 2").collect()] == [1]
+    kept = corpus_pipeline.remove_near_duplicates(spark, trimmed, folder)
+    assert bag(kept) == bag(trimmed.where("doc_id IS DISTINCT FROM 2"))
+
+
+def test_without_usable_labels_the_quality_stage_keeps_everything_and_warns(spark, tmp_path, caplog):
+    pq.write_table(pa.table({"doc_id": [123], "quality": [1]}), tmp_path / "labels.parquet")
+    docs = documents(spark, ODD_ROWS)
+    assert bag(corpus_pipeline.filter_quality(spark, docs, str(tmp_path))) == bag(docs)
+    assert "keeps every text" in caplog.text
+
+
+def test_repeated_substrings_are_reported_with_the_remaining_text(spark, tmp_path):
+    rows = [*families(4, originals=8), (8000, "é" + "z" * 400), (8001, "©" + "z" * 400), *ODD_ROWS[:-2]]
+    expected = [
+        (doc_id, size := len((text or "").encode()), size - len(kept), len(spans), _sha256(kept))
+        + (kept.decode(errors="replace"),)
+        for (_, text), (doc_id, spans, kept) in zip(rows, by_counting_all_strings(rows, 400), strict=True)
+    ]
+    assert bag(queries.repeated_substrings(spark, _folder_with(spark, tmp_path, rows))) == bag(expected)
+
+
+def test_token_totals_and_digests_equal_the_libraries(spark, tmp_path):
+    rows = [(1, "a " * 4095 + "a"), (2, "a " * 4096 + "a"), *ODD_ROWS, OVERSIZED_ROW]
+    folder, texts = _folder_with(spark, tmp_path, rows), [(doc_id, text or "") for doc_id, text in rows]
+    pieces = sentencepiece.SentencePieceProcessor(model_file=str(queries.tokenizer_file(queries.PIECE_MODEL)))
+    totals = [(doc_id, len(text.encode()), count := len(pieces.encode(text)), count > 4096) for doc_id, text in texts]
+    assert [total[2] for total in totals[:2]] == [4096, 4097]
+    assert bag(queries.token_totals(spark, folder)) == bag(totals)
+
+    encoding = library_encoding(byte_bpe.load_ranks(queries.tokenizer_file(queries.BYTE_RANKS)))
+    assert bag(queries.byte_pair_round_trip(spark, folder)) == bag(
+        (doc_id, len(ids := encoding.encode_ordinary(text)), _sha256(packed(ids)), _sha256(text.encode()))
+        for doc_id, text in texts
+    )
+
+
+def test_the_ready_made_shards_are_sixteen_of_even_bytes(spark, tmp_path):
+    rows = [(doc_id, "é" * (doc_id % 211)) for doc_id in range(500)]
+    manifest = queries.balanced_shards(spark, _folder_with(spark, tmp_path, rows)).collect()
+    described = ((row.doc_id, row.size, row.text_crc32, row.law, row.grown_shard) for row in manifest)
+    assert bag(described) == bag((n, 2 * len(text) + 1, zlib.crc32(text.encode()), "bytes", None) for n, text in rows)
+    totals = np.bincount([row.shard for row in manifest], [row.size for row in manifest])
+    assert len(totals) == 16 and np.ptp(totals) < 0.01 * totals.mean()
+
+
+def test_every_hundredth_vector_gets_its_neighbours(spark, tables):
+    stored = pq.read_table(tables / "sf0.1/embeddings.parquet").sort_by("vec_id")
+    ids, vectors = stored["vec_id"].to_numpy(), np.array(stored["embedding"].to_pylist())
+    found = queries.nearest_neighbours(spark, str(tables / "sf0.1")).orderBy("query_id", "rank").toPandas()
+    assert found.query_id.tolist() == np.repeat(ids[ids % 100 == 0], 10).tolist()
+    hits = 0
+    for query_id, answer in found.groupby("query_id"):
+        distances = np.where(ids == query_id, np.inf, np.linalg.norm(vectors - vectors[ids == query_id], axis=1))
+        assert answer["rank"].tolist() == list(range(1, 11)) and answer.score.is_monotonic_increasing
+        np.testing.assert_allclose(answer.score, distances[ids.searchsorted(answer.vec_id)], rtol=1e-12)
+        hits += (answer.score <= np.sort(distances)[9] * (1 + 1e-12)).sum()
+    assert hits >= 0.9 * len(found)
