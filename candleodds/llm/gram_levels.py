@@ -6,6 +6,10 @@ first level also numbers the words, the frequent ones lowest, which makes all lo
 
 An n-gram's part follows from its context, so a part can sum over a context's words by itself. Only a
 *hot* context, known as such from the level before, is spread over several parts by its words.
+
+Chunks and parts both multiply with the corpus, and the rows between them would shrink to single n-grams.
+So nobody sends more than a fixed number of rows. Beyond that, a row goes to a whole range of parts, by way of
+*relays* that merge what many senders ask, split it more finely, and later hand the answers back.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +29,7 @@ from candleodds.llm.arrays import list_array, mix, offsets_of, run_offsets
 from candleodds.llm.columns import Groups, pack, unpack
 from candleodds.llm.corpus import TEXT, checkpoint, map_slices, on_all_cores, text_slices
 from candleodds.llm.words import split_words
+from candleodds.sources.scratch import release
 
 # Counts from this one on share the last class of a spectrum.
 SPECTRUM_CLASSES = 7
@@ -32,6 +37,9 @@ SPECTRUM_CLASSES = 7
 # There are never more hot contexts of one length than this.
 MOST_HOT_CONTEXTS = 1 << 20
 
+# The most rows that a chunk or relay sends. Each power of this in the number of parts adds one relay.
+FAN_OUT = 512
+
 # Two word numbers are taken: that of all words which the table lacks, and that of the start of a text.
 _UNKNOWN, _START, _FIRST_WORD = range(3)
 _END_HASH = mix(np.ones(1, np.uint64))[0]
@@ -53,6 +61,7 @@ class Layout(NamedTuple):
     tokens: int
     parts: int
     hot_count: int
+    fan_out: int
     radix: int = 0
 
     @classmethod
@@ -61,7 +70,12 @@ class Layout(NamedTuple):
         texts, tokens = chunks.selectExpr("coalesce(sum(size(doc_ids)), 0)", "coalesce(sum(n_tokens), 0)").first()
         part_tokens = math.ceil(chunk_bytes / _BYTES_PER_TOKEN)
         parts = max(math.ceil(tokens / part_tokens), chunks.sparkSession.sparkContext.defaultParallelism)
-        return cls(texts, tokens, parts, math.ceil(max(part_tokens / 4, tokens / MOST_HOT_CONTEXTS)))
+        return cls(texts, tokens, parts, math.ceil(max(part_tokens / 4, tokens / MOST_HOT_CONTEXTS)), FAN_OUT)
+
+    @property
+    def first_span(self) -> int:
+        """How many parts each row of a chunk is meant for."""
+        return next(self.fan_out**relays for relays in count() if self.fan_out ** (relays + 1) >= self.parts)
 
 
 class _Grams(NamedTuple):
@@ -74,6 +88,28 @@ class _Grams(NamedTuple):
     lanes: np.ndarray
 
 
+class _Asking:
+    """The n-grams of a chunk or relay, with equal ones grouped, in the order of their parts."""
+
+    def __init__(self, grams: _Grams, layout: Layout):
+        draws, hot = mix(grams.contexts.view(np.uint64)), np.flatnonzero(grams.lanes > 1)
+        draws[hot] = mix(draws[hot] + (grams.words[hot] % grams.lanes[hot]).view(np.uint64))
+        self._grams, self._parts = grams, (draws >> 32).view(np.int64) * layout.parts >> 32
+        self._groups = Groups(self._parts, grams.contexts, grams.words)
+
+    def questions(self, sender: pa.Scalar, span: int) -> pa.RecordBatch:
+        """The distinct n-grams, as one row for each range of ``span`` parts."""
+        distinct, parts = _distinct(self._grams, self._groups), self._parts[self._groups.firsts] // span * span
+        offsets = run_offsets(parts)
+        blocks = [_pack_grams(*(column[start:stop] for column in distinct)) for start, stop in pairwise(offsets)]
+        return pa.record_batch({"part": parts[offsets[:-1]], "chunk": pa.repeat(sender, len(blocks)), "block": blocks})
+
+    def replies(self, answers: pa.Table) -> list[np.ndarray]:
+        """The columns of the answers to :meth:`questions`, in the order in which the n-grams were given."""
+        columns = zip(*map(unpack, answers.sort_by("part")["block"]), strict=True)
+        return [self._groups.spread(np.concatenate(column)) for column in columns]
+
+
 class Chunk:
     """Tokenised texts, each followed by an end mark, with what the levels so far have told of every token.
 
@@ -104,22 +140,13 @@ class Chunk:
             return np.broadcast_to(self._layout.tokens, self.offsets[-1])
         return self._preceding(self.counts[n - 1], self._layout.texts)
 
-    def questions(self, counting: bool) -> pa.RecordBatch:
-        """The distinct n-grams of the next level, as one row per part."""
-        grams, parts, groups = self._next_level()
-        distinct = [column[groups.firsts] for column in grams[:2]]
-        if counting:
-            distinct += [groups.sums(grams.counts), *(column[groups.firsts] for column in grams[3:])]
-        offsets = run_offsets(parts := parts[groups.firsts])
-        blocks = [_pack_grams(*(column[start:stop] for column in distinct)) for start, stop in pairwise(offsets)]
-        chunk = pa.repeat(self.row["chunk"][0], len(blocks))
-        return pa.record_batch({"part": parts[offsets[:-1]], "chunk": chunk, "block": blocks})
+    def questions(self) -> pa.RecordBatch:
+        """The distinct n-grams of the next level."""
+        return self._next_level().questions(self.row["chunk"][0], self._layout.first_span)
 
     def learn(self, answers: pa.Table) -> list[np.ndarray]:
         """Take in the answers to :meth:`questions`, and return them in the order of this chunk."""
-        groups = self._next_level()[-1]
-        columns = zip(*map(unpack, answers.sort_by("part")["block"]), strict=True)
-        level = [groups.spread(np.concatenate(column)) for column in columns]
+        level = self._next_level().replies(answers)
         if not self.counts:
             self._vocabulary = level.pop()
         self._note(*level)
@@ -140,8 +167,8 @@ class Chunk:
         shifted[self.offsets[:-1]] = at_start
         return shifted
 
-    def _next_level(self) -> tuple[_Grams, np.ndarray, Groups]:
-        """The n-grams to ask for, their parts, and which are equal. At first these are the words' hashes."""
+    def _next_level(self) -> _Asking:
+        """The n-grams to ask for. At first these are the words' hashes."""
         if n := len(self.counts):
             words = self._vocabulary[self._places]
             lanes = np.maximum(self.context_counts(n + 1) - 1, 0) // self._layout.hot_count + 1
@@ -149,10 +176,7 @@ class Chunk:
         else:
             zeros = np.zeros_like(self._vocabulary)
             grams = _Grams(self._vocabulary, zeros, np.bincount(self._places), zeros, zeros + 1)
-        draws, hot = mix(grams.contexts.view(np.uint64)), np.flatnonzero(grams.lanes > 1)
-        draws[hot] = mix(draws[hot] + (grams.words[hot] % grams.lanes[hot]).view(np.uint64))
-        parts = (draws >> 32).view(np.int64) * self._layout.parts >> 32
-        return grams, parts, Groups(parts, grams.contexts, grams.words)
+        return _Asking(grams, self._layout)
 
 
 def tokenise(docs: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -161,14 +185,18 @@ def tokenise(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     return checkpoint(add_columns(rows, chunk="monotonically_increasing_id()"), packed=True)
 
 
-def count_level(chunks: DataFrame, layout: Layout, lower_discount: Discount | None) -> DataFrame:
-    """A checkpoint of the next level's table and of its answers to the chunks, which were counted for it.
+def count_level(chunks: DataFrame, layout: Layout, lower_discount: Discount | None) -> tuple[DataFrame, DataFrame]:
+    """Checkpoints of the next level's table, and of its answers to the chunks that were counted for it.
 
-    The table's rows have no ``chunk``. Each has the ``spectrum`` of how many of its n-grams were seen how
-    often and, split in the same way, its share of the sums of ``hot`` contexts.
+    Each row of the table has the ``spectrum`` of how many of its n-grams were seen how often and, split in
+    the same way, its share of the sums of ``hot`` contexts.
     """
-    kernel = partial(_count_part, layout, lower_discount)
-    return checkpoint(per_group(_questions(chunks, layout, True), ["part"], kernel, f"{_BLOCK}, {_SUMMARY}"), True)
+
+    def serve(questions: DataFrame) -> DataFrame:
+        return per_group(questions, ["part"], partial(_count_part, layout, lower_discount), f"{_BLOCK}, {_SUMMARY}")
+
+    served, answers = _deliver(_questions(chunks, layout), layout, layout.first_span, serve)
+    return served.where("chunk IS NULL"), answers
 
 
 def look_up_level(chunks: DataFrame, layout: Layout, table: DataFrame, discount: Discount | None) -> DataFrame:
@@ -177,8 +205,12 @@ def look_up_level(chunks: DataFrame, layout: Layout, table: DataFrame, discount:
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         return _look_up_part(layout, discount, questions, stored) if len(questions) else questions
 
-    grouped = _questions(chunks, layout, False).groupBy("part").cogroup(table.select("part", "block").groupBy("part"))
-    return checkpoint(grouped.applyInArrow(answer, _BLOCK), packed=True)
+    def serve(questions: DataFrame) -> DataFrame:
+        return questions.groupBy("part").cogroup(table.groupBy("part")).applyInArrow(answer, _BLOCK)
+
+    served, answers = _deliver(_questions(chunks, layout), layout, layout.first_span, serve)
+    release(*{served} - {answers})
+    return answers
 
 
 def with_answers(
@@ -218,13 +250,41 @@ def _ranks(order: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _questions(chunks: DataFrame, layout: Layout, counting: bool) -> DataFrame:
+def _questions(chunks: DataFrame, layout: Layout) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (Chunk(rows[at : at + 1], layout).questions(counting) for rows in batches for at in range(len(rows)))
+        return (Chunk(rows[at : at + 1], layout).questions() for rows in batches for at in range(len(rows)))
 
     return chunks.mapInArrow(ask, _BLOCK)
 
 
+def _deliver(
+    questions: DataFrame, layout: Layout, span: int, serve: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Checkpoints of what the parts ``serve``, and of the answers to questions meant for ranges of ``span`` parts."""
+    if span == 1:
+        return (checkpoint(serve(questions), packed=True),) * 2
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        return pa.table(_Asking(_gather(received)[0], layout).questions(received["relay"][0], span // layout.fan_out))
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, offsets = _gather(received)
+        return _answers(received, offsets, _Asking(grams, layout).replies(answers))
+
+    # A range has as many relays as parts, so a relay gets about as much as a part does.
+    relayed = checkpoint(add_columns(questions, relay=f"part + pmod(xxhash64(chunk), {span})"), packed=True)
+    served, further = _deliver(per_group(relayed, ["relay"], pass_on, _BLOCK), layout, span // layout.fan_out, serve)
+    returning = further.where("chunk IS NOT NULL").select("chunk", "part", "block").groupBy("chunk")
+    answers = checkpoint(relayed.groupBy("relay").cogroup(returning).applyInArrow(pass_back, _BLOCK), packed=True)
+    release(relayed, *{further} - {served})
+    return served, answers
+
+
+def _distinct(grams: _Grams, groups: Groups) -> _Grams:
+    contexts, words, suffix_counts, lanes = (column[groups.firsts] for column in (*grams[:2], *grams[3:]))
+    return _Grams(contexts, words, groups.sums(grams.counts), suffix_counts, lanes)
+
+
 def _pack_grams(contexts: np.ndarray, *columns: np.ndarray) -> bytes:
     """Sorted contexts are stored once each, as the step from the one before."""
     runs = run_offsets(contexts)
@@ -236,10 +296,10 @@ def _unpack_grams(block: pa.Scalar) -> list[np.ndarray]:
     return [np.repeat(steps.cumsum(), lengths), *columns]
 
 
-def _gather(questions: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of all questions to a part, and where each chunk's begin."""
+def _gather(questions: pa.Table) -> tuple[_Grams, np.ndarray]:
+    """The n-grams of all questions to a part or relay, and where each sender's begin."""
     blocks = [_unpack_grams(block) for block in questions["block"]]
-    return list(map(np.concatenate, zip(*blocks, strict=True))), offsets_of([len(block[0]) for block in blocks])
+    return _Grams(*map(np.concatenate, zip(*blocks, strict=True))), offsets_of([len(block[0]) for block in blocks])
 
 
 def _answers(questions: pa.Table, offsets: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
@@ -253,9 +313,9 @@ def _word_numbers(layout: Layout, questions: pa.Table, counts: np.ndarray) -> np
 
 
 def _count_part(layout: Layout, lower_discount: Discount | None, questions: pa.Table) -> pa.Table:
-    columns, offsets = _gather(questions)
-    groups = Groups(*columns[:2])
-    grams = _Grams(*(groups.sums(column) if column is columns[2] else column[groups.firsts] for column in columns))
+    asked, offsets = _gather(questions)
+    groups = Groups(asked.contexts, asked.words)
+    grams = _distinct(asked, groups)
     if lower_discount:
         replies, lower = [grams.counts], grams.suffix_counts - lower_discount(grams.suffix_counts)
     else:
@@ -274,11 +334,11 @@ def _count_part(layout: Layout, lower_discount: Discount | None, questions: pa.T
 
 
 def _look_up_part(layout: Layout, discount: Discount | None, questions: pa.Table, stored: pa.Table) -> pa.Table:
-    (asked_contexts, asked_words), offsets = _gather(questions)
+    asked, offsets = _gather(questions)
     contexts, words, counts, lower = _unpack_grams(stored["block"][0]) if len(stored) else np.empty((4, 0), np.int64)
-    both = np.concatenate([asked_contexts, contexts])
-    groups = Groups(both, np.concatenate([asked_words, words]))
-    found = groups.sums(np.concatenate([np.zeros_like(asked_words), counts]))
+    both = np.concatenate([asked.contexts, contexts])
+    groups = Groups(both, np.concatenate([asked.words, words]))
+    found = groups.sums(np.concatenate([np.zeros_like(asked.words), counts]))
     if discount:
         runs = run_offsets(both[groups.firsts])
         freed, below = np.add.reduceat(discount(found), runs[:-1]), np.zeros(len(runs) - 1)

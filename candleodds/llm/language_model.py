@@ -166,8 +166,7 @@ class KatzModel:
         layout = Layout.of(chunks, chunk_bytes)
         totals, tables, hot = Totals(layout.tokens), [], []
         for n in range(1, order + 1):
-            level = count_level(chunks, layout, totals.discount(n - 1))
-            table = level.where("chunk IS NULL")
+            table, answers = count_level(chunks, layout, totals.discount(n - 1))
             spectra = table.selectExpr("posexplode(spectrum) AS (seen, grams)")
             spectrum = aggregate(spectra, ["seen"], grams="sum(grams)", most="max(grams)").collect()
             totals = totals.with_level({row.seen: row.grams for row in spectrum})
@@ -176,8 +175,8 @@ class KatzModel:
             tables.append(table.select("part", "block"))
             hot.append(_hot_masses(table, totals.discounts[-1]))
             if n < order:
-                chunks = _extended(chunks, layout, level)
-        return cls(totals, layout, tables, hot), chunks, level
+                chunks = _extended(chunks, layout, answers)
+        return cls(totals, layout, tables, hot), chunks, answers
 
     def _scores(self, chunks: DataFrame, answers: DataFrame, per_token: bool) -> DataFrame:
         schema = _SCORES + (", token_scores array<double>" if per_token else "")

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from candleodds.llm import gram_levels
 from candleodds.llm.columns import Groups, pack, unpack
 from candleodds.llm.language_model import FALLBACK_DISCOUNT, LEAST_DISCOUNT, KatzModel, good_turing
 from candleodds.llm.queries import language_model_scores
@@ -132,3 +133,19 @@ def test_columns_are_grouped_as_by_sorting_and_survive_packing(rows):
     assert groups.spread(keys[2][groups.firsts]).tolist() == keys[2].tolist()
     columns = [*keys, keys[1] / 3, groups.sizes]
     assert [column.tolist() for column in unpack(pa.scalar(pack(*columns)))] == [column.tolist() for column in columns]
+
+
+def test_relays_bound_the_rows_that_anyone_sends_and_change_no_score(spark, monkeypatch):
+    def recording(questions, layout, span, serve):
+        fan_outs[span] = questions.groupBy("chunk").count().selectExpr("max(count)").first()[0]
+        return deliver(questions, layout, span, serve)
+
+    rows, fan_outs, deliver = families(3, originals=6, vocabulary=60), {}, gram_levels._deliver
+    monkeypatch.setattr(gram_levels, "FAN_OUT", 3)
+    with monkeypatch.context() as patch:
+        patch.setattr(gram_levels, "_deliver", recording)
+        model, learnt = KatzModel.fit_and_score(documents(spark, rows[::2]), order=2, chunk_bytes=600)
+    assert len(fan_outs) >= 3 and max(fan_outs.values()) == 3
+    plain = PlainKatz([text for _, text in rows[::2]], order=2)
+    scores = learnt.union(model.score(documents(spark, rows[1::2]))).collect()
+    assert in_order(scores) == pytest.approx(in_order(plain.row(*row) for row in rows), rel=1e-8)
