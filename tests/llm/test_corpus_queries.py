@@ -29,7 +29,9 @@ COLUMNS = {
         "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
         "base_score:double,score:double"
     ),
-    "repeated_substrings": "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
+    "repeated_substrings": (
+        "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,text:string"
+    ),
     "quality_scores": "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     "token_totals": "doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean",
     "byte_pair_round_trip": "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
