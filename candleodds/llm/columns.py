@@ -56,7 +56,7 @@ def unpack(packed: pa.Scalar) -> list[np.ndarray]:
 class Groups:
     """The groups of rows that agree in all integer ``keys``, in ascending order of those as unsigned numbers.
 
-    ``firsts`` has one row of each group, and ``sizes`` their numbers of rows.
+    ``order`` sorts the rows stably. ``firsts`` has the first row of each group, and ``sizes`` their numbers of rows.
     """
 
     def __init__(self, *keys: np.ndarray):
@@ -72,17 +72,17 @@ class Groups:
             moved = (packed & (1 << place_bits) - 1).view(np.int64)
             order = moved if order is None else order[moved]
             ordered = [*(earlier[moved] for earlier in ordered), packed >> place_bits]
-        self._order, self._starts = order, run_offsets(*ordered)[:-1]
+        self.order, self._starts = order, run_offsets(*ordered)[:-1]
         self.firsts, self.sizes = order[self._starts], np.diff(self._starts, append=len(order))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Each group's sum of the rows' ``values``."""
-        return np.add.reduceat(values[self._order], self._starts)
+        return np.add.reduceat(values[self.order], self._starts)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """For each row, its group's entry of ``values``."""
-        by_row = np.empty(len(self._order), values.dtype)
-        by_row[self._order] = np.repeat(values, self.sizes)
+        by_row = np.empty(len(self.order), values.dtype)
+        by_row[self.order] = np.repeat(values, self.sizes)
         return by_row
 
 

@@ -36,7 +36,7 @@ ByLength = Mapping[int, np.ndarray]
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit values. Bytes of equal significance are put together, so small numbers shrink most."""
     planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: pa.Scalar, dtype: type) -> np.ndarray:

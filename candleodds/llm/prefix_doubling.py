@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from candleodds.functions.expressions import add_columns, project
 from candleodds.llm.arrays import eight_bytes, flat_bytes, list_array, mix, offsets_of, ranges, run_offsets
+from candleodds.llm.columns import Groups
 from candleodds.llm.corpus import checkpoint, map_slices
 from candleodds.llm.gram_tables import pack_steps, unpack_steps
 from candleodds.sources.scratch import release
@@ -101,15 +102,19 @@ def _double(offset: int, chunk: pa.Table, ranks: np.ndarray) -> pa.Table:
 def _paired(ranks: np.ndarray, offset: int) -> dict:
     """Pair each rank with the one ``offset`` later. The first position of each distinct pair *leads* it."""
     alive = np.flatnonzero((ranks[:-offset] != _UNIQUE) & (ranks[offset:] != _UNIQUE))
-    # A hash brings equal pairs together quickly. Should two pairs share one, all are sorted in full.
-    hashes = mix(ranks[alive].view(np.uint64)) + ranks[alive + offset].view(np.uint64)
-    order = np.argsort(hashes)
-    alive = alive[order]
-    runs = run_offsets(ranks[alive], ranks[alive + offset])
-    if len(runs) != len(run_offsets(hashes[order])):
-        alive = alive[np.lexsort((ranks[alive + offset], ranks[alive]))]
-        runs = run_offsets(ranks[alive], ranks[alive + offset])
-    firsts = np.minimum.reduceat(alive, runs[:-1])
+    # A hash brings equal pairs together quickly, with their positions riding in its low bits.
+    # Should two pairs share one, all are sorted in full.
+    position_bits = len(ranks).bit_length()
+    keys = mix(mix(ranks[alive].view(np.uint64)) + ranks[alive + offset].view(np.uint64)).view(np.int64)
+    keys <<= position_bits
+    keys |= alive
+    keys.sort()
+    alive = keys & (1 << position_bits) - 1
+    runs = run_offsets(ranks[alive], ranks[offset:][alive])
+    if len(runs) != len(run_offsets(keys >> position_bits)):
+        alive = alive[Groups(ranks[alive], ranks[offset:][alive]).order]
+        runs = run_offsets(ranks[alive], ranks[offset:][alive])
+    firsts = alive[runs[:-1]]
     leaders = np.full(len(ranks), _UNIQUE)
     leaders[alive] = np.repeat(firsts, np.diff(runs))
     firsts.sort()

@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from candleodds.llm import prefix_doubling
 from candleodds.llm.suffix_dedup import remove_repeats
 from tests.building import AS_IF_HUGE, settings
 from tests.llm.corpora import ODD_ROWS, bag, documents, families
@@ -48,3 +50,10 @@ def test_equals_counting_all_strings(spark, length, chunk_positions, session):
     assert {row["row"] for row in cleaned} == {"row"}
     found = [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in cleaned]
     assert bag(found) == bag(by_counting_all_strings(rows, length))
+
+
+def test_pairs_whose_hashes_collide_are_still_told_apart(monkeypatch):
+    ranks = np.random.default_rng(0).integers(-1, 6, 500)
+    expected = prefix_doubling._paired(ranks, 3)
+    monkeypatch.setattr(prefix_doubling, "mix", lambda values: values & 1)
+    assert prefix_doubling._paired(ranks, 3) == expected
