@@ -102,12 +102,12 @@ class Exporter:
             self._waiting.replace(with_overlapped_slots(candles.where(f"NOT {IS_PAST_WAITING}"), self._seconds), tag)
 
     def _describe(self, requested: DataFrame, stored: DataFrame, paged: DataFrame, input_ended: bool) -> DataFrame:
-        """A candle whose wait was over stays so, also when a restart has set the clock back."""
+        """A candle's time never runs backwards and its wait stays over, although a restart resets the clock."""
         bars = stage(bar_ops.merge_bars(*(bars_that_matter(known, requested) for known in (self._history, paged))))
-        waited = project(stored, *CANDLE_KEY, has_waited=IS_PAST_WAITING)
+        waited = project(stored, *CANDLE_KEY, has_waited=IS_PAST_WAITING, known_before="known_until")
         candles = described_candles(requested, bars, self._seconds).join(waited, list(CANDLE_KEY), "left")
-        now = f"IF(has_waited OR {literal(input_ended)}, NULL, timestamp_micros({literal(self._now)}))"
-        candles = add_columns(candles, known_until=f"least(resolved_at, {now})")
+        now = f"least(greatest(known_before, timestamp_micros({literal(self._now)})), resolved_at)"
+        candles = add_columns(candles, known_until=f"IF(has_waited OR {literal(input_ended)}, resolved_at, {now})")
         verdicts = {name: f"IF({IS_PAST_WAITING}, {name}, NULL)" for name in (*VERDICTS, "resolved_yes")}
         return stage(add_columns(candles, **verdicts).select(*_DESCRIBED))
 
