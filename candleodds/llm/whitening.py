@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,9 +26,11 @@ from candleodds.models.history import PARTIAL_TOTALS, add_up, partial_totals
 from candleodds.sources.scratch import keeping_result, scratch_scope
 from candleodds.sources.small import local_table
 
-# The entries of one block. A task of a product holds several blocks of each factor.
-BLOCK_ENTRIES = 1 << 17
-_BLOCKS_PER_TASK = 8
+# The entries of one block. Arrays of half a megabyte and more are costly for the JVM's garbage collector.
+BLOCK_ENTRIES = 48_000
+
+# A task of a product holds this many blocks of each factor.
+_BLOCKS_PER_TASK = 24
 
 # A direction with less than this share of the largest variance is rounding noise, which must not be scaled up.
 _LEAST_VARIANCE_SHARE = 1e-10
@@ -92,7 +95,7 @@ class Whitening:
         marked = checkpoint(fitting)
         if components and (blocks := _RowBlocks(marked.select("vector", "mark"), dimension, block_entries)).count:
             products = blocks.times(self.sums / self.count, self.axes / np.sqrt(self.variances))
-            projected = marked.drop("vector").join(checkpoint(products), "mark")
+            projected = marked.drop("vector").join(products, "mark")
         else:
             projected = add_columns(marked, product="CAST(array() AS array<double>)")
         return unwrap(combine(projected, wrapped.where(f"NOT {fits}")), whitened="product")
@@ -182,11 +185,11 @@ class _RowBlocks:
 
     def scatter(self, mean: np.ndarray) -> np.ndarray:
         """The centred matrix's transpose times itself. Each task multiplies a few blocks, and these are added up."""
-        matrix = self._centred(mean, lanes=1)
-        return _multiply(matrix.transpose(), matrix, self.tasks).toLocalMatrix().toArray()
+        with self._centred(mean, lanes=1) as matrix:
+            return _multiply(matrix.transpose(), matrix, self.tasks).toLocalMatrix().toArray()
 
     def times(self, mean: np.ndarray, factor: np.ndarray) -> DataFrame:
-        """Each row's ``mark``, and the ``product`` of the centred row with ``factor``.
+        """A checkpoint of each row's ``mark``, and the ``product`` of the centred row with ``factor``.
 
         MLlib deals a one-column product out to only the root of the tasks, each of which would hold all
         its blocks in memory. So the blocks are staggered over as many lanes, with a copy of ``factor``
@@ -195,18 +198,26 @@ class _RowBlocks:
         lanes, width = math.isqrt(self.tasks - 1) + 1, factor.shape[1]
         copies = self.spark.sparkContext.parallelize(range(lanes), 1).map(lambda lane: ((lane, 0), _dense(factor)))
         stacked = BlockMatrix(copies, self.dimension, width, lanes * self.dimension, width)
-        blocks = _multiply(self._centred(mean, lanes), stacked, lanes).blocks
-        packed = blocks.map(lambda block: (block[0][0], block[1].toArray().tobytes("C")))
-        products = self.spark.createDataFrame(packed, "block bigint, products binary", verifySchema=False)
-        marked = products.join(self.blocks.select("block", "marks").hint("merge"), "block")
-        return marked.mapInArrow(partial(_unpack_products, width), "mark bigint, product array<double>")
+        with self._centred(mean, lanes) as matrix:
+            blocks = _multiply(matrix, stacked, lanes).blocks
+            packed = blocks.map(lambda block: (block[0][0], block[1].toArray().tobytes("C")))
+            products = self.spark.createDataFrame(packed, "block bigint, products binary", verifySchema=False)
+            marked = products.join(self.blocks.select("block", "marks").hint("merge"), "block")
+            return checkpoint(marked.mapInArrow(partial(_unpack_products, width), "mark bigint, product array<double>"))
+
+    @contextmanager
+    def _centred(self, mean: np.ndarray, lanes: int) -> Iterator[BlockMatrix]:
+        """The matrix less its ``mean``. A product reads it several times, so it is cached as far as it fits."""
 
-    def _centred(self, mean: np.ndarray, lanes: int) -> BlockMatrix:
         def indexed(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
             return (row.block, row.block % lanes), _dense(np.frombuffer(row.entries).reshape(-1, len(mean)) - mean)
 
         blocks = self.blocks.select("block", "entries").rdd.map(indexed)
-        return BlockMatrix(blocks, self.height, self.dimension, self.rows, lanes * self.dimension)
+        matrix = BlockMatrix(blocks, self.height, self.dimension, self.rows, lanes * self.dimension).cache()
+        try:
+            yield matrix
+        finally:
+            matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
 
 
 def _pack_blocks(height: int, dimension: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
