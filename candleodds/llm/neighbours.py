@@ -154,8 +154,8 @@ class VectorIndex:
         One more than ``k`` is enough of both, since only the query's own row is left out afterwards.
         """
         with scratch_scope() as scope:
-            asking, posted = _tiles(queries, postings, self.settings.tile_rows)
-            tile = ["list", "posting_block", "query_block"]
+            asking, posted = _tiles(queries, postings, self.settings)
+            tile = ["shelf", "posting_block", "query_block"]
             tiles = asking.groupBy(*tile).cogroup(posted.groupBy(*tile))
             schema = "query_id bigint, leader bigint, score double"
             found = tiles.applyInArrow(lambda asked, stored: _scan_tile(asked, stored, k + 1), schema)
@@ -201,13 +201,18 @@ def _fit_centroids(distinct: DataFrame, dimensions: int, settings: IndexSettings
     return balanced_centroids(sample, min(lists, len(sample)))
 
 
-def _tiles(queries: DataFrame, postings: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Deal both sides of each list into blocks, and copy each row once per block of the other side."""
-    asking, posted = (side.selectExpr("vec_id", "vector", "explode(lists) AS list") for side in (queries, postings))
-    sides = project(asking, "list", asks="true").union(project(posted, "list", asks="false"))
+def _tiles(queries: DataFrame, postings: DataFrame, settings: IndexSettings) -> tuple[DataFrame, DataFrame]:
+    """Deal both sides of each shelf into blocks, and copy each row once per block of the other side.
+
+    A shelf has as many neighbouring lists as fill a tile, so that a query gets one answer from all of them.
+    """
+    tile_rows, shelf = settings.tile_rows, f"list DIV {max(settings.tile_rows // settings.list_rows, 1)}"
+    listed = (side.selectExpr("vec_id", "vector", "explode(lists) AS list") for side in (queries, postings))
+    asking, posted = (add_columns(side, shelf=shelf) for side in listed)
+    sides = project(asking, "shelf", asks="true").union(project(posted, "shelf", asks="false"))
     blocks = aggregate(
         sides,
-        ["list"],
+        ["shelf"],
         query_blocks=f"ceil(count_if(asks) / {tile_rows})",
         posting_blocks=f"ceil(count_if(NOT asks) / {tile_rows})",
     )
@@ -216,12 +221,27 @@ def _tiles(queries: DataFrame, postings: DataFrame, tile_rows: int) -> tuple[Dat
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         places = {own: f"pmod(xxhash64(vec_id), {own}s)", other: f"explode(sequence(0, {other}s - 1))"}
-        return project(side.join(F.broadcast(blocks), "list"), "list", "vec_id", "vector", **places)
+        return project(side.join(F.broadcast(blocks), "shelf"), "shelf", "list", "vec_id", "vector", **places)
 
     return dealt(asking, "query_block", "posting_block"), dealt(posted, "posting_block", "query_block")
 
 
 def _scan_tile(queries: pa.Table, postings: pa.Table, count: int) -> pa.Table:
+    """Each query's ``count`` nearest postings in those of a tile's lists that it reads."""
+    asked, stored = queries["list"].to_numpy(), postings["list"].to_numpy()
+    found = [
+        _scan_list(queries.filter(asked == number), postings.filter(stored == number), count)
+        for number in np.intersect1d(asked, stored)
+    ]
+    if not found:
+        return pa.table({"query_id": asked[:0], "leader": asked[:0], "score": np.empty(0)})
+    distinct = pa.concat_tables(found).group_by(["query_id", "leader", "score"], use_threads=False).aggregate([])
+    ranked = distinct.sort_by([(name, "ascending") for name in ("query_id", "score", "leader")])
+    runs = run_offsets(ranked["query_id"].to_numpy())
+    return ranked.take(ranges(runs[:-1], np.minimum(np.diff(runs), count)))
+
+
+def _scan_list(queries: pa.Table, postings: pa.Table, count: int) -> pa.Table:
     """Each query's ``count`` nearest postings. A matrix product shortlists, allowing for its rounding."""
     dimensions, count = len(postings["vector"][0]), min(count, len(postings))
     asked, stored = _matrix(queries["vector"], dimensions), _matrix(postings["vector"], dimensions)
