@@ -51,6 +51,21 @@ def test_cuts_fall_where_counting_puts_them(spark, rows):
         assert (tail.size, (members >= tail.start).sum()) == (len(members) - wanted,) * 2
 
 
+def test_windows_of_one_kind_share_the_work_on_their_common_rows(spark, rows):
+    history, calls = History(spark.createDataFrame(rows), FEATURES, "known"), []
+    windows = {key: Window((), 30 if key % 2 else 90 + key) for key in range(200)}
+
+    def calls_so_far(*_):
+        calls.append(1)
+        return np.array([len(calls)])
+
+    assert max(history.totals(windows, calls_so_far, "max", lambda _: None).values()) <= 2
+    sizes = history.totals(windows, lambda key, own: np.array([len(own.labels) * (key % 3)]), "sum", lambda k: k % 3)
+    assert {key: size for key, (size,) in sizes.items()} == {
+        key: (rows.known <= window.as_of).sum() * (key % 3) for key, window in windows.items()
+    }
+
+
 def test_sliding_windows_get_the_models_and_metrics_of_their_own_rows(spark, rows, any_size):
     trees = replace(LOGISTIC, strategy_id="trees", algorithm=BOOSTED_TREES, params=ModelParams(1, 1, 2, 0.5, 1))
     capped = replace(LOGISTIC, strategy_id="capped", max_training_rows=400)
