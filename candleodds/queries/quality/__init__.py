@@ -9,6 +9,7 @@ from candleodds.plans import conforming, studies
 from candleodds.reports import quality
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.readers import Dataset
+from candleodds.sources.scratch import sort_tasks
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +88,7 @@ def missing_opens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive in buckets of markets, and find each market's outages in it without a shuffle."""
-    out = Outputs.temporary(spark, market_buckets=spark.sparkContext.defaultParallelism)
-    return quality.sampling_gaps(conforming.conform_tick_archive(Dataset(spark, data_dir), out))
+    data = Dataset(spark, data_dir)
+    # One task sorts a whole bucket, so their number follows the size of the archive.
+    buckets = sort_tasks(data.read("tick_archive")) or spark.sparkContext.defaultParallelism
+    return quality.sampling_gaps(conforming.conform_tick_archive(data, Outputs.temporary(spark, buckets)))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from candleodds.plans.conforming import conform_tick_archive
+from candleodds.queries.quality import sampling_gaps
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.scratch import SMALL_INPUT_SETTING
 from tests.building import land, settings
@@ -30,3 +31,10 @@ def test_a_large_table_is_sorted_and_written_in_bounded_shares(landing, tmp_path
     written = conform_tick_archive(landing, Outputs(landing.spark, tmp_path / "out", buckets))
     assert written.count() == TICKS
     assert len(list((tmp_path / "out" / "ticks").rglob("*.parquet"))) > tasks / 2
+
+
+def test_a_larger_archive_is_searched_for_gaps_in_more_buckets(landing, tasks):
+    gaps = sampling_gaps(landing.spark, landing.root)
+    assert "Exchange" not in gaps._jdf.queryExecution().executedPlan().toString()
+    assert gaps.rdd.getNumPartitions() >= tasks
+    assert [(row.ticks, row.longest_gap) for row in gaps.collect()] == [(2, 1)] * (TICKS // 2)
