@@ -6,6 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from candleodds.operators.features import training_features
+from candleodds.operators.ordered import along, running_count
+from candleodds.operators.skew import SLICE_ROWS_SETTING
 from candleodds.plans.conforming import conform_tick_archive
 from candleodds.queries.quality import sampling_gaps
 from candleodds.sources.outputs import Outputs
@@ -38,3 +41,12 @@ def test_a_larger_archive_is_searched_for_gaps_in_more_buckets(landing, tasks):
     assert "Exchange" not in gaps._jdf.queryExecution().executedPlan().toString()
     assert gaps.rdd.getNumPartitions() >= tasks
     assert [(row.ticks, row.longest_gap) for row in gaps.collect()] == [(2, 1)] * (TICKS // 2)
+
+
+def test_windows_over_a_large_table_take_bounded_shares_of_it(landing, tasks):
+    ticks = landing.read("tick_archive")
+    features = training_features(ticks)
+    assert features.rdd.getNumPartitions() >= tasks and features.count() == TICKS
+    with settings(landing.spark, {SLICE_ROWS_SETTING: "25"}):
+        numbered = along(ticks, ["series"], ["seq"], place=running_count())
+    assert numbered.rdd.getNumPartitions() >= tasks and numbered.where("place = seq + 1").count() == TICKS
