@@ -1,7 +1,7 @@
 """Aligning five price feeds on one clock: the latest price of each, per market and step.
 
-Updates are reduced to one row per step before any window sees them. However dense a market's feed
-is, its window holds at most two rows for each step of the candle.
+Each update, and the candle's end, closes a span of time in which no price changed. Only the updates are
+shuffled and sorted, once, and the spans are then unrolled into ticks. A market with a very dense feed is sliced.
 """
 
 from __future__ import annotations
@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from candleodds.functions import clock
-from candleodds.functions.expressions import add_columns, aggregate, combine, last_by, project
+from candleodds.functions.expressions import add_columns, aggregate, combine, project
 from candleodds.operators import feeds
-from candleodds.operators.ordered import along, filled, previous
+from candleodds.operators.ordered import along, group_last, previous
 from candleodds.operators.skew import join_by_key
 from candleodds.operators.ticks import with_overlapped_slots, with_slot
 from candleodds.settings import CANDLE_SECONDS, FIRST_QUOTE_WAIT_SECONDS, SAMPLE_STEP_SECONDS, VENUES
 from candleodds.sources.schemas import CANDLE_KEY, PRICES, QUOTES, SLOT_KEY, SPOTS
-from candleodds.sources.scratch import reusable, spread, stage
+from candleodds.sources.scratch import reusable, stage
 
 _ARRIVAL = ("received_at", "seq", "event_index")
 _SPOT_UPDATES = {spot: f"IF(venue = '{venue}', price, NULL)" for spot, venue in zip(SPOTS, VENUES)}
@@ -109,29 +109,32 @@ def sample_updates(
 ) -> DataFrame:
     """The ticks of the markets in ``starts``, from their first tick until their candle ends."""
     step = round(step_seconds * clock.MICROS)
-    first, end = "unix_micros(first_tick)", f"(candle_ts + {candle_seconds}) * {clock.MICROS}"
-    starts = starts.where(f"{first} < {end}")
-    grid = spread(starts, *CANDLE_KEY).selectExpr(
+    end = f"timestamp_seconds(candle_ts + {candle_seconds})"
+    priced = updates.where(f"coalesce({', '.join(PRICES)}) IS NOT NULL AND received_at < {end}")
+    closings = project(
+        starts.where(f"first_tick < {end}"),
         *CANDLE_KEY,
-        "market_id",
-        *CARRIED.values(),
-        f"explode(sequence({first}, {end} - 1, {step})) AS micros",
+        received_at=end,
+        market=f"struct(market_id, first_tick, {', '.join(CARRIED.values())})",
     )
-
-    priced = updates.where(f"coalesce({', '.join(PRICES)}) IS NOT NULL")
-    timed = join_by_key(priced, starts.selectExpr(*CANDLE_KEY, "first_tick"), CANDLE_KEY, "seq")
-    next_step = f"greatest({first}, unix_micros(received_at) + pmod({first} - unix_micros(received_at), {step}))"
-    changes = aggregate(
-        add_columns(timed, micros=next_step),
-        [*CANDLE_KEY, "micros"],
-        **{price: last_by(price, _ARRIVAL) for price in PRICES},
+    spans = along(
+        combine(priced.select(*CANDLE_KEY, *_ARRIVAL, *PRICES), closings),
+        CANDLE_KEY,
+        _ARRIVAL,
+        market=group_last("market"),
+        since=previous("received_at"),
+        **{price: previous(price) for price in PRICES},
     )
 
-    # A step's changes have no market id, and so sort ahead of its row on the grid.
-    latest = {price: filled(price).over(CANDLE_KEY, ["micros", "market_id"]) for price in PRICES}
-    latest |= {spot: f"coalesce({latest[spot]}, carried_{spot})" for spot in SPOTS}
-    ticks = project(combine(changes, grid), *CANDLE_KEY, "timestamp_micros(micros) AS datetime", "market_id", **latest)
-    return ticks.where("market_id IS NOT NULL")
+    def next_step(timestamp: str) -> str:
+        first, micros = "unix_micros(market.first_tick)", f"unix_micros({timestamp})"
+        return f"greatest({first}, {micros} + pmod({first} - {micros}, {step}))"
+
+    spans = add_columns(spans, since=next_step("since"), until=next_step("received_at"))
+    spans = spans.where("market.market_id IS NOT NULL AND since < until")
+    ticks = add_columns(spans, micros=f"explode(sequence(since, until - 1, {step}))")
+    prices = {price: price for price in PRICES} | {spot: f"coalesce({spot}, market.{CARRIED[spot]})" for spot in SPOTS}
+    return project(ticks, *CANDLE_KEY, datetime="timestamp_micros(micros)", market_id="market.market_id", **prices)
 
 
 def sample_ticks(

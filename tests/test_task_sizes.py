@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from candleodds.operators import sampling
 from candleodds.operators.features import training_features
 from candleodds.operators.ordered import along, running_count
 from candleodds.operators.skew import SLICE_ROWS_SETTING
 from candleodds.plans.conforming import conform_tick_archive
 from candleodds.queries.quality import sampling_gaps
+from candleodds.sources import schemas
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.scratch import SMALL_INPUT_SETTING
-from tests.building import land, settings
+from tests.building import at, land, settings, table_of, values
 
 TICKS = 2_000
 
@@ -50,3 +52,20 @@ def test_windows_over_a_large_table_take_bounded_shares_of_it(landing, tasks):
     with settings(landing.spark, {SLICE_ROWS_SETTING: "25"}):
         numbered = along(ticks, ["series"], ["seq"], place=running_count())
     assert numbered.rdd.getNumPartitions() >= tasks and numbered.where("place = seq + 1").count() == TICKS
+
+
+def test_sampling_sorts_the_updates_once_and_never_the_ticks(spark):
+    key = {"series": "string", "candle_ts": "bigint"}
+    arrival = {"received_at": "timestamp", "seq": "bigint", "event_index": "int"}
+    quotes = ({"received_at": at(second), "yes_price": second} for second in (0.5, 1.25, 1.5, 1.75, 299.75))
+    updates = table_of(spark, key | arrival | dict.fromkeys(schemas.PRICES, "double"), *quotes)
+    start = {"market_id": "string", "first_tick": "timestamp"} | dict.fromkeys(sampling.CARRIED.values(), "double")
+    starts = table_of(spark, key | start, {"first_tick": at(0.5), "carried_btc_kraken": 7.0})
+    expected = [(at(step + 0.5), price, 7) for step, price in enumerate([0.5, 1.5] + [1.75] * 298)]
+
+    ticks = sampling.sample_updates(updates, starts)
+    plan = ticks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort") == 1 and plan.rindex("Generate") < plan.index("Sort")
+    with settings(spark, {SMALL_INPUT_SETTING: "0", SLICE_ROWS_SETTING: "2"}):
+        for sampled in (ticks, sampling.sample_updates(updates, starts)):
+            assert values(sampled, "datetime", "yes_price", "btc_kraken", order="datetime") == expected
