@@ -7,10 +7,11 @@ import json
 import pytest
 
 from candleodds.sources.readers import Dataset
-from candleodds.streaming import settlements, ticks, trades
+from candleodds.sources.scratch import SMALL_INPUT_SETTING
+from candleodds.streaming import exporter, settlements, ticks, trades
 from candleodds.streaming.collector import collect_live
 from candleodds.streaming.position_state import Retention
-from tests.building import CANDLE, at, land, quotes, response, signal, values
+from tests.building import CANDLE, at, land, quotes, response, settings, signal, values
 
 DAY = 86_400
 BOUGHT = {"side": "YES", "stake": 1.0, "yes_price": 0.5, "no_price": 0.5, "strategy_id": "careful"}
@@ -160,3 +161,18 @@ def test_the_overall_record_is_revised_from_the_earliest_change_on(landing, out)
     assert record() == [first, *won]
     assert not [path for path in out.table("settlements").superseded() if path.endswith("2025-03-01")]
     assert values(out.table("overall_record").read(), "trades", "wins", "roi") == [(5, 2, pytest.approx(13.4))]
+
+
+def test_open_ticks_and_the_snapshot_are_enriched_from_their_own_candles_alone(landing, out, monkeypatch):
+    markets = ("unresolved", "resolved", "newest")
+    land(landing, "market_responses", *(response(market, candle, -5) for candle, market in enumerate(markets)))
+    land(landing, "feed_messages", *(quotes(market, 300 * candle + 10, 0.5) for candle, market in enumerate(markets)))
+    land(landing, "bar_pages", _page(1_000, (1, 100, 90), (2, 90, 95)))
+    joined, enrich = [], exporter.enrich
+    monkeypatch.setattr(exporter, "enrich", lambda *args: joined.append(values(args[1], "market_id")) or enrich(*args))
+    with settings(landing.spark, {SMALL_INPUT_SETTING: "0"}):
+        counts = collect_live(landing, out).groupBy("market_id", "archived").count()
+        expected = [("newest", True, 290), ("resolved", True, 290), ("unresolved", False, 290)]
+        assert values(counts, *counts.columns, order="market_id") == expected
+    assert ["unresolved"] in joined and ["newest"] in joined
+    assert values(out.latest_ticks().read(), "market_id", "datetime", "open_btc_binance") == [("newest", at(899), 90)]
