@@ -10,13 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from candleodds.functions.expressions import add_columns
-from candleodds.operators import trading
+from candleodds.operators import stops, trading
 from candleodds.operators.kernels import nearest_at_most
 from candleodds.plans import custom
 from candleodds.reports import candles, comparison, scenarios
 from candleodds.sources import schemas
 from candleodds.strategies import EntryRules
-from tests.building import at, settings, table_of, values
+from tests.building import AS_IF_HUGE, at, settings, table_of, values
 from tests.comparing import assert_same_rows
 
 GUARDED = schemas.LEDGER | {"stop_loss_delta": "double"}
@@ -187,3 +187,13 @@ def test_eleven_thousand_refits_need_no_loop(spark):
     archive = table_of(spark, schemas.TICK_ARCHIVE, *ticks, yes_price=0.9, no_price=0.1)
     strategy = custom.EmpiricalStrategy(entry_rules=EntryRules())
     assert custom.backtest(archive, _outcome(spark), [strategy], refit_seconds=300).count() == 11_000 - 10
+
+
+def test_only_ticks_that_could_stop_some_trade_are_swept(spark):
+    entries = ({"opened_at": at(1), "yes_price": 0.5}, {"opened_at": at(3), "yes_price": 0.75})
+    trades = table_of(spark, GUARDED, *entries, stop_loss_delta=0.25)
+    ticks = _quotes(spark, 0.125, 0.5, 0.625, 0.75, 0.5, 0.25).union(_quotes(spark, 0.0, 0.0, market_id="untraded"))
+    with settings(spark, AS_IF_HUGE):
+        assert values(stops.possible_stops(trades, ticks), "seq", order="seq") == [1, 4, 5]
+        found = stops.find_stops(trades, ticks)
+        assert values(found, "stop_at", "stop_price", order="trade_id") == [(at(5), 0.25), (at(4), 0.5)]
