@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from candleodds.operators import sampling
 from candleodds.operators.features import training_features
@@ -15,6 +16,7 @@ from candleodds.queries.quality import sampling_gaps
 from candleodds.sources import schemas
 from candleodds.sources.outputs import Outputs
 from candleodds.sources.scratch import SMALL_INPUT_SETTING
+from candleodds.streaming.learning import retrain_models
 from tests.building import at, land, settings, table_of, values
 
 TICKS = 2_000
@@ -69,3 +71,11 @@ def test_sampling_sorts_the_updates_once_and_never_the_ticks(spark):
     with settings(spark, {SMALL_INPUT_SETTING: "0", SLICE_ROWS_SETTING: "2"}):
         for sampled in (ticks, sampling.sample_updates(updates, starts)):
             assert values(sampled, "datetime", "yes_price", "btc_kraken", order="datetime") == expected
+
+
+def test_retraining_reads_new_ticks_from_its_journal_without_copying_them(landing, out, tasks, monkeypatch):
+    staged, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, path: staged.append(own._df) or write(own, path))
+    retrain_models(landing, out)
+    assert out.table("journal/features").read().count() == TICKS
+    assert staged and not any(set(schemas.TICK_ARCHIVE) <= set(rows.columns) for rows in staged)
