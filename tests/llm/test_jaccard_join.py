@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -8,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from candleodds.llm.arrays import dense_ranks
 from candleodds.llm.components import connected_components
 from candleodds.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from candleodds.llm.set_trie import SetTrie
+from candleodds.llm.words import gram_hashes, shingle_hashes
 from tests.llm.corpora import CLASHING, ODD_ROWS, bag, documents, families, words_of
 
 
@@ -75,3 +78,14 @@ def test_a_shuffled_path_and_a_hub_become_stars(spark):
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         similarity_classes(documents(spark, []), threshold=0)
+
+
+def test_shingling_a_chunk_takes_little_more_memory_than_its_shingles():
+    words = np.random.default_rng(0).integers(0, 20, (1_000, 1_000), np.uint64)
+    tracemalloc.start()
+    shingles, _ = shingle_hashes(words.ravel(), np.arange(0, words.size + 1, 1_000), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * words.nbytes
+    assert (shingles == np.concatenate([gram_hashes(text, 5) for text in words])).all()
+    assert (dense_ranks(shingles) == np.unique(shingles, return_inverse=True)[1]).all()
