@@ -160,6 +160,17 @@ def test_repeated_substrings_are_reported_with_the_remaining_text(spark, tmp_pat
     assert bag(queries.repeated_substrings(spark, _folder_with(spark, tmp_path, rows))) == bag(expected)
 
 
+def test_a_shared_passage_goes_by_its_bytes_and_the_input_size_is_still_reported(spark, tmp_path):
+    # Made up for the test: two passages of 60 words, of 359 and 419 bytes, each in two texts, and a text of its own.
+    short, long = (" ".join(f"{stem}{word:02}" for word in range(60)) for stem in ("few", "many"))
+    rows = [(1, f"<{short}>"), (2, f"[{short}]"), (3, f"<{long}>"), (4, f"[{long}]"), (5, long.upper())]
+    found = queries.repeated_substrings(spark, _folder_with(spark, tmp_path, rows))
+    assert bag(found.select("doc_id", "n_bytes", "n_removed", "text")) == bag(
+        [(1, 361, 0, rows[0][1]), (2, 361, 0, rows[1][1]), (3, 421, 419, "<>"), (4, 421, 419, "[]")]
+        + [(5, 419, 0, rows[4][1])]
+    )
+
+
 def test_token_totals_and_digests_equal_the_libraries(spark, tmp_path):
     rows = [(1, "a " * 4095 + "a"), (2, "a " * 4096 + "a"), *ODD_ROWS, OVERSIZED_ROW]
     folder, texts = _folder_with(spark, tmp_path, rows), [(doc_id, text or "") for doc_id, text in rows]
